@@ -1,7 +1,8 @@
 """The ready-made queries stated a second time, as plain DuckDB SQL over the input tables, to test them against.
 
-The statements favour the obvious over the fast. `NAME.sql` states the query of that name, and `$part` in it stands
-for the subquery in `parts/part.sql`. They expect a connection whose time zone is UTC.
+The statements favour the obvious over the fast, and expect a connection whose time zone is UTC. `NAME.sql` states
+the query of that name. In it, `$part` stands for `parts/part.sql` in brackets, and `$part(text)` for the same with
+`text` in place of each `@`.
 """
 
 from __future__ import annotations
@@ -18,5 +19,9 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The statement of one query, with its parts filled in."""
-    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda part: f"(\n{statement(f'parts/{part[1]}')})", text)
+
+    def fill(use: re.Match) -> str:
+        part = statement(f"parts/{use[1]}")
+        return "(\n" + (part.replace("@", f"({use[2]})") if use[2] else part) + ")"
+
+    return re.sub(r"\$([a-z_]+)(?:\(([^()]*)\))?", fill, _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8"))

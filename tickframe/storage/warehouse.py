@@ -76,17 +76,17 @@ def _type(column: StructField) -> str:
 
 
 class Warehouse:
-    """The database `name`, created at `location` if it is new. Reports and stream checkpoints go there too."""
+    """The database `name`, created at `location` if it is new. Reports and stream checkpoints go in its folder."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = prepare(spark)
         self.name = name
-        self.location = location.rstrip("/")
         self._open: set[str] = set()
         # Hadoop publishes all task output that it finds under the attempt number, even that of a killed run.
         # With a number of its own, a rerun cannot publish those leftovers next to its own copy of the rows.
         spark.conf.set("mapreduce.job.application.attempt.id", str(1 + secrets.randbelow(2**30)))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`" + (f" LOCATION {_literal(location)}" if location else ""))
+        self.location = spark.catalog.getDatabase(f"`{name}`").locationUri.rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -116,7 +116,7 @@ class Warehouse:
             if self.exists(table):
                 self._check_columns(table)
                 if table.partitions:
-                    self.spark.catalog.recoverPartitions(name)
+                    self._sync_partitions(table)
             else:
                 self._create(table)
             self._open.add(table.name)
@@ -210,6 +210,9 @@ class Warehouse:
             + (f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else "")
         )
 
+    def _sync_partitions(self, table: Table) -> None:
+        self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+
     def _check_columns(self, table: Table) -> None:
         found = {f"{column.name} {_type(column)}" for column in self.spark.table(self.qualified(table)).schema}
         wanted = {f"{column.name} {_type(column)}" for column in StructType.fromDDL(table.stored_columns)}
@@ -246,6 +249,9 @@ class Warehouse:
         if scope == _WHOLE_TABLE:
             self.spark.sql(f"DROP TABLE IF EXISTS {target}")
             self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+            if table.split_by:
+                # Spark's built-in catalog loses track of partitions such as `N/A` when their table is renamed.
+                self._sync_partitions(table)
         elif scope == _PARTITIONS:
             self.spark.table(source).write.insertInto(target, overwrite=True)
             self.spark.sql(f"DROP TABLE {source}")
