@@ -91,8 +91,12 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def local_path(location: str | Path) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
 def csv_files(folder: str | Path) -> list[Path]:
-    return sorted(Path(str(folder).removeprefix("file:")).rglob("*.csv"))
+    return sorted(local_path(folder).rglob("*.csv"))
 
 
 def read_csv(folder: str | Path) -> list[dict]:

@@ -60,7 +60,7 @@ class Run:
 
 Command = Callable[[Run], Outcome | StreamingQuery]
 
-_COMMANDS: dict[Command, Sequence[str]] = {}
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def _options(now: datetime) -> dict[str, dict]:
@@ -91,7 +91,7 @@ def _options(now: datetime) -> dict[str, dict]:
 
 def _command(*options: str) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
-        _COMMANDS[command] = options
+        _COMMANDS[command.__name__.replace("_", "-")] = command, options
         return command
 
     return register
@@ -310,6 +310,10 @@ def sql(run: Run) -> Outcome:
     return Outcome(run.spark.sql(run.args.statement))
 
 
+def command_names() -> list[str]:
+    return list(_COMMANDS)
+
+
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="the folder with the input tables")
@@ -320,11 +324,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tickframe", description="Market-data jobs on Apache Spark.")
     commands, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options(datetime.now(timezone.utc))
-    for command, names in _COMMANDS.items():
-        name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)
+    for name, (command, option_names) in _COMMANDS.items():
+        summary = inspect.getdoc(command)
         subparser = commands.add_parser(name, parents=[shared], help=summary, description=summary)
         subparser.set_defaults(command=command)
-        for option in names:
+        for option in option_names:
             subparser.add_argument(option, **options[option])
     return parser
 

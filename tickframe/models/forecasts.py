@@ -10,22 +10,24 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.conventions import LARGE_MOVE
 from tickframe.functions.dates import instant
-from tickframe.operators.bars import by_day, simple_returns, trailing
+from tickframe.operators.bars import by_day, simple_returns, so_far, trailing
 from tickframe.operators.events import is_large_move
-from tickframe.operators.rolling import rolling_volatility, shared_by_symbol
+from tickframe.operators.rolling import rolling_volatility
 from tickframe.session import materialize
 
 # Features whose scaled covariances have a determinant below this cannot be told apart.
 _SINGULAR = 1e-12
 
-# The classifier sees the log of a typical move against the threshold, in this range, at this many steps per unit.
-_FEATURE_RANGE = (-4.0, 2.0)
-_FEATURE_STEPS = 6
+# The smallest and largest moves that the classifier tells apart, in thresholds. A share split counts as the largest.
+_MOVE_RANGE = (0.02, 3.0)
+
+# Grid lines per unit of the logarithm of a move. Over that range they make about 10,000 cells at most.
+_FEATURE_STEPS = 20
 
 
 def volatility_forecast(daily_bars: DataFrame, cutoff: date) -> DataFrame:
@@ -67,27 +69,29 @@ def _linear(intercept: float, slopes: Sequence[float], features: Sequence[str])
 
 
 def big_move_probabilities(
-    daily_bars: DataFrame, cutoff: date, threshold: float = LARGE_MOVE, windows: Sequence[int] = (5, 20, 60)
+    daily_bars: DataFrame, cutoff: date, threshold: float = LARGE_MOVE, recent_bars: int = 10
 ) -> DataFrame:
     """Score how likely each bar is to be followed by a large move. `label` says whether it was.
 
-    The model is a logistic regression on the mean absolute return over each of `windows`. Spark counts outcomes
-    on a fixed grid of feature values, so training is one pass and gives the same model on every run.
+    The model is a logistic regression on a symbol's typical move, over its recent bars and over its history so
+    far. Spark counts outcomes on a fixed grid of those two, so training is one pass and always gives the same model.
     """
-    low, high = _FEATURE_RANGE
+    low, high = _MOVE_RANGE
+    move = F.abs("returns") / threshold
 
-    def typical_move(bars: int) -> Column:
-        level = F.log(F.avg(F.abs("returns")).over(trailing(bars)) / threshold + math.exp(low))
-        return F.least(F.coalesce(level, F.lit((low + high) / 2)), F.lit(high))
+    def typical_move(window: WindowSpec) -> Column:
+        mean = F.avg(F.when(move > high, high).otherwise(move)).over(window)
+        return F.log(F.coalesce(mean, F.lit(math.sqrt(low * high))) + low)
 
-    names = [f"move_{bars}" for bars in windows]
+    windows = {"recent_move": trailing(recent_bars), "usual_move": so_far()}
+    names = list(windows)
     features = materialize(
-        simple_returns(shared_by_symbol(daily_bars)).select(
+        simple_returns(daily_bars).select(
             "symbol",
             "ts",
             F.lead(is_large_move(threshold)).over(by_day()).alias("label"),
             F.lead("ts").over(by_day()).alias("known_at"),
-            *(typical_move(bars).alias(name) for bars, name in zip(windows, names)),
+            *(typical_move(window).alias(name) for name, window in windows.items()),
         )
     )
     grid = (

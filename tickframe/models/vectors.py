@@ -41,7 +41,7 @@ class Profiles:
 
         A missing day counts as the symbol's mean, or as no change if `missing_as_zero`.
         """
-        known = returns.filter(F.col("returns").isNotNull())
+        known = returns.select("symbol", "ts", "returns").filter(F.col("returns").isNotNull())
         # The benchmark has one row per calendar day, so it can be broadcast.
         calendar = known.filter(F.col("symbol") == benchmark).select(
             "ts",

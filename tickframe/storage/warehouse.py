@@ -191,8 +191,9 @@ class Warehouse:
         others = self.read(table).join(rows.select("symbol").distinct(), "symbol", "left_anti")
         self.replace(table, table.conform(others).unionByName(table.conform(rows)))
 
-    def drop_partitions(self, table: Table, column: str, values: Collection[object]) -> None:
-        """Drop the partitions where `column` has one of `values`, files included."""
+    def drop_partitions(self, table: Table, values: Collection[object]) -> None:
+        """Drop partitions, files included, from a table that has one partition column."""
+        (column,) = table.partitions
         if values:
             partitions = ", ".join(f"PARTITION (`{column}` = {_literal(value)})" for value in values)
             self.spark.sql(f"ALTER TABLE {self.open(table)} DROP IF EXISTS {partitions}")

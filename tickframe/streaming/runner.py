@@ -66,7 +66,7 @@ class Batch:
         """Save state for the next batch. The previous version stays, in case this batch has to be repeated."""
         self.warehouse.overwrite_partitions(self._table(state), self._stamped(rows))
         if self.id >= 2:
-            self.warehouse.drop_partitions(self._table(state), "batch_id", [self.id - 2])
+            self.warehouse.drop_partitions(self._table(state), [self.id - 2])
 
     def _table(self, state: State) -> Table:
         return Table(f"{self.stream}_{state.name}", f"{state.columns}, batch_id bigint", split_by=("batch_id",))
