@@ -35,6 +35,12 @@ def test_commands_share_the_warehouse(run, warehouse):
     assert "rows: 5|" in output
 
 
+def test_analytics_can_run_on_what_the_etl_loaded(run, spark, warehouse):
+    assert run("bar-etl", "--mode", "full")[0] == run("refresh-analytics", "--source", "warehouse")[0] == 0
+    measured = spark.table(f"{warehouse.name}.volatility_metrics")
+    assert {row.symbol for row in measured.collect()} == {"LEN21", "LEN22", "SPY", "TWICE"}
+
+
 def test_a_query_can_be_saved(run, spark, tmp_path):
     assert run("query", "top_moves", "--save", str(tmp_path / "moves"))[0] == 0
     assert spark.read.parquet(str(tmp_path / "moves")).count() == 10

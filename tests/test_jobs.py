@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, at, csv_files, frame, local_path, re
 from tickframe.jobs import analytics, etl, file_loads, funds, nightly, upkeep
 from tickframe.operators.coverage import checksums
 from tickframe.plans import inputs
+from tickframe.sources.csv_files import read_latest_snapshot
 from tickframe.sources.tables import read_table
 from tickframe.storage import layouts
 from tickframe.views import register_views
@@ -179,8 +180,14 @@ def test_snapshots_pile_up_with_their_nulls_while_the_table_holds_one(spark, war
         assert snapshot.count() == outcome.facts["records"] > snapshot.dropna().count()
 
 
+def test_fees_can_be_scored_on_the_newest_stored_snapshot_alone(warehouse, table):
+    for listed in (table("funds"), table("funds").filter("symbol = 'SPY'")):
+        funds.load_fund_snapshot(warehouse, table("payloads"), listed)
+    assert records(funds.score_fund_fees(warehouse, funds.latest_fund_snapshot(warehouse)).rows, "symbol") == [("SPY",)]
+
+
 def test_fee_scores_describe_the_snapshot_and_list_its_leaders(warehouse, table):
-    outcome = funds.score_fund_fees(warehouse, table("bar_files"))
+    outcome = funds.score_fund_fees(warehouse, read_latest_snapshot(table("bar_files")))
     assert (outcome.facts["records"], outcome.facts["symbols"]) == (16, 3)
     by_rank = [symbol for _, symbol in records(outcome.rows, "rank", "symbol")]
     assert column(f"{outcome.folder}/top_scores", "symbol") == by_rank

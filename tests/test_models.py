@@ -87,6 +87,15 @@ def test_no_portfolio_beats_the_one_found(spark, request, tables):
     assert sharpe(weights) >= 0.999 * sharpe(best)
 
 
+def test_a_calendar_longer_than_the_basis_gives_the_same_models(spark, large_sample_dir):
+    returns = inputs.daily_returns(spark, large_sample_dir)
+    profiles = Profiles.of(returns)
+    loadings = [return_factors(profiles, basis_size=size).toPandas().filter(like="loading") for size in (20, 1000)]
+    np.testing.assert_allclose(*((each**2).sum() for each in loadings), rtol=0.01)
+    reduced, exact = (max_sharpe_portfolio(returns, basis_size=size).first().portfolio_sharpe for size in (20, 1000))
+    assert reduced == pytest.approx(exact, rel=1e-3)
+
+
 @TABLES
 def test_nine_in_ten_neighbors_are_true_ones(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

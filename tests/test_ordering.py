@@ -18,17 +18,17 @@ def rows(spark):
     return frame(spark, "key string, step bigint, value int", chance.sample(made, 300)).repartition(5)
 
 
-@pytest.mark.parametrize("within", [(), ("key",)])
+@pytest.mark.parametrize("within", [None, "key"])
 @pytest.mark.parametrize("merge_small_ranges", ["true", "false"])
 def test_rank_runs_on_across_ranges(rows, settings, within, merge_small_ranges):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": merge_small_ranges})
     order = (F.desc_nulls_last("value"), "step")
-    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy(within or []).orderBy(*order)))
     assert_same_rows(with_rank(rows, *order, within=within), expected)
 
 
 def test_ranking_nothing_gives_nothing(rows):
-    assert with_rank(rows.limit(0), "step", within=["key"]).isEmpty()
+    assert with_rank(rows.limit(0), "step", within="key").isEmpty()
 
 
 @pytest.mark.parametrize("width", [1, 7, 1000])

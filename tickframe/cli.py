@@ -12,14 +12,15 @@ from datetime import date, datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.conventions import ASSET_CLASSES, PERIOD_DAYS
+from tickframe.conventions import ASSET_CLASSES, DAY, PERIOD_DAYS
 from tickframe.jobs import analytics, etl, file_loads, funds, nightly, upkeep
 from tickframe.jobs.outcome import Outcome
 from tickframe.plans import catalog, inputs
 from tickframe.session import build_session
-from tickframe.sources.csv_files import read_file_tree
+from tickframe.sources.csv_files import read_file_tree, read_latest_snapshot
 from tickframe.sources.tables import read_table, stream_table
 from tickframe.sources.universe import expand_universe
 from tickframe.storage import layouts
@@ -52,7 +53,17 @@ class Run:
         return read_file_tree(self.spark, self.args.root) if self.args.root else self.table("bar_files")
 
     def bars(self) -> DataFrame:
-        return inputs.stored_bars(self.spark, self.args.data)
+        if self.args.source == "data":
+            return inputs.stored_bars(self.spark, self.args.data)
+        return upkeep.loaded_bars(self.warehouse)
+
+    def daily_bars(self) -> DataFrame:
+        return self.bars().filter(F.col("timeframe") == DAY).select(*layouts.DAILY_BARS.names)
+
+    def snapshot(self) -> DataFrame:
+        if self.args.source == "data":
+            return read_latest_snapshot(self.files())
+        return funds.latest_fund_snapshot(self.warehouse)
 
     def fund_inputs(self) -> tuple[Warehouse, DataFrame, DataFrame]:
         return self.warehouse, self.table("payloads"), self.table("funds")
@@ -77,6 +88,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "--symbol": {"help": "leave all other symbols alone"},
         "--asset-class": {"choices": ASSET_CLASSES, "help": "load only this class's folder"},
         "--root": {"help": "a folder tree of CSV files, in place of the table bar_files"},
+        "--source": {"choices": ("data", "warehouse"), "default": "data", "help": "input tables, or what jobs loaded"},
         "--every": {"help": "keep running with a batch this often, say '30 seconds'; default: stop when caught up"},
         "--files-per-batch": {"type": int, "help": "limit each batch; needs later files to hold later rows"},
         "--consumers": {"choices": CONSUMERS, "nargs": "+", "default": DEFAULT_CONSUMERS},
@@ -200,43 +212,43 @@ def fund_snapshot(run: Run) -> Outcome:
     return funds.load_fund_snapshot(*run.fund_inputs())
 
 
-@_command("--root")
+@_command("--source", "--root")
 def fund_scores(run: Run) -> Outcome:
     """Score the newest snapshot's funds by volatility per unit of fee."""
-    return funds.score_fund_fees(run.warehouse, run.files())
+    return funds.score_fund_fees(run.warehouse, run.snapshot())
 
 
-@_command()
+@_command("--source")
 def fund_study(run: Run) -> Outcome:
     """Write the five reports of the fund study."""
-    return analytics.study_funds(run.warehouse, run.table("daily_bars"))
+    return analytics.study_funds(run.warehouse, run.daily_bars())
 
 
-@_command("--run-time")
+@_command("--run-time", "--source")
 def refresh_analytics(run: Run) -> Outcome:
     """Add one run to the four result tables."""
-    return analytics.materialize_analytics(run.warehouse, run.table("daily_bars"), run.args.run_time)
+    return analytics.materialize_analytics(run.warehouse, run.daily_bars(), run.args.run_time)
 
 
-@_command()
+@_command("--source")
 def rolling_statistics(run: Run) -> Outcome:
     """Rebuild the table of rolling statistics."""
-    return analytics.store_rolling_statistics(run.warehouse, run.table("daily_bars"))
+    return analytics.store_rolling_statistics(run.warehouse, run.daily_bars())
 
 
-@_command()
+@_command("--source")
 def peer_correlations(run: Run) -> Outcome:
     """Rebuild the table of rolling correlations between funds on the same index."""
-    return analytics.store_peer_correlations(run.warehouse, run.table("daily_bars"), run.table("funds"))
+    return analytics.store_peer_correlations(run.warehouse, run.daily_bars(), run.table("funds"))
 
 
-@_command("--run-date")
+@_command("--run-date", "--source")
 def data_quality(run: Run) -> Outcome:
     """Record today's quality score of every series."""
     return analytics.record_data_quality(run.warehouse, run.bars(), run.args.run_date)
 
 
-@_command("--run-date")
+@_command("--run-date", "--source")
 def symbol_metadata(run: Run) -> Outcome:
     """Rebuild the table that describes every listed symbol."""
     return analytics.refresh_symbol_metadata(run.warehouse, run.bars(), run.table("universe"), run.args.run_date)
@@ -260,16 +272,16 @@ def expire(run: Run) -> Outcome:
     return upkeep.expire_partitions(run.warehouse, run.args.run_time, run.args.keep)
 
 
-@_command()
+@_command("--source")
 def export(run: Run) -> Outcome:
     """Export all bars as CSV and as Parquet."""
     return upkeep.export_store(run.warehouse, run.bars())
 
 
-@_command("url", "table")
+@_command("url", "table", "--source")
 def copy_to_database(run: Run) -> Outcome:
     """Copy the daily bars into a table of a SQL database."""
-    return upkeep.copy_to_database(run.table("daily_bars"), Connection(run.args.url), run.args.table)
+    return upkeep.copy_to_database(run.daily_bars(), Connection(run.args.url), run.args.table)
 
 
 @_command("--consumers", "--every", "--files-per-batch")

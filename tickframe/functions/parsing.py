@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable
 
@@ -34,6 +35,16 @@ def read_number(text: Column) -> Column:
     return F.when(~text.rlike(_NOT_IN_A_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
 
 
+def all_numbers(texts: Column, numbers: Column) -> Column:
+    """Whether `read_number` accepts every text of an array, given `numbers`, the same array cast to doubles.
+
+    This runs as generated code on whole arrays, where a function per element would be interpreted.
+    """
+    # The overlap is null, and so not false, if any cast gave null.
+    finite = F.arrays_overlap(numbers, F.lit([math.inf, -math.inf])).eqNullSafe(False)
+    return finite & ~F.concat_ws("", texts).rlike(_NOT_IN_A_NUMBER)
+
+
 def read_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 

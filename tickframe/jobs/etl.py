@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,28 +36,29 @@ def run_bar_etl(warehouse: Warehouse, payloads: DataFrame, universe: DataFrame,
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}")
     warehouse.open(BARS)
-    reader, folder = warehouse.spark.read.schema(BARS.columns), None
+    reader, folder, chores = warehouse.spark.read.schema(BARS.columns), None, []
     if mode == "reload":
         every_run = reader.parquet(warehouse.folder(_STAGING), pathGlobFilter="*.parquet")
         staged = materialize(first_by(every_run.select(*BARS.names), BARS.key, ["inserted_at"]))
     else:
         staging, folder = warehouse.run_folder(_STAGING), warehouse.run_folder("bar_etl")
         wanted = wanted_series(universe, **_SELECTIONS[mode])
-        bars = materialize(_listed_bars(warehouse, payloads, wanted))
-        missing = wanted.join(bars.select(*SERIES).distinct(), list(SERIES), "left_anti").select(*SERIES)
-        in_parallel(
-            warehouse.spark,
-            lambda: export_bars(bars, staging, split_by=["asset_class"]),
-            lambda: export_list(missing, f"{folder}/missing_series"),
-        )
+        export_bars(_listed_bars(warehouse, payloads, wanted), staging, ["asset_class"], formats=["parquet"])
         staged = reader.parquet(f"{staging}/format=parquet")
+        missing = wanted.select(*SERIES).join(staged.select(*SERIES).distinct(), list(SERIES), "left_anti")
+        chores = [
+            partial(export_bars, staged, staging, ["asset_class"], formats=["csv"]),
+            partial(export_list, missing, f"{folder}/missing_series"),
+        ]
 
-    inserted = warehouse.insert_if_absent(BARS, staged)
-    table = warehouse.read(BARS)
-    offered, added, facts = in_parallel(
-        warehouse.spark, staged.count, inserted.count, lambda: facts_of(table_profile(table))
-    )
-    return Outcome(table, folder, {"staged": offered, "inserted": added, **facts}, passed=facts["records"] >= offered)
+    def load_and_verify() -> dict[str, object]:
+        before = 0 if warehouse.is_empty(BARS) else warehouse.read(BARS).count()
+        warehouse.insert_if_absent(BARS, staged)
+        profile = facts_of(table_profile(warehouse.read(BARS)))
+        return {"inserted": profile["records"] - before, **profile}
+
+    facts, offered, *_ = in_parallel(warehouse.spark, load_and_verify, staged.count, *chores)
+    return Outcome(warehouse.read(BARS), folder, {"staged": offered, **facts}, passed=facts["records"] >= offered)
 
 
 def _listed_bars(warehouse: Warehouse, payloads: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ from tickframe.operators.lookups import trailing_period
 from tickframe.operators.ordering import with_rank
 from tickframe.operators.rolling import trailing_volatility
 from tickframe.session import in_parallel, materialize
-from tickframe.sources.csv_files import read_latest_snapshot
 from tickframe.sources.payloads import FETCH_ORDER, decode_daily_envelope, decode_fund_profiles, first_fetched
 from tickframe.storage.exports import export_bars, export_list, export_report
 from tickframe.storage.layouts import DAILY_BARS, FUND_DAILY_BARS, FUND_PRICES, FUND_SNAPSHOT
 from tickframe.storage.warehouse import Table, Warehouse
 
+_SNAPSHOTS = "fund_snapshots"
+
 
 def fund_bars(payloads: DataFrame, funds: DataFrame) -> DataFrame:
     """One daily bar per listed fund and date. Other symbols' responses are not decoded."""
@@ -123,7 +124,7 @@ def load_fund_snapshot(warehouse: Warehouse, payloads: DataFrame, funds: DataFra
     snapshot = materialize(
         fund_operators.enrich_with_funds(bars, funds).withColumnsRenamed(names).select(*FUND_SNAPSHOT.names)
     )
-    folder = warehouse.run_folder("fund_snapshots")
+    folder = warehouse.run_folder(_SNAPSHOTS)
     in_parallel(
         warehouse.spark,
         lambda: export_bars(snapshot, folder),
@@ -133,12 +134,20 @@ def load_fund_snapshot(warehouse: Warehouse, payloads: DataFrame, funds: DataFra
     return Outcome(table, folder, {"columns": table.columns, "records": table.count()})
 
 
-def score_fund_fees(warehouse: Warehouse, files: DataFrame) -> Outcome:
-    """Rank the funds of the newest snapshot by volatility per unit of fee, and mark each index's cheapest.
+def latest_fund_snapshot(warehouse: Warehouse) -> DataFrame:
+    """The newest snapshot that `load_fund_snapshot` wrote. The files of older ones are not opened."""
+    reader = warehouse.spark.read.schema(FUND_SNAPSHOT.columns)
+    snapshots = reader.parquet(warehouse.folder(_SNAPSHOTS), pathGlobFilter="*.parquet")
+    newest = max((path.split("/")[-3].removeprefix("run=") for path in snapshots.inputFiles()), default=None)
+    return snapshots.filter(F.col("run") == newest).select(*FUND_SNAPSHOT.names)
+
+
+def score_fund_fees(warehouse: Warehouse, snapshot: DataFrame) -> Outcome:
+    """Rank the funds of a snapshot by volatility per unit of fee, and mark each index's cheapest.
 
     The ten best scores are listed under `top_scores`, and the five most volatile funds under `most_volatile`.
     """
-    snapshot = materialize(read_latest_snapshot(files))
+    snapshot = materialize(snapshot)
     scores = fund_operators.fee_adjusted_score(simple_returns(snapshot))
     ranked = with_rank(scores, F.desc_nulls_last("score"), "symbol", "index_tracked", "expense_ratio")
     folder = warehouse.run_folder("fund_fee_scores")

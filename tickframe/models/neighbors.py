@@ -43,10 +43,10 @@ def nearest_neighbors(
         return spark.createDataFrame([], "symbol string, rank int, neighbor string, similarity double")
     cells = min(math.isqrt(profiles.symbols), _MAX_CELLS)
     drawn = profiles.rows.orderBy(F.xxhash64("symbol"), "symbol").limit(max(cells, _SAMPLE_SYMBOLS))
-    sample = pa.Table.from_pylist([row.asDict() for row in drawn.select("symbol", "profile").collect()])
+    sample = drawn.select("symbol", "profile").toArrow()
     centers = to_matrix(sample["profile"])[:cells]
     for _ in range(_KMEANS_PASSES):
-        sums = profiles.total(partial(_cell_sums, centers))
+        sums = profiles.total(partial(_cell_sums, centers)).reshape(centers.shape)
         centers = ratio(sums, np.linalg.norm(sums, axis=1, keepdims=True), 0.0)
 
     def settle(matrix: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.conventions import BENCHMARK, TRADING_DAYS
-from tickframe.models.vectors import Profiles
+from tickframe.models.vectors import BASIS_SIZE, Profiles
 from tickframe.operators.arrays import to_batch, to_numpy
 
 _SCHEMA = "symbol string, mean_return double, weight double"
-_MAX_PASSES = 100
+_MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -37,42 +37,45 @@ class _Trial:
     sharpe: float
     ceiling: float
     invested: float
-    newton_target: np.ndarray
+    step: np.ndarray
 
 
 def max_sharpe_portfolio(
-    returns: DataFrame, benchmark: str = BENCHMARK, shrinkage: float = 0.5, tolerance: float = 1e-4
+    returns: DataFrame,
+    benchmark: str = BENCHMARK,
+    shrinkage: float = 0.5,
+    tolerance: float = 1e-4,
+    basis_size: int = BASIS_SIZE,
 ) -> DataFrame:
     """Weights of 0 or more that add up to 1, with a Sharpe ratio proven within `tolerance` of the best.
 
     A missing return counts as no change. There are no rows if no symbol has a positive mean return.
     """
     profiles = Profiles.of(returns, benchmark, missing_as_zero=True)
-    scale, coupling = math.sqrt(max(profiles.days - 1, 1)), 1 - shrinkage
+    basis, scale, coupling = profiles.leading_basis(basis_size), math.sqrt(max(profiles.days - 1, 1)), 1 - shrinkage
 
     def position(matrix: np.ndarray, batch: pa.RecordBatch, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's daily Sharpe ratio, and the money that it gets before weights are scaled."""
+        """Each symbol's holding in units of its risk, and in money before the weights are scaled."""
         risk = to_numpy(batch["length"]) / scale
-        sharpe = to_numpy(batch["mean_return"]) / risk
-        return sharpe, np.maximum(sharpe - coupling * (matrix @ z), 0) / shrinkage / risk
+        holding = np.maximum(to_numpy(batch["mean_return"]) / risk - coupling * (matrix @ z), 0) / shrinkage
+        return holding, holding / risk
 
     def evaluate(z: np.ndarray) -> _Trial:
         def moments(matrix: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-            sharpe, money = position(matrix, batch, z)
-            held = np.column_stack([matrix, sharpe])[money > 0]
-            return np.vstack([held.T @ held, np.full(held.shape[1], money.sum())])
-
-        sums = profiles.total(moments)
-        gram, direction = sums[:-1] / shrinkage, np.append(-coupling * z, 1)
-        *exposure, mean = gram @ direction
-        own_variance = direction @ gram @ direction
-        variance = own_variance + coupling * np.dot(exposure, exposure)
+            holding, money = position(matrix, batch, z)
+            totals = [money.sum(), money @ to_numpy(batch["mean_return"]), shrinkage * holding @ holding]
+            held = matrix[holding > 0] @ basis
+            return np.concatenate([totals, holding @ matrix, (held.T @ held).ravel()])
+
+        (invested, mean, own_variance), exposure, products = np.split(profiles.total(moments), [3, 3 + len(z)])
+        variance = own_variance + coupling * exposure @ exposure
+        curvature = np.eye(basis.shape[1]) + coupling / shrinkage * products.reshape(basis.shape[1], -1)
         return _Trial(
             z,
             sharpe=mean / math.sqrt(variance) if variance > 0 else 0.0,
-            ceiling=math.sqrt(max(own_variance, 0) + coupling * z @ z),
-            invested=sums[-1, 0],
-            newton_target=np.linalg.solve(np.eye(len(z)) + coupling * gram[:-1, :-1], gram[:-1, -1]),
+            ceiling=math.sqrt(own_variance + coupling * z @ z),
+            invested=invested,
+            step=_newton_step(exposure - z, basis, curvature),
         )
 
     best = _minimize(evaluate, profiles.days, tolerance) if profiles.symbols else None
@@ -88,12 +91,18 @@ def max_sharpe_portfolio(
     return profiles.map(weigh, _SCHEMA).withColumn("portfolio_sharpe", F.lit(annual_sharpe))
 
 
+def _newton_step(downhill: np.ndarray, basis: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Newton's step within the basis. Any weaker direction outside it is given the least curvature inside."""
+    inside = basis.T @ downhill
+    return basis @ np.linalg.solve(curvature, inside) + (downhill - basis @ inside) / np.linalg.eigvalsh(curvature)[0]
+
+
 def _minimize(evaluate: Callable[[np.ndarray], _Trial], days: int, tolerance: float) -> _Trial:
     """Lower the ceiling on the Sharpe ratio until the portfolio in hand reaches it, halving steps that overshoot."""
-    best, step = evaluate(np.zeros(days)), 1.0
+    best, stride = evaluate(np.zeros(days)), 1.0
     for _ in range(_MAX_PASSES):
         if best.sharpe >= (1 - tolerance) * best.ceiling:
             return best
-        trial = evaluate(best.z + step * (best.newton_target - best.z))
-        best, step = (trial, 1.0) if trial.ceiling <= best.ceiling else (best, step / 2)
+        trial = evaluate(best.z + stride * best.step)
+        best, stride = (trial, min(2 * stride, 1)) if trial.ceiling <= best.ceiling else (best, stride / 2)
     raise RuntimeError(f"The portfolio did not converge in {_MAX_PASSES} passes")

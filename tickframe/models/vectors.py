@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tickframe.conventions import BENCHMARK
 from tickframe.functions.finance import varies
-from tickframe.operators.arrays import deviations, to_batch, to_matrix, to_numpy, to_vectors
+from tickframe.operators.arrays import chunks, deviations, to_batch, to_matrix, to_numpy, to_vectors
 from tickframe.operators.bars import by_day
 from tickframe.session import materialize
 
+# The most directions among the days that a model treats as a dense matrix.
+BASIS_SIZE = 512
+_SUBSPACE_PASSES = 4
+
 _SCHEMA = "symbol string, observations bigint, mean_return double, length double, profile array<double>"
 
 
@@ -80,16 +84,31 @@ class Profiles:
         return self.rows.mapInArrow(lambda batches: (compute(to_matrix(b["profile"]), b) for b in batches), schema)
 
     def total(self, term: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]) -> np.ndarray:
-        """Sum `term(profile matrix, batch)`, a matrix whose shape does not depend on the batch, over all symbols.
+        """Sum `term(profile matrix, batch)`, whose size does not depend on the batch, into one flat array.
 
-        Each task adds up its own batches, and the executors then add the tasks' sums row by row.
+        Each task adds up its own batches, and the executors then add the tasks' sums piece by piece.
         """
 
         def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrix = sum(term(to_matrix(batch["profile"]), batch) for batch in batches)
-            if isinstance(matrix, np.ndarray):
-                yield to_batch(row=np.arange(len(matrix)), cells=to_vectors(matrix))
+            sums = sum(term(to_matrix(batch["profile"]), batch) for batch in batches)
+            if isinstance(sums, np.ndarray):
+                pieces = list(chunks(sums.ravel(), 1))
+                yield to_batch(piece=np.arange(len(pieces)), cells=pa.array(pieces))
+
+        added = vector_to_array(Summarizer.sum(array_to_vector(F.col("cells")))).alias("cells")
+        pieces = self.rows.mapInArrow(subtotal, "piece bigint, cells array<double>").groupBy("piece").agg(added)
+        return to_numpy(pieces.toArrow().sort_by("piece")["cells"].combine_chunks().flatten())
 
-        sums = vector_to_array(Summarizer.sum(array_to_vector(F.col("cells")))).alias("cells")
-        rows = self.rows.mapInArrow(subtotal, "row bigint, cells array<double>").groupBy("row").agg(sums)
-        return np.array([cells for _, cells in sorted(rows.collect())])
+    def leading_basis(self, size: int = BASIS_SIZE) -> np.ndarray:
+        """At most `size` orthonormal columns that span the directions in which the profiles vary most.
+
+        A calendar that short is its own basis. A longer one takes a few passes of subspace iteration, so that no
+        matrix of days by days is ever built.
+        """
+        if self.days <= size:
+            return np.eye(self.days)
+        basis = np.random.default_rng(0).normal(size=(self.days, size))
+        for _ in range(_SUBSPACE_PASSES):
+            turned = self.total(lambda matrix, _, start=basis: matrix.T @ (matrix @ start))
+            basis = np.linalg.qr(turned.reshape(basis.shape)).Q
+        return basis

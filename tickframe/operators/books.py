@@ -27,6 +27,9 @@ CLOSING = "closing"
 # A book with more updates than this is cut into segments of about this many, which replay in parallel.
 SEGMENT_UPDATES = 100_000
 
+# A replay task is not worth starting for fewer updates than this.
+_TASK_UPDATES = 5000
+
 # Arrival numbers for the rows that open and close a segment.
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
@@ -117,6 +120,7 @@ def apply_book_deltas(
         steps = steps.unionByName(_as_opening(opening), allowMissingColumns=True)
     arrival = F.when(F.col("arrival") > _BEFORE_ALL, F.col("arrival"))
     extents = steps.groupBy(*BOOK).agg(
+        F.count("*").alias("steps"),
         F.min(arrival).alias("first_arrival"),
         F.max(arrival).alias("last_arrival"),
         F.floor((F.count("*") - 1) / segment_updates).cast("int").alias("last_segment"),
@@ -124,13 +128,14 @@ def apply_book_deltas(
     closings = extents.select(*BOOK, F.col("last_segment").alias("segment")).withColumns(
         {"kind": F.lit(CLOSING), "arrival": F.lit(_AFTER_ALL), "bids": no_levels(), "asks": no_levels()}
     )
-    all_quiet = extents.filter(F.col("last_segment") > 0).isEmpty()
-    segmented = steps.withColumn("segment", F.lit(0)) if all_quiet else _in_segments(steps, extents)
+    total, any_busy = extents.agg(F.sum("steps"), F.max("last_segment") > 0).first()
+    segmented = _in_segments(steps, extents) if any_busy else steps.withColumn("segment", F.lit(0))
+    tasks = min(task_count(updates.sparkSession), 1 + (total or 0) // _TASK_UPDATES)
 
     piece = (*BOOK, "segment")
     ordered = (
         segmented.unionByName(closings, allowMissingColumns=True)
-        .repartition(task_count(updates.sparkSession), *piece)
+        .repartition(tasks, *piece)
         .withColumn("opens", F.row_number().over(Window.partitionBy(*piece).orderBy("arrival")) == 1)
         .sortWithinPartitions(*piece, "arrival")
         .select(*updates.columns, "opens")

@@ -79,7 +79,7 @@ def record_counts(bars: DataFrame) -> DataFrame:
             F.max("last_ts").alias("last_ts"),
         )
     )
-    ranked = with_rank(counts, F.desc("records"), *grain, within=["level"])
+    ranked = with_rank(counts, F.desc("records"), *grain, within="level")
     return ranked.select("level", "rank", *grain, "records", "symbols", "first_ts", "last_ts")
 
 

@@ -6,7 +6,7 @@ for a history that is too short to trust.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,7 +150,7 @@ def fund_fees(funds: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def rank_by_volatility_and_fee(summary: DataFrame, volatility: str, within: Sequence[str] = ()) -> DataFrame:
+def rank_by_volatility_and_fee(summary: DataFrame, volatility: str, within: str | None = None) -> DataFrame:
     """Add `rank`: the highest `volatility` first, then the lowest fee, with unknown values last."""
     order = (F.desc_nulls_last(volatility), F.asc_nulls_last("expense_ratio"), "symbol")
     return with_rank(summary, *order, within=within)
@@ -159,7 +159,7 @@ def rank_by_volatility_and_fee(summary: DataFrame, volatility: str, within: Sequ
 def rank_within_type(summary: DataFrame, funds: DataFrame) -> DataFrame:
     """Rank the funds and the stocks of a `symbol_summary` apart from each other."""
     typed = enrich_with_funds(summary, funds).select("symbol", "type", "expense_ratio", *summary.columns[1:])
-    return rank_by_volatility_and_fee(typed, "volatility", within=["type"])
+    return rank_by_volatility_and_fee(typed, "volatility", within="type")
 
 
 def cheapest_fund_per_index(funds: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -31,22 +32,24 @@ def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def with_rank(rows: DataFrame, *order: Column | str, within: Sequence[str] = ()) -> DataFrame:
-    """Number all rows from 1 in a total `order`, restarting for each non-null value of `within`.
+def with_rank(rows: DataFrame, *order: Column | str, within: str | None = None) -> DataFrame:
+    """Number all rows from 1 in a total `order`, restarting for each of the few labels in the column `within`.
 
     A window would sort a whole group in one task. Here the sort is spread over ranges, and a row's rank is its
     place in its range plus the sizes of the ranges before it.
     """
-    ranges = materialize(rows.orderBy(*within, *order).withColumn("_id", F.monotonically_increasing_id()))
+    label = F.col(within) if within else F.lit("")
+    ranges = materialize(rows.orderBy(label, *order).withColumn("_id", F.monotonically_increasing_id()))
     part, place = F.shiftright("_id", _ROW_BITS).cast("int"), F.col("_id") % 2**_ROW_BITS
-    parts = ranges.rdd.getNumPartitions()
-    sizes = dict(ranges.groupBy(part).count().collect()) if parts > 1 else {}
-    starts = list(accumulate((sizes.get(index, 0) for index in range(parts)), initial=1))
-    ranked = ranges.withColumn("rank", F.get(F.expr(f"array({', '.join(f'{n}L' for n in starts)})"), part) + place)
-    if within:
-        before = ranked.groupBy(*within).agg((F.min("rank") - 1).alias("_before"))
-        ranked = ranked.join(before, list(within)).withColumn("rank", F.col("rank") - F.col("_before"))
-    return ranked.select(*rows.columns, "rank")
+    part_sizes, label_sizes = [0] * ranges.rdd.getNumPartitions(), Counter()
+    if within or len(part_sizes) > 1:
+        for index, name, size in ranges.groupBy(part, label).count().collect():
+            part_sizes[index] += size
+            label_sizes[name] += size
+
+    starts = ", ".join(f"{start}L" for start in accumulate(part_sizes, initial=1))
+    in_earlier_groups = sum(F.when(label > name, size).otherwise(0).cast("bigint") for name, size in label_sizes.items())
+    return ranges.withColumn("rank", F.get(F.expr(f"array({starts})"), part) + place - in_earlier_groups).drop("_id")
 
 
 def with_previous(

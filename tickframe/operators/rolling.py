@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,9 +32,13 @@ def shared_by_symbol(daily_bars: DataFrame) -> DataFrame:
 
 
 def trailing_volatility(bars: int) -> Column:
-    """Annualized volatility of the last `bars` values of `returns`, null unless all of them exist."""
-    window = trailing(bars)
-    return F.when(F.count("returns").over(window) == bars, annualize(F.stddev_samp("returns").over(window)))
+    """Annualized volatility of the last `bars` values of `returns`, null unless all of them exist.
+
+    A missing return spoils its frames as NaN, which saves counting each frame. That covers a series' first, short
+    frames too, since they hold its first bar, which has no return.
+    """
+    spread = F.stddev_samp(F.coalesce("returns", F.lit(math.nan))).over(trailing(bars))
+    return annualize(F.nanvl(spread, F.lit(None)))
 
 
 def rolling_volatility(daily_bars: DataFrame, windows: Sequence[int] = (20, 252)) -> DataFrame:

@@ -11,6 +11,7 @@ from tickframe.jobs.analytics import study_funds
 from tickframe.operators import funds
 from tickframe.operators.bars import simple_returns
 from tickframe.plans.inputs import RUN_DATE, daily, read_tables
+from tickframe.sources.csv_files import read_latest_snapshot
 from tickframe.sources.tables import read_table
 from tickframe.storage.warehouse import Warehouse
 
@@ -48,7 +49,8 @@ def fund_performance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_fee_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds of the newest snapshot, ranked by volatility per unit of fee."""
-    return jobs.score_fund_fees(Warehouse.scratch(spark), read_table(spark, data_dir, "bar_files")).rows
+    snapshot = read_latest_snapshot(read_table(spark, data_dir, "bar_files"))
+    return jobs.score_fund_fees(Warehouse.scratch(spark), snapshot).rows
 
 
 def etf_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASKS_PER_SPLIT = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the library's defaults. Leave `master` out under spark-submit."""
@@ -85,9 +87,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan among all cores before costly parsing. A scan with enough splits is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    """Share a scan that would leave half the cores idle among more tasks, before costly parsing.
+
+    A large scan has splits enough, and is not shuffled.
+    """
+    splits = rows.rdd.getNumPartitions()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * splits)
+    return rows.repartition(tasks, *keys) if 0 < 2 * splits <= tasks else rows
 
 
 def task_count(spark: SparkSession) -> int:

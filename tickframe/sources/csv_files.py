@@ -68,11 +68,8 @@ def read_cells(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .filter((F.col("line") > 0) & (F.col("text") != ""))
         .select(*FILE_ORDER, "places", F.explode(F.array(split_csv(F.col("text")))).alias("cells"))
     )
-
-    def cell(place: Column) -> Column:
-        return F.when(place >= 0, F.coalesce(F.get("cells", place), F.lit("")))
-
-    return lines.select(*FILE_ORDER, *(cell(F.col("places")[i]).alias(name) for i, name in enumerate(columns)))
+    cells = (f"IF(places[{i}] < 0, NULL, nvl(get(cells, places[{i}]), '')) `{name}`" for i, name in enumerate(columns))
+    return lines.selectExpr(*FILE_ORDER, *cells)
 
 
 def read_bars_csv(files: DataFrame) -> DataFrame:

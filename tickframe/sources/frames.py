@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.books import no_levels
-from tickframe.functions.parsing import inspect_json, is_json_object, read_epoch_millis, read_integer, read_number
+from tickframe.functions.books import LEVELS
+from tickframe.functions.parsing import all_numbers, bind, inspect_json, is_json_object, read_epoch_millis, read_integer
 
 SNAPSHOT, DELTA, RESET = "snapshot", "delta", "reset"
 
@@ -24,7 +25,10 @@ _SIDE = "array<array<string>>"
 
 @dataclass(frozen=True)
 class Message:
-    """The parts of a message, still as text. `kind` is null for anything but a book message."""
+    """The parts of a message, still as text. `kind` is null for anything but a book message.
+
+    A side is a struct of two arrays, `price` and `size`.
+    """
 
     kind: Column
     venue_symbol: Column
@@ -48,6 +52,19 @@ def _present(value: Column, *keys: str) -> Column:
     return found
 
 
+def _side(prices: Column, sizes: Column) -> Column:
+    return F.struct(F.coalesce(prices, F.array()).alias("price"), F.coalesce(sizes, F.array()).alias("size"))
+
+
+def _positional(book: Column, bids: str = "bids", asks: str = "asks") -> list[Column]:
+    """Both sides of a book whose levels are in the form `_SIDE`."""
+
+    def slot(levels: Column, index: int) -> Column:
+        return F.transform(levels, lambda level: F.get(level, index))
+
+    return [_side(slot(book[key], 0), slot(book[key], 1)) for key in (bids, asks)]
+
+
 def _timed_snapshot(is_book: Column, venue_symbol: Column, time: Column, bids: Column, asks: Column) -> Message:
     """A snapshot from an exchange that has no sequence numbers, whose clock stands in for them."""
     return Message(F.when(is_book, SNAPSHOT), venue_symbol, time, time, bids, asks)
@@ -56,7 +73,7 @@ def _timed_snapshot(is_book: Column, venue_symbol: Column, time: Column, bids: C
 def decode_binance(frame: Column) -> Message:
     data = frame["data"]
     kind = F.when(_present(data, "b", "a", "E", "u"), DELTA)
-    return Message(kind, F.col("venue_symbol"), data["E"], data["u"], data["b"], data["a"])
+    return Message(kind, F.col("venue_symbol"), data["E"], data["u"], *_positional(data, "b", "a"))
 
 
 def decode_bybit(frame: Column) -> Message:
@@ -64,14 +81,14 @@ def decode_bybit(frame: Column) -> Message:
     is_reply = frame["topic"].isNull() & (frame["retCode"] == "0")
     kind = F.when(frame["topic"].startswith("orderbook."), DELTA).when(is_reply, RESET)
     book = F.when(is_reply, frame["result"]).otherwise(frame["data"])
-    return Message(kind, F.col("venue_symbol"), F.when(~is_reply, book["t"]), book["u"], book["b"], book["a"])
+    return Message(kind, F.col("venue_symbol"), F.when(~is_reply, book["t"]), book["u"], *_positional(book, "b", "a"))
 
 
 def decode_okx(frame: Column) -> Message:
     book = F.get(frame["data"], 0)
     is_book = frame["event"].isNull() & (frame["arg"]["channel"] == "books5") & _present(book, "bids", "asks", "ts")
     sequence = F.coalesce(book["seqId"], F.lit("0"))
-    return Message(F.when(is_book, SNAPSHOT), frame["arg"]["instId"], book["ts"], sequence, book["bids"], book["asks"])
+    return Message(F.when(is_book, SNAPSHOT), frame["arg"]["instId"], book["ts"], sequence, *_positional(book))
 
 
 def decode_upbit(frame: Column) -> Message:
@@ -81,7 +98,7 @@ def decode_upbit(frame: Column) -> Message:
         def is_level(unit: Column) -> Column:
             return unit[price].isNotNull() & ~unit[price].try_cast("double").eqNullSafe(0.0)
 
-        return F.transform(F.filter(frame["orderbook_units"], is_level), lambda unit: F.array(unit[price], unit[size]))
+        return bind(F.filter(frame["orderbook_units"], is_level), lambda units: _side(units[price], units[size]))
 
     bids, asks = side("bid_price", "bid_size"), side("ask_price", "ask_size")
     return _timed_snapshot(frame["type"] == "orderbook", frame["code"], frame["timestamp"], bids, asks)
@@ -89,23 +106,20 @@ def decode_upbit(frame: Column) -> Message:
 
 def decode_bithumb(frame: Column) -> Message:
     is_book, book = frame["type"] == "orderbookdepth", frame["content"]
-    return _timed_snapshot(is_book, book["symbol"], book["datetime"], book["bids"], book["asks"])
+    return _timed_snapshot(is_book, book["symbol"], book["datetime"], *_positional(book))
 
 
 def decode_coinone(frame: Column) -> Message:
     is_book, book = (frame["response_type"] == "DATA") & (frame["channel"] == "ORDERBOOK"), frame["data"]
     pair = F.concat(frame["topic"]["target_currency"], F.lit("-"), frame["topic"]["quote_currency"])
-
-    def side(name: str) -> Column:
-        return F.transform(book[name], lambda level: F.array(level["price"], level["qty"]))
-
-    return _timed_snapshot(is_book, pair, book["timestamp"], side("bids"), side("asks"))
+    bids, asks = (_side(book[key]["price"], book[key]["qty"]) for key in ("bids", "asks"))
+    return _timed_snapshot(is_book, pair, book["timestamp"], bids, asks)
 
 
 def decode_korbit(frame: Column) -> Message:
     prefix, book = "orderbook:", frame["data"]
     pair = F.substr(frame["channel"], F.lit(len(prefix) + 1))
-    return _timed_snapshot(frame["channel"].startswith(prefix), pair, book["timestamp"], book["bids"], book["asks"])
+    return _timed_snapshot(frame["channel"].startswith(prefix), pair, book["timestamp"], *_positional(book))
 
 
 _BYBIT_BOOK = f"struct<b:{_SIDE},a:{_SIDE},t:string,u:string>"
@@ -151,6 +165,7 @@ DELTA_EXCHANGES = tuple(name for name, venue in VENUES.items() if venue.sends_de
 SNAPSHOT_EXCHANGES = tuple(name for name, venue in VENUES.items() if not venue.sends_deltas)
 
 
+@cache
 def _read_message(venue: Venue) -> Column:
     def pack(frame: Column, sound: Column) -> Column:
         parts = {**vars(venue.read(frame)), "sound": sound}
@@ -159,15 +174,20 @@ def _read_message(venue: Venue) -> Column:
     return inspect_json(F.col("payload"), venue.schema, pack)
 
 
-def _read_levels(side: str) -> Column:
-    def read(level: Column) -> Column:
-        return F.struct(read_number(F.get(level, 0)).alias("price"), read_number(F.get(level, 1)).alias("size"))
-
-    return F.coalesce(F.transform(side, read), no_levels()).alias(side)
-
-
-def _has_bad_level(side: str) -> Column:
-    return F.exists(side, lambda level: level["price"].isNull() | level["size"].isNull())
+@cache
+def _typed_message() -> Column:
+    texts = [F.col(side)[part] for side in ("bids", "asks") for part in ("price", "size")]
+    numbers = [text.try_cast("array<double>") for text in texts]
+    time, sequence = read_epoch_millis(F.col("time")), read_integer(F.col("sequence"))
+    event_ts = F.coalesce(time, F.date_trunc("millisecond", "recv_ts"))
+    stamps_read = (F.col("time").isNull() | time.isNotNull()) & (F.col("sequence").isNull() | sequence.isNotNull())
+    return F.struct(
+        event_ts.alias("event_ts"),
+        F.coalesce(sequence, F.unix_millis(event_ts)).alias("seq"),
+        F.arrays_zip(*numbers[:2]).cast(LEVELS).alias("bids"),
+        F.arrays_zip(*numbers[2:]).cast(LEVELS).alias("asks"),
+        (all_numbers(F.concat(*texts), F.concat(*numbers)) & stamps_read & F.col("sound")).alias("well_formed"),
+    )
 
 
 def parse_frames(frames: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
@@ -177,22 +197,13 @@ def parse_frames(frames: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> Dat
     """
     kept = ("arrival", "exchange", "recv_ts", "payload")
     message = F.coalesce(*(F.when(F.col("exchange") == name, _read_message(VENUES[name])) for name in exchanges))
-    time, sequence = read_epoch_millis(F.col("time")), read_integer(F.col("sequence"))
-    event_ts = F.coalesce(time, F.date_trunc("millisecond", "recv_ts"))
-    stamps_read = (F.col("time").isNull() | time.isNotNull()) & (F.col("sequence").isNull() | sequence.isNotNull())
-    typed = F.struct(
-        event_ts.alias("event_ts"),
-        F.coalesce(sequence, F.unix_millis(event_ts)).alias("seq"),
-        _read_levels("bids"),
-        _read_levels("asks"),
-        (F.col("sound") & stamps_read).alias("sound"),
-    )
-    # Each step ends in a one-row generator. Filters stop there, where a projection would have them parse again.
+    # The parts pass through a one-row generator. Filters stop there, where they would otherwise parse again.
     return (
-        frames.select(*kept, F.inline(F.array(message)))
-        .select(*kept, "kind", "venue_symbol", F.inline(F.array(typed)))
-        .withColumn("well_formed", F.col("sound") & ~_has_bad_level("bids") & ~_has_bad_level("asks"))
-        .drop("sound")
+        frames.select(*kept, message.alias("message"))
+        .select(*kept, "message.*")
+        .select(*kept, F.struct("kind", "venue_symbol", _typed_message().alias("typed")).alias("parts"))
+        .select(*kept, F.inline(F.array("parts")))
+        .select(*kept, "kind", "venue_symbol", "typed.*")
     )
 
 

@@ -34,7 +34,9 @@ class Connection:
             return cls(url)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-        return cls(f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')};create=true")
+        folder = scratch_folder(spark, "database").removeprefix("file:")
+        # More writers than two only queue for the embedded database's last page.
+        return cls(f"jdbc:derby:{folder};create=true", parallelism=2)
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=BATCH_ROWS, **self.options)

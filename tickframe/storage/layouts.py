@@ -140,6 +140,7 @@ QUOTES = Table(
     "recv_ts_s double, depth_json string, raw_json string, ts timestamp, subscribed_symbol string",
     ("event_no",),
     period="day",
+    is_log=True,
 )
 EVENT_ARCHIVE = Table(
     "event_archive",
@@ -147,6 +148,7 @@ EVENT_ARCHIVE = Table(
     ("event_no",),
     period="day",
     time="recv_ts",
+    is_log=True,
     format="json",
     options=FILE_OPTIONS["json"],
 )
@@ -157,6 +159,7 @@ UPDATE_INTERVALS = Table(
     ("event_no",),
     period="day",
     time="recv_ts",
+    is_log=True,
 )
 BOOK_DEPTHS = Table(
     "book_depths",
@@ -165,6 +168,7 @@ BOOK_DEPTHS = Table(
     ("arrival",),
     period="day",
     time="recv_ts",
+    is_log=True,
 )
 
 # Per-minute summaries that streams keep up to date. `batch_id` is the last batch merged into the row.

@@ -34,7 +34,8 @@ class Table:
     """The layout of a stored table.
 
     Folders are split by the columns `split_by`, and then by the UTC `period` ("day", "month" or "year") of the
-    column `time`. The period is an added date column of that name. Files are sorted by `key`.
+    column `time`. The period is an added date column of that name. Rows are gathered by folder and sorted by `key`
+    on writing, unless the table `is_log`: its rows come in time order anyway, so each task writes what it has.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Table:
     period: str | None = None
     time: str = "ts"
     split_by: tuple[str, ...] = ()
+    is_log: bool = False
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -100,7 +102,8 @@ class Warehouse:
 
     def run_folder(self, job: str, stamp: date | None = None) -> str:
         """A dated folder for one run's files. It is new every time, so earlier runs are never overwritten."""
-        return self.folder(job, unique_name(f"run={as_utc(stamp or datetime.now(timezone.utc)):%Y%m%d_%H%M%S}"))
+        moment = as_utc(stamp or datetime.now(timezone.utc))
+        return self.folder(job, unique_name(f"run={moment:%Y%m%d_%H%M%S_%f}"))
 
     def qualified(self, table: Table) -> str:
         return f"`{self.name}`.`{table.name}`"
@@ -223,11 +226,10 @@ class Warehouse:
             )
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool = False) -> None:
-        # Rebalancing gives a small partition one file and shares a large one among tasks.
-        laid_out = table.conform(rows).hint("rebalance", *table.partitions)
-        order = [*table.partitions, *(name for name in table.key if name not in table.partitions)]
-        if order:
-            laid_out = laid_out.sortWithinPartitions(*order)
+        laid_out, order = table.conform(rows), dict.fromkeys((*table.partitions, *table.key))
+        if order and not table.is_log:
+            # Rebalancing gives a small partition one file and shares a large one among tasks.
+            laid_out = laid_out.hint("rebalance", *table.partitions).sortWithinPartitions(*order)
         laid_out.write.insertInto(self.qualified(table), overwrite=overwrite)
 
     def _stage(self, table: Table, rows: DataFrame, scope: str) -> None:
