@@ -13,6 +13,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import arrow_table, at, response, series, vendor_bar
+from tickframe.conventions import PRICES
 
 # Series lengths on both sides of every minimum that a statistic has.
 LENGTHS = (1, 2, 3, 19, 20, 21, 22, 29, 30, 31, 32, 252, 253, 254)
@@ -67,7 +68,7 @@ def intraday_bars() -> list[dict]:
     for symbol, timeframe, count in (("SPY", "1min", 5), ("SPY", "1hour", 1), ("COIN", "1min", 3), ("GONE", "1min", 1)):
         for start in starts[:count]:
             for step in range(10):
-                prices = {name: chance.choice([None, 0.0, *walk(chance, 6)]) for name in ("open", "high", "low", "close")}
+                prices = {name: chance.choice([None, 0.0, *walk(chance, 6)]) for name in PRICES}
                 rows.append(
                     {
                         "symbol": symbol,
@@ -105,6 +106,7 @@ def payloads() -> list[dict]:
     ]
     minutes = [vendor_bar(f"2025-06-01 23:5{n}:00", n, volume=[7.7, "x"][n % 2]) for n in range(10)] + odd_values
     broken = (None, "", "null", "[]", "{}", "17", "<html>", '{"historical":[{"date":"2025-06-30"}', '[{"date":1}] x')
+    endpoints = ("daily_envelope", "eod_list", "klines", "profile")
     calls = [
         *((f"LEN{days}", name, history(days), {}) for days in LENGTHS for name in ("daily_envelope", "eod_list")),
         ("FLAT", "daily_envelope", [{**bar, "close": 3.3} for bar in history(40)], {}),
@@ -136,7 +138,7 @@ def payloads() -> list[dict]:
         ("LEN20", "fund_info", [{"expenseRatio": 0, "managementFee": 0.3}], {}),
         ("LEN20", "profile", [{"companyName": "Twenty", "expenseRatio": 0.7}], {}),
         ("LEN21", "fund_info", {"expenseRatio": 0.5}, {}),
-        *(("DAMAGED", name, body, {}) for name in ("daily_envelope", "eod_list", "klines", "profile") for body in broken),
+        *(("DAMAGED", name, body, {}) for name in endpoints for body in broken),
     ]
     return [response(3 * number, *call, **columns) for number, (*call, columns) in enumerate(calls)]
 
@@ -160,16 +162,21 @@ def bar_files() -> list[dict]:
 
     def snapshot(symbol: str, index: str, fees: list, closes: list) -> str:
         days = enumerate(zip(fees, closes), start=1)
-        return "\n".join([fund, *(f'2025-06-0{n},{symbol},"A, B",{index},{fee},1,1,1,{c},1,{n}.5' for n, (fee, c) in days)])
+        lines = [f'2025-06-0{n},{symbol},"A, B",{index},{fee},1,1,1,{close},1,{n}.5' for n, (fee, close) in days]
+        return "\n".join([fund, *lines])
 
     contents = {
         "staged/etf/SPY_1day_a_b.csv": odd,
-        "staged/etf/QQQ_1hour_a_b.csv": f"{full}\nSPY,2025-06-01,1,2,3,4,5,1day,,,,,x\n,2025-06-01,1,2,3,4,5,,etf,I,V,6,7\n",
+        "staged/etf/QQQ_1hour_a_b.csv": (
+            f"{full}\nSPY,2025-06-01,1,2,3,4,5,1day,,,,,x\n,2025-06-01,1,2,3,4,5,,etf,I,V,6,7\n"
+        ),
         "staged/etf/EMPTY_1day_a_b.csv": "",
         "staged/stock/BARE_1day_a_b.csv": f"{plain}\n\n",
         "staged/stock/SPY_1day_c_d.csv": f"{plain}\n2025-06-01,1,1,1,1,1\n2025-06-05,1,1,1,1,\n",
         "history/BRK_B_ohlcv_5y.csv": odd,
-        "history/X_ohlcv_5y.csv": f"symbol,{plain}\nBRK-B,2025-07-01,1,1,1,2,3\nBRK-B,2025-07-01,1,1,1,4,3\n,2025-07-01,,,,,1",
+        "history/X_ohlcv_5y.csv": (
+            f"symbol,{plain}\nBRK-B,2025-07-01,1,1,1,2,3\nBRK-B,2025-07-01,1,1,1,4,3\n,2025-07-01,,,,,1"
+        ),
         "history/notes.csv": odd,
         "snapshots/20250101/OLD.csv": snapshot("OLD", "I", [0.01] * 3, [1, 2, 3]),
         "snapshots/20250630/A.csv": snapshot("A", "I", [0.1, 0.1, 0.1, 0.2, 0.2, ""], [1, 1.37, 1.2, 1.9, "x", 2]),
@@ -177,7 +184,9 @@ def bar_files() -> list[dict]:
         "snapshots/20250630/C.csv": snapshot("B", '"J, K"', [-0.01] * 7, [1, 2, 3, 4, 5.1, 6.3, 7]),
         "snapshots/20250630/D.csv": snapshot("D", "", [0.1] * 3, [1, 2, 3]),
         "snapshots/20250630/E.csv": snapshot("", "I", [0] * 3, [1, 2, 3]),
-        "legacy/basic/A.csv": f"symbol,{plain},timestamp\nA,2025-01-01,1,2,3,4,5.5,2025-01-02\nA,2025-01-03,1,2,3,4,5,\n",
+        "legacy/basic/A.csv": (
+            f"symbol,{plain},timestamp\nA,2025-01-01,1,2,3,4,5.5,2025-01-02\nA,2025-01-03,1,2,3,4,5,\n"
+        ),
         "legacy/named/B.csv": (
             '"ts",name,etf_name,symbol,adjClose,adj_close,open,high,low,close,volume\n'
             '2025-01-01," Ünï, ""Q"" ",other,B,1,,1,1,1,N/A,\n2025-01-01,"",other\n2025-01-02,5" disk,,B'
@@ -229,7 +238,8 @@ def frames(count: int = 900) -> list[dict]:
             book = {"bids": bids, "asks": asks, "ts": time, "seqId": sequence}
             return {"arg": {"channel": "books5", "instId": pair}, "data": [book], "event": None}
         if exchange == "upbit":
-            units = [{"bid_price": b[0], "bid_size": b[1], "ask_price": a[0], "ask_size": a[1]} for b, a in zip(bids, asks)]
+            keys = ("bid_price", "bid_size", "ask_price", "ask_size")
+            units = [dict(zip(keys, bid[:2] + ask[:2])) for bid, ask in zip(bids, asks)]
             lone_ask = {"ask_price": 99, "ask_size": 1}
             return {"type": "orderbook", "code": pair, "timestamp": time, "orderbook_units": [*units, lone_ask]}
         if exchange == "bithumb":
@@ -307,8 +317,9 @@ def universe() -> list[dict]:
 def funds() -> list[dict]:
     trackers = ["SPY", "TWICE", "INVERSE", "ZZ/é.A", "FLAT", "DOUBLING", "STALE", "DAMAGED", "UNSEEN"]
     symbols = [(symbol, "Broad") for symbol in trackers] + [(f"LEN{n}", ["broad", None, "é"][n % 3]) for n in LENGTHS]
+    fees = [0.2, 0.0, None, 0.75]
     return [
-        {"symbol": symbol, "name": f'"{symbol}", 펀드', "expense_ratio": [0.2, 0.0, None, 0.75][n % 4], "index_tracked": index}
+        {"symbol": symbol, "name": f'"{symbol}", 펀드', "expense_ratio": fees[n % 4], "index_tracked": index}
         for n, (symbol, index) in enumerate(symbols)
     ]
 

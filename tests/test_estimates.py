@@ -44,8 +44,8 @@ def test_quantiles_are_within_two_thousandths_in_rank(spark, request, tables):
             UNPIVOT (value FOR metric IN (latency_ms, spread_bps))
             GROUP BY metric, exchange, ROLLUP (symbol)"""
     )
-    estimates = records(books.spread_latency_quantiles(spark, data_dir))
-    for (*group, n, least, p50, p95, p99, most), (*key, values) in zip(estimates, sorted(exact.fetchall()), strict=True):
+    estimates, truths = records(books.spread_latency_quantiles(spark, data_dir)), sorted(exact.fetchall())
+    for (*group, n, least, p50, p95, p99, most), (*key, values) in zip(estimates, truths, strict=True):
         assert (group, n, least, most) == (key, len(values), values[0], values[-1])
         for q, estimate in ((0.5, p50), (0.95, p95), (0.99, p99)):
             low, high = max(math.floor((q - 0.002) * n), 1), min(math.ceil((q + 0.002) * n), n)

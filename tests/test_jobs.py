@@ -34,8 +34,9 @@ def column(folder: str, name: str) -> list[str]:
     return [line[name] for line in read_csv(folder)]
 
 
-def data_files(warehouse, table) -> set:
-    return set(local_path(warehouse.location).glob(f"{table.name}/**/*.parquet"))
+def minute_files(warehouse, since: str = "") -> set:
+    files = local_path(warehouse.location).glob("minute_bars/*/*.parquet")
+    return {file for file in files if file.parent.name >= f"day={since}"}
 
 
 def test_the_etl_stages_both_formats_lists_gaps_and_can_be_repeated(warehouse, table):
@@ -114,7 +115,8 @@ def test_the_minute_update_saves_files_and_can_be_repeated(spark, warehouse, tab
     first = nightly.update_minute_bars(warehouse, table("payloads"), RUN_DATE)
     inserted = sum(row.inserted for row in first.rows.collect())
     assert "20250702" in first.folder
-    assert len(read_csv(first.folder)) == spark.read.parquet(f"{first.folder}/bars/format=parquet").count() > inserted > 0
+    saved = spark.read.parquet(f"{first.folder}/bars/format=parquet")
+    assert len(read_csv(first.folder)) == saved.count() > inserted > 0
     nightly.update_minute_bars(warehouse, table("payloads"), RUN_DATE)
     assert warehouse.read(layouts.MINUTE_BARS).count() == minutes.count() + inserted
 
@@ -129,7 +131,8 @@ def test_replacing_history_leaves_unavailable_symbols_alone(warehouse, table):
 
     stored, replaced = warehouse.read(layouts.DAILY_BARS), F.col("symbol").isin([line["symbol"] for line in summary])
     assert_same_rows(stored.filter(~replaced), table("daily_bars").filter(~replaced))
-    assert records(stored.filter(replaced).groupBy("symbol").count()) == records(outcome.rows, "symbol", "total_records")
+    new_counts = stored.filter(replaced).groupBy("symbol").count()
+    assert records(new_counts) == records(outcome.rows, "symbol", "total_records")
     before = records(stored.drop("inserted_at"))
     nightly.replace_history(warehouse, table("payloads"), table("funds"), RUN_DATE)
     assert records(warehouse.read(layouts.DAILY_BARS).drop("inserted_at")) == before
@@ -225,18 +228,19 @@ def test_quality_checks_pile_up_by_day(spark, warehouse, awkward_dir):
 
 @pytest.mark.parametrize("symbol", [None, "SPY", "GONE"])
 def test_retention_removes_old_rows_and_no_others(warehouse, minutes, symbol):
-    recent_files = {file for file in data_files(warehouse, layouts.MINUTE_BARS) if file.parent.name >= "day=2025-06-02"}
+    recent_files = minute_files(warehouse, since="2025-06-02")
     upkeep.apply_retention(warehouse, RUN_DATE, 30, symbol)
     goes = (F.col("ts") < at("2025-06-02")) & (F.lit(True) if symbol is None else F.col("symbol") == symbol)
     assert_same_rows(warehouse.spark.read.parquet(f"{warehouse.location}/minute_bars"), minutes.filter(~goes))
-    assert recent_files <= data_files(warehouse, layouts.MINUTE_BARS)
+    assert recent_files <= minute_files(warehouse)
     assert {row.removed for row in upkeep.apply_retention(warehouse, RUN_DATE, 30, symbol).rows.collect()} == {0}
 
 
 def test_expiry_deletes_whole_days_and_touches_no_other_file(warehouse, minutes):
-    before = data_files(warehouse, layouts.MINUTE_BARS)
+    recent_files = minute_files(warehouse, since="2025-06-02")
+    assert recent_files < minute_files(warehouse)
     upkeep.expire_partitions(warehouse, datetime(2025, 7, 2, 2))
-    assert data_files(warehouse, layouts.MINUTE_BARS) == {file for file in before if file.parent.name >= "day=2025-06-02"}
+    assert minute_files(warehouse) == recent_files
     assert not any(row.dropped for row in upkeep.expire_partitions(warehouse, datetime(2025, 7, 2, 2)).rows.collect())
 
 

@@ -123,7 +123,8 @@ def test_a_falling_market_has_no_portfolio(spark):
 
 def test_models_need_the_benchmark(spark):
     returns = simple_returns(frame(spark, "daily_bars", series("A", range(1, 60))))
-    for rows in (max_sharpe_portfolio(returns), *(fit(Profiles.of(returns)) for fit in (return_factors, nearest_neighbors))):
+    profiles = Profiles.of(returns)
+    for rows in (max_sharpe_portfolio(returns), return_factors(profiles), nearest_neighbors(profiles)):
         assert rows.isEmpty()
 
 

@@ -45,7 +45,7 @@ def test_a_large_index_is_split_without_losing_pairs(spark, awkward_dir):
 
 
 def test_tiles_stay_small_and_hold_each_pair_once(spark):
-    bars = spark.range(600).select(F.col("id").cast("string").alias("symbol"), F.timestamp_seconds(F.lit(0)).alias("ts"))
+    bars = spark.range(600).selectExpr("string(id) AS symbol", "timestamp_seconds(0) AS ts")
     sizes = Tiles.of(bars, [], block_symbols=30).map(
         lambda tile: [to_batch(symbols=[len(tile.symbols)], pairs=[len(tile.first)])], "symbols bigint, pairs bigint"
     )

@@ -79,8 +79,9 @@ def test_consumers_count_each_event_once(warehouse, tmp_path, expected, consumer
 
 
 def test_the_archive_and_the_quotes_keep_whole_events(spark, warehouse, awkward_dir):
+    source = stream_table(spark, awkward_dir, "book_events")
     for consumer in ("archive", "quotes"):
-        consumers.consume_events(warehouse, stream_table(spark, awkward_dir, "book_events"), consumer).awaitTermination()
+        consumers.consume_events(warehouse, source, consumer).awaitTermination()
     events = awkward.book_events()
     assert records(warehouse.read(layouts.EVENT_ARCHIVE)) == records(arrow_table("book_events", events))
     files = local_path(warehouse.location).glob("event_archive/*/*.json")

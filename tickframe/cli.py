@@ -43,18 +43,24 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse, self.args.location)
 
+    @property
+    def data_dir(self) -> str:
+        if not self.args.data:
+            raise SystemExit("This command reads input tables. Name their folder with --data.")
+        return self.args.data
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.args.data, name)
+        return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.args.data, name, self.args.files_per_batch)
+        return stream_table(self.spark, self.data_dir, name, self.args.files_per_batch)
 
     def files(self) -> DataFrame:
         return read_file_tree(self.spark, self.args.root) if self.args.root else self.table("bar_files")
 
     def bars(self) -> DataFrame:
         if self.args.source == "data":
-            return inputs.stored_bars(self.spark, self.args.data)
+            return inputs.stored_bars(self.spark, self.data_dir)
         return upkeep.loaded_bars(self.warehouse)
 
     def daily_bars(self) -> DataFrame:
@@ -125,7 +131,7 @@ def bar_etl(run: Run) -> Outcome:
 @_command()
 def import_store(run: Run) -> Outcome:
     """Bring existing daily and minute bars into the warehouse."""
-    return upkeep.import_store(run.warehouse, run.table("daily_bars"), inputs.stored_minutes(run.spark, run.args.data))
+    return upkeep.import_store(run.warehouse, run.table("daily_bars"), inputs.stored_minutes(run.spark, run.data_dir))
 
 
 @_command("--root", "--asset-class")
@@ -312,13 +318,13 @@ def stream_bars(run: Run) -> StreamingQuery:
 @_command("name")
 def query(run: Run) -> Outcome:
     """Run one of the ready-made queries."""
-    return Outcome(catalog.queries()[run.args.name](run.spark, run.args.data))
+    return Outcome(catalog.queries()[run.args.name](run.spark, run.data_dir))
 
 
 @_command("statement")
 def sql(run: Run) -> Outcome:
     """Run your own SQL over the tables, the views and the warehouse."""
-    register_views(run.spark, run.args.data, run.warehouse)
+    register_views(run.spark, run.data_dir, run.warehouse)
     return Outcome(run.spark.sql(run.args.statement))
 
 
@@ -328,7 +334,7 @@ def command_names() -> list[str]:
 
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="the folder with the input tables")
+    shared.add_argument("--data", help="the folder with the input tables")
     shared.add_argument("--warehouse", default="tickframe", help="the catalog database that jobs write to")
     shared.add_argument("--location", help="where to create that database; default: the catalog's choice")
     shared.add_argument("--show", type=int, default=20, help="result rows to print")

@@ -19,4 +19,5 @@ class Outcome:
 
 
 def facts_of(one_row: DataFrame) -> dict[str, object]:
-    return one_row.first().asDict()
+    """The row as a dictionary. Going through Arrow keeps its times in UTC whatever the machine's zone."""
+    return one_row.toArrow().to_pylist()[0]

@@ -46,14 +46,13 @@ class Profiles:
         A missing day counts as the symbol's mean, or as no change if `missing_as_zero`.
         """
         known = returns.select("symbol", "ts", "returns").filter(F.col("returns").isNotNull())
-        # The benchmark has one row per calendar day, so it can be broadcast.
         calendar = known.filter(F.col("symbol") == benchmark).select(
             "ts",
             (F.row_number().over(by_day()) - 1).alias("day"),
             F.count("*").over(Window.partitionBy("symbol")).alias("days"),
         )
         sparse = (
-            known.join(F.broadcast(calendar), "ts")
+            known.join(calendar, "ts")
             .groupBy("symbol", "days")
             .agg(F.collect_list(F.struct("day", "returns")).alias("cells"), varies(F.col("returns")).alias("varies"))
             .filter((F.size("cells") >= min_observations) & F.col("varies"))

@@ -61,7 +61,7 @@ def top_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) -> Da
 
 
 def ranked_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) -> DataFrame:
-    """`return_correlations`, with `top_rank` on the `k` strongest pairs and null on the rest."""
+    """`return_correlations`, with `top_rank` on the `k` strongest pairs. Only those `k` rows are broadcast."""
     strongest = top_correlations(tiles, k, min_observations).selectExpr("symbol1", "symbol2", "rank AS top_rank")
     return return_correlations(tiles, min_observations).join(F.broadcast(strongest), ["symbol1", "symbol2"], "left")
 

@@ -66,10 +66,9 @@ def bars_at_latest_times(daily_bars: DataFrame) -> DataFrame:
     """Every bar on a day that is the last of some symbol, with how many symbols end there."""
     ends = daily_bars.groupBy("symbol").agg(F.max("ts").alias("last_ts"))
     last_days = ends.groupBy(F.col("last_ts").alias("ts")).agg(F.count("*").alias("symbols_ending"))
-    # `last_days` has at most one row per calendar day.
     return (
-        daily_bars.join(F.broadcast(last_days), "ts")
-        .join(ends, "symbol")
+        daily_bars.join(ends, "symbol")
+        .join(last_days, "ts")
         .withColumn("is_own_last", F.col("ts") == F.col("last_ts"))
         .select("symbol", "ts", "close", "volume", "symbols_ending", "is_own_last")
     )

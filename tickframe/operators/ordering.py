@@ -48,8 +48,8 @@ def with_rank(rows: DataFrame, *order: Column | str, within: str | None = None)
             label_sizes[name] += size
 
     starts = ", ".join(f"{start}L" for start in accumulate(part_sizes, initial=1))
-    in_earlier_groups = sum(F.when(label > name, size).otherwise(0).cast("bigint") for name, size in label_sizes.items())
-    return ranges.withColumn("rank", F.get(F.expr(f"array({starts})"), part) + place - in_earlier_groups).drop("_id")
+    earlier_labels = sum(F.when(label > name, size).otherwise(0).cast("bigint") for name, size in label_sizes.items())
+    return ranges.withColumn("rank", F.get(F.expr(f"array({starts})"), part) + place - earlier_labels).drop("_id")
 
 
 def with_previous(

@@ -183,6 +183,7 @@ QUOTE_BARS = Table(
     ("exchange", "symbol", "minute"),
     period="day",
     time="minute",
+    hourly=True,
 )
 FEED_ACTIVITY = Table(
     "feed_activity",
@@ -191,4 +192,5 @@ FEED_ACTIVITY = Table(
     ("exchange", "symbol", "minute"),
     period="day",
     time="minute",
+    hourly=True,
 )

@@ -33,9 +33,10 @@ class LayoutConflict(ValueError):
 class Table:
     """The layout of a stored table.
 
-    Folders are split by the columns `split_by`, and then by the UTC `period` ("day", "month" or "year") of the
-    column `time`. The period is an added date column of that name. Rows are gathered by folder and sorted by `key`
-    on writing, unless the table `is_log`: its rows come in time order anyway, so each task writes what it has.
+    Folders are split by the columns `split_by`, then by the UTC `period` ("day", "month" or "year") of the column
+    `time`, and then by its hour if the table is `hourly`. Period and hour are added as columns. Rows are gathered
+    by folder and sorted by `key` on writing, unless the table `is_log`: its rows come in time order anyway, so
+    each task writes what it has.
     """
 
     name: str
@@ -44,17 +45,24 @@ class Table:
     period: str | None = None
     time: str = "ts"
     split_by: tuple[str, ...] = ()
+    hourly: bool = False
     is_log: bool = False
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def _time_partitions(self) -> dict[str, tuple[str, str]]:
+        """The added columns, each with its type and its SQL."""
+        period = {self.period: ("date", f"date_trunc('{self.period}', `{self.time}`)")} if self.period else {}
+        return {**period, "hour": ("int", f"hour(`{self.time}`)")} if self.hourly else period
+
     @property
     def partitions(self) -> tuple[str, ...]:
-        return (*self.split_by, self.period) if self.period else self.split_by
+        return (*self.split_by, *self._time_partitions)
 
     @property
     def stored_columns(self) -> str:
-        return f"{self.columns}, {self.period} date" if self.period else self.columns
+        return ", ".join([self.columns, *(f"{name} {kind}" for name, (kind, _) in self._time_partitions.items())])
 
     @property
     def names(self) -> list[str]:
@@ -64,13 +72,11 @@ class Table:
         """`rows` with exactly the stored columns, partition columns last. Columns that they lack are null."""
         given = set(rows.columns)
         values = {
-            column.name: f"CAST({f'`{column.name}`' if column.name in given else 'NULL'} AS {_type(column)})"
+            column.name: (_type(column), f"`{column.name}`" if column.name in given else "NULL")
             for column in StructType.fromDDL(self.columns)
-        }
-        if self.period:
-            values[self.period] = f"CAST(date_trunc('{self.period}', `{self.time}`) AS date)"
+        } | self._time_partitions
         order = [name for name in values if name not in self.partitions] + list(self.partitions)
-        return rows.selectExpr(*(f"{values[name]} AS `{name}`" for name in order))
+        return rows.selectExpr(*(f"CAST({values[name][1]} AS {values[name][0]}) AS `{name}`" for name in order))
 
 
 def _type(column: StructField) -> str:
@@ -88,7 +94,7 @@ class Warehouse:
         # With a number of its own, a rerun cannot publish those leftovers next to its own copy of the rows.
         spark.conf.set("mapreduce.job.application.attempt.id", str(1 + secrets.randbelow(2**30)))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`" + (f" LOCATION {_literal(location)}" if location else ""))
-        self.location = spark.catalog.getDatabase(f"`{name}`").locationUri.rstrip("/")
+        self.location = spark.catalog.getDatabase(name).locationUri.rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -183,6 +189,7 @@ class Warehouse:
 
         They are staged first, so that a stop between removing old files and adding new ones loses nothing.
         """
+        self.open(table)
         self._stage(table, rows, _PARTITIONS)
 
     def replace(self, table: Table, rows: DataFrame) -> None:

@@ -54,7 +54,8 @@ class Batch:
         with cached(combine(parts)) as fresh:
             stored = self.warehouse.read_alongside(table, fresh)
             unseen = fresh.join(stored.filter(F.col("batch_id") >= self.id), list(table.key), "left_anti")
-            self.warehouse.rewrite_partitions(table, self._stamped(combine(unseen.unionByName(stored.drop("batch_id")))))
+            merged = combine(unseen.unionByName(stored.drop("batch_id")))
+            self.warehouse.rewrite_partitions(table, self._stamped(merged))
 
     def inherited(self, state: State) -> DataFrame | None:
         """What the batch before handed on, or None for the first of the stream."""
