@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tickframe.plans import books, catalog, risk, series, vendors
+from tickframe.plans import books, catalog, pairs, risk, series, vendors
 
 
 @pytest.fixture
@@ -55,6 +55,10 @@ def test_beta_reads_four_columns_and_reuses_the_shuffle_of_its_window(spark, sam
     assert plan.split("BroadcastExchange")[0].count("Exchange hashpartitioning") == 2
 
 
+def test_histories_are_shuffled_once_to_reach_their_tiles(spark, sample_dir, plan_of):
+    assert plan_of(pairs.high_correlation_pairs(spark, sample_dir)).count("Exchange") == 1
+
+
 def test_recent_bars_are_cut_before_they_are_shuffled_by_series(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(series.recent_bars(spark, sample_dir)))
 

@@ -39,7 +39,9 @@ def with_rank(rows: DataFrame, *order: Column | str, within: str | None = None)
     place in its range plus the sizes of the ranges before it.
     """
     label = F.col(within) if within else F.lit("")
-    ranges = materialize(rows.orderBy(label, *order).withColumn("_id", F.monotonically_increasing_id()))
+    # The sort samples its input first. Behind a shuffle, that does not compute `rows` a second time.
+    in_order = rows.hint("rebalance").orderBy(label, *order)
+    ranges = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
     part, place = F.shiftright("_id", _ROW_BITS).cast("int"), F.col("_id") % 2**_ROW_BITS
     part_sizes, label_sizes = [0] * ranges.rdd.getNumPartitions(), Counter()
     if within or len(part_sizes) > 1:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickframe.operators.arrays import chunks, ratio, to_batch
 from tickframe.operators.ordering import with_rank
 from tickframe.operators.tiles import Tile, Tiles
-from tickframe.session import materialize
 
 _RATIO_FIGURES = ("ratio_mean", "ratio_std", "ratio_last", "z_score", "reversion_slope")
 _SCHEMA = "symbol1 string, symbol2 string, observations bigint, correlation double, " + ", ".join(
@@ -87,5 +86,4 @@ def pair_signals(
         "half_life",
         F.when(F.col("z_score") < 0, "Long").otherwise("Short").alias("signal"),
     )
-    # A sort samples its input first, which would compute the tiles a second time.
-    return with_rank(materialize(signals), stretch.desc(), "symbol1", "symbol2")
+    return with_rank(signals, stretch.desc(), "symbol1", "symbol2")

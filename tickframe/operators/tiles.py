@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickframe.operators.arrays import chunks, correlations_from_sums, row_correlations, to_numpy
 from tickframe.session import materialize, task_count
 
-# A block holds about this many symbols at most, and fewer if their histories would exceed this many values.
+# A block holds about this many symbols at most, and fewer if its matrix would exceed this many values.
 BLOCK_SYMBOLS = 1024
 _BLOCK_VALUES = 2**21
 
@@ -93,11 +93,12 @@ class Tiles:
         group = (F.col(within) if within else F.lit("")).alias("group")
         days = F.collect_list(F.struct(F.unix_micros("ts").alias("time"), *columns))
         histories = materialize(daily_bars.groupBy(group, "symbol").agg(days.alias("days")))
-        symbols, longest = histories.agg(F.count("*"), F.max(F.size("days"))).first()
+        times = histories.select(F.posexplode("days.time").alias("place", "time"))
+        symbols, calendar_days = times.agg(F.count_if(F.col("place") == 0), F.size(F.collect_set("time"))).first()
 
         tasks = task_count(daily_bars.sparkSession)
         size = max(_SMALLEST_BLOCK, math.ceil(symbols / math.sqrt(8 * tasks)))
-        size = max(1, min(size, block_symbols, _BLOCK_VALUES // (longest or 1)))
+        size = max(1, min(size, block_symbols, _BLOCK_VALUES // (calendar_days or 1)))
         if within:
             histories = histories.join(histories.groupBy("group").agg(F.count("*").alias("members")), "group")
         else:
@@ -109,15 +110,18 @@ class Tiles:
         """Run `compute` on every tile."""
 
         def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _, low, high = key
+            *_, low, high = key
             yield from compute(Tile(pa.Table.from_batches(batches), is_diagonal=low == high))
 
-        tile = ("group", "low", "high")
+        # Tiles are few and alike in cost, so they are dealt out in turn. Hashing would load the tasks unevenly.
+        task = F.expr(f"int(pmod(hash(`group`) + high * (high + 1) div 2 + low, {self.tasks}))")
+        tile = ("task", "group", "low", "high")
         return (
             self.histories.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .withColumn("task", task)
             .select(*tile, "block", "symbol", "days")
-            .repartition(self.tasks, *tile)
+            .repartitionById(self.tasks, "task")
             .groupBy(*tile)
             .applyInArrow(run, schema)
         )

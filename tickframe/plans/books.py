@@ -16,8 +16,9 @@ from tickframe.sources.tables import read_table, stream_table
 from tickframe.storage import layouts
 from tickframe.storage.warehouse import Table, Warehouse
 from tickframe.streaming.books import record_delta_depths, run_book_pipeline
-from tickframe.streaming.consumers import consume_events
+from tickframe.streaming.consumers import NEED_ORDER, consume_events
 
+_FILES_PER_BATCH = 1000
 _DEPTH = ("arrival", *BOOK, "bids", "asks", "bid_levels", "ask_levels")
 
 
@@ -31,7 +32,9 @@ def _live(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _consumed(spark: SparkSession, data_dir: str, consumer: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    consume_events(warehouse, stream_table(spark, data_dir, "book_events"), consumer).awaitTermination()
+    # A table's files are in no order, so a consumer that needs order takes them all in one batch.
+    events = stream_table(spark, data_dir, "book_events", None if consumer in NEED_ORDER else _FILES_PER_BATCH)
+    consume_events(warehouse, events, consumer).awaitTermination()
     return warehouse.read(table)
 
 

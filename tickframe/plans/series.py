@@ -91,9 +91,10 @@ def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_rolling_statistics(Warehouse.scratch(spark), read_table(spark, data_dir, "daily_bars")).rows
 
 
-def significant_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily move of more than three percent."""
-    return events.significant_events(daily_returns(spark, data_dir))
+def significant_events(spark: SparkSession, data_dir: str, event_type: str | None = None) -> DataFrame:
+    """Every daily move of more than three percent, or only those of type `SPIKE_UP` or `SPIKE_DOWN`."""
+    moves = events.significant_events(daily_returns(spark, data_dir))
+    return moves.filter(moves.event_type == event_type) if event_type else moves
 
 
 def top_moves(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -53,8 +53,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that land in it, oldest first.
 
-    By default a batch takes every waiting file, so a backlog may be in any order. Set `files_per_batch` only
-    if later files hold later rows.
+    By default a batch takes every waiting file, so a backlog may be in any order. For a job that depends on
+    order, set `files_per_batch` only if later files hold later rows.
     """
     reader = prepare(spark).readStream.schema(SCHEMAS[name])
     if files_per_batch:

@@ -59,6 +59,10 @@ CONSUMERS: dict[str, Handler] = {
     "bars": build_quote_bars,
     "activity": track_activity,
 }
+
+# The consumers whose batches must come in order of publication. To the others, order makes no difference.
+NEED_ORDER = ("intervals",)
+
 _KEEP_WHOLE_EVENTS = ("quotes", "archive")
 
 
@@ -68,7 +72,7 @@ def fan_out(consumers: Sequence[str], batch: Batch, events: DataFrame) -> None:
 
 
 def consume_events(warehouse: Warehouse, events: DataFrame, consumer: str, every: str | None = None) -> StreamingQuery:
-    """Feed a stream of book events, in the order in which they were published, to one consumer."""
+    """Feed a stream of book events to one consumer."""
     if consumer not in _KEEP_WHOLE_EVENTS:
         # A batch handler cannot prune the stream's scan, so what it does not need is dropped up front.
         events = events.drop("raw").withColumns({side: F.slice(side, 1, 1) for side in ("bids", "asks")})
