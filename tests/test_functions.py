@@ -33,7 +33,7 @@ def test_only_finite_decimals_are_numbers(check):
 
 def test_only_real_dates_in_two_formats_are_dates(check):
     readable = {"2024-02-29": at("2024-02-29"), "2025-06-01 23:59:59": at("2025-06-01 23:59:59")}
-    check(parsing.read_timestamp, {**readable, **dict.fromkeys([*UNREADABLE_DATES, "2025-06-01\n", None])})
+    check(parsing.read_timestamp, {**readable, **dict.fromkeys([*UNREADABLE_DATES, "2025-06-01\n", "0000-01-01"])})
 
 
 def test_epoch_times_that_no_timestamp_can_hold_are_null(check):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tickframe.plans import books, catalog, pairs, risk, series, vendors
+from tickframe.session import sized
 
 
 @pytest.fixture
@@ -59,6 +60,13 @@ def test_histories_are_shuffled_once_to_reach_their_tiles(spark, sample_dir, pla
     assert plan_of(pairs.high_correlation_pairs(spark, sample_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_a_join_side_is_broadcast_only_if_it_was_counted_small(spark, plan_of, settings, max_rows, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = spark.range(100).join(sized(spark.range(10), max_rows), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_recent_bars_are_cut_before_they_are_shuffled_by_series(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(series.recent_bars(spark, sample_dir)))
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"\A\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _NOT_IN_A_NUMBER = r"[^0-9.eE+-]"
 _CSV_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'

@@ -68,5 +68,6 @@ def _listed_bars(warehouse: Warehouse, payloads: DataFrame, wanted: DataFrame) -
     )
     listed = wanted.withColumn("is_crypto", F.col("asset_class") == "crypto")
     bars = first_fetched(decoded, *SERIES, "is_crypto").join(listed, [*SERIES, "is_crypto"])
-    linked = bar_returns(bars) if warehouse.is_empty(BARS) else continue_returns(bars, warehouse.read(BARS))
+    is_first_load = warehouse.is_empty(BARS)
+    linked = bar_returns(bars) if is_first_load else continue_returns(materialize(bars), warehouse.read(BARS))
     return conform_bars(linked).select(*BARS.names)

@@ -118,12 +118,15 @@ def validated_ingest(warehouse: Warehouse, payloads: DataFrame, run_date: date)
     """
     warehouse.open(VALIDATED_BARS)
     latest = responses.latest_responses(payloads.filter(F.col("endpoint") == responses.DAILY_ENVELOPE))
-    checked = materialize(quality.validate_payloads(latest))
-    fetched = payloads.join(checked.filter("is_valid").select("response_id"), "response_id", "left_semi")
-    decoded = responses.decode_daily_envelope(fetched).select("symbol", "ts", *OHLCV, "adj_close")
-    bars = materialize(quality.validate_bars(decoded))
-    summary, folder = materialize(quality.validation_summary(bars)), warehouse.run_folder("validated", run_date)
+    decoded = responses.decode_daily_envelope(latest).select("symbol", "ts", *OHLCV, "adj_close")
+    checked, bars = in_parallel(
+        warehouse.spark,
+        lambda: materialize(quality.validate_payloads(latest)),
+        lambda: materialize(quality.validate_bars(decoded)),
+    )
+    summary = materialize(quality.validation_summary(bars).join(checked.filter("is_valid"), "symbol", "left_semi"))
     scorecard = quality.ingest_scorecard(checked, summary, run_date)
+    folder = warehouse.run_folder("validated", run_date)
     stale = summary.filter(~quality.is_fresh(F.col("latest_date"), F.lit(run_date))).select("symbol", "latest_date")
 
     def store_and_inspect() -> dict[str, object]:

@@ -16,6 +16,7 @@ from tickframe.conventions import DAY, HOUR, SERIES
 from tickframe.functions.finance import log_return, simple_return, typical_price
 from tickframe.operators.conform import combine_bars
 from tickframe.operators.ordering import with_previous
+from tickframe.session import sized
 
 _CLOCK_UNITS = {HOUR: "hour", DAY: "day"}
 
@@ -70,7 +71,7 @@ def continue_returns(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """`bar_returns`, with each series' first bar measured from the last one that is stored before it."""
     starts = bars.groupBy(*SERIES).agg(F.min("ts").alias("start"))
     seeds = (
-        stored.join(starts, list(SERIES))
+        stored.join(sized(starts), list(SERIES))
         .filter(F.col("ts") < F.col("start"))
         .groupBy(*SERIES)
         .agg(F.max("ts").alias("ts"), F.max_by("close", "ts").alias("close"), F.lit(True).alias("is_seed"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickframe.conventions import BOOK, BOOK_DEPTH
 from tickframe.functions.books import last_mentions, no_levels
 from tickframe.operators.arrays import to_numpy
-from tickframe.session import task_count
+from tickframe.session import sized, task_count
 from tickframe.sources.frames import DELTA, RESET, SNAPSHOT
 
 # The kind of the row that holds a book's full depth after its last update.
@@ -129,7 +129,7 @@ def apply_book_deltas(
         {"kind": F.lit(CLOSING), "arrival": F.lit(_AFTER_ALL), "bids": no_levels(), "asks": no_levels()}
     )
     total, any_busy = extents.agg(F.sum("steps"), F.max("last_segment") > 0).first()
-    segmented = _in_segments(steps, extents) if any_busy else steps.withColumn("segment", F.lit(0))
+    segmented = _in_segments(steps, sized(extents)) if any_busy else steps.withColumn("segment", F.lit(0))
     tasks = min(task_count(updates.sparkSession), 1 + (total or 0) // _TASK_UPDATES)
 
     piece = (*BOOK, "segment")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A symbol's days are dealt into this many shares, so that one with very many spells does not fill a single task.
+_SHARES = 16
+
 
 def index_members_at(daily_bars: DataFrame, constituents: DataFrame, *carry: str) -> DataFrame:
     """One row per bar and index that held its symbol that day, with the weight and the bar's `carry` columns.
@@ -17,12 +20,16 @@ def index_members_at(daily_bars: DataFrame, constituents: DataFrame, *carry: str
         constituents.dropna(subset=["index_name", "symbol", "date_added"])
         .groupBy("index_name", "symbol", added, removed)
         .agg(F.max(F.struct("recorded_at", "weight_percent")).alias("record"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
     )
     return (
-        daily_bars.join(spells, "symbol")
+        daily_bars.withColumn("share", F.dayofyear(ts) % _SHARES)
+        .repartition("symbol", "share")
+        .join(spells, ["symbol", "share"])
         .filter((added <= ts) & (removed.isNull() | (ts < removed)))
-        .groupBy("index_name", "symbol", "ts")
+        .groupBy("index_name", "symbol", "ts", "share")
         .agg(F.max("record")["weight_percent"].alias("weight_percent"), *(F.first(name).alias(name) for name in carry))
+        .drop("share")
     )
 
 

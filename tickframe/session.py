@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+BROADCAST_ROWS = 500_000
+
 _TASKS_PER_SPLIT = 8
 
 
@@ -78,6 +80,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sized(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialize a narrow join side and count it. It is broadcast if it proves small, and else shuffled as usual.
+
+    Spark takes an aggregate to be as large as its input, and shuffles the other side before it learns better.
+    """
+    kept = materialize(rows)
+    return kept.hint("broadcast") if kept.count() <= max_rows else kept
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""

@@ -6,12 +6,15 @@ must not cost the rest of its bar. A body that is cut off or has the wrong shape
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.conventions import OHLCV, SERIES
 from tickframe.functions.parsing import read_epoch_millis, read_json, read_number, read_timestamp
 from tickframe.operators.ordering import first_by
+from tickframe.session import sized
 
 DAILY_ENVELOPE = "daily_envelope"
 EOD_LIST = "eod_list"
@@ -61,24 +64,28 @@ def succeeded() -> Column:
     return F.col("status_code").eqNullSafe(200)
 
 
+@cache
+def _bars_in_body(endpoint: str) -> Column:
+    return F.when(F.col("endpoint") == endpoint, _BAR_READERS[endpoint](F.col("body")))
+
+
+@cache
+def _typed_bar() -> tuple[Column, ...]:
+    bar = F.col("bar")
+    ts = F.when(F.col("endpoint") == KLINES, read_epoch_millis(bar["date"])).otherwise(read_timestamp(bar["date"]))
+    return ts.alias("ts"), *(read_number(bar[key]).alias(name) for name, key in _VENDOR_KEYS.items())
+
+
 def decode_bars(payloads: DataFrame, *endpoints: str) -> DataFrame:
     """One typed row per bar in the successful responses of `endpoints`, in a single scan.
 
-    Nothing is merged or dropped. The response's own columns stay, and `position` is the bar's place in it.
+    Nothing is merged or dropped. `position` is the bar's place in its response.
     """
-    endpoint, bar = F.col("endpoint"), F.col("bar")
-    bars = F.coalesce(*(F.when(endpoint == name, _BAR_READERS[name](F.col("body"))) for name in endpoints))
-    ts = F.when(endpoint == KLINES, read_epoch_millis(bar["date"])).otherwise(read_timestamp(bar["date"]))
-    kept = [name for name in payloads.columns if name not in ("body", "status_code", "fetched_at")]
+    response = ("response_id", *SERIES, "endpoint")
     return (
-        payloads.filter(succeeded() & endpoint.isin(*endpoints))
-        .select(*kept, F.posexplode(bars).alias("position", "bar"))
-        .select(
-            *kept,
-            "position",
-            ts.alias("ts"),
-            *(read_number(bar[key]).alias(name) for name, key in _VENDOR_KEYS.items()),
-        )
+        payloads.filter(succeeded() & F.col("endpoint").isin(*endpoints))
+        .select(*response, F.posexplode(F.coalesce(*map(_bars_in_body, endpoints))).alias("position", "bar"))
+        .select(*response, "position", *_typed_bar())
     )
 
 
@@ -130,4 +137,4 @@ def decode_fund_profiles(payloads: DataFrame) -> DataFrame:
 def latest_responses(rows: DataFrame) -> DataFrame:
     """The rows, be they responses or their bars, that carry their symbol's highest `response_id`."""
     latest = rows.groupBy("symbol").agg(F.max("response_id").alias("response_id"))
-    return rows.join(latest, "response_id", "left_semi")
+    return rows.join(sized(latest.drop("symbol")), "response_id", "left_semi")

@@ -171,7 +171,7 @@ BOOK_DEPTHS = Table(
     is_log=True,
 )
 
-# Per-minute summaries that streams keep up to date. `batch_id` is the last batch merged into the row.
+# Per-minute summaries that streams keep up to date. `last_batch` names the last one merged into the row.
 
 _EVENT_ORDER = "struct<event_ts:timestamp,event_no:bigint>"
 
@@ -179,7 +179,7 @@ QUOTE_BARS = Table(
     "quote_bars",
     "exchange string, symbol string, minute timestamp, open double, high double, low double, close double, "
     f"quotes bigint, spread_sum double, crossed_quotes bigint, opened {_EVENT_ORDER}, closed {_EVENT_ORDER}, "
-    "batch_id bigint",
+    "last_batch string",
     ("exchange", "symbol", "minute"),
     period="day",
     time="minute",
@@ -188,7 +188,7 @@ QUOTE_BARS = Table(
 FEED_ACTIVITY = Table(
     "feed_activity",
     "exchange string, symbol string, minute timestamp, first_recv_ts timestamp, last_recv_ts timestamp, "
-    "events bigint, late_events bigint, empty_books bigint, batch_id bigint",
+    "events bigint, late_events bigint, empty_books bigint, last_batch string",
     ("exchange", "symbol", "minute"),
     period="day",
     time="minute",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickframe.functions.dates import as_utc, instant
-from tickframe.session import materialize, prepare, shared_folder, unique_name
+from tickframe.session import materialize, prepare, shared_folder, sized, unique_name
 
 # The table property that marks a staging table as fully written, and says how to apply it.
 _STAGED_FOR = "tickframe.staged_for"
@@ -198,7 +198,7 @@ class Warehouse:
 
     def replace_symbols(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole history of every symbol in `rows`, all of them or none."""
-        others = self.read(table).join(rows.select("symbol").distinct(), "symbol", "left_anti")
+        others = self.read(table).join(sized(rows.select("symbol").distinct()), "symbol", "left_anti")
         self.replace(table, table.conform(others).unionByName(table.conform(rows)))
 
     def drop_partitions(self, table: Table, values: Collection[object]) -> None:

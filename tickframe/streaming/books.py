@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.books import LEVELS
 from tickframe.operators.books import CLOSING, apply_book_deltas, apply_book_snapshots
-from tickframe.session import cached, spread
+from tickframe.session import cached, in_parallel, spread
 from tickframe.sources.frames import DELTA, DELTA_EXCHANGES, EXCHANGES, merge_feeds
 from tickframe.storage.layouts import BOOK_DEPTHS
 from tickframe.storage.warehouse import Warehouse
@@ -31,8 +31,9 @@ def _keep_books(subscriptions: DataFrame, exchanges: Sequence[str], publish: Han
             cached(merge_feeds(spread(frames, "arrival"), subscriptions, exchanges)) as updates,
             cached(apply_book_deltas(updates, batch.inherited(_OPEN_BOOKS))) as replayed,
         ):
-            publish(batch, replayed.filter(F.col("kind") == DELTA).unionByName(apply_book_snapshots(updates)))
-            batch.hand_on(_OPEN_BOOKS, replayed.filter(F.col("kind") == CLOSING))
+            books = replayed.filter(F.col("kind") == DELTA).unionByName(apply_book_snapshots(updates))
+            closing = replayed.filter(F.col("kind") == CLOSING)
+            in_parallel(frames.sparkSession, lambda: publish(batch, books), lambda: batch.hand_on(_OPEN_BOOKS, closing))
 
     return handle
 

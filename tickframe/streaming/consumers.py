@@ -35,11 +35,14 @@ def archive_events(batch: Batch, events: DataFrame) -> None:
 def monitor_intervals(batch: Batch, events: DataFrame) -> None:
     """Record the time since each slower book's previous update."""
     watched, last_seen = events.filter(~F.col("exchange").isin(*FAST_EXCHANGES)), batch.inherited(_LAST_SEEN)
-    batch.append(layouts.UPDATE_INTERVALS, quotes.update_intervals(watched, last_seen))
     seen_now = watched.groupBy(*BOOK).agg(F.max_by("recv_ts", "event_no").alias("last_recv_ts"))
     if last_seen is not None:
         seen_now = seen_now.unionByName(last_seen.join(seen_now, list(BOOK), "left_anti"))
-    batch.hand_on(_LAST_SEEN, seen_now)
+    in_parallel(
+        events.sparkSession,
+        lambda: batch.append(layouts.UPDATE_INTERVALS, quotes.update_intervals(watched, last_seen)),
+        lambda: batch.hand_on(_LAST_SEEN, seen_now),
+    )
 
 
 def build_quote_bars(batch: Batch, events: DataFrame) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.session import cached
+from tickframe.session import cached, materialize
 from tickframe.storage.warehouse import Table, Warehouse
 
 
@@ -46,35 +46,34 @@ class Batch:
     def merge(self, table: Table, parts: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold `parts` into a table of running totals, rewriting only the partitions that they fall in.
 
-        `combine` aggregates rows by the table's key. A row's `batch_id` keeps it from taking in a batch twice.
+        `combine` aggregates rows by the table's key. A row's `last_batch` keeps it from taking in a batch twice.
         """
+        this_batch = F.lit(f"{self.stream}/{self.id}")
         if self.warehouse.is_empty(table):
-            self.warehouse.append(table, self._stamped(combine(parts)))
+            self.warehouse.append(table, combine(parts).withColumn("last_batch", this_batch))
             return
         with cached(combine(parts)) as fresh:
             stored = self.warehouse.read_alongside(table, fresh)
-            unseen = fresh.join(stored.filter(F.col("batch_id") >= self.id), list(table.key), "left_anti")
-            merged = combine(unseen.unionByName(stored.drop("batch_id")))
-            self.warehouse.rewrite_partitions(table, self._stamped(merged))
+            unseen = fresh.join(stored.filter(F.col("last_batch") == this_batch), list(table.key), "left_anti")
+            merged = combine(unseen.unionByName(stored.drop("last_batch")))
+            self.warehouse.rewrite_partitions(table, merged.withColumn("last_batch", this_batch))
 
     def inherited(self, state: State) -> DataFrame | None:
-        """What the batch before handed on, or None for the first of the stream."""
+        """What the batch before handed on, or None for the first. It is a copy, which `hand_on` cannot disturb."""
         if self.id == 0:
             return None
-        return self.warehouse.read(self._table(state)).filter(F.col("batch_id") == self.id - 1).drop("batch_id")
+        versions = self.warehouse.read(self._table(state))
+        return materialize(versions.filter(F.col("batch_id") == self.id - 1).drop("batch_id"))
 
     def hand_on(self, state: State, rows: DataFrame) -> None:
         """Save state for the next batch. The previous version stays, in case this batch has to be repeated."""
-        self.warehouse.overwrite_partitions(self._table(state), self._stamped(rows))
+        self.warehouse.overwrite_partitions(self._table(state), rows.withColumn("batch_id", F.lit(self.id)))
         if self.id >= 2:
             self.warehouse.drop_partitions(self._table(state), [self.id - 2])
 
     def _table(self, state: State) -> Table:
         return Table(f"{self.stream}_{state.name}", f"{state.columns}, batch_id bigint", split_by=("batch_id",))
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(self.id))
-
 
 Handler = Callable[[Batch, DataFrame], None]
 
