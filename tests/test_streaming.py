@@ -49,10 +49,10 @@ class Feed:
         commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
 
     def run_with_repeats(self, start) -> None:
-        """Run three batches, the first two of them twice."""
+        """Run three batches, the first two of them twice. Each start is a new run on the same warehouse."""
         for is_last in (False, False, True):
             self.land()
-            start(self.source()).awaitTermination()
+            start(Warehouse(self.warehouse.spark, self.warehouse.name), self.source()).awaitTermination()
             if not is_last:
                 self.forget_last_commit()
 
@@ -74,7 +74,7 @@ def expected(awkward_dir):
 )
 def test_consumers_count_each_event_once(warehouse, tmp_path, expected, consumer, table, finish, query):
     feed = Feed(warehouse, tmp_path, "book_events", awkward.book_events())
-    feed.run_with_repeats(lambda events: consumers.consume_events(warehouse, events, consumer))
+    feed.run_with_repeats(lambda run, events: consumers.consume_events(run, events, consumer))
     assert_same_rows(finish(warehouse.read(table)), expected(query))
 
 
@@ -93,7 +93,7 @@ def test_the_archive_and_the_quotes_keep_whole_events(spark, warehouse, awkward_
 def test_books_resume_at_full_depth(spark, warehouse, tmp_path, awkward_dir, expected):
     subscriptions = read_table(spark, awkward_dir, "subscriptions")
     feed = Feed(warehouse, tmp_path, "frames", awkward.frames())
-    feed.run_with_repeats(lambda frames: record_delta_depths(warehouse, frames, subscriptions))
+    feed.run_with_repeats(lambda run, frames: record_delta_depths(run, frames, subscriptions))
     assert_same_rows(warehouse.read(layouts.BOOK_DEPTHS), expected("delta_books_stream"))
     versions = local_path(warehouse.location).glob("depth_stream_open_books/batch_id=*")
     assert sorted(folder.name for folder in versions) == ["batch_id=1", "batch_id=2"]
@@ -127,7 +127,7 @@ def test_all_outputs_agree_after_one_consumer_failed(spark, warehouse, tmp_path,
 def test_bars_land_once_and_returns_follow_late_bars(spark, warehouse, tmp_path, awkward_dir, expected):
     warehouse.append(layouts.LIVE_BARS, first_loads(inputs.stored_bars(spark, awkward_dir)))
     feed = Feed(warehouse, tmp_path, "payloads", awkward.payloads())
-    feed.run_with_repeats(lambda payloads: ingest_bars(warehouse, payloads))
+    feed.run_with_repeats(ingest_bars)
     assert_same_rows(live_bars(warehouse).filter(F.col("response_id").isNotNull()), expected("bar_ingest_stream"))
 
 

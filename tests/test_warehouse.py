@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, local_path, records
 from tickframe.session import materialize, shared_folder
-from tickframe.storage.warehouse import LayoutConflict, Table, Warehouse
+from tickframe.storage.table import Table
+from tickframe.storage.warehouse import LayoutConflict, Warehouse
 
 PRICES = Table("prices", "symbol string, ts timestamp, close double", ("symbol", "ts"), period="month")
 
@@ -65,6 +66,27 @@ def test_replacing_a_symbol_removes_it_from_months_that_it_no_longer_has(warehou
     assert records(warehouse.read(PRICES)) == records(prices(("A", 3, 7), ("B", 2, 1), ("B", 2, 1)))
 
 
+@pytest.mark.parametrize(
+    ("change", "remaining"),
+    [
+        (lambda run, rows: run.drop_partitions(PRICES, [date(2025, 1, 1)]), [("A", 2, 1)]),
+        (lambda run, rows: run.rewrite_partitions(PRICES, rows), [("B", 1, 5), ("A", 2, 1)]),
+        (lambda run, rows: run.replace(PRICES, rows), [("B", 1, 5)]),
+    ],
+    ids=["drop", "rewrite", "replace"],
+)
+def test_files_of_an_earlier_run_leave_the_table_but_are_kept(warehouse, prices, change, remaining):
+    def files(folder: str) -> set[str]:
+        return {f"{file.parent.name}/{file.name}" for file in local_path(folder).rglob("*.parquet")}
+
+    warehouse.append(PRICES, prices(("A", 1, 1), ("A", 2, 1)))
+    earlier, later_run = files(warehouse.location), restarted(warehouse)
+    for _ in range(2):
+        change(later_run, prices(("B", 1, 5)))
+    assert records(restarted(warehouse).read(PRICES)) == records(prices(*remaining))
+    assert files(warehouse.folder("retired")) == earlier - files(f"{warehouse.location}/prices") != set()
+
+
 def test_a_conflicting_layout_is_refused_but_can_be_replaced(warehouse, prices):
     warehouse.append(replace(PRICES, columns="symbol string, ts timestamp, close string"), prices(("A", 1, 1)))
     with pytest.raises(LayoutConflict, match="close double"):

@@ -22,7 +22,8 @@ from tickframe.session import in_parallel, materialize
 from tickframe.sources.universe import listed_symbols
 from tickframe.storage import layouts
 from tickframe.storage.exports import export_list, export_matrix, export_report
-from tickframe.storage.warehouse import Table, Warehouse
+from tickframe.storage.table import Table
+from tickframe.storage.warehouse import Warehouse
 
 
 def materialize_analytics(

@@ -23,7 +23,8 @@ from tickframe.session import in_parallel, materialize
 from tickframe.sources.payloads import FETCH_ORDER, decode_daily_envelope, decode_fund_profiles, first_fetched
 from tickframe.storage.exports import export_bars, export_list, export_report
 from tickframe.storage.layouts import DAILY_BARS, FUND_DAILY_BARS, FUND_PRICES, FUND_SNAPSHOT
-from tickframe.storage.warehouse import Table, Warehouse
+from tickframe.storage.table import Table
+from tickframe.storage.warehouse import Warehouse
 
 _SNAPSHOTS = "fund_snapshots"
 

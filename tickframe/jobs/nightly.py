@@ -156,4 +156,4 @@ def append_valid_symbols(warehouse: Warehouse, bars: DataFrame, summary: DataFra
     """
     valid = bars.join(summary.filter("is_valid").select("symbol"), "symbol", "left_semi")
     stamped = valid.withColumns({"volume": whole_volume(), "run_date": F.lit(run_date)})
-    warehouse.overwrite_partitions(VALIDATED_BARS, stamped)
+    warehouse.rewrite_partitions(VALIDATED_BARS, stamped)

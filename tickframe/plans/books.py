@@ -14,7 +14,8 @@ from tickframe.plans.inputs import read_tables
 from tickframe.sources.frames import SNAPSHOT_EXCHANGES, audit_frames, merge_feeds
 from tickframe.sources.tables import read_table, stream_table
 from tickframe.storage import layouts
-from tickframe.storage.warehouse import Table, Warehouse
+from tickframe.storage.table import Table
+from tickframe.storage.warehouse import Warehouse
 from tickframe.streaming.books import record_delta_depths, run_book_pipeline
 from tickframe.streaming.consumers import NEED_ORDER, consume_events
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickframe.conventions import MINUTE
 from tickframe.operators.bars import all_timeframes, first_loads, simple_returns
 from tickframe.sources.tables import read_table
-from tickframe.storage.warehouse import Table, Warehouse
+from tickframe.storage.table import Table
+from tickframe.storage.warehouse import Warehouse
 
 # The nightly run that a query describes unless it is given another.
 RUN_TIME = datetime(2025, 7, 2, 2)

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in its full form."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(given)
+
+
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 

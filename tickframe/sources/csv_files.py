@@ -17,7 +17,7 @@ from tickframe.conventions import OHLCV
 from tickframe.functions.parsing import read_number, read_text, read_timestamp, split_csv, truncate
 from tickframe.operators.conform import COLUMN_SPELLINGS, HARMONIZED_COLUMNS, coerce_bars
 from tickframe.operators.ordering import first_by
-from tickframe.session import prepare
+from tickframe.session import hadoop_path, prepare
 
 # The order in which lines are loaded. Where keys repeat, the first line wins.
 FILE_ORDER = ("path", "line")
@@ -26,8 +26,7 @@ FILE_ORDER = ("path", "line")
 def read_file_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """One row per file under `root`: its path below the root, its modification time and its content."""
     files = prepare(spark).read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=glob)
-    base = spark._jvm.org.apache.hadoop.fs.Path(root)
-    base = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base)
+    _, base = hadoop_path(spark, root)
     contents = files.select(
         F.substr("path", F.lit(len(base.toString().rstrip("/")) + 2)).alias("path"),
         F.col("modificationTime").alias("modified_at"),

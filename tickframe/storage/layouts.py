@@ -4,7 +4,7 @@ from tickframe.functions.books import LEVELS
 from tickframe.operators.conform import BAR_COLUMNS
 from tickframe.sources.tables import OHLCV_COLUMNS, SCHEMAS
 from tickframe.storage.exports import FILE_OPTIONS
-from tickframe.storage.warehouse import Table
+from tickframe.storage.table import Table
 
 _BY_DATE = ("symbol", "ts")
 _BY_SERIES = ("symbol", "timeframe", "ts")

@@ -1,24 +1,25 @@
 """The warehouse: one database of the session's catalog, and the ways in which jobs write to its tables.
 
-All replacing and dropping is done through the catalog, on tables by name. Each table expects one writer at a
-time, and every write can be run again after a stop.
+A `Warehouse` object stands for one run. Files that the run wrote itself go when it drops or replaces them. Files
+that were there before it are never deleted: they leave their table for the folder `files/retired`, where they stay.
+Each table expects one writer at a time, and every write can be run again after a stop.
 """
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterable
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tickframe.functions.dates import as_utc, instant
-from tickframe.session import materialize, prepare, shared_folder, sized, unique_name
+from tickframe.session import hadoop_path, materialize, prepare, shared_folder, sized, unique_name
+from tickframe.storage.table import Table, column_types
 
 # The table property that marks a staging table as fully written, and says how to apply it.
 _STAGED_FOR = "tickframe.staged_for"
@@ -29,67 +30,15 @@ class LayoutConflict(ValueError):
     """A stored table's columns are not those that a job is about to write."""
 
 
-@dataclass(frozen=True)
-class Table:
-    """The layout of a stored table.
-
-    Folders are split by the columns `split_by`, then by the UTC `period` ("day", "month" or "year") of the column
-    `time`, and then by its hour if the table is `hourly`. Period and hour are added as columns. Rows are gathered
-    by folder and sorted by `key` on writing, unless the table `is_log`: its rows come in time order anyway, so
-    each task writes what it has.
-    """
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-    period: str | None = None
-    time: str = "ts"
-    split_by: tuple[str, ...] = ()
-    hourly: bool = False
-    is_log: bool = False
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    @property
-    def _time_partitions(self) -> dict[str, tuple[str, str]]:
-        """The added columns, each with its type and its SQL."""
-        period = {self.period: ("date", f"date_trunc('{self.period}', `{self.time}`)")} if self.period else {}
-        return {**period, "hour": ("int", f"hour(`{self.time}`)")} if self.hourly else period
-
-    @property
-    def partitions(self) -> tuple[str, ...]:
-        return (*self.split_by, *self._time_partitions)
-
-    @property
-    def stored_columns(self) -> str:
-        return ", ".join([self.columns, *(f"{name} {kind}" for name, (kind, _) in self._time_partitions.items())])
-
-    @property
-    def names(self) -> list[str]:
-        return StructType.fromDDL(self.columns).names
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """`rows` with exactly the stored columns, partition columns last. Columns that they lack are null."""
-        given = set(rows.columns)
-        values = {
-            column.name: (_type(column), f"`{column.name}`" if column.name in given else "NULL")
-            for column in StructType.fromDDL(self.columns)
-        } | self._time_partitions
-        order = [name for name in values if name not in self.partitions] + list(self.partitions)
-        return rows.selectExpr(*(f"CAST({values[name][1]} AS {values[name][0]}) AS `{name}`" for name in order))
-
-
-def _type(column: StructField) -> str:
-    return column.dataType.simpleString()
-
-
 class Warehouse:
     """The database `name`, created at `location` if it is new. Reports and stream checkpoints go in its folder."""
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = prepare(spark)
         self.name = name
-        self._open: set[str] = set()
+        # The tables that this run created, and for each open table the partitions that this run found there.
+        self._created: set[str] = set()
+        self._found: dict[str, set[str]] = {}
         # Hadoop publishes all task output that it finds under the attempt number, even that of a killed run.
         # With a number of its own, a rerun cannot publish those leftovers next to its own copy of the rows.
         spark.conf.set("mapreduce.job.application.attempt.id", str(1 + secrets.randbelow(2**30)))
@@ -119,17 +68,15 @@ class Warehouse:
 
     def open(self, table: Table) -> str:
         """Create the table, or check its columns and finish what a stopped run left. Returns its SQL name."""
-        name = self.qualified(table)
-        if table.name not in self._open:
+        if table.name not in self._found:
             self._apply_staged(table)
             if self.exists(table):
                 self._check_columns(table)
-                if table.partitions:
-                    self._sync_partitions(table)
+                self._sync_partitions(table)
+                self._found[table.name] = self._partitions(table)
             else:
                 self._create(table)
-            self._open.add(table.name)
-        return name
+        return self.qualified(table)
 
     def read(self, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
         """The table's rows, optionally between two inclusive times. Periods outside them are not opened."""
@@ -149,7 +96,7 @@ class Warehouse:
         return self._scan(table).filter(F.col(table.period).isin(*periods)).select(*table.names)
 
     def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions that `rows` belong to."""
+        """Whole stored partitions, among them all that `rows` belong to."""
         stored = self._scan(table)
         if table.partitions:
             seen = table.conform(rows).agg(*(F.collect_set(name).alias(name) for name in table.partitions)).first()
@@ -158,14 +105,16 @@ class Warehouse:
         return stored.select(*table.names)
 
     def is_empty(self, table: Table) -> bool:
-        if table.partitions:
-            return self.spark.sql(f"SHOW PARTITIONS {self.open(table)}").isEmpty()
-        return self.read(table).isEmpty()
+        self.open(table)
+        return not self._partitions(table) if table.partitions else self.read(table).isEmpty()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
-        self.open(table)
-        self._insert(table, rows)
+        laid_out, order = table.conform(rows), dict.fromkeys((*table.partitions, *table.key))
+        if order and not table.is_log:
+            # Rebalancing gives a small partition one file and shares a large one among tasks.
+            laid_out = laid_out.hint("rebalance", *table.partitions).sortWithinPartitions(*order)
+        laid_out.write.insertInto(self.open(table))
 
     def insert_if_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Stored rows never change.
@@ -179,18 +128,12 @@ class Warehouse:
         self.append(table, rows)
         return rows
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` belong to. For rows that a rerun can compute again."""
-        self.open(table)
-        self._insert(table, rows, overwrite=True)
-
     def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` belong to, where `rows` are made from those very partitions.
+        """Replace the partitions that `rows` belong to, and which they may be made from.
 
-        They are staged first, so that a stop between removing old files and adding new ones loses nothing.
+        The rows are staged first, so that a stop between old files going and new ones coming loses nothing.
         """
-        self.open(table)
-        self._stage(table, rows, _PARTITIONS)
+        self._stage(table, rows, _WHOLE_TABLE if self.is_empty(table) else _PARTITIONS)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. The old one, whatever its layout, stays until the new one is complete."""
@@ -201,12 +144,13 @@ class Warehouse:
         others = self.read(table).join(sized(rows.select("symbol").distinct()), "symbol", "left_anti")
         self.replace(table, table.conform(others).unionByName(table.conform(rows)))
 
-    def drop_partitions(self, table: Table, values: Collection[object]) -> None:
-        """Drop partitions, files included, from a table that has one partition column."""
-        (column,) = table.partitions
+    def drop_partitions(self, table: Table, values: Collection[date | int]) -> None:
+        """Drop partitions from a table that has one partition column."""
+        (column,), name = table.partitions, self.open(table)
         if values:
+            self._retire_partitions(table, (f"{column}={value}" for value in values))
             partitions = ", ".join(f"PARTITION (`{column}` = {_literal(value)})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.open(table)} DROP IF EXISTS {partitions}")
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
 
     def _scan(self, table: Table) -> DataFrame:
         name = self.open(table)
@@ -220,35 +164,51 @@ class Warehouse:
             f"OPTIONS ({', '.join(f'{name} {_literal(value)}' for name, value in options.items())}) "
             + (f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else "")
         )
+        self._claim(table)
 
-    def _sync_partitions(self, table: Table) -> None:
-        self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+    def _claim(self, table: Table) -> None:
+        self._created.add(table.name)
+        self._found[table.name] = set()
+
+    def _drop(self, table: Table) -> None:
+        if self.exists(table):
+            if table.name not in self._created:
+                self._retire(table, [""])
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self._created.discard(table.name)
 
     def _check_columns(self, table: Table) -> None:
-        found = {f"{column.name} {_type(column)}" for column in self.spark.table(self.qualified(table)).schema}
-        wanted = {f"{column.name} {_type(column)}" for column in StructType.fromDDL(table.stored_columns)}
+        found = set(map(" ".join, self.spark.table(self.qualified(table)).dtypes))
+        wanted = set(map(" ".join, column_types(table.stored_columns).items()))
         if found != wanted:
             raise LayoutConflict(
                 f"{self.qualified(table)} lacks {sorted(wanted - found)} and should not have {sorted(found - wanted)}"
             )
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool = False) -> None:
-        laid_out, order = table.conform(rows), dict.fromkeys((*table.partitions, *table.key))
-        if order and not table.is_log:
-            # Rebalancing gives a small partition one file and shares a large one among tasks.
-            laid_out = laid_out.hint("rebalance", *table.partitions).sortWithinPartitions(*order)
-        laid_out.write.insertInto(self.qualified(table), overwrite=overwrite)
+    def _partitions(self, table: Table) -> set[str]:
+        """The table's partitions, spelled as their folders."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect() if table.partitions else []
+        return {row.partition for row in listed}
+
+    def _sync_partitions(self, table: Table) -> None:
+        if table.partitions:
+            self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
 
     def _stage(self, table: Table, rows: DataFrame, scope: str) -> None:
         staging = _staging(table)
         self._apply_staged(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(staging)}")
+        self._drop(staging)
         self._create(staging)
-        self._insert(staging, rows)
-        self._open.discard(table.name)
-        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES ('{_STAGED_FOR}' = '{scope}')")
-        self._apply_staged(table)
-        self._open.add(table.name)
+        self.append(staging, rows)
+        try:
+            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES ('{_STAGED_FOR}' = '{scope}')")
+            self._apply_staged(table)
+        except BaseException:
+            # Whatever uses the table next has to open it again, which finishes the change.
+            self._found.pop(table.name, None)
+            raise
+        if scope == _WHOLE_TABLE:
+            self._claim(table)
 
     def _apply_staged(self, table: Table) -> None:
         staging = _staging(table)
@@ -257,14 +217,35 @@ class Warehouse:
         source, target = self.qualified(staging), self.qualified(table)
         scope = dict(self.spark.sql(f"SHOW TBLPROPERTIES {source}").collect()).get(_STAGED_FOR)
         if scope == _WHOLE_TABLE:
-            self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+            self._drop(table)
             self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
             if table.split_by:
                 # Spark's built-in catalog loses track of partitions such as `N/A` when their table is renamed.
                 self._sync_partitions(table)
         elif scope == _PARTITIONS:
+            self._retire_partitions(table, self._partitions(staging))
             self.spark.table(source).write.insertInto(target, overwrite=True)
-            self.spark.sql(f"DROP TABLE {source}")
+            self.spark.sql(f"ALTER TABLE {source} UNSET TBLPROPERTIES ('{_STAGED_FOR}')")
+            self._drop(staging)
+
+    def _retire_partitions(self, table: Table, partitions: Iterable[str]) -> None:
+        """Retire those of `partitions` that are older than this run. In a table that is not open yet, all are."""
+        partitions = set(partitions)
+        found = self._found.get(table.name, partitions)
+        self._retire(table, partitions & found)
+        found -= partitions
+
+    def _retire(self, table: Table, folders: Collection[str]) -> None:
+        """Move folders of a table to a new place under `files/retired`. The folder '' is the whole table."""
+        if not folders:
+            return
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        location, keep_in = {row.col_name: row.data_type for row in details}["Location"], self.run_folder("retired")
+        for folder in folders:
+            files, source = hadoop_path(self.spark, f"{location}/{folder}")
+            _, target = hadoop_path(self.spark, f"{keep_in}/{table.name}/{folder}")
+            if files.exists(source) and not (files.mkdirs(target.getParent()) and files.rename(source, target)):
+                raise OSError(f"Could not move {source} to {target}")
 
 
 def _staging(table: Table) -> Table:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.session import cached, materialize
-from tickframe.storage.warehouse import Table, Warehouse
+from tickframe.storage.table import Table
+from tickframe.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,10 @@ class Batch:
         return materialize(versions.filter(F.col("batch_id") == self.id - 1).drop("batch_id"))
 
     def hand_on(self, state: State, rows: DataFrame) -> None:
-        """Save state for the next batch. The previous version stays, in case this batch has to be repeated."""
-        self.warehouse.overwrite_partitions(self._table(state), rows.withColumn("batch_id", F.lit(self.id)))
-        if self.id >= 2:
-            self.warehouse.drop_partitions(self._table(state), [self.id - 2])
+        """Save state for the next batch. Only the previous version stays, in case this batch has to be repeated."""
+        table = self._table(state)
+        self.warehouse.drop_partitions(table, [self.id - 2, self.id])
+        self.warehouse.append(table, rows.withColumn("batch_id", F.lit(self.id)))
 
     def _table(self, state: State) -> Table:
         return Table(f"{self.stream}_{state.name}", f"{state.columns}, batch_id bigint", split_by=("batch_id",))
