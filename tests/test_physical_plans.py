@@ -56,6 +56,13 @@ def test_beta_reads_four_columns_and_reuses_the_shuffle_of_its_window(spark, sam
     assert plan.split("BroadcastExchange")[0].count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize(("query", "scans"), [(series.bar_returns, 2), (risk.master_view, 2), (risk.bars_with_risk, 2)])
+def test_two_uses_of_the_bars_share_their_scan(spark, sample_dir, plan_of, query, scans):
+    rows = query(spark, sample_dir)
+    rows.collect()
+    assert plan_of(rows).split("== Initial Plan ==")[0].count("FileScan") == scans
+
+
 def test_histories_are_shuffled_once_to_reach_their_tiles(spark, sample_dir, plan_of):
     assert plan_of(pairs.high_correlation_pairs(spark, sample_dir)).count("Exchange") == 1
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -17,6 +20,11 @@ class Outcome:
     facts: Mapping[str, object] = field(default_factory=dict)
     passed: bool = True
 
+    def __post_init__(self) -> None:
+        if self.folder or self.facts:
+            level, verdict = (logging.INFO, "passed") if self.passed else (logging.WARNING, "did not pass")
+            log.log(level, "The run %s, with its files in %s: %s", verdict, self.folder, dict(self.facts))
+
 
 def facts_of(one_row: DataFrame) -> dict[str, object]:
     """The row as a dictionary. Going through Arrow keeps its times in UTC whatever the machine's zone."""

@@ -2,7 +2,7 @@
 
 Stored tables repeat keys, so analytics start from the first load of each bar. After that a daily series has at
 most one row per calendar day, however many copies were stored. That bound is why windows over daily bars are
-partitioned by symbol alone. Intraday series are far longer, and are cut into months.
+partitioned by symbol alone. Intraday series are far longer, and are cut into months or years.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickframe.conventions import DAY, HOUR, SERIES
+from tickframe.conventions import DAY, HOUR, MINUTE, SERIES
 from tickframe.functions.finance import log_return, simple_return, typical_price
 from tickframe.operators.conform import combine_bars
 from tickframe.operators.ordering import with_previous
@@ -47,7 +47,8 @@ def first_loads(bars: DataFrame) -> DataFrame:
     """
     key = [name for name in (*SERIES, "ts") if name in bars.columns]
     firsts = [F.expr(f"min_by(`{name}`, inserted_at) AS `{name}`") for name in bars.columns if name not in key]
-    return bars.groupBy(*key).agg(*firsts)
+    # Later joins would add this filter to one side only, and the two sides could then not share a shuffle.
+    return bars.filter("symbol IS NOT NULL AND ts IS NOT NULL").groupBy(*key).agg(*firsts)
 
 
 def simple_returns(daily_bars: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def simple_returns(daily_bars: DataFrame) -> DataFrame:
 def bar_returns(bars: DataFrame) -> DataFrame:
     """Add `returns`, `log_returns` and `vwap` to bars of any timeframe. Gaps in time are ignored."""
     close, previous = F.col("close"), F.col("previous_close")
-    linked = with_previous(bars, SERIES, "ts", F.trunc("ts", "month"), {"previous_close": "close"})
+    span = F.when(F.col("timeframe") == MINUTE, F.trunc("ts", "month")).otherwise(F.trunc("ts", "year"))
+    linked = with_previous(bars, SERIES, "ts", span, {"previous_close": "close"})
     derived = {
         "returns": simple_return(close, previous),
         "log_returns": log_return(close, previous),

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.session import materialize
@@ -57,17 +57,20 @@ def with_rank(rows: DataFrame, *order: Column | str, within: str | None = None)
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: str, span: Column, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Add `{new name: column}` as they were on the row before, per non-null `keys` by a unique `order`.
+    """Add `{new name: column}` as they were on the row before, per `keys` by a unique `order`.
 
     `span` never decreases along `order`, and cuts a key's rows into pieces that separate tasks handle. Only the
-    last row of each piece is handed on to the next.
+    first and last row of each piece go on to a window over the whole key. Both parts read the same shuffle.
     """
-    rows, piece = rows.withColumn("_span", span), [*keys, "_span"]
-    ends = rows.groupBy(*piece).agg(*(F.max_by(old, order).alias(new) for new, old in columns.items()))
-    across, inside = Window.partitionBy(*keys).orderBy("_span"), Window.partitionBy(*piece).orderBy(order)
-    handed_on = ends.withColumns({new: F.lag(new).over(across) for new in columns})
-    previous = {new: F.expr(f"lag(`{old}`, 1, `{new}`)").over(inside) for new, old in columns.items()}
-    return rows.join(handed_on, piece, "left").withColumns(previous).drop("_span")
+    inside, across = (Window.partitionBy(*keys, *extra).orderBy(order) for extra in (["_span"], []))
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {new: F.lag(old).over(window) for new, old in columns.items()}
+
+    edges = {"_opens": F.lag(order).over(inside).isNull(), "_closes": F.lead(order).over(inside).isNull()}
+    marked = rows.withColumn("_span", span).withColumns({**previous(inside), **edges})
+    openers = marked.filter("_opens OR _closes").withColumns(previous(across)).filter("_opens")
+    return marked.filter("NOT _opens").union(openers).drop("_span", *edges)
 
 
 def carry_forward(rows: DataFrame, keys: Sequence[str], order: str, span: Column, columns: Sequence[str]) -> DataFrame:

@@ -108,7 +108,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan that would leave half the cores idle among more tasks, before costly parsing.
+    """Share a scan that would leave half the cores idle among more tasks, before costly work on each row.
 
     A large scan has splits enough, and is not shuffled.
     """

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.conventions import BOOK
 from tickframe.operators import quotes
-from tickframe.session import in_parallel
+from tickframe.session import in_parallel, spread
 from tickframe.storage import layouts
 from tickframe.storage.warehouse import Warehouse
 from tickframe.streaming.runner import Batch, Handler, State, start_stream
@@ -76,7 +76,12 @@ def fan_out(consumers: Sequence[str], batch: Batch, events: DataFrame) -> None:
 
 def consume_events(warehouse: Warehouse, events: DataFrame, consumer: str, every: str | None = None) -> StreamingQuery:
     """Feed a stream of book events to one consumer."""
-    if consumer not in _KEEP_WHOLE_EVENTS:
+    keeps_whole_events = consumer in _KEEP_WHOLE_EVENTS
+    if not keeps_whole_events:
         # A batch handler cannot prune the stream's scan, so what it does not need is dropped up front.
         events = events.drop("raw").withColumns({side: F.slice(side, 1, 1) for side in ("bids", "asks")})
-    return start_stream(warehouse, f"{consumer}_stream", events, CONSUMERS[consumer], every)
+
+    def handle(batch: Batch, rows: DataFrame) -> None:
+        CONSUMERS[consumer](batch, spread(rows, "event_no") if keeps_whole_events else rows)
+
+    return start_stream(warehouse, f"{consumer}_stream", events, handle, every)
