@@ -40,6 +40,11 @@ def test_against_a_flat_benchmark_the_fit_is_the_mean(spark):
     assert records(risk.market_beta(returns, "INDEX")) == [("A", None, None, None, 2)]
 
 
+def test_a_perfect_tracker_has_no_alpha_and_no_error(spark, awkward_dir):
+    fits = risk.capm_regression(inputs.daily_returns(spark, awkward_dir))
+    assert records(fits.filter("symbol = 'TWICE'"), "alpha", "rmse") == [(0.0, 0.0)]
+
+
 def test_beta_is_the_slope_of_the_regression(spark, sample_dir):
     returns = inputs.daily_returns(spark, sample_dir)
     betas = risk.guarded_beta(returns, min_observations=30).filter("symbol != 'SPY'")

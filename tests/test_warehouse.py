@@ -53,6 +53,13 @@ def test_the_first_write_of_a_key_wins_even_if_the_key_has_a_null(warehouse, pri
     assert records(warehouse.read(PRICES)) == records(prices(("A", 1, 1), (None, 1, 1), ("A", 2, 2)))
 
 
+def test_placeholder_dates_are_keys_like_any_other(spark, warehouse):
+    rows = frame(spark, PRICES.columns, [{"symbol": "A", "ts": at(day)} for day in ("0001-01-01", "9999-12-31")])
+    for _ in range(2):
+        warehouse.insert_if_absent(PRICES, rows)
+    assert records(warehouse.read(PRICES)) == records(rows)
+
+
 def test_a_time_range_does_not_open_other_periods(warehouse, prices):
     warehouse.append(PRICES, prices(("A", 1, 1), ("A", 2, 2), ("A", 3, 3)))
     for file in local_path(warehouse.location).glob("prices/month=2025-0[13]-01/*.parquet"):

@@ -10,7 +10,7 @@ betas AS (SELECT slope FROM fits WHERE n >= 20 UNION ALL SELECT DISTINCT 1 FROM
 SELECT count(DISTINCT symbol) AS symbols, min(ts) AS first_ts, max(ts) AS last_ts,
        (SELECT count(*) FROM betas) AS betas, (SELECT avg(slope) FROM betas) AS avg_beta,
        (SELECT count(*) FROM fits WHERE n >= 30) AS regressions,
-       (SELECT count(*) FROM fits WHERE n >= 30 AND intercept > 0) AS positive_alphas,
+       (SELECT count(*) FROM fits WHERE n >= 30 AND round(intercept, 15) > 0) AS positive_alphas,
        (SELECT count(*) FROM $fund_pair_correlations WHERE symbol1 < symbol2 AND abs(correlation) > 0.8)
            AS high_correlation_pairs,
        (SELECT count(*) FROM $signals) AS pair_signals,

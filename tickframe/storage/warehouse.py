@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import as_utc, instant
@@ -93,7 +93,7 @@ class Warehouse:
 
     def read_periods(self, table: Table, periods: Collection[date]) -> DataFrame:
         """The rows of the periods that start on the given days."""
-        return self._scan(table).filter(F.col(table.period).isin(*periods)).select(*table.names)
+        return self._scan(table).filter(_is_among(table, table.period, periods)).select(*table.names)
 
     def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
         """Whole stored partitions, among them all that `rows` belong to."""
@@ -101,7 +101,7 @@ class Warehouse:
         if table.partitions:
             seen = table.conform(rows).agg(*(F.collect_set(name).alias(name) for name in table.partitions)).first()
             for name in table.partitions:
-                stored = stored.filter(F.col(name).isin(*seen[name]) | F.col(name).isNull())
+                stored = stored.filter(_is_among(table, name, seen[name]) | F.col(name).isNull())
         return stored.select(*table.names)
 
     def is_empty(self, table: Table) -> bool:
@@ -252,5 +252,11 @@ def _staging(table: Table) -> Table:
     return replace(table, name=f"{table.name}_staging")
 
 
+def _is_among(table: Table, column: str, values: Collection[object]) -> Column:
+    """Values go over as text, since PySpark cannot pass a date such as 0001-01-01, a common placeholder."""
+    kind = column_types(table.stored_columns)[column]
+    return F.col(column).isin([F.expr(f"CAST({_literal(value)} AS {kind})") for value in values])
+
+
 def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
