@@ -67,6 +67,13 @@ def test_the_latest_volatility_steps_back_over_a_gap(spark):
     assert volatility == {"A": pytest.approx(math.sqrt(0.5 * 252)), "B": None}
 
 
+def test_long_windows_agree_with_sliding_frames(spark, awkward_dir):
+    steady_growth = first_loads(frame(spark, "daily_bars", series("STEADY", [4.0**day for day in range(200)])))
+    found = rolling.rolling_volatility(inputs.daily(spark, awkward_dir).union(steady_growth), windows=(65, 100))
+    sliding = {f"volatility_{n}d": rolling.trailing_volatility(n) for n in (65, 100)}
+    assert_same_rows(found, found.withColumns(sliding).select("symbol", "ts", *sliding))
+
+
 def test_a_position_earns_from_the_bar_after_its_signal(spark):
     (result,) = rolling.crossover_backtest(returns_of(spark, A=[1, 2, 4, 1, 8]), fast=1, slow=2).collect()
     assert result[1:] == (5, 3, 2, 0.5, 8.0, 0.75)

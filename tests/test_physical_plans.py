@@ -63,6 +63,11 @@ def test_two_uses_of_the_bars_share_their_scan(spark, sample_dir, plan_of, query
     assert plan_of(rows).split("== Initial Plan ==")[0].count("FileScan") == scans
 
 
+def test_best_prices_are_read_without_sizes_or_raw_messages(spark, sample_dir, plan_of):
+    schemas = re.findall(r"ReadSchema: (.*)", plan_of(books.regional_implied_rate(spark, sample_dir)))
+    assert schemas and not any("size" in schema or "raw" in schema for schema in schemas)
+
+
 def test_histories_are_shuffled_once_to_reach_their_tiles(spark, sample_dir, plan_of):
     assert plan_of(pairs.high_correlation_pairs(spark, sample_dir)).count("Exchange") == 1
 

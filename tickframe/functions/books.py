@@ -36,7 +36,7 @@ def last_mentions(levels: Column) -> Column:
 
 def best_price(side: str) -> Column:
     """The price of a sorted side's first level, null if the side is empty."""
-    return F.get(F.col(side)["price"], 0)
+    return F.get(side, 0)["price"]
 
 
 def mid_price(bid: Column, ask: Column) -> Column:

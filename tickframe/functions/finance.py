@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tickframe.conventions import TRADING_DAYS
 
+_ROUNDING_NOISE = 1e-13
+
 
 def positive(price: Column) -> Column:
     """The price, or null if it is missing, zero or negative."""
@@ -42,6 +44,11 @@ def percent_move(change: Column) -> Column:
     return F.floor(change * 10000 + 0.5) / 100
 
 
+def remainder(total: Column, explained: Column) -> Column:
+    """The difference of two sums, or exactly 0 where it is no more than their rounding."""
+    return F.when(F.abs(total - explained) < _ROUNDING_NOISE * F.abs(total), 0.0).otherwise(total - explained)
+
+
 def varies(value: Column) -> Column:
     """Aggregate: whether the values are not all equal."""
     return F.min(value) < F.max(value)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.conventions import TRADING_DAYS
-from tickframe.functions.finance import annualize, deviation, growth
+from tickframe.functions.finance import annualize, deviation, growth, remainder
 from tickframe.operators.arrays import chunks, ratio, to_batch, to_numpy
 from tickframe.operators.bars import by_day, simple_returns, so_far, trailing
 from tickframe.session import task_count
@@ -22,6 +23,9 @@ _STATISTICS = (
     "max_drawdown double, var_95 double, skewness double, kurtosis double"
 )
 
+# Spark adds up a sliding frame anew for every row, which is the fastest way up to about this many bars.
+_SHORT_FRAME = 64
+
 # Averages that differ by less than this fraction are equal, so that rounding cannot open a position.
 _CROSSOVER_MARGIN = 1e-9
 
@@ -44,7 +48,32 @@ def trailing_volatility(bars: int) -> Column:
 def rolling_volatility(daily_bars: DataFrame, windows: Sequence[int] = (20, 252)) -> DataFrame:
     """Add `returns`, and `volatility_Nd` for each window length."""
     returns = simple_returns(shared_by_symbol(daily_bars))
-    return returns.withColumns({f"volatility_{n}d": trailing_volatility(n) for n in windows})
+    returns = returns.withColumns({f"volatility_{n}d": trailing_volatility(n) for n in windows if n <= _SHORT_FRAME})
+    return reduce(_with_long_volatility, (n for n in windows if n > _SHORT_FRAME), returns)
+
+
+def _with_long_volatility(returns: DataFrame, n: int) -> DataFrame:
+    """`trailing_volatility` at a cost per bar that does not grow with `n`.
+
+    A series is cut into blocks of `n` bars. A bar's window is then its own block so far, plus what follows the bar
+    `n` places back in the block before, and both are running sums.
+    """
+    value, block = F.coalesce("returns", F.lit(math.nan)), Window.partitionBy("symbol", "_block")
+    up_to = block.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    after = block.orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def sums(frame: WindowSpec) -> Column:
+        return F.array(*(F.coalesce(F.sum(term).over(frame), F.lit(0.0)) for term in (value, value * value)))
+
+    total, squares = (F.col("_head")[i] + F.col("_tail")[i] for i in (0, 1))
+    spread = F.sqrt(remainder(squares, total * total / n) / (n - 1))
+    return (
+        returns.withColumn("_block", F.floor(F.row_number().over(by_day()) / n))
+        .withColumns({"_head": sums(up_to), "_tail": sums(after)})
+        .withColumn("_tail", F.lag("_tail", n).over(by_day()))
+        .withColumn(f"volatility_{n}d", annualize(F.nanvl(spread, F.lit(None))))
+        .drop("_block", "_head", "_tail")
+    )
 
 
 def latest_rolling_volatility(returns: DataFrame, window: int = TRADING_DAYS) -> DataFrame:

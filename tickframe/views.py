@@ -22,7 +22,8 @@ def register_views(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
     The stored tables keep their own names. On top of them come:
 
-    - `bars` and `daily_returns`: each bar once, with returns, for all timeframes or for days alone
+    - `bars`: each bar of every timeframe once
+    - `bar_returns` and `daily_returns`: the same with returns, for all timeframes or for days alone
     - `quotes`: book events with normalized symbols, best prices, mid and spread
     - `symbols`: the symbol list with each symbol once
     - `beta_results`, `volatility_metrics` and `significant_events`
@@ -30,9 +31,11 @@ def register_views(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     Given a warehouse, those three and `correlation_matrix` are its latest stored run instead.
     """
     views: dict[str, DataFrame] = {name: read_table(spark, data_dir, name) for name in _STORED}
+    bars = first_loads(all_timeframes(views["daily_bars"], views["intraday_bars"]))
     returns = simple_returns(first_loads(views["daily_bars"]))
     views.update(
-        bars=bar_returns(first_loads(all_timeframes(views["daily_bars"], views["intraday_bars"]))),
+        bars=bars,
+        bar_returns=bar_returns(bars),
         daily_returns=returns,
         quotes=quote_rows(views["book_events"]).select(*QUOTES.names),
         symbols=listed_symbols(views["universe"]),
