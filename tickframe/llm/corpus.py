@@ -25,25 +25,9 @@ def whole_text() -> Column:
 
 def row_key(*columns: str) -> Column:
     """A join key that tells rows apart even if their `doc_id` is null or repeated. Equal rows share it."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text", *columns).alias("content"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text", *columns).alias("content"))
 
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """(text, label) of at most `max_documents` distinct texts, chosen by a hash of their id.
-
-    `labels` has `doc_id` and a `label` of 0 or 1. Null ids and other labels are ignored, and 1 wins a conflict.
-    """
-    chosen = (
-        labels.filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
-    )
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("text").agg(F.max("label").alias("label"))

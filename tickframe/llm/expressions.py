@@ -34,7 +34,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.pow(2, step).cast("int")
         return F.transform(sofar, lambda value, i: combine(value, F.coalesce(F.get(sofar, i - reach), F.lit(0))))
 
-    return bind(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, widen)
+
+    return bind(values, scan)
 
 
 def find_spans(text: Column, pattern: str) -> Column:

@@ -85,8 +85,8 @@ def repeat_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarr
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_Lines.of(batch["text"][piece], min_length).bloom_bits(n_blocks) for piece in pieces(batch["text"])]
-            block, bits = np.concatenate(found, axis=1)
+            found = (_Lines.of(batch["text"][piece], min_length) for piece in pieces(batch["text"]))
+            block, bits = np.hstack([lines.bloom_bits(n_blocks) for lines in found])
             yield _merged(pa.record_batch({"block": block, "once": bits, "twice": np.zeros_like(bits)}))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

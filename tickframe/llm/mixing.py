@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.corpus import WORD, row_key, whole_text
+from tickframe.llm.totals import with_total_before
 from tickframe.operators.ordering import with_rank
 from tickframe.session import materialize, unique_name
 
@@ -80,15 +80,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epo
     target = _targets(sources, budget, max_epochs)
     epochs = F.ceil(target / F.greatest("source_size", F.lit(1))).cast("int")
     sources = sources.withColumns({"target": target, "epochs": epochs})
-    sources = _with_total_before(sources, F.col("source_size") * F.col("epochs"), ["queue"], "earlier_queues")
+    sources = with_total_before(sources, F.col("source_size") * F.col("epochs"), ["queue"], "earlier_queues")
     members = sized.join(materialize(sources), "queue")
 
     turns = members.filter("size > 0 AND epochs > 0").withColumn("epoch", F.expr("explode(sequence(0, epochs - 1))"))
     turns = turns.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key"))
-    turns = _with_total_before(turns, F.col("size"), ["queue", "epoch", "lot", "key", "row"], "earlier")
+    turns = with_total_before(turns, F.col("size"), ["queue", "epoch", "lot", "key", "row"], "earlier")
     finish = (F.col("earlier") - F.col("earlier_queues") + F.col("size")) / F.col("target")
     turns = turns.select("row", "key", "size", "epoch", finish.alias("finish"), "queue")
-    schedule = _with_total_before(turns, F.col("size"), ["finish", "queue"], "position").drop("queue")
+    schedule = with_total_before(turns, F.col("size"), ["finish", "queue"], "position").drop("queue")
     return Mix(
         docs,
         members.select("row", "key", "queue.source", "size", "source_size", "target"),
@@ -107,13 +107,3 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> Column:
         if count <= exhausted or not open_weight:
             return F.least(weight * level, supply.cast("double"))
         level, exhausted = (budget - supplied) / open_weight, count
-
-
-def _with_total_before(rows: DataFrame, amount: Column, order: Sequence[str], name: str) -> DataFrame:
-    """Add the sum of `amount` over all earlier rows, by a range sort. Only one total per range is collected."""
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("range").agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    before_range = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), F.col("range"))
-    inside = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, before_range + F.sum(amount).over(inside) - amount).drop("range")

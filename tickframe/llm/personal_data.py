@@ -22,7 +22,7 @@ TERM = r"\p{L}{3,}"
 REMOVED = "[REMOVED]"
 
 _STEM_LETTERS = 2
-_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 
 def _digits(match: Column) -> Column:
@@ -45,7 +45,7 @@ DETECTORS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda match: F.lower(match),
     ),
-    Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", accepts=lambda ip: ip.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")),
+    Detector("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", accepts=lambda ip: ip.rlike(_OCTETS)),
     Detector("card", r"[0-9](?:[\x20-]?[0-9])++", _digits, _is_card_number),
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _digits, lambda digits: F.length(digits).between(10, 15)),
 )
@@ -122,7 +122,7 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float
     # A stem is in at least as many documents as its commonest term, and cannot disclose more than its own IC.
     stem = F.left("term", F.lit(_STEM_LETTERS)).alias("stem")
     stems = frequencies.groupBy(stem).agg(F.log(total / F.max("with_term")).alias("stem_information"))
-    replacement = F.when(F.col("stem_information") <= F.col("allowed"), F.concat("stem", F.lit("…"))).otherwise(REMOVED)
+    replacement = F.when(F.expr("stem_information <= allowed"), F.concat("stem", F.lit("…"))).otherwise(REMOVED)
     return join_per_key(risky.select("*", stem), stems, "stem").select("term", replacement.alias("replacement"))
 
 

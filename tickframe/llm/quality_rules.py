@@ -93,7 +93,7 @@ def _counts(text: Column, stop_words: Sequence[str], window: int) -> Column:
             "n_repeat_words": _repeated_words(words, window),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin("-", "*", "•"))),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•"))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(r"(\.{3}|…)\s*$"))),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))

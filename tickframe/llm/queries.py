@@ -8,15 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import credentials, personal_data
-from tickframe.llm.corpus import read_corpus_table
+from tickframe.llm.corpus import in_fold, read_corpus_table
+from tickframe.llm.decontamination import decontaminate
 from tickframe.llm.detectors import Detector
+from tickframe.llm.language_model import KatzModel
 from tickframe.llm.line_dedup import dedup_lines
 from tickframe.llm.mixing import cyclic_weights, mix_sources
+from tickframe.llm.near_duplicates import near_duplicates
+from tickframe.llm.quality_classifier import QualityClassifier
 from tickframe.llm.quality_rules import apply_quality_rules
+from tickframe.llm.toxicity import ToxicityModel
 from tickframe.session import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# A classifier says yes from this score on.
+SCORE_THRESHOLD = 0.7
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. A third of the labels are held out, to measure accuracy on."""
+    docs, held_out = _documents(spark, data_dir), in_fold(3, 1)
+    model = ToxicityModel.fit(docs, _labels(spark, data_dir, "toxic").filter(~held_out))
+    return model.score(docs).select(*_prediction(held_out), "n_hits")
+
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each document loses because five or more hold them, and the digest of what is left."""
@@ -32,6 +47,11 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_digest(spans, personal_data.DETECTORS), _count(spans, "kind", "term"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a similarity of 0.85 on three-word shingles."""
+    return near_duplicates(_documents(spark, data_dir), width=3, threshold=0.85)
+
+
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and broken rules. `base_failed` marks those that are too short or too repetitive."""
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
@@ -51,16 +71,53 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_digest(findings, credentials.STRICT_DETECTORS), *verdicts)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good. A quarter of the labels are held out, to measure accuracy on."""
+    docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    model = QualityClassifier.fit(docs, _labels(spark, data_dir, "quality").filter(~held_out))
+    return model.score(docs).select(*_prediction(held_out))
+
+
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, when sources weigh 5, 2, 1 in turn."""
     docs = _documents(spark, data_dir)
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), share=1.0, max_epochs=3).usage()
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each document that lie in a ten-word phrase of the benchmark, and the items they come from."""
+    found = decontaminate(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model that has seen six sevenths of the corpus."""
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
+    model = KatzModel.fit(docs.filter(~held_out), order=2)
+    trained = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score"
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def _prediction(held_out: Column) -> list[Column | str]:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
+
+
 def _count(spans: Column, field: str, value: str) -> Column:
     return F.size(F.filter(spans, lambda span: span[field] == value)).cast("bigint").alias(f"n_{value}")
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -47,6 +49,16 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def piecewise(work: Callable[..., pa.Array], schema: str, max_bytes: int = PIECE_BYTES) -> Callable[..., Column]:
+    """A column function that applies `work` to a text column, and to any further ones, a piece at a time."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        runs = pieces(columns[0], max_bytes)
+        return pa.concat_arrays([work(*(column[run] for column in columns)) for run in runs])
+
+    return F.arrow_udf(apply, schema)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets of the texts in them. Nulls are empty."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -83,8 +95,8 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
-        """Split at runs of the ASCII characters `separators`. A null text has no words."""
-        data, text_offsets = utf8_bytes(pc.binary_join_element_wise(texts.fill_null(""), *_as(texts, "", " ")))
+        """Split at runs of spaces and of the ASCII characters `separators`. A null text has no words."""
+        data, text_offsets = utf8_bytes(pc.binary_join_element_wise(texts.fill_null("").cast(pa.string()), "", " "))
         inside = np.frombuffer(data.tobytes().translate(bytes(b not in separators + b" " for b in range(256))), bool)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2].copy()
@@ -107,7 +119,3 @@ class Words:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         with_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
-
-
-def _as(texts: pa.Array, *values: str) -> list[pa.Scalar]:
-    return [pa.scalar(value, texts.type) for value in values]
