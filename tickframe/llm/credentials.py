@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.parsing import bind
 from tickframe.llm.corpus import row_key, whole_text
 from tickframe.llm.detectors import Detector, detect
-from tickframe.llm.expressions import bind, replace_spans
+from tickframe.llm.expressions import replace_spans
 from tickframe.llm.joins import annotate, join_per_key
 from tickframe.session import materialize
 

@@ -10,16 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.parsing import bind
 from tickframe.session import unique_name
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would compute it again at every mention inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     name = unique_name("record")

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.parsing import bind
 from tickframe.llm.corpus import row_key, whole_text
-from tickframe.llm.expressions import bind
 from tickframe.llm.joins import annotate, join_per_key
 from tickframe.llm.tokens import hash_bytes, pieces, scramble, utf8_bytes
 from tickframe.session import materialize

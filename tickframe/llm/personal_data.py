@@ -12,9 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.parsing import bind
 from tickframe.llm.corpus import row_key, whole_text
 from tickframe.llm.detectors import Detector, detect
-from tickframe.llm.expressions import bind, find_spans, replace_spans, with_slicer
+from tickframe.llm.expressions import find_spans, replace_spans, with_slicer
 from tickframe.llm.joins import annotate, join_per_key, sift
 from tickframe.session import materialize
 

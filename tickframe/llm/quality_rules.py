@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.parsing import bind
 from tickframe.llm.corpus import WORD, whole_text
-from tickframe.llm.expressions import bind, with_fields
+from tickframe.llm.expressions import with_fields
 
 
 class Rule(NamedTuple):
