@@ -21,7 +21,7 @@ from tickframe.operators.tiles import Tiles
 from tickframe.session import in_parallel, materialize
 from tickframe.sources.universe import listed_symbols
 from tickframe.storage import layouts
-from tickframe.storage.exports import export_list, export_matrix, export_report
+from tickframe.storage.exports import export_list, export_matrix, export_sorted
 from tickframe.storage.table import Table
 from tickframe.storage.warehouse import Warehouse
 
@@ -99,15 +99,22 @@ def study_funds(warehouse: Warehouse, daily_bars: DataFrame, benchmark: str = BE
 
     def pairs() -> DataFrame:
         tiles = Tiles.of(correlations.with_price(returns), ["returns", "price"])
-        matrix = correlations.correlation_matrix(tiles, correlation="returns")
-        signals, _ = in_parallel(
-            warehouse.spark,
-            lambda: pair_signals(tiles),
-            lambda: export_matrix(materialize(matrix), "correlation", f"{folder}/correlation_matrix"),
-        )
-        export_report(signals, f"{folder}/pair_signals", "rank")
-        close_pairs = correlations.high_correlation_pairs(tiles).agg(F.count("*").alias("high_correlation_pairs"))
-        return combine_bars(close_pairs, signals.agg(F.count("*").alias("pair_signals")))
+
+        def matrix() -> DataFrame:
+            cells = correlations.correlation_matrix(tiles, correlation="returns")
+            half = materialize(cells.filter("row_symbol <= column_symbol"))
+            above = half.filter("row_symbol < column_symbol")
+            whole = half.union(above.select("column_symbol", "row_symbol", "correlation"))
+            export_matrix(whole, "correlation", f"{folder}/correlation_matrix")
+            is_close = F.abs("correlation") > correlations.HIGH_CORRELATION
+            return above.agg(F.count_if(is_close).alias("high_correlation_pairs"))
+
+        def signals() -> DataFrame:
+            rows = pair_signals(tiles)
+            export_sorted(rows, f"{folder}/pair_signals", "rank")
+            return rows.agg(F.count("*").alias("pair_signals"))
+
+        return combine_bars(*in_parallel(warehouse.spark, matrix, signals))
 
     def events() -> DataFrame:
         direction = F.when(F.col("event_return") > 0, "UP").otherwise("DOWN").alias("direction")

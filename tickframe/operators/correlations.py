@@ -14,6 +14,9 @@ from tickframe.functions.finance import positive
 from tickframe.operators.arrays import chunks, correlations_from_sums, row_correlations, to_batch, window_sums
 from tickframe.operators.ordering import top_k
 from tickframe.operators.tiles import Tile, Tiles
+from tickframe.session import materialize
+
+HIGH_CORRELATION = 0.8
 
 _PAIR = "symbol1 string, symbol2 string"
 
@@ -57,16 +60,21 @@ def top_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) -> Da
             pairs = pairs[strength[pairs] >= np.partition(strength[pairs], -k)[-k]]
         return pairs[np.lexsort((tile.second[pairs], tile.first[pairs], -strength[pairs]))[:k]]
 
-    return top_k(_pick_pairs(tiles, strongest), k, F.abs("correlation").desc(), "symbol1", "symbol2")
+    return _strongest(_pick_pairs(tiles, strongest), k)
+
+
+def _strongest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs.dropna(subset="correlation"), k, F.abs("correlation").desc(), "symbol1", "symbol2")
 
 
 def ranked_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) -> DataFrame:
     """`return_correlations`, with `top_rank` on the `k` strongest pairs. Only those `k` rows are broadcast."""
-    strongest = top_correlations(tiles, k, min_observations).selectExpr("symbol1", "symbol2", "rank AS top_rank")
-    return return_correlations(tiles, min_observations).join(F.broadcast(strongest), ["symbol1", "symbol2"], "left")
+    pairs = materialize(return_correlations(tiles, min_observations))
+    strongest = _strongest(pairs, k).selectExpr("symbol1", "symbol2", "rank AS top_rank")
+    return pairs.join(F.broadcast(strongest), ["symbol1", "symbol2"], "left")
 
 
-def high_correlation_pairs(tiles: Tiles, threshold: float = 0.8) -> DataFrame:
+def high_correlation_pairs(tiles: Tiles, threshold: float = HIGH_CORRELATION) -> DataFrame:
     """The pairs whose `returns` correlate beyond `threshold` in either direction, so inverse funds count."""
     return _pick_pairs(tiles, lambda tile, correlation, _: np.flatnonzero(abs(correlation) > threshold), rounded=False)
 

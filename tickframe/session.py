@@ -73,6 +73,17 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return files, files.makeQualified(given)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, full = hadoop_path(spark, path)
+    return files.exists(full)
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder. A folder that does not exist is empty."""
+    files, full = hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(full)] if files.exists(full) else []
+
+
 def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.session import in_parallel, materialize
+from tickframe.operators.ordering import with_rank
+from tickframe.session import folder_names, hadoop_path, in_parallel, scratch_folder, sized
 
-# The most rows and columns that a spreadsheet opens.
-SHEET_ROWS = 1_048_576
-SHEET_COLUMNS = 16_384
+# A file of a matrix holds as many whole lines as fit in this many cells, and at least one.
+CELLS_PER_FILE = 2_000_000
+
+_COPY_BUFFER_BYTES = 1 << 20
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -29,6 +33,9 @@ FILE_OPTIONS = {
     "parquet": {"compression": "snappy"},
 }
 
+# With these, CSV also tells empty text from null, and keeps line breaks inside a cell.
+EXACT_OPTIONS = FILE_OPTIONS | {"csv": FILE_OPTIONS["csv"] | {"nullValue": "\\N", "multiLine": "true", "lineSep": "\n"}}
+
 
 def export_bars(
     bars: DataFrame, folder: str, split_by: Sequence[str] = (), formats: Sequence[str] = ("csv", "parquet")
@@ -47,34 +54,64 @@ def export_list(rows: DataFrame, folder: str) -> None:
     rows.write.options(**FILE_OPTIONS["csv"]).csv(folder)
 
 
-def export_report(rows: DataFrame, folder: str, *order: Column | str, file_rows: int = SHEET_ROWS) -> None:
-    """Write a sorted report as one headed CSV file.
+def export_sorted(rows: DataFrame, folder: str, *order: Column | str) -> None:
+    """Write rows of any number as headed CSV files, which are numbered in order.
 
-    A report of `file_rows` or more becomes several files that sort by name. `rows` are read twice, so
-    materialize them if they are costly.
+    `rows` are read twice, so materialize them if they are costly.
     """
-    fits = rows.count() < file_rows
-    export_list(rows.repartition(1).sortWithinPartitions(*order) if fits else rows.orderBy(*order), folder)
+    export_list(rows.orderBy(*order), folder)
 
 
-def export_matrix(cells: DataFrame, value: str, folder: str, max_columns: int = SHEET_COLUMNS) -> None:
-    """Write a full matrix of (row_symbol, column_symbol, `value`) as a square CSV, one line per symbol.
+def export_report(rows: DataFrame, folder: str, *order: Column | str) -> None:
+    """Write a sorted report as the one headed file `report.csv`.
 
-    A matrix with `max_columns` symbols or more is written one cell per line instead.
+    Executors sort and format the parts, whose bytes are then streamed into the file. It appears once it is whole.
+    """
+    spark, drafts = rows.sparkSession, scratch_folder(rows.sparkSession, "report_parts")
+    files, unfinished = hadoop_path(spark, f"{folder}/_unfinished")
+    if files.exists(unfinished.getParent()):
+        raise FileExistsError(f"{folder} already exists")
+    export_sorted(rows, drafts, *order)
+
+    names = (name for name in folder_names(spark, drafts) if name.startswith("part-"))
+    hadoop = spark._jvm.org.apache.hadoop
+    with closing(files.create(unfinished, False)) as report:
+        for number, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
+            draft_files, draft = hadoop_path(spark, f"{drafts}/{name}")
+            with closing(draft_files.open(draft)) as part:
+                if number:
+                    part.seek(hadoop.util.LineReader(part).readLine(hadoop.io.Text()))
+                hadoop.io.IOUtils.copyBytes(part, report, _COPY_BUFFER_BYTES)
+    if not files.rename(unfinished, hadoop_path(spark, f"{folder}/report.csv")[1]):
+        raise OSError(f"Could not publish the report in {folder}")
+
+
+def export_matrix(cells: DataFrame, value: str, folder: str, cells_per_file: int = CELLS_PER_FILE) -> None:
+    """Write a full matrix of (row_symbol, column_symbol, `value`) as square CSV, with the header in every file.
+
+    `cells` are read twice, so materialize them if they are costly.
     """
-    cells = cells.select("row_symbol", "column_symbol", value)
-    diagonal = materialize(cells.filter(F.col("row_symbol") == F.col("column_symbol")))
-    if diagonal.count() >= max_columns:
-        export_list(cells, folder)
-        return
 
     def quoted(name: str) -> Column:
         return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
 
-    # The header is one more line, whose cells are the symbols and whose null label sorts first.
-    header = diagonal.select(F.lit(None).alias("row_symbol"), "column_symbol", quoted("column_symbol").alias("text"))
-    body = cells.select("row_symbol", "column_symbol", F.coalesce(F.col(value).cast("string"), F.lit("")))
-    texts = F.sort_array(F.collect_list(F.struct("column_symbol", "text")))["text"]
-    lines = header.union(body).groupBy("row_symbol").agg(texts.alias("texts")).orderBy("row_symbol")
+    symbols = with_rank(cells.filter("row_symbol = column_symbol").select("row_symbol"), "row_symbol")
+    size = max(symbols.count(), 1)
+    lines_per_file = max(cells_per_file // size, 1)
+    n_files = math.ceil(size / lines_per_file)
+    homes = symbols.selectExpr("row_symbol", f"int((rank - 1) div {lines_per_file}) AS file")
+
+    # The header is one more line of each file, whose cells are the symbols and whose null label sorts first.
+    every_file = F.explode(F.sequence(F.lit(0), F.lit(n_files - 1)))
+    header = symbols.select(every_file, F.lit(None), "row_symbol", quoted("row_symbol"))
+    text = F.coalesce(F.col(value).cast("string"), F.lit("")).alias("text")
+    body = cells.join(sized(homes), "row_symbol").select("file", "row_symbol", "column_symbol", text)
+    lines = (
+        body.union(header)
+        .repartitionById(n_files, "file")
+        .groupBy("file", "row_symbol")
+        .agg(F.sort_array(F.collect_list(F.struct("column_symbol", "text")))["text"].alias("texts"))
+        .sortWithinPartitions("row_symbol")
+    )
     line = F.concat_ws(",", F.coalesce(quoted("row_symbol"), F.lit("symbol")), "texts")
     lines.select(line).write.options(quote="", sep="\t").csv(folder)
