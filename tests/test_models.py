@@ -4,13 +4,14 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, duckdb_over, frame, records, series
 from tickframe.models.factors import return_factors
 from tickframe.models.forecasts import big_move_probabilities, volatility_forecast
-from tickframe.models.neighbors import nearest_neighbors
+from tickframe.models.neighbors import calibration_size, nearest_neighbors
 from tickframe.models.portfolio import max_sharpe_portfolio
 from tickframe.models.vectors import Profiles
 from tickframe.operators.bars import simple_returns
@@ -96,6 +97,21 @@ def test_a_calendar_longer_than_the_basis_gives_the_same_models(spark, large_sam
     assert reduced == pytest.approx(exact, rel=1e-3)
 
 
+@pytest.mark.parametrize("basis_size", [96, 512])
+def test_weak_factors_of_a_long_history_converge(spark, basis_size):
+    draw = np.random.default_rng(0)
+    values = draw.normal(size=(700, 1300)) + 0.03 * draw.normal(size=(700, 3)) @ draw.normal(size=(3, 1300))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    table = pa.table({"symbol": list(map(str, range(700))), "observations": [1300] * 700, "profile": list(values)})
+    found = return_factors(Profiles(spark.createDataFrame(table).coalesce(2), 700, 1300), basis_size=basis_size)
+    strengths = (found.toPandas().filter(like="loading") ** 2).sum()
+    np.testing.assert_allclose(strengths, np.linalg.svd(values, compute_uv=False)[:3] ** 2, rtol=1e-3)
+
+
+def test_a_higher_recall_is_calibrated_on_more_symbols():
+    assert [calibration_size(recall) for recall in (0.5, 0.97, 0.999)] == [16, 518, 15_984]
+
+
 @TABLES
 def test_nine_in_ten_neighbors_are_true_ones(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

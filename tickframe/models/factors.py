@@ -8,26 +8,22 @@ from pyspark.sql import DataFrame
 
 from tickframe.models.vectors import BASIS_SIZE, Profiles
 from tickframe.operators.arrays import to_batch
+from tickframe.session import in_parallel
 
 
 def return_factors(profiles: Profiles, count: int = 3, basis_size: int = BASIS_SIZE) -> DataFrame:
     """Each symbol's loadings on the `count` strongest factors, and the share of its variance that they explain.
 
-    The factors are the principal axes of the profiles. One pass sums their products in the leading basis, a matrix
-    whose size does not depend on the number of symbols, and a second applies its eigenvectors. Each factor points
-    the way in which its loadings add up to 0 or more.
+    The factors are the principal axes of the profiles, each with a strength within a thousandth of the exact one.
+    Each points the way in which its loadings add up to 0 or more.
     """
-    names = [f"loading_{number + 1}" for number in range(count)]
-    basis, factors = profiles.leading_basis(basis_size), np.zeros((profiles.days, count))
-
-    def moments(matrix: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        reduced = matrix @ basis
-        return np.vstack([reduced.T @ reduced, reduced.sum(axis=0)])
-
-    if profiles.symbols:
-        sums = profiles.total(moments).reshape(-1, basis.shape[1])
-        axes = np.linalg.eigh(sums[:-1]).eigenvectors[:, ::-1][:, :count]
-        factors[:, : axes.shape[1]] = basis @ axes * np.where(sums[-1] @ axes < 0, -1, 1)
+    names, factors = [f"loading_{number + 1}" for number in range(count)], np.zeros((profiles.days, count))
+    axes, sums = in_parallel(
+        profiles.rows.sparkSession,
+        lambda: profiles.leading_basis(max(basis_size, count), settled=count)[:, :count],
+        lambda: profiles.total(lambda matrix, _: matrix.sum(axis=0)),
+    )
+    factors[:, : axes.shape[1]] = axes * np.where(sums @ axes < 0, -1, 1)
 
     def load(matrix: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         loadings = matrix @ factors

@@ -1,7 +1,7 @@
 """Each symbol's most similar peers, without comparing every pair.
 
 Profiles are divided into about sqrt(n) cells by spherical k-means, and a symbol searches only the cells whose
-centers are nearest to it. How many is not guessed: a fixed-size sample of symbols is searched exactly, and the
+centers are nearest to it. How many is not guessed: a sample of symbols is searched exactly, and the
 number of probes is the least that finds the wanted share of their true neighbours. Clustered markets need few
 probes. Pure noise needs nearly all, and then costs time in place of accuracy.
 """
@@ -24,8 +24,6 @@ from tickframe.session import in_parallel, materialize, task_count
 # A task compares about this many searching symbols with this many members of one cell.
 SHARD_SYMBOLS = 2048
 
-_MAX_CELLS = 1024
-_SAMPLE_SYMBOLS = 512
 _KMEANS_PASSES = 2
 
 _FOUND = "symbol string, neighbor string, similarity double, cell bigint"
@@ -38,11 +36,11 @@ def nearest_neighbors(
 
     Every similarity that is reported is exact.
     """
-    spark = profiles.rows.sparkSession
+    spark, sample_size = profiles.rows.sparkSession, calibration_size(recall)
     if profiles.symbols < 2:
         return spark.createDataFrame([], "symbol string, rank int, neighbor string, similarity double")
-    cells = min(math.isqrt(profiles.symbols), _MAX_CELLS)
-    drawn = profiles.rows.orderBy(F.xxhash64("symbol"), "symbol").limit(max(cells, _SAMPLE_SYMBOLS))
+    cells = math.isqrt(profiles.symbols)
+    drawn = profiles.rows.orderBy(F.xxhash64("symbol"), "symbol").limit(max(cells, sample_size))
     sample = drawn.select("symbol", "profile").toArrow()
     centers = to_matrix(sample["profile"])[:cells]
     for _ in range(_KMEANS_PASSES):
@@ -70,12 +68,21 @@ def nearest_neighbors(
     return _best(found, k).select("symbol", "rank", "neighbor", "similarity")
 
 
+def calibration_size(recall: float) -> int:
+    """The symbols that it takes to measure `recall` with a standard error of a quarter of the share missed."""
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
+    return math.ceil(16 * recall / (1 - recall))
+
+
 def _nearest_first(matrix: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.argsort(-(matrix @ centers.T), axis=1, kind="stable")
 
 
 def _cell_sums(centers: np.ndarray, matrix: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-    return np.eye(len(centers))[(matrix @ centers.T).argmax(axis=1)].T @ matrix
+    sums = np.zeros_like(centers)
+    np.add.at(sums, (matrix @ centers.T).argmax(axis=1), matrix)
+    return sums
 
 
 def _cell_counts(rows: DataFrame, cells: int) -> np.ndarray:

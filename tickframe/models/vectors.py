@@ -20,7 +20,7 @@ from tickframe.session import materialize
 
 # The most directions among the days that a model treats as a dense matrix.
 BASIS_SIZE = 512
-_SUBSPACE_PASSES = 4
+_MAX_PASSES = 500
 
 _SCHEMA = "symbol string, observations bigint, mean_return double, length double, profile array<double>"
 
@@ -98,16 +98,22 @@ class Profiles:
         pieces = self.rows.mapInArrow(subtotal, "piece bigint, cells array<double>").groupBy("piece").agg(added)
         return to_numpy(pieces.toArrow().sort_by("piece")["cells"].combine_chunks().flatten())
 
-    def leading_basis(self, size: int = BASIS_SIZE) -> np.ndarray:
-        """At most `size` orthonormal columns that span the directions in which the profiles vary most.
+    def leading_basis(self, size: int = BASIS_SIZE, settled: int = 3, tolerance: float = 1e-3) -> np.ndarray:
+        """At most `size` orthonormal columns: the directions in which the profiles vary most, strongest first.
 
-        A calendar that short is its own basis. A longer one takes a few passes of subspace iteration, so that no
-        matrix of days by days is ever built.
+        Subspace iteration makes one pass over the symbols after another, so no matrix of days by days is built. It
+        ends when the residuals of the first `settled` directions bound their strengths within `tolerance`.
         """
-        if self.days <= size:
-            return np.eye(self.days)
-        basis = np.random.default_rng(0).normal(size=(self.days, size))
-        for _ in range(_SUBSPACE_PASSES):
-            turned = self.total(lambda matrix, _, start=basis: matrix.T @ (matrix @ start))
-            basis = np.linalg.qr(turned.reshape(basis.shape)).Q
-        return basis
+        turned = np.random.default_rng(0).normal(size=(self.days, min(size, self.days)))
+        if not self.symbols:
+            return turned
+        for _ in range(_MAX_PASSES):
+            basis = np.linalg.qr(turned).Q
+            turned = self.total(lambda matrix, _, start=basis: matrix.T @ (matrix @ start)).reshape(basis.shape)
+            strengths, rotation = (part[..., ::-1] for part in np.linalg.eigh(basis.T @ turned))
+            basis, turned = basis @ rotation, turned @ rotation
+            residuals = np.linalg.norm(turned - basis * strengths, axis=0)
+            # The second term lets a direction without any strength pass on rounding errors.
+            if (residuals <= tolerance * strengths + 1e-10 * strengths[0])[:settled].all():
+                return basis
+        raise RuntimeError(f"The leading directions did not converge in {_MAX_PASSES} passes")
