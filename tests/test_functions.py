@@ -1,17 +1,19 @@
 """Column expressions, on text that is made up and damaged for the tests."""
 
 import csv
+import json
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import UNREADABLE_DATES, UNREADABLE_NUMBERS
-from tests.support import at, frame
+from tests.support import at, frame, records
 from tickframe.functions import parsing
 from tickframe.functions.books import split_pair, spread_bps
 from tickframe.functions.dates import period_start, weekdays_between
 from tickframe.functions.finance import deviation, percent_move
+from tickframe.sources.frames import parse_frames
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -52,6 +54,24 @@ def test_json_must_be_one_complete_value_of_the_declared_shape(check):
     check(lambda text: parsing.read_json(text, "array<struct<a:string>>"), sound | dict.fromkeys(damaged + misshapen))
 
 
+def test_no_text_can_pass_by_closing_what_it_is_parsed_in(check):
+    crafted = ['{"symbol":"A","historical":[{}]}],"x":[1', '{},"x":1', '{},"value":{}', '{}},"x":{"y":1', "{}}}"]
+    check(parsing.is_json_object, {'{"a":"}]"}': True, **dict.fromkeys(crafted, False)})
+
+
+def test_a_frame_is_judged_by_the_branch_that_it_uses(spark):
+    book = {"b": [["1", "2"]], "a": [], "u": 1}
+    messages = [
+        {"retCode": 0, "result": book, "data": [1]},
+        {"result": "none", "topic": "orderbook.50", "data": book},
+        {"topic": "orderbook.50", "data": [1], "retCode": 0, "result": book},
+    ]
+    fixed = {"exchange": "bybit", "recv_ts": at("2025-07-01")}
+    frames = frame(spark, "frames", [{"arrival": n, "payload": json.dumps(m), **fixed} for n, m in enumerate(messages)])
+    found = records(parse_frames(frames), "arrival", "kind", "well_formed")
+    assert found == [(0, "reset", True), (1, "delta", True), (2, "delta", False)]
+
+
 def test_csv_cells_are_those_of_the_standard_library(check):
     lines = ["a,,c,", '"a,b","say ""hi""",""', '5" disk,x', ' a , "b" ', "," * 300, '"' + "long" * 20_000 + '",end']
     check(parsing.split_csv, {line: next(csv.reader([line])) for line in lines})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import secrets
 import sys
 from collections.abc import Callable
 
@@ -17,6 +18,9 @@ _CSV_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 # Epoch milliseconds of the first instant of year 1 and the last of year 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
+# A key that no text can know, and so no text can imitate the wrapper that it is parsed in.
+_SEAL = f"k{secrets.token_hex(8)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -74,15 +78,16 @@ def inspect_json(text: Column, schema: str, use: Callable[[Column, Column], Colu
 
     `sound` is true if the text is exactly one complete JSON value of the shape `schema`; otherwise `value`
     holds whichever fields could be read. `from_json` alone ignores trailing text and takes a lone object for
-    an array, so the text is parsed inside a wrapper whose last field shows that the parser reached the end.
+    an array, so the text is parsed as the first of exactly two entries of a map. A text that closes the map loses
+    the second entry, and one that adds keys makes more.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    parsed = F.from_json(wrapped, f"values array<{schema}>, ended boolean, damage string", _STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} map<string,{schema}>, damage string", _STRICT_JSON)
 
     def unwrap(document: Column) -> Column:
-        values = document["values"]
-        sound = document["damage"].isNull() & document["ended"].isNotNull() & (F.size(values) == 1)
-        return use(F.get(values, 0), sound)
+        entries = document[_SEAL]
+        sound = document["damage"].isNull() & F.map_keys(entries).eqNullSafe(F.lit(["value", _SEAL]))
+        return use(F.get(F.map_values(entries), 0), sound)
 
     return bind(parsed, unwrap)
 

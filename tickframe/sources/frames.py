@@ -40,9 +40,12 @@ class Message:
 
 @dataclass(frozen=True)
 class Venue:
+    """How to read an exchange's frames. Those that are no book message in this form are tried in `other_form`."""
+
     schema: str
     read: Callable[[Column], Message]
     sends_deltas: bool = False
+    other_form: Venue | None = None
 
 
 def _present(value: Column, *keys: str) -> Column:
@@ -77,11 +80,15 @@ def decode_binance(frame: Column) -> Message:
 
 
 def decode_bybit(frame: Column) -> Message:
-    """Socket messages are deltas whatever their `type` says. A successful REST reply resets the book."""
-    is_reply = frame["topic"].isNull() & (frame["retCode"] == "0")
-    kind = F.when(frame["topic"].startswith("orderbook."), DELTA).when(is_reply, RESET)
-    book = F.when(is_reply, frame["result"]).otherwise(frame["data"])
-    return Message(kind, F.col("venue_symbol"), F.when(~is_reply, book["t"]), book["u"], *_positional(book, "b", "a"))
+    """Socket messages are deltas whatever their `type` says."""
+    kind, book = F.when(frame["topic"].startswith("orderbook."), DELTA), frame["data"]
+    return Message(kind, F.col("venue_symbol"), book["t"], book["u"], *_positional(book, "b", "a"))
+
+
+def decode_bybit_reply(frame: Column) -> Message:
+    """A successful REST reply resets the book. It carries no time."""
+    kind, book = F.when(frame["topic"].isNull() & (frame["retCode"] == "0"), RESET), frame["result"]
+    return Message(kind, F.col("venue_symbol"), F.lit(None).cast("string"), book["u"], *_positional(book, "b", "a"))
 
 
 def decode_okx(frame: Column) -> Message:
@@ -122,7 +129,6 @@ def decode_korbit(frame: Column) -> Message:
     return _timed_snapshot(frame["channel"].startswith(prefix), pair, book["timestamp"], *_positional(book))
 
 
-_BYBIT_BOOK = f"struct<b:{_SIDE},a:{_SIDE},t:string,u:string>"
 _COINONE_SIDE = "array<struct<price:string,qty:string>>"
 
 VENUES = {
@@ -132,9 +138,13 @@ VENUES = {
         sends_deltas=True,
     ),
     "bybit": Venue(
-        f"struct<topic:string,data:{_BYBIT_BOOK},retCode:string,result:{_BYBIT_BOOK}>",
+        f"struct<topic:string,data:struct<b:{_SIDE},a:{_SIDE},t:string,u:string>>",
         decode_bybit,
         sends_deltas=True,
+        other_form=Venue(
+            f"struct<topic:string,retCode:string,result:struct<b:{_SIDE},a:{_SIDE},u:string>>",
+            decode_bybit_reply,
+        ),
     ),
     "okx": Venue(
         "struct<event:string,arg:struct<channel:string,instId:string>,"
@@ -169,7 +179,10 @@ SNAPSHOT_EXCHANGES = tuple(name for name, venue in VENUES.items() if not venue.s
 def _read_message(venue: Venue) -> Column:
     def pack(frame: Column, sound: Column) -> Column:
         parts = {**vars(venue.read(frame)), "sound": sound}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
+        message = F.struct(*(part.alias(name) for name, part in parts.items()))
+        if venue.other_form:
+            return F.when(parts["kind"].isNotNull(), message).otherwise(_read_message(venue.other_form))
+        return message
 
     return inspect_json(F.col("payload"), venue.schema, pack)
 
