@@ -1,6 +1,7 @@
 """Real folder trees in, and files and database tables out."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from tests import awkward
 from tests.support import assert_same_rows, at, csv_files, duckdb_over, frame, read_csv, records
 from tickframe.jobs.file_loads import load_staged_csv, load_staged_parquet
 from tickframe.plans import sql
+from tickframe.sources import parquet_files
 from tickframe.sources.csv_files import read_file_tree
 from tickframe.sources.tables import read_table
 from tickframe.storage import exports, layouts
@@ -67,16 +69,53 @@ def test_parquet_files_from_pandas_load_whatever_their_layout(warehouse, tmp_pat
     ]
 
 
-def test_a_report_is_one_sorted_file_until_it_outgrows_a_sheet(spark, tmp_path, settings):
+def test_a_damaged_footer_is_reported_and_skipped(spark, tmp_path, caplog):
+    for name in ("good", "bad"):
+        pd.DataFrame({"symbol": [name]}).to_parquet(tmp_path / f"{name}.parquet")
+    whole = (tmp_path / "bad.parquet").read_bytes()
+    footer = int.from_bytes(whole[-8:-4], "little")
+    # The footer is overwritten for the test, and its length and the closing mark are left as they were.
+    (tmp_path / "bad.parquet").write_bytes(whole[: -footer - 8] + b"\xff" * footer + whole[-8:])
+    assert records(parquet_files.read_bars_parquet(spark, str(tmp_path)), "symbol") == [("good",)]
+    assert "bad.parquet" in caplog.text
+
+
+def test_only_mixed_folders_are_listed_file_by_file(spark, tmp_path, monkeypatch):
+    volumes = {"alike [1]/a": 1, "alike [1]/b": 2, "mixed/a": 3, "mixed/b": 4.5, "outer/a": 5, "outer/x.parquet/a": 6.5}
+    for name, volume in volumes.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pd.DataFrame({"volume": [volume]}).to_parquet(tmp_path / f"{name}.parquet")
+    scan = Mock(wraps=parquet_files._scan)
+    monkeypatch.setattr(parquet_files, "_scan", scan)
+    assert records(parquet_files.read_bars_parquet(spark, str(tmp_path)), "volume") == [(n,) for n in range(1, 7)]
+    named = sorted(path.partition(f"{tmp_path.name}/")[2] for call in scan.call_args_list for path in call.args[2])
+    assert named == ["alike [1]/", "mixed/a.parquet", "mixed/b.parquet", "outer/a.parquet", "outer/x.parquet/"]
+
+
+def test_parquet_files_load_from_a_store_that_only_hadoop_knows(spark, tmp_path):
+    pd.DataFrame({"symbol": ["A"]}).to_parquet(tmp_path / "a.parquet")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./bars", tmp_path.as_uri())
+    assert records(parquet_files.read_bars_parquet(spark, "viewfs://landing/bars"), "symbol") == [("A",)]
+
+
+@pytest.mark.parametrize("size", [0, 100, 1_100_000])
+def test_a_report_of_any_size_is_one_sorted_file(spark, tmp_path, settings, size):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    for file_rows, is_one_file in ((101, True), (100, False)):
-        folder = tmp_path / str(file_rows)
-        exports.export_report(spark.range(100), str(folder), F.desc("id"), file_rows=file_rows)
-        assert (len(csv_files(folder)) == 1) == is_one_file
-        assert [int(line["id"]) for line in read_csv(folder)] == list(range(99, -1, -1))
+    exports.export_report(spark.range(size), str(tmp_path / "report"), F.desc("id"))
+    (file,) = csv_files(tmp_path)
+    assert file.read_text().splitlines() == ["id", *map(str, reversed(range(size)))]
+
+
+def test_every_file_of_a_large_matrix_has_the_header(spark, tmp_path):
+    names = ("format_string('S%03d', id div 700) AS row_symbol", "format_string('S%03d', id % 700) AS column_symbol")
+    exports.export_matrix(spark.range(700**2).selectExpr(*names, "id"), "id", str(tmp_path / "matrix"), 150_000)
+    parts = [pd.read_csv(file, index_col="symbol") for file in csv_files(tmp_path)]
+    matrix = pd.concat(parts)
+    assert len(parts) == 4 and list(matrix.index) == list(matrix.columns)
+    np.testing.assert_array_equal(matrix, np.arange(700**2).reshape(700, 700))
 
 
-def test_a_matrix_is_square_until_it_outgrows_a_sheet(spark, tmp_path):
+def test_a_matrix_quotes_its_symbols_and_leaves_missing_cells_empty(spark, tmp_path):
     values = {("B", "B"): 1.0, ("B", 'A,"x"'): 0.5, ('A,"x"', "B"): 0.5, ('A,"x"', 'A,"x"'): None}
     rows = [{"row_symbol": row, "column_symbol": column, "value": value} for (row, column), value in values.items()]
     cells = frame(spark, "row_symbol string, column_symbol string, value double", rows)
@@ -85,14 +124,14 @@ def test_a_matrix_is_square_until_it_outgrows_a_sheet(spark, tmp_path):
         {"symbol": 'A,"x"', 'A,"x"': "", "B": "0.5"},
         {"symbol": "B", 'A,"x"': "0.5", "B": "1.0"},
     ]
-    exports.export_matrix(cells, "value", str(tmp_path / "long"), max_columns=2)
-    assert len(read_csv(tmp_path / "long")) == 4
 
 
 def test_an_export_never_overwrites_a_folder(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("kept")
     with pytest.raises(AnalysisException):
         exports.export_list(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        exports.export_report(spark.range(1), str(tmp_path), "id")
     assert (tmp_path / "precious.txt").exists()
 
 

@@ -8,7 +8,6 @@ names in its own header.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +31,14 @@ def read_file_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataF
         F.col("modificationTime").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
-    # Scans pass over files of no bytes, but a load audit has to name them, so they come from the listing.
-    start = len(base.toUri().getPath().rstrip("/")) + 1
-    listed = [(unquote(urlsplit(uri).path)[start:],) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(listed, "path string").join(contents, "path", "left_anti")
+    # Scans pass over files of no bytes, but a load audit has to name them. They come from the listing that Spark
+    # holds for the scan anyway, which never passes through Python.
+    jvm, start = spark._jvm, len(base.toUri().getPath().rstrip("/")) + 2
+    uris = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    path = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    empty = listing.select(F.substr(path, F.lit(start)).alias("path")).join(contents, "path", "left_anti")
     return contents.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
 
 

@@ -14,48 +14,92 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.conventions import DAY
 from tickframe.operators.conform import BAR_COLUMNS, harmonize_layouts
-from tickframe.session import prepare
+from tickframe.session import materialize, prepare
 
 log = logging.getLogger(__name__)
 
+_NAME = "*.parquet"
+
+# In place of a layout: the file is not Parquet, or PyArrow cannot get at it.
+_BROKEN, _UNREACHABLE = "broken", "unreachable"
+
 
 def read_bars_parquet(spark: SparkSession, root: str, columns: Mapping[str, str] = BAR_COLUMNS) -> DataFrame:
-    """All bars under `root` in one layout. Bars without a timeframe are daily; broken files are logged."""
-    files = prepare(spark).read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    """All bars under `root` in one layout. Bars without a timeframe are daily; broken files are logged and skipped.
+
+    If a file has nanosecond times, as pandas writes them, `spark.sql.legacy.parquet.nanosAsLong` is turned on for
+    the session. It has to stay on for as long as the result is read.
+    """
+    files = prepare(spark).read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=_NAME)
+    described = _with_layout(files.select("path"))
+    if not described.filter(F.col("layout") == _UNREACHABLE).isEmpty():
+        # Spark has the cluster's own file systems and credentials, but can only hand over whole files.
+        described = _with_layout(files.select("path", "content"))
+
     layouts = defaultdict(list)
-    for file in files.select("path").mapInArrow(_read_footers, "path string, layout string").collect():
-        layouts[file.layout].append(file.path)
-    for path in layouts.pop(None, ()):
-        log.warning("Skipping %s, which is not a Parquet file", path)
+    for layout, path in _sources(described).collect():
+        layouts[layout].append(path)
+    for path in layouts.pop(_BROKEN, ()):
+        log.warning("Skipping %s, which is not a whole Parquet file", path)
 
     scans = [_scan(spark, layout, paths) for layout, paths in layouts.items()] or [spark.range(0)]
     return harmonize_layouts(*scans, columns=columns).fillna({"timeframe": DAY})
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = [_layout(path) for path in batch["path"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.string()))
+def _sources(files: DataFrame) -> DataFrame:
+    """(layout, path), with one row for a whole folder if a pattern names files of one layout there and nothing else."""
+    files = files.withColumn("folder", F.regexp_replace("path", "[^/]+$", ""))
+    # The pattern would also match a subfolder with the name of a Parquet file.
+    parents = files.select(F.split("folder", "/").alias("names")).select("names", F.posexplode("names"))
+    parents = parents.filter(F.col("col").endswith(".parquet"))
+    parents = parents.select(F.concat(F.array_join(F.slice("names", 1, "pos"), "/"), F.lit("/")), F.lit(_BROKEN))
+    is_plain = (F.min("layout") == F.max("layout")) & (F.min("layout") != _BROKEN)
+    folders = files.select("folder", "layout").union(parents).groupBy("folder").agg(is_plain.alias("is_plain"))
+    source = F.when(F.col("is_plain"), F.col("folder")).otherwise(F.col("path"))
+    return files.join(folders, "folder").select("layout", source).distinct()
+
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"path": batch["path"], "layout": [_layout(**file) for file in batch.to_pylist()]})
 
-def _layout(path: str) -> str | None:
-    uri = quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@")
+    return materialize(files.mapInArrow(describe, "path string, layout string"))
+
+
+def _layout(path: str, content: bytes | None = None) -> str:
+    """The footer is fetched before it is parsed, so that a failed read is never taken for a broken file."""
+    try:
+        tail = _fetch_footer(path) if content is None else content
+    except (OSError, pa.ArrowException):
+        return _UNREACHABLE
     try:
-        return "\n".join(f"{field.name} {field.type}" for field in pq.read_schema(uri))
-    except pa.ArrowInvalid:
-        return None
+        return "".join(f"{field.name} {field.type}\n" for field in pq.read_schema(pa.BufferReader(tail)))
+    except (OSError, pa.ArrowException):
+        return _BROKEN
+
+
+def _fetch_footer(path: str) -> bytes:
+    """A Parquet file ends in its footer, the footer's length in four bytes, and four more bytes."""
+    store, name = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
+    with store.open_input_file(name) as file:
+        size = file.size()
+        length = min(int.from_bytes(file.read_at(4, max(size - 8, 0)), "little") + 8, size)
+        return file.read_at(length, size - length)
 
 
 def _scan(spark: SparkSession, layout: str, paths: list[str]) -> DataFrame:
-    # pandas writes nanosecond timestamps, which Spark reads only as integers.
+    """Read files, and all files directly in the folders among `paths`, which end in a slash."""
     nanosecond_columns = re.findall(r"(?m)^(\w+) timestamp\[ns", layout)
     if nanosecond_columns:
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    bars = spark.read.parquet(*(re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths))
+    patterns = (re.sub(r"([\\*?\[\]{}])", r"\\\1", path) + _NAME * path.endswith("/") for path in paths)
+    bars = spark.read.parquet(*patterns)
     integers = [name for name, kind in bars.dtypes if name in nanosecond_columns and kind == "bigint"]
     return bars.withColumns({name: F.timestamp_micros(F.expr(f"`{name}` div 1000")) for name in integers})
