@@ -255,7 +255,7 @@ def test_exports_are_exact_can_be_read_by_folder_and_are_replaced(spark, warehou
     upkeep.export_store(warehouse, bars)
     for export in layouts.BAR_EXPORTS.values():
         assert records(warehouse.read(export), *bars.columns) == records(bars.fillna({"asset_class": "N/A"}))
-    assert set(column(f"{warehouse.location}/bars_csv/asset_class=crypto/timeframe=1min", "symbol")) == {"COIN"}
+    assert set(column(f"{warehouse.location}/bars_csv/class=crypto/timeframe=1min", "symbol")) == {"COIN"}
     coin = bars.filter("symbol = 'COIN'")
     again = upkeep.export_store(warehouse, coin).rows.filter("format = 'csv'")
     assert_same_rows(again, coin.groupBy("symbol", "timeframe").agg(*checksums()))

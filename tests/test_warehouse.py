@@ -1,6 +1,7 @@
 """Warehouse writes can be repeated, and survive a stop at any of their steps."""
 
 import shutil
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
 from types import SimpleNamespace
@@ -73,6 +74,23 @@ def test_replacing_a_symbol_removes_it_from_months_that_it_no_longer_has(warehou
     assert records(warehouse.read(PRICES)) == records(prices(("A", 3, 7), ("B", 2, 1), ("B", 2, 1)))
 
 
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_replacing_a_symbol_leaves_the_files_of_other_buckets_alone(warehouse, prices, monkeypatch, is_stopped):
+    table, others = replace(PRICES, symbol_buckets=4), [(symbol, 2, 1) for symbol in "BCDEFGHIJK"]
+    warehouse.append(table, prices(("A", 1, 1), ("A", 2, 1), *others))
+    folder = local_path(warehouse.location) / "prices"
+    (own_bucket,) = folder.glob("month=2025-01-01/bucket=*")
+    elsewhere = {file for file in folder.rglob("*.parquet") if file.parent.name != own_bucket.name}
+
+    if is_stopped:
+        stop_before_applying(warehouse, monkeypatch)
+    with suppress(Stop):
+        restarted(warehouse).replace_symbols(table, prices(("A", 3, 7)))
+    assert records(restarted(warehouse).read(table)) == records(prices(("A", 3, 7), *others))
+    assert set() < elsewhere < set(folder.rglob("*.parquet"))
+    assert len(list(local_path(warehouse.folder("retired")).glob("*/prices/**/*.parquet"))) == 2
+
+
 @pytest.mark.parametrize(
     ("change", "remaining"),
     [

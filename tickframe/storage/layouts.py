@@ -1,9 +1,11 @@
 """The tables of the warehouse."""
 
+from typing import Any
+
 from tickframe.functions.books import LEVELS
 from tickframe.operators.conform import BAR_COLUMNS
 from tickframe.sources.tables import OHLCV_COLUMNS, SCHEMAS
-from tickframe.storage.exports import FILE_OPTIONS
+from tickframe.storage.exports import EXACT_OPTIONS, FILE_OPTIONS
 from tickframe.storage.table import Table
 
 _BY_DATE = ("symbol", "ts")
@@ -18,7 +20,7 @@ BARS = Table(
     period="month",
     split_by=("timeframe",),
 )
-DAILY_BARS = Table("daily_bars", SCHEMAS["daily_bars"], _BY_DATE, period="month")
+DAILY_BARS = Table("daily_bars", SCHEMAS["daily_bars"], _BY_DATE, period="month", symbol_buckets=4)
 MINUTE_BARS = Table("minute_bars", SCHEMAS["intraday_bars"], _BY_DATE, period="day")
 VALIDATED_BARS = Table(
     "validated_bars",
@@ -40,14 +42,16 @@ LIVE_BARS = Table(
     period="month",
     split_by=("timeframe",),
 )
+
+# A folder's name cannot hold an empty class, so the class is also kept in the files.
 BAR_EXPORTS = {
     file_format: Table(
         f"bars_{file_format}",
-        f"{SCHEMAS['daily_bars']}, timeframe string",
+        f"{SCHEMAS['daily_bars']}, class string, timeframe string",
         _BY_DATE,
-        split_by=("asset_class", "timeframe"),
+        split_by=("class", "timeframe"),
         format=file_format,
-        options=FILE_OPTIONS[file_format],
+        options=EXACT_OPTIONS[file_format],
     )
     for file_format in ("csv", "parquet")
 }
@@ -131,9 +135,14 @@ SYMBOL_METADATA = Table(
     ("symbol",),
 )
 
-# Order books
+# Order books. Each stream numbers its events and batches in its own way, so its name is part of every key.
+
+
+def _streamed(name: str, columns: str, key: tuple[str, ...], **layout: Any) -> Table:
+    return Table(name, f"{columns}, stream string", ("stream", *key), split_by=("stream",), **layout)
+
 
-QUOTES = Table(
+QUOTES = _streamed(
     "quotes",
     "event_no bigint, exchange string, symbol string, base string, quote string, region string, venue_type string, "
     "instance string, seq bigint, best_bid double, best_ask double, mid_price double, spread_bps double, "
@@ -142,7 +151,7 @@ QUOTES = Table(
     period="day",
     is_log=True,
 )
-EVENT_ARCHIVE = Table(
+EVENT_ARCHIVE = _streamed(
     "event_archive",
     SCHEMAS["book_events"],
     ("event_no",),
@@ -152,7 +161,7 @@ EVENT_ARCHIVE = Table(
     format="json",
     options=FILE_OPTIONS["json"],
 )
-UPDATE_INTERVALS = Table(
+UPDATE_INTERVALS = _streamed(
     "update_intervals",
     "event_no bigint, exchange string, symbol string, recv_ts timestamp, interval_s double, best_bid double, "
     "best_ask double",
@@ -161,7 +170,7 @@ UPDATE_INTERVALS = Table(
     time="recv_ts",
     is_log=True,
 )
-BOOK_DEPTHS = Table(
+BOOK_DEPTHS = _streamed(
     "book_depths",
     f"arrival bigint, exchange string, symbol string, bids {LEVELS}, asks {LEVELS}, bid_levels int, "
     "ask_levels int, recv_ts timestamp",
@@ -175,20 +184,20 @@ BOOK_DEPTHS = Table(
 
 _EVENT_ORDER = "struct<event_ts:timestamp,event_no:bigint>"
 
-QUOTE_BARS = Table(
+QUOTE_BARS = _streamed(
     "quote_bars",
     "exchange string, symbol string, minute timestamp, open double, high double, low double, close double, "
     f"quotes bigint, spread_sum double, crossed_quotes bigint, opened {_EVENT_ORDER}, closed {_EVENT_ORDER}, "
-    "last_batch string",
+    "last_batch bigint",
     ("exchange", "symbol", "minute"),
     period="day",
     time="minute",
     hourly=True,
 )
-FEED_ACTIVITY = Table(
+FEED_ACTIVITY = _streamed(
     "feed_activity",
     "exchange string, symbol string, minute timestamp, first_recv_ts timestamp, last_recv_ts timestamp, "
-    "events bigint, late_events bigint, empty_books bigint, last_batch string",
+    "events bigint, late_events bigint, empty_books bigint, last_batch bigint",
     ("exchange", "symbol", "minute"),
     period="day",
     time="minute",

@@ -19,9 +19,9 @@ class Table:
     """The layout of a stored table.
 
     Folders are split by the columns `split_by`, then by the UTC `period` ("day", "month" or "year") of the column
-    `time`, and then by its hour if the table is `hourly`. Period and hour are added as columns. Rows are gathered
-    by folder and sorted by `key` on writing, unless the table `is_log`: its rows come in time order anyway, so
-    each task writes what it has.
+    `time`, then by its hour if the table is `hourly`, and last into `symbol_buckets` by a hash of the symbol.
+    Period, hour and bucket are added as columns. Rows are gathered by folder and sorted by `key` on writing, unless
+    the table `is_log`: its rows come in time order anyway, so each task writes what it has.
     """
 
     name: str
@@ -31,23 +31,26 @@ class Table:
     time: str = "ts"
     split_by: tuple[str, ...] = ()
     hourly: bool = False
+    symbol_buckets: int = 0
     is_log: bool = False
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def _time_partitions(self) -> dict[str, tuple[str, str]]:
+    def _added_partitions(self) -> dict[str, tuple[str, str]]:
         """The added columns, each with its SQL and its type."""
         period = {self.period: (f"date_trunc('{self.period}', `{self.time}`)", "date")} if self.period else {}
-        return {**period, "hour": (f"hour(`{self.time}`)", "int")} if self.hourly else period
+        hour = {"hour": (f"hour(`{self.time}`)", "int")} if self.hourly else {}
+        bucket = {"bucket": (f"pmod(xxhash64(symbol), {self.symbol_buckets})", "int")} if self.symbol_buckets else {}
+        return period | hour | bucket
 
     @property
     def partitions(self) -> tuple[str, ...]:
-        return (*self.split_by, *self._time_partitions)
+        return (*self.split_by, *self._added_partitions)
 
     @property
     def stored_columns(self) -> str:
-        return ", ".join([self.columns, *(f"{name} {kind}" for name, (_, kind) in self._time_partitions.items())])
+        return ", ".join([self.columns, *(f"{name} {kind}" for name, (_, kind) in self._added_partitions.items())])
 
     @property
     def names(self) -> list[str]:
@@ -57,6 +60,6 @@ class Table:
         """`rows` with exactly the stored columns, partition columns last. Columns that they lack are null."""
         given, declared = set(rows.columns), column_types(self.columns)
         sources = {name: (f"`{name}`" if name in given else "NULL", kind) for name, kind in declared.items()}
-        casts = {name: f"CAST({sql} AS {kind})" for name, (sql, kind) in (sources | self._time_partitions).items()}
+        casts = {name: f"CAST({sql} AS {kind})" for name, (sql, kind) in (sources | self._added_partitions).items()}
         order = [name for name in casts if name not in self.partitions] + list(self.partitions)
         return rows.selectExpr(*(f"{casts[name]} AS `{name}`" for name in order))

@@ -13,6 +13,7 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from tickframe.functions.dates import as_utc, instant
 from tickframe.session import hadoop_path, materialize, prepare, shared_folder, sized, unique_name
 from tickframe.storage.table import Table, column_types
 
-# The table property that marks a staging table as fully written, and says how to apply it.
+# The table property that marks a staging table as fully written, and says how to apply it. After `partitions` it
+# may list buckets, which are replaced as a whole.
 _STAGED_FOR = "tickframe.staged_for"
 _WHOLE_TABLE, _PARTITIONS = "table", "partitions"
 
@@ -31,7 +33,11 @@ class LayoutConflict(ValueError):
 
 
 class Warehouse:
-    """The database `name`, created at `location` if it is new. Reports and stream checkpoints go in its folder."""
+    """The database `name`, created at `location` if it is new. Reports and stream checkpoints go in its folder.
+
+    Opening one gives the session a new `mapreduce.job.application.attempt.id`, which names the folder that its
+    writes keep their unfinished files in.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = prepare(spark)
@@ -140,17 +146,33 @@ class Warehouse:
         self._stage(table, rows, _WHOLE_TABLE)
 
     def replace_symbols(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole history of every symbol in `rows`, all of them or none."""
-        others = self.read(table).join(sized(rows.select("symbol").distinct()), "symbol", "left_anti")
-        self.replace(table, table.conform(others).unionByName(table.conform(rows)))
+        """Replace the whole history of every symbol in `rows`, all of them or none.
+
+        Buckets without any of these symbols are neither read nor written.
+        """
+        incoming, stored, scope = table.conform(rows), self._scan(table), _WHOLE_TABLE
+        if table.symbol_buckets:
+            buckets = incoming.agg(F.collect_set("bucket")).first()[0]
+            if len(buckets) < table.symbol_buckets:
+                stored = stored.filter(F.col("bucket").isin(buckets))
+                scope = " ".join([_PARTITIONS, *(f"bucket={bucket}" for bucket in buckets)])
+        others = stored.join(sized(rows.select("symbol").distinct()), "symbol", "left_anti")
+        self._stage(table, others.unionByName(incoming), scope)
 
     def drop_partitions(self, table: Table, values: Collection[date | int]) -> None:
         """Drop partitions from a table that has one partition column."""
-        (column,), name = table.partitions, self.open(table)
-        if values:
-            self._retire_partitions(table, (f"{column}={value}" for value in values))
-            partitions = ", ".join(f"PARTITION (`{column}` = {_literal(value)})" for value in values)
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partitions}")
+        (column,) = table.partitions
+        self.open(table)
+        self._drop_folders(table, [f"{column}={value}" for value in values])
+
+    def _drop_folders(self, table: Table, folders: Collection[str]) -> None:
+        def spec(folder: str) -> str:
+            levels = (level.split("=", 1) for level in folder.split("/"))
+            return f"PARTITION ({', '.join(f'`{name}` = {_literal(unquote(value))}' for name, value in levels)})"
+
+        if folders:
+            self._retire_partitions(table, folders)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(map(spec, folders))}")
 
     def _scan(self, table: Table) -> DataFrame:
         name = self.open(table)
@@ -215,7 +237,7 @@ class Warehouse:
         if not self.exists(staging):
             return
         source, target = self.qualified(staging), self.qualified(table)
-        scope = dict(self.spark.sql(f"SHOW TBLPROPERTIES {source}").collect()).get(_STAGED_FOR)
+        scope, *buckets = dict(self.spark.sql(f"SHOW TBLPROPERTIES {source}").collect()).get(_STAGED_FOR, "").split(" ")
         if scope == _WHOLE_TABLE:
             self._drop(table)
             self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
@@ -223,7 +245,11 @@ class Warehouse:
                 # Spark's built-in catalog loses track of partitions such as `N/A` when their table is renamed.
                 self._sync_partitions(table)
         elif scope == _PARTITIONS:
-            self._retire_partitions(table, self._partitions(staging))
+            staged = self._partitions(staging)
+            self._retire_partitions(table, staged)
+            if buckets:
+                unstaged = self._partitions(table) - staged
+                self._drop_folders(table, [folder for folder in unstaged if folder.rpartition("/")[2] in buckets])
             self.spark.table(source).write.insertInto(target, overwrite=True)
             self.spark.sql(f"ALTER TABLE {source} UNSET TBLPROPERTIES ('{_STAGED_FOR}')")
             self._drop(staging)
