@@ -75,6 +75,16 @@ def test_replay_is_the_same_in_segments_of_any_size(spark, settings, segment_upd
     assert split(replayed) == replay(updates)
 
 
+def test_bursts_and_gaps_leave_no_segment_with_twice_its_share(spark, monkeypatch):
+    arrivals = [*range(5000), *range(10**6, 10**6 + 15_000, 3), 10**15]
+    busy = {"exchange": "venue", "symbol": "BUSY", "kind": "delta", "bids": [], "asks": []}
+    cut, segmented = books._in_segments, []
+    monkeypatch.setattr(books, "_in_segments", lambda *given: segmented.append(cut(*given)) or segmented[0])
+    books.apply_book_deltas(frame(spark, UPDATES, [{"arrival": n, **busy} for n in arrivals]), segment_updates=1000)
+    sizes = [size for _, size in segmented[0].groupBy("segment").count().collect()]
+    assert sum(sizes) == len(arrivals) and max(sizes) < 2000
+
+
 @pytest.mark.parametrize("segment_updates", [5, 10_000])
 def test_closing_books_open_the_next_replay(spark, segment_updates):
     updates = make_updates()

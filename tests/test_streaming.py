@@ -17,7 +17,7 @@ from tickframe.plans import inputs, sql
 from tickframe.sources.tables import read_table, stream_table
 from tickframe.storage import layouts
 from tickframe.storage.warehouse import Warehouse
-from tickframe.streaming import consumers
+from tickframe.streaming import consumers, runner
 from tickframe.streaming.bars import ingest_bars, live_bars
 from tickframe.streaming.books import record_delta_depths, run_book_pipeline
 
@@ -83,8 +83,8 @@ def test_the_archive_and_the_quotes_keep_whole_events(spark, warehouse, awkward_
     for consumer in ("archive", "quotes"):
         consumers.consume_events(warehouse, source, consumer).awaitTermination()
     events = awkward.book_events()
-    assert records(warehouse.read(layouts.EVENT_ARCHIVE)) == records(arrow_table("book_events", events))
-    files = local_path(warehouse.location).glob("event_archive/*/*.json")
+    assert records(warehouse.read(layouts.EVENT_ARCHIVE).drop("stream")) == records(arrow_table("book_events", events))
+    files = local_path(warehouse.location).glob("event_archive/*/*/*.json")
     assert len([json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()]) == len(events)
     depths = [json.loads(text) for _, text in records(warehouse.read(layouts.QUOTES), "event_no", "depth_json")]
     assert depths == [{"bids": event["bids"], "asks": event["asks"]} for event in events]
@@ -131,6 +131,42 @@ def test_bars_land_once_and_returns_follow_late_bars(spark, warehouse, tmp_path,
     assert_same_rows(live_bars(warehouse).filter(F.col("response_id").isNotNull()), expected("bar_ingest_stream"))
 
 
+def test_an_unordered_backlog_is_committed_range_by_range(spark, warehouse, awkward_dir, expected, monkeypatch):
+    session, append, handled = spark.newSession(), runner.Batch.append, []
+    session.conf.set(runner.RANGE_SETTING, len(expected("delta_books_stream")) // 2)
+
+    def stop_once_in_the_second_range(batch, table, rows):
+        append(batch, table, rows)
+        handled.append(batch.id)
+        if handled == [0, 1]:
+            raise OSError("a failure that is made up for the test")
+
+    def run():
+        tables = stream_table(session, awkward_dir, "frames"), read_table(session, awkward_dir, "subscriptions")
+        record_delta_depths(Warehouse(session, warehouse.name), *tables).awaitTermination()
+
+    monkeypatch.setattr(runner.Batch, "append", stop_once_in_the_second_range)
+    with pytest.raises(StreamingQueryException, match="made up"):
+        run()
+    run()
+    assert handled == [0, 1, 1, 2, 3]
+    assert_same_rows(warehouse.read(layouts.BOOK_DEPTHS), expected("delta_books_stream"))
+
+
+@pytest.mark.parametrize(
+    ("consumer", "table"),
+    [("quotes", layouts.QUOTES), ("archive", layouts.EVENT_ARCHIVE), ("activity", layouts.FEED_ACTIVITY)],
+)
+def test_two_streams_with_the_same_event_numbers_share_a_table(spark, warehouse, awkward_dir, consumer, table):
+    events = read_table(spark, awkward_dir, "book_events")
+
+    def start(stream: str) -> list[tuple]:
+        consumers.CONSUMERS[consumer](runner.Batch(Warehouse(spark, warehouse.name), stream, 0, True), events)
+        return records(warehouse.read(table).filter(F.col("stream") == stream).drop("stream"))
+
+    assert start("first") == start("second") == start("first") != []
+
+
 def test_a_running_stream_picks_up_files_as_they_land(warehouse, tmp_path, expected):
     feed = Feed(warehouse, tmp_path, "book_events", awkward.book_events())
     running = consumers.consume_events(warehouse, feed.source(), "intervals", every="100 milliseconds")

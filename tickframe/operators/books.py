@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickframe.conventions import BOOK, BOOK_DEPTH
 from tickframe.functions.books import last_mentions, no_levels
 from tickframe.operators.arrays import to_numpy
-from tickframe.session import sized, task_count
+from tickframe.session import materialize, sized, task_count
 from tickframe.sources.frames import DELTA, RESET, SNAPSHOT
 
 # The kind of the row that holds a book's full depth after its last update.
@@ -118,18 +118,16 @@ def apply_book_deltas(
     steps = updates.filter(F.col("kind") != SNAPSHOT)
     if opening is not None:
         steps = steps.unionByName(_as_opening(opening), allowMissingColumns=True)
-    arrival = F.when(F.col("arrival") > _BEFORE_ALL, F.col("arrival"))
-    extents = steps.groupBy(*BOOK).agg(
-        F.count("*").alias("steps"),
-        F.min(arrival).alias("first_arrival"),
-        F.max(arrival).alias("last_arrival"),
-        F.floor((F.count("*") - 1) / segment_updates).cast("int").alias("last_segment"),
-    )
-    closings = extents.select(*BOOK, F.col("last_segment").alias("segment")).withColumns(
+
+    # Arrival numbers are unique, so a span of them that is no wider than a segment cannot hold more than one.
+    span = F.shiftright("arrival", segment_updates.bit_length() - 1).alias("span")
+    spans = materialize(_segment_plan(steps.groupBy(*BOOK, span).agg(F.count("*").alias("steps")), segment_updates))
+    closings = spans.filter("is_last").select(*BOOK, "segment")
+    closings = closings.withColumns(
         {"kind": F.lit(CLOSING), "arrival": F.lit(_AFTER_ALL), "bids": no_levels(), "asks": no_levels()}
     )
-    total, any_busy = extents.agg(F.sum("steps"), F.max("last_segment") > 0).first()
-    segmented = _in_segments(steps, sized(extents)) if any_busy else steps.withColumn("segment", F.lit(0))
+    total, any_busy = spans.agg(F.sum("steps"), F.max("segment") > 0).first()
+    segmented = _in_segments(steps.select("*", span), spans) if any_busy else steps.withColumn("segment", F.lit(0))
     tasks = min(task_count(updates.sparkSession), 1 + (total or 0) // _TASK_UPDATES)
 
     piece = (*BOOK, "segment")
@@ -148,12 +146,22 @@ def _as_opening(books: DataFrame) -> DataFrame:
     return books.withColumns({"kind": F.lit(RESET), "arrival": F.lit(_BEFORE_ALL)})
 
 
-def _in_segments(steps: DataFrame, extents: DataFrame) -> DataFrame:
+def _segment_plan(spans: DataFrame, segment_updates: int) -> DataFrame:
+    """Add `segment`, `last_segment` and `is_last` to the number of `steps` in each `span` of each book.
+
+    Segments follow the running count, so bursts and gaps in the arrivals leave none with twice its share.
+    """
+    in_order = Window.partitionBy(*BOOK).orderBy("span")
+    segment = F.floor((F.sum("steps").over(in_order) - F.col("steps")) / segment_updates).cast("int")
+    numbered = spans.withColumns({"segment": segment, "is_last": F.lead("span").over(in_order).isNull()})
+    return numbered.withColumn("last_segment", F.max("segment").over(Window.partitionBy(*BOOK)))
+
+
+def _in_segments(steps: DataFrame, spans: DataFrame) -> DataFrame:
     """Give each step its `segment`, and start every later segment with a reset to the levels standing there."""
-    segment, first, last_segment = map(F.col, ("segment", "first_arrival", "last_segment"))
-    progress = (F.greatest("arrival", first) - first) / (F.col("last_arrival") - first + 1)
-    place = F.least(F.floor(progress * (last_segment + 1)).cast("int"), last_segment)
-    segmented = steps.join(extents, list(BOOK)).withColumn("segment", place)
+    segment, last_segment = F.col("segment"), F.col("last_segment")
+    busy = sized(spans.filter(last_segment > 0).select(*BOOK, "span", segment, last_segment))
+    segmented = steps.join(busy, [*BOOK, "span"], "left").fillna(0, ["segment", "last_segment"])
 
     earlier = segmented.filter(segment < last_segment)
     later_segments = Window.partitionBy(*BOOK).orderBy(segment.desc()).rowsBetween(Window.unboundedPreceding, -1)

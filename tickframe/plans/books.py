@@ -33,10 +33,10 @@ def _live(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _consumed(spark: SparkSession, data_dir: str, consumer: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    # A table's files are in no order, so a consumer that needs order takes them all in one batch.
+    # A table's files are in no order, so a consumer that needs order takes them all at once, and commits by ranges.
     events = stream_table(spark, data_dir, "book_events", None if consumer in NEED_ORDER else _FILES_PER_BATCH)
     consume_events(warehouse, events, consumer).awaitTermination()
-    return warehouse.read(table)
+    return warehouse.read(table).drop("stream")
 
 
 def frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def ingest_bars(warehouse: Warehouse, payloads: DataFrame, every: str | None = N
         with cached(bars.withColumn("volume", whole_volume())) as incoming:
             batch.warehouse.insert_if_absent(LIVE_BARS, incoming)
 
-    return start_stream(warehouse, "bar_stream", payloads, handle, every)
+    return start_stream(warehouse, "bar_stream", payloads, handle, every, order="response_id")
 
 
 def live_bars(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.functions.books import LEVELS
 from tickframe.operators.books import CLOSING, apply_book_deltas, apply_book_snapshots
 from tickframe.session import cached, in_parallel, spread
-from tickframe.sources.frames import DELTA, DELTA_EXCHANGES, EXCHANGES, merge_feeds
+from tickframe.sources.frames import DELTA_EXCHANGES, EXCHANGES, merge_feeds
 from tickframe.storage.layouts import BOOK_DEPTHS
 from tickframe.storage.warehouse import Warehouse
 from tickframe.streaming.consumers import fan_out
@@ -23,16 +23,19 @@ DEFAULT_CONSUMERS = ("quotes", "archive", "intervals")
 _OPEN_BOOKS = State("open_books", f"exchange string, symbol string, bids {LEVELS}, asks {LEVELS}")
 
 
+def _rebuilt(updates: DataFrame, opening: DataFrame | None) -> DataFrame:
+    return apply_book_deltas(updates, opening).unionByName(apply_book_snapshots(updates))
+
+
 def _keep_books(subscriptions: DataFrame, exchanges: Sequence[str], publish: Handler) -> Handler:
     """A handler for frames that gives `publish` the book after every snapshot and delta."""
 
     def handle(batch: Batch, frames: DataFrame) -> None:
         with (
             cached(merge_feeds(spread(frames, "arrival"), subscriptions, exchanges)) as updates,
-            cached(apply_book_deltas(updates, batch.inherited(_OPEN_BOOKS))) as replayed,
+            cached(_rebuilt(updates, batch.inherited(_OPEN_BOOKS))) as rebuilt,
         ):
-            books = replayed.filter(F.col("kind") == DELTA).unionByName(apply_book_snapshots(updates))
-            closing = replayed.filter(F.col("kind") == CLOSING)
+            books, closing = rebuilt.filter(F.col("kind") != CLOSING), rebuilt.filter(F.col("kind") == CLOSING)
             in_parallel(frames.sparkSession, lambda: publish(batch, books), lambda: batch.hand_on(_OPEN_BOOKS, closing))
 
     return handle
@@ -50,7 +53,8 @@ def run_book_pipeline(
     def publish(batch: Batch, books: DataFrame) -> None:
         fan_out(consumers, batch, books.withColumnRenamed("arrival", "event_no"))
 
-    return start_stream(warehouse, "book_stream", frames, _keep_books(subscriptions, EXCHANGES, publish), every)
+    handle = _keep_books(subscriptions, EXCHANGES, publish)
+    return start_stream(warehouse, "book_stream", frames, handle, every, order="arrival")
 
 
 def record_delta_depths(
@@ -62,4 +66,5 @@ def record_delta_depths(
         batch.append(BOOK_DEPTHS, books)
 
     source = frames.filter(F.col("exchange").isin(*DELTA_EXCHANGES))
-    return start_stream(warehouse, "depth_stream", source, _keep_books(subscriptions, DELTA_EXCHANGES, publish), every)
+    handle = _keep_books(subscriptions, DELTA_EXCHANGES, publish)
+    return start_stream(warehouse, "depth_stream", source, handle, every, order="arrival")

@@ -84,4 +84,5 @@ def consume_events(warehouse: Warehouse, events: DataFrame, consumer: str, every
     def handle(batch: Batch, rows: DataFrame) -> None:
         CONSUMERS[consumer](batch, spread(rows, "event_no") if keeps_whole_events else rows)
 
-    return start_stream(warehouse, f"{consumer}_stream", events, handle, every)
+    order = "event_no" if consumer in NEED_ORDER else None
+    return start_stream(warehouse, f"{consumer}_stream", events, handle, every, order)

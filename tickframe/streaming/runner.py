@@ -3,22 +3,32 @@
 Each micro-batch is handled as an ordinary DataFrame, and state between batches lives in warehouse tables. Spark's
 own state store would give each key to one task, where one order book can be a third of the feed, and it needs a
 watermark to forget, where no event may be dropped for being late.
+
+A job that depends on order has to take a backlog of unordered files as one micro-batch. That batch is cut into
+ranges of its order column, which are handled and committed one by one, so a stop loses the work of one range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.session import cached, materialize
+from tickframe.session import cached, folder_names, hadoop_path, materialize, scratch_folder
 from tickframe.storage.table import Table
 from tickframe.storage.warehouse import Warehouse
 
+# The rows in one range of a backlog, roughly. A stream that stopped inside a batch must resume with the same value.
+RANGE_SETTING = "spark.tickframe.stream.rowsPerCommit"
+_RANGE_ROWS = 20_000_000
+_DRAWN_PER_RANGE = 64
+
 
 @dataclass(frozen=True)
 class State:
@@ -38,7 +48,8 @@ class Batch:
     may_repeat: bool
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append rows whose keys no other batch has. Stored keys are looked up only if the batch may repeat."""
+        """Append rows whose keys no other batch of the stream has. Stored keys are looked up only if it may repeat."""
+        rows = rows.withColumn("stream", F.lit(self.stream))
         if self.may_repeat:
             self.warehouse.insert_if_absent(table, rows)
         else:
@@ -49,15 +60,14 @@ class Batch:
 
         `combine` aggregates rows by the table's key. A row's `last_batch` keeps it from taking in a batch twice.
         """
-        this_batch = F.lit(f"{self.stream}/{self.id}")
+        stamps = {"stream": F.lit(self.stream), "last_batch": F.lit(self.id)}
         if self.warehouse.is_empty(table):
-            self.warehouse.append(table, combine(parts).withColumn("last_batch", this_batch))
+            self.warehouse.append(table, combine(parts).withColumns(stamps))
             return
-        with cached(combine(parts)) as fresh:
+        with cached(combine(parts).withColumns(stamps)) as fresh:
             stored = self.warehouse.read_alongside(table, fresh)
-            unseen = fresh.join(stored.filter(F.col("last_batch") == this_batch), list(table.key), "left_anti")
-            merged = combine(unseen.unionByName(stored.drop("last_batch")))
-            self.warehouse.rewrite_partitions(table, merged.withColumn("last_batch", this_batch))
+            unseen = fresh.join(stored, [*table.key, "last_batch"], "left_anti")
+            self.warehouse.rewrite_partitions(table, combine(unseen.unionByName(stored)).withColumns(stamps))
 
     def inherited(self, state: State) -> DataFrame | None:
         """What the batch before handed on, or None for the first. It is a copy, which `hand_on` cannot disturb."""
@@ -80,17 +90,65 @@ Handler = Callable[[Batch, DataFrame], None]
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, source: DataFrame, handle: Handler, every: str | None = None
+    warehouse: Warehouse,
+    name: str,
+    source: DataFrame,
+    handle: Handler,
+    every: str | None = None,
+    order: str | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream `name`.
 
-    It runs a batch `every` so often, say "500 milliseconds". Without that it ends once it has caught up.
+    It runs a batch `every` so often, say "500 milliseconds". Without that it ends once it has caught up. A large
+    batch is committed in ranges of the integer column `order`, and `handle` sees each range as a batch of its own.
     """
-    handled = count()
+    handled, checkpoint = count(), warehouse.folder("checkpoints", name)
+    commits = _RangeCommits(warehouse.spark, f"{checkpoint}/ranges")
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
-        handle(Batch(warehouse, name, batch_id, may_repeat=next(handled) == 0), rows)
+        for number, part in enumerate(_ranges(rows, order, commits.within(batch_id)) if order else [rows]):
+            if number:
+                commits.add(batch_id)
+            handle(Batch(warehouse, name, batch_id + commits.up_to(batch_id), may_repeat=next(handled) == 0), part)
 
     writer = source.writeStream.foreachBatch(run_batch).queryName(f"{warehouse.name}.{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.folder("checkpoints", name)).start()
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+class _RangeCommits:
+    """One empty file for each finished range. A batch's last range has none, since Spark commits the batch."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._batches = [int(marker.partition("-")[0]) for marker in folder_names(spark, folder)]
+
+    def within(self, batch_id: int) -> int:
+        return self._batches.count(batch_id)
+
+    def up_to(self, batch_id: int) -> int:
+        return sum(batch <= batch_id for batch in self._batches)
+
+    def add(self, batch_id: int) -> None:
+        files, marker = hadoop_path(self._spark, f"{self._folder}/{batch_id}-{self.within(batch_id)}")
+        files.create(marker, False).close()
+        self._batches.append(batch_id)
+
+
+def _ranges(rows: DataFrame, order: str, done: int) -> Iterator[DataFrame]:
+    """The ranges of a batch after the first `done`. Hashes choose the cuts, so a repeated batch is cut alike."""
+    spark = rows.sparkSession
+    range_rows = int(spark.conf.get(RANGE_SETTING, str(_RANGE_ROWS)))
+    stride = max(range_rows // _DRAWN_PER_RANGE, 1)
+    drawn = sorted({float(value) for (value,) in rows.select(order).filter(F.xxhash64(order) % stride == 0).collect()})
+    cuts = drawn[range_rows // stride :: range_rows // stride]
+    if not cuts:
+        yield rows
+        return
+
+    numbering = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="range")
+    waiting = numbering.transform(rows).withColumn("range", F.col("range").cast("int")).filter(F.col("range") >= done)
+    folder = scratch_folder(spark, "backlog")
+    waiting.hint("rebalance", "range").write.partitionBy("range").parquet(folder)
+    for number in range(done, len(cuts) + 1):
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/range={number}")
