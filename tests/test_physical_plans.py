@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tickframe.operators.funds import daily_report
+from tickframe.operators.tiles import Tiles
 from tickframe.plans import books, catalog, pairs, risk, series, vendors
 from tickframe.session import sized
+from tickframe.sources.tables import read_table
 
 
 @pytest.fixture
@@ -83,9 +86,20 @@ def test_recent_bars_are_cut_before_they_are_shuffled_by_series(spark, sample_di
     assert re.search("WindowGroupLimit.*Partial", plan_of(series.recent_bars(spark, sample_dir)))
 
 
+def test_the_daily_report_cuts_histories_before_it_shuffles_them(spark, sample_dir, plan_of):
+    plan = plan_of(daily_report(read_table(spark, sample_dir, "daily_bars")))
+    assert "Exchange" not in re.search(r"(?s)WindowGroupLimit[^\n]*Partial.*?FileScan", plan)[0]
+
+
+def test_ranked_correlations_visit_each_tile_once(spark, sample_dir, plan_of, monkeypatch):
+    passes, visit = [], Tiles.map
+    monkeypatch.setattr(Tiles, "map", lambda *given: passes.append(given) or visit(*given))
+    assert "InArrow" not in plan_of(pairs.return_correlations(spark, sample_dir)) and len(passes) == 1
+
+
 @pytest.mark.parametrize(
     ("query", "schemas"),
-    [(books.frames_decode, 7), (books.snapshot_books, 5), (vendors.bar_violations, 1), (vendors.klines_decode, 1)],
+    [(books.frames_decode, 8), (books.snapshot_books, 5), (vendors.bar_violations, 1), (vendors.klines_decode, 1)],
 )
 def test_filters_do_not_make_json_parse_twice(spark, sample_dir, plan_of, query, schemas):
     assert plan_of(query(spark, sample_dir)).count("from_json(") == schemas

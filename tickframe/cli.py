@@ -85,6 +85,9 @@ def _options(now: datetime) -> dict[str, dict]:
         "--run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today, in UTC"},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "default: now; repeat it to resume"},
         "--mode": {"choices": etl.MODES, "default": "test"},
+        "--stage-only": {"action": "store_true", "help": "write the staged files, and load nothing"},
+        "--staged-as": {"choices": ("parquet", "csv"), "default": "parquet", "help": "the files that a reload reads"},
+        "--parallelism": {"type": int, "default": Connection.parallelism, "help": "connections to hold at once"},
         "--priority": {"type": int, "help": "only symbols of this priority or better"},
         "--limit": {"type": int, "help": "only the first symbols of the list"},
         "--years": {"type": int, "help": "history to fetch, in place of what the list says"},
@@ -122,10 +125,11 @@ def crawl_plan(run: Run) -> Outcome:
     return Outcome(expand_universe(run.table("universe"), args.run_date, args.priority, args.limit, args.years))
 
 
-@_command("--mode")
+@_command("--mode", "--stage-only", "--staged-as")
 def bar_etl(run: Run) -> Outcome:
     """Stage and load the vendor responses for the symbol list."""
-    return etl.run_bar_etl(run.warehouse, run.table("payloads"), run.table("universe"), run.args.mode)
+    args, tables = run.args, (run.table("payloads"), run.table("universe"))
+    return etl.run_bar_etl(run.warehouse, *tables, args.mode, not args.stage_only, args.staged_as)
 
 
 @_command()
@@ -167,7 +171,8 @@ def harmonize(run: Run) -> Outcome:
 @_command("--run-date", "--lookback")
 def update_daily(run: Run) -> Outcome:
     """Add the last days' bars to the daily table, and report on every symbol."""
-    return nightly.incremental_refresh(run.warehouse, run.table("payloads"), run.args.run_date, run.args.lookback)
+    warehouse, payloads, fund_list = run.fund_inputs()
+    return nightly.incremental_refresh(warehouse, payloads, run.args.run_date, run.args.lookback, fund_list)
 
 
 @_command("--run-date")
@@ -284,10 +289,11 @@ def export(run: Run) -> Outcome:
     return upkeep.export_store(run.warehouse, run.bars())
 
 
-@_command("url", "table", "--source")
+@_command("url", "table", "--source", "--parallelism")
 def copy_to_database(run: Run) -> Outcome:
     """Copy the daily bars into a table of a SQL database."""
-    return upkeep.copy_to_database(run.daily_bars(), Connection(run.args.url), run.args.table)
+    connection = Connection(run.args.url, parallelism=run.args.parallelism)
+    return upkeep.copy_to_database(run.daily_bars(), connection, run.args.table)
 
 
 @_command("--consumers", "--every", "--files-per-batch")

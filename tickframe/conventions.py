@@ -10,7 +10,8 @@ LARGE_MOVE = 0.03
 BOOK_DEPTH = 20
 
 MINUTE, HOUR, DAY = TIMEFRAMES = ("1min", "1hour", "1day")
-ASSET_CLASSES = ("stock", "etf", "commodity", "crypto")
+FUND = "etf"
+ASSET_CLASSES = ("stock", FUND, "commodity", "crypto")
 
 # Stored in place of a missing asset class or index membership.
 UNKNOWN = "N/A"

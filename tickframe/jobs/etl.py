@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,15 @@ from tickframe.operators.bars import bar_returns, continue_returns
 from tickframe.operators.conform import conform_bars
 from tickframe.operators.coverage import table_profile
 from tickframe.operators.ordering import first_by
-from tickframe.session import in_parallel, materialize
+from tickframe.session import folder_names, in_parallel, materialize, sized
 from tickframe.sources.payloads import DAILY_ENVELOPE, FETCH_ORDER, INTRADAY_LIST, KLINES, decode_bars, first_fetched
 from tickframe.sources.universe import wanted_series
-from tickframe.storage.exports import export_bars, export_list
+from tickframe.storage.exports import EXACT_OPTIONS, export_bars, export_list
 from tickframe.storage.layouts import BARS
 from tickframe.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The part of the symbol list that each fetching mode covers.
 _SELECTIONS = {"test": {"priority": 1, "limit": 5}, "priority1": {"priority": 1}, "full": {}}
 MODES = (*_SELECTIONS, "reload")
@@ -27,47 +30,64 @@ MODES = (*_SELECTIONS, "reload")
 _STAGING = "staged_bars"
 
 
-def run_bar_etl(warehouse: Warehouse, payloads: DataFrame, universe: DataFrame, mode: str = "full") -> Outcome:
-    """Stage and load the bars of the listed series, and return the bar table.
+def run_bar_etl(
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    universe: DataFrame,
+    mode: str = "full",
+    load: bool = True,
+    staged_as: str = "parquet",
+) -> Outcome:
+    """Stage the bars of the listed series as Parquet and CSV, load them if `load`, and return the bar table.
 
-    Mode `reload` decodes nothing and loads whatever earlier runs staged. The other modes also list the series
-    that gave no bars, under `missing_series`. Only new keys are inserted, so any run can be repeated.
+    Mode `reload` decodes nothing, and takes whatever earlier runs staged in the format `staged_as`. The other modes
+    also list the series that gave no bars, under `missing_series`. Only new keys are inserted, so any run can be
+    repeated. The facts describe the partitions that the staged bars belong to.
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}")
     warehouse.open(BARS)
-    reader, folder, chores = warehouse.spark.read.schema(BARS.columns), None, []
+    folder, chores = None, []
     if mode == "reload":
-        every_run = reader.parquet(warehouse.folder(_STAGING), pathGlobFilter="*.parquet")
-        staged = materialize(first_by(every_run.select(*BARS.names), BARS.key, ["inserted_at"]))
+        staged = materialize(first_by(_staged_earlier(warehouse, staged_as), BARS.key, ["inserted_at"]))
     else:
         staging, folder = warehouse.run_folder(_STAGING), warehouse.run_folder("bar_etl")
-        wanted = wanted_series(universe, **_SELECTIONS[mode])
+        wanted = sized(wanted_series(universe, **_SELECTIONS[mode]))
         export_bars(_listed_bars(warehouse, payloads, wanted), staging, ["asset_class"], formats=["parquet"])
-        staged = reader.parquet(f"{staging}/format=parquet")
-        missing = wanted.select(*SERIES).join(staged.select(*SERIES).distinct(), list(SERIES), "left_anti")
+        staged = warehouse.spark.read.schema(BARS.columns).parquet(f"{staging}/format=parquet")
+        missing = wanted.select(*SERIES).exceptAll(staged.select(*SERIES))
         chores = [
             partial(export_bars, staged, staging, ["asset_class"], formats=["csv"]),
             partial(export_list, missing, f"{folder}/missing_series"),
         ]
 
     def load_and_verify() -> dict[str, object]:
-        before = 0 if warehouse.is_empty(BARS) else warehouse.read(BARS).count()
-        warehouse.insert_if_absent(BARS, staged)
-        profile = facts_of(table_profile(warehouse.read(BARS)))
-        return {"inserted": profile["records"] - before, **profile}
+        is_first_load, inserted = warehouse.is_empty(BARS), warehouse.insert_if_absent(BARS, staged)
+        touched = warehouse.read(BARS) if is_first_load else warehouse.read_alongside(BARS, staged)
+        count, profile = in_parallel(warehouse.spark, inserted.count, lambda: facts_of(table_profile(touched)))
+        return {"inserted": count, **profile}
+
+    facts, offered, *_ = in_parallel(warehouse.spark, load_and_verify if load else dict, staged.count, *chores)
+    passed = not load or facts["records"] >= offered
+    return Outcome(warehouse.read(BARS), folder, {"staged": offered, **facts}, passed)
+
 
-    facts, offered, *_ = in_parallel(warehouse.spark, load_and_verify, staged.count, *chores)
-    return Outcome(warehouse.read(BARS), folder, {"staged": offered, **facts}, passed=facts["records"] >= offered)
+def _staged_earlier(warehouse: Warehouse, file_format: str) -> DataFrame:
+    spark, root = warehouse.spark, warehouse.folder(_STAGING)
+    if not folder_names(spark, root):
+        log.warning("Nothing is staged in %s", root)
+        return spark.createDataFrame([], BARS.columns)
+    reader = spark.read.format(file_format).schema(BARS.columns).options(**EXACT_OPTIONS[file_format])
+    return reader.load(root, pathGlobFilter=f"*.{file_format}").select(*BARS.names)
 
 
 def _listed_bars(warehouse: Warehouse, payloads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Bars are thinned out before they meet the list, so that no response body is ever shuffled."""
-    decoded = decode_bars(payloads, DAILY_ENVELOPE, INTRADAY_LIST, KLINES).select(
-        *SERIES, (F.col("endpoint") == KLINES).alias("is_crypto"), "ts", *FETCH_ORDER, *OHLCV, "adj_close"
-    )
-    listed = wanted.withColumn("is_crypto", F.col("asset_class") == "crypto")
-    bars = first_fetched(decoded, *SERIES, "is_crypto").join(listed, [*SERIES, "is_crypto"])
-    is_first_load = warehouse.is_empty(BARS)
+    """Only the responses of wanted series are decoded, and only those from the vendor of the series' class."""
+    is_crypto = (F.col("endpoint") == KLINES).alias("is_crypto")
+    listed, key = wanted.withColumn("is_crypto", F.col("asset_class") == "crypto"), [*SERIES, "is_crypto"]
+    asked_for = payloads.select("*", is_crypto).join(listed, key, "left_semi")
+    decoded = decode_bars(asked_for, DAILY_ENVELOPE, INTRADAY_LIST, KLINES)
+    fetched = first_fetched(decoded.select(*SERIES, "ts", *FETCH_ORDER, *OHLCV, "adj_close"), *SERIES)
+    bars, is_first_load = fetched.join(wanted, list(SERIES)), warehouse.is_empty(BARS)
     linked = bar_returns(bars) if is_first_load else continue_returns(materialize(bars), warehouse.read(BARS))
     return conform_bars(linked).select(*BARS.names)

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.conventions import FUND
 from tickframe.functions.parsing import truncate
 from tickframe.jobs.nightly import as_stored
 from tickframe.jobs.outcome import Outcome, facts_of
@@ -19,7 +20,7 @@ from tickframe.operators.funds import rank_by_volatility_and_fee
 from tickframe.operators.lookups import trailing_period
 from tickframe.operators.ordering import with_rank
 from tickframe.operators.rolling import trailing_volatility
-from tickframe.session import in_parallel, materialize
+from tickframe.session import folder_names, in_parallel, materialize, path_exists
 from tickframe.sources.payloads import FETCH_ORDER, decode_daily_envelope, decode_fund_profiles, first_fetched
 from tickframe.storage.exports import export_bars, export_list, export_report
 from tickframe.storage.layouts import DAILY_BARS, FUND_DAILY_BARS, FUND_PRICES, FUND_SNAPSHOT
@@ -35,6 +36,10 @@ def fund_bars(payloads: DataFrame, funds: DataFrame) -> DataFrame:
     return first_fetched(bars.drop("timeframe", "endpoint"), "symbol").drop(*FETCH_ORDER)
 
 
+def _as_stored_funds(bars: DataFrame) -> DataFrame:
+    return as_stored(bars).withColumn("asset_class", F.lit(FUND))
+
+
 def _named(bars: DataFrame, funds: DataFrame) -> DataFrame:
     return bars.join(funds.select("symbol", "name"), "symbol").withColumn("volume", whole_volume())
 
@@ -70,7 +75,7 @@ def rank_funds_nightly(
         return rank_by_volatility_and_fee(listed.join(metrics, "symbol"), "volatility_monthly")
 
     folder = warehouse.run_folder("fund_ranking", run_date)
-    return _save_and_report(warehouse, folder, DAILY_BARS, as_stored(bars), ranking, "rank")
+    return _save_and_report(warehouse, folder, DAILY_BARS, _as_stored_funds(bars), ranking, "rank")
 
 
 def summarize_fund_history(warehouse: Warehouse, payloads: DataFrame, funds: DataFrame) -> Outcome:
@@ -83,7 +88,7 @@ def summarize_fund_history(warehouse: Warehouse, payloads: DataFrame, funds: Dat
         return rank_by_volatility_and_fee(summary.fillna({"name": ""}), "volatility_annual")
 
     folder = warehouse.run_folder("fund_history")
-    return _save_and_report(warehouse, folder, DAILY_BARS, as_stored(bars), ranking, "rank")
+    return _save_and_report(warehouse, folder, DAILY_BARS, _as_stored_funds(bars), ranking, "rank")
 
 
 def rank_funds_by_yearly_volatility(warehouse: Warehouse, payloads: DataFrame, funds: DataFrame) -> Outcome:
@@ -136,11 +141,12 @@ def load_fund_snapshot(warehouse: Warehouse, payloads: DataFrame, funds: DataFra
 
 
 def latest_fund_snapshot(warehouse: Warehouse) -> DataFrame:
-    """The newest snapshot that `load_fund_snapshot` wrote. The files of older ones are not opened."""
-    reader = warehouse.spark.read.schema(FUND_SNAPSHOT.columns)
-    snapshots = reader.parquet(warehouse.folder(_SNAPSHOTS), pathGlobFilter="*.parquet")
-    newest = max((path.split("/")[-3].removeprefix("run=") for path in snapshots.inputFiles()), default=None)
-    return snapshots.filter(F.col("run") == newest).select(*FUND_SNAPSHOT.names)
+    """The newest whole snapshot that `load_fund_snapshot` wrote. The files of older ones are not even listed."""
+    spark, root = warehouse.spark, warehouse.folder(_SNAPSHOTS)
+    for run in sorted(folder_names(spark, root), reverse=True):
+        if path_exists(spark, f"{root}/{run}/format=parquet/_SUCCESS"):
+            return spark.read.schema(FUND_SNAPSHOT.columns).parquet(f"{root}/{run}/format=parquet")
+    return spark.createDataFrame([], FUND_SNAPSHOT.columns)
 
 
 def score_fund_fees(warehouse: Warehouse, snapshot: DataFrame) -> Outcome:

@@ -8,16 +8,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.conventions import MINUTE, OHLCV, PRICES, STOCK_VENDOR
+from tickframe.conventions import FUND, MINUTE, OHLCV, PRICES, STOCK_VENDOR
 from tickframe.functions.dates import instant, load_time
 from tickframe.jobs.outcome import Outcome, facts_of
 from tickframe.operators import funds as fund_operators
 from tickframe.operators import quality
-from tickframe.operators.bars import first_loads, simple_returns
+from tickframe.operators.bars import simple_returns
 from tickframe.operators.conform import all_present, whole_volume
 from tickframe.operators.coverage import coverage_by_symbol
 from tickframe.operators.lookups import trailing_period
-from tickframe.session import in_parallel, materialize
+from tickframe.session import in_parallel, materialize, sized
 from tickframe.sources import payloads as responses
 from tickframe.storage.exports import export_bars, export_list, export_report
 from tickframe.storage.layouts import DAILY_BARS, MINUTE_BARS, VALIDATED_BARS
@@ -32,6 +32,15 @@ def as_stored(vendor_bars: DataFrame) -> DataFrame:
     return vendor_bars.withColumns(stamps)
 
 
+def with_asset_class(vendor_bars: DataFrame, stored: DataFrame, funds: DataFrame | None = None) -> DataFrame:
+    """Add the class that the vendor does not send: that of the symbol's newest stored bar, or else `etf` for a fund."""
+    known = stored.dropna(subset="asset_class").select("symbol", "ts", "asset_class")
+    if funds is not None:
+        known = known.union(funds.select("symbol", F.lit(None), F.lit(FUND)))
+    classes = known.groupBy("symbol").agg(F.max(F.struct("ts", "asset_class"))["asset_class"].alias("asset_class"))
+    return vendor_bars.join(sized(classes), "symbol", "left")
+
+
 def _asked_for(payloads: DataFrame, endpoint: str) -> DataFrame:
     return payloads.filter(F.col("endpoint") == endpoint).select("symbol").distinct()
 
@@ -40,16 +49,22 @@ def _count_by_symbol(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("symbol").agg(F.count("*").alias(name))
 
 
-def incremental_refresh(warehouse: Warehouse, payloads: DataFrame, run_date: date, days: int = 5) -> Outcome:
-    """Add the last `days` days' new, complete daily bars to the daily table, and report on every symbol in it."""
+def incremental_refresh(
+    warehouse: Warehouse, payloads: DataFrame, run_date: date, days: int = 5, funds: DataFrame | None = None
+) -> Outcome:
+    """Add the last `days` days' new, complete daily bars to the daily table, and report on every symbol in it.
+
+    `funds` gives the asset class of funds that the table does not know yet.
+    """
     since = instant(run_date - timedelta(days=days))
     recent = responses.decode_eod_list(payloads).filter((F.col("ts") >= since) & all_present(OHLCV))
-    incoming = materialize(as_stored(responses.first_fetched(recent, "symbol")))
+    fetched = as_stored(responses.first_fetched(recent, "symbol"))
+    incoming = materialize(with_asset_class(fetched, warehouse.read(DAILY_BARS), funds))
     inserted = _count_by_symbol(warehouse.insert_if_absent(DAILY_BARS, incoming), "inserted")
     folder = warehouse.run_folder("daily_update", run_date)
 
     def write_report() -> DataFrame:
-        summary = fund_operators.daily_report(simple_returns(first_loads(warehouse.read(DAILY_BARS))))
+        summary = fund_operators.daily_report(warehouse.read(DAILY_BARS))
         joined = summary.join(inserted, "symbol", "left").fillna({"inserted": 0})
         report = materialize(joined.select("symbol", "inserted", *summary.columns[1:]))
         export_report(report, f"{folder}/report", "symbol")
@@ -66,7 +81,8 @@ def update_minute_bars(warehouse: Warehouse, payloads: DataFrame, run_date: date
     calls = payloads.filter(F.col("timeframe") == MINUTE)
     decoded = responses.decode_intraday_list(calls).select("symbol", "timeframe", "ts", *responses.FETCH_ORDER, *OHLCV)
     bars = materialize(decoded.withColumn("readable", all_present(["ts", *PRICES])))
-    incoming = materialize(as_stored(responses.first_fetched(bars.filter("readable"), "symbol")))
+    fetched = as_stored(responses.first_fetched(bars.filter("readable"), "symbol"))
+    incoming = materialize(with_asset_class(fetched, warehouse.read(MINUTE_BARS)))
     folder = warehouse.run_folder("minute_update", run_date)
     inserted, _ = in_parallel(
         warehouse.spark,
@@ -98,11 +114,12 @@ def replace_history(warehouse: Warehouse, payloads: DataFrame, funds: DataFrame,
     # Ranking materializes the summary, and with it the count of old rows, before they go.
     ranking = fund_operators.rank_within_type(counted.select("symbol", "removed", *summary.columns[1:]), funds)
 
+    incoming = with_asset_class(as_stored(bars), warehouse.read(DAILY_BARS), funds)
     unavailable = _asked_for(payloads, responses.EOD_LIST).join(ranking, "symbol", "left_anti")
     leaders, *_ = in_parallel(
         warehouse.spark,
         ranking.filter(F.col("rank") <= 5).select("rank", "type", "symbol").collect,
-        lambda: warehouse.replace_symbols(DAILY_BARS, as_stored(bars)),
+        lambda: warehouse.replace_symbols(DAILY_BARS, incoming),
         lambda: export_bars(bars.select("symbol", "ts", *OHLCV), f"{folder}/bars"),
         lambda: export_list(unavailable, f"{folder}/unavailable"),
         lambda: export_report(ranking, f"{folder}/summary", "type", "rank"),
@@ -130,9 +147,9 @@ def validated_ingest(warehouse: Warehouse, payloads: DataFrame, run_date: date)
     stale = summary.filter(~quality.is_fresh(F.col("latest_date"), F.lit(run_date))).select("symbol", "latest_date")
 
     def store_and_inspect() -> dict[str, object]:
-        append_valid_symbols(warehouse, bars, summary, run_date)
-        stored = warehouse.read(VALIDATED_BARS).filter(F.col("run_date") == run_date)
-        return facts_of(quality.integrity_profile(stored, by=()))
+        expected = append_valid_symbols(warehouse, bars, summary, run_date)
+        stored = _validated_on(warehouse, run_date).join(summary.filter("is_valid"), "symbol", "left_semi")
+        return {"expected_records": expected, **facts_of(quality.integrity_profile(stored, by=()))}
 
     verdict = scorecard.agg(F.bool_and("run_passed").alias("run_passed"), F.sum("inserted").alias("inserted"))
     integrity, run, stale_symbols, _ = in_parallel(
@@ -144,16 +161,25 @@ def validated_ingest(warehouse: Warehouse, payloads: DataFrame, run_date: date)
     )
     if stale_symbols:
         log.warning("%d symbols are stale; see %s/stale", stale_symbols, folder)
-    intact = run["inserted"] == integrity["total_records"] == integrity["valid_volumes"] == integrity["valid_ohlc"]
+    counts = {integrity[name] for name in ("expected_records", "total_records", "valid_volumes", "valid_ohlc")}
     facts = {**run, **integrity, "stale_symbols": stale_symbols}
-    return Outcome(scorecard, folder, facts, passed=bool(run["run_passed"]) and intact)
+    return Outcome(scorecard, folder, facts, passed=bool(run["run_passed"]) and len(counts) == 1)
 
 
-def append_valid_symbols(warehouse: Warehouse, bars: DataFrame, summary: DataFrame, run_date: date) -> None:
-    """Store all bars of the symbols that `summary` calls valid, and none of the others.
+def append_valid_symbols(warehouse: Warehouse, bars: DataFrame, summary: DataFrame, run_date: date) -> int:
+    """Add all bars of the symbols that `summary` calls valid, and return how many rows those symbols should now have.
 
-    A run date is one partition, which appears in a single step and which a rerun replaces.
+    Rows that are stored under `run_date` stay as they are, and their keys are not added again. The new rows appear
+    in a single step, so a stop leaves no symbol half stored.
     """
-    valid = bars.join(summary.filter("is_valid").select("symbol"), "symbol", "left_semi")
-    stamped = valid.withColumns({"volume": whole_volume(), "run_date": F.lit(run_date)})
-    warehouse.rewrite_partitions(VALIDATED_BARS, stamped)
+    symbols, stored = summary.filter("is_valid").select("symbol"), _validated_on(warehouse, run_date)
+    valid = bars.join(symbols, "symbol", "left_semi").join(stored, list(VALIDATED_BARS.key), "left_anti")
+    new = valid.withColumns({"volume": whole_volume(), "run_date": F.lit(run_date)}).select(*VALIDATED_BARS.names)
+    held, added = in_parallel(warehouse.spark, stored.join(symbols, "symbol", "left_semi").count, new.count)
+    if added:
+        warehouse.rewrite_partitions(VALIDATED_BARS, stored.union(new))
+    return held + added
+
+
+def _validated_on(warehouse: Warehouse, run_date: date) -> DataFrame:
+    return warehouse.read(VALIDATED_BARS).filter(F.col("run_date") == run_date)

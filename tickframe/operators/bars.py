@@ -56,11 +56,14 @@ def simple_returns(daily_bars: DataFrame) -> DataFrame:
     return daily_bars.withColumn("returns", simple_return(F.col("close"), F.lag("close").over(by_day())))
 
 
-def bar_returns(bars: DataFrame) -> DataFrame:
-    """Add `returns`, `log_returns` and `vwap` to bars of any timeframe. Gaps in time are ignored."""
+def bar_returns(bars: DataFrame, basis: str = "close") -> DataFrame:
+    """Add `returns`, `log_returns` and `vwap` to bars of any timeframe. Gaps in time are ignored.
+
+    Each close is measured from the column `basis` of the bar before.
+    """
     close, previous = F.col("close"), F.col("previous_close")
     span = F.when(F.col("timeframe") == MINUTE, F.trunc("ts", "month")).otherwise(F.trunc("ts", "year"))
-    linked = with_previous(bars, SERIES, "ts", span, {"previous_close": "close"})
+    linked = with_previous(bars, SERIES, "ts", span, {"previous_close": basis})
     derived = {
         "returns": simple_return(close, previous),
         "log_returns": log_return(close, previous),
@@ -70,15 +73,25 @@ def bar_returns(bars: DataFrame) -> DataFrame:
 
 
 def continue_returns(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """`bar_returns`, with each series' first bar measured from the last one that is stored before it."""
-    starts = bars.groupBy(*SERIES).agg(F.min("ts").alias("start"))
-    seeds = (
-        stored.join(sized(starts), list(SERIES))
-        .filter(F.col("ts") < F.col("start"))
-        .groupBy(*SERIES)
-        .agg(F.max("ts").alias("ts"), F.max_by("close", "ts").alias("close"), F.lit(True).alias("is_seed"))
+    """`bar_returns` of incoming bars, each measured from the bar that will be before it once the new ones are stored.
+
+    Stored bars never change, so their closes count wherever they lie: before the incoming bars, among them, or
+    under the same key.
+    """
+    extents = bars.groupBy(*SERIES).agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    # Whatever lies before the start falls into one group, of which the newest bar counts, as first loaded.
+    standing = F.max_by(F.struct("ts", "close"), F.struct("ts", -F.unix_micros("inserted_at")))
+    context = (
+        stored.join(sized(extents), list(SERIES))
+        .filter(F.col("ts") <= F.col("end"))
+        .groupBy(*SERIES, F.when(F.col("ts") >= F.col("start"), F.col("ts")))
+        .agg(standing.alias("stored"))
+        .select(*SERIES, "stored.ts", "stored")
     )
-    return bar_returns(combine_bars(bars, seeds)).filter(F.col("is_seed").isNull()).drop("is_seed")
+    together = bars.withColumn("is_incoming", F.lit(True)).join(context, [*SERIES, "ts"], "full")
+    basis = F.when(F.col("stored").isNotNull(), F.col("stored.close")).otherwise(F.col("close"))
+    linked = bar_returns(together.withColumn("basis", basis), "basis")
+    return linked.filter("is_incoming").drop("is_incoming", "stored", "basis")
 
 
 def downsample_bars(minute_bars: DataFrame, timeframes: Sequence[str] = (HOUR, DAY)) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickframe.conventions import TRADING_DAYS
 from tickframe.functions.finance import annualize, deviation, simple_return, total_return
 from tickframe.functions.parsing import truncate
+from tickframe.operators.bars import first_loads, simple_returns
 from tickframe.operators.coverage import extent
 from tickframe.operators.ordering import top_k, with_rank
 from tickframe.operators.rolling import latest_rolling_volatility
@@ -104,18 +105,20 @@ def performance_summary(returns: DataFrame, min_bars: int = 30) -> DataFrame:
     return returns.groupBy("symbol").agg(F.count("*").alias("records"), *_needing(min_bars, statistics))
 
 
-def daily_report(returns: DataFrame, bars: int = 30) -> DataFrame:
-    """Extent of the whole history, with volume and volatility in percent from within the newest `bars` alone."""
-    return (
-        _with_recency(returns)
-        .groupBy("symbol")
-        .agg(
-            *extent(),
-            F.max_by("close", "ts").alias("latest_price"),
-            truncate(F.avg(_newest("volume", bars))).alias(f"avg_volume_{bars}d"),
-            F.round(_volatility(bars - 1) * 100, 2).alias(f"volatility_{bars}d"),
-        )
-    )
+def daily_report(stored_bars: DataFrame, bars: int = 30) -> DataFrame:
+    """Extent of all stored rows, with volume and volatility in percent from within the newest `bars` alone.
+
+    This takes the rows as stored. Each task cuts them to a symbol's newest days first, so no history is shuffled.
+    """
+    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
+    newest = first_loads(stored_bars.withColumn("age", age).filter(F.col("age") <= bars).drop("age"))
+    statistics = {
+        "latest_price": F.max_by("close", "ts"),
+        f"avg_volume_{bars}d": truncate(F.avg("volume")),
+        f"volatility_{bars}d": F.round(_volatility() * 100, 2),
+    }
+    recent = simple_returns(newest).groupBy("symbol").agg(*(value.alias(name) for name, value in statistics.items()))
+    return stored_bars.groupBy("symbol").agg(*extent()).join(recent, "symbol")
 
 
 def enrich_with_funds(rows: DataFrame, funds: DataFrame) -> DataFrame:

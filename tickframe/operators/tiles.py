@@ -88,23 +88,30 @@ class Tiles:
         columns: Sequence[str],
         within: str | None = None,
         block_symbols: int = BLOCK_SYMBOLS,
+        lazy: bool = False,
     ) -> Tiles:
-        """Pack `columns` for all pairs of symbols, or for the pairs that agree in the column `within`."""
+        """Pack `columns` for all pairs of symbols, or for the pairs that agree in the column `within`.
+
+        `lazy` tiles cost nothing until a result is read, which suits a view, but are packed anew for each result.
+        """
         group = (F.col(within) if within else F.lit("")).alias("group")
         days = F.collect_list(F.struct(F.unix_micros("ts").alias("time"), *columns))
-        histories = materialize(daily_bars.groupBy(group, "symbol").agg(days.alias("days")))
-        times = histories.select(F.posexplode("days.time").alias("place", "time"))
-        symbols, calendar_days = times.agg(F.count_if(F.col("place") == 0), F.size(F.collect_set("time"))).first()
+        histories = daily_bars.groupBy(group, "symbol").agg(days.alias("days"))
+        histories = histories if lazy else materialize(histories)
+
+        tasks, symbols = task_count(daily_bars.sparkSession), F.count_if(F.col("place") == 0)
+        enough_tiles = F.greatest(F.lit(_SMALLEST_BLOCK), F.ceil(symbols / math.sqrt(8 * tasks)))
+        fitting = F.floor(_BLOCK_VALUES / F.greatest(F.size(F.collect_set("time")), F.lit(1)))
+        size = F.greatest(F.lit(1), F.least(enough_tiles, F.lit(block_symbols), fitting))
+        measured = histories.select(F.posexplode("days.time").alias("place", "time")).agg(F.array(symbols, size))
+        shape = measured.scalar() if lazy else F.lit(measured.first()[0])
 
-        tasks = task_count(daily_bars.sparkSession)
-        size = max(_SMALLEST_BLOCK, math.ceil(symbols / math.sqrt(8 * tasks)))
-        size = max(1, min(size, block_symbols, _BLOCK_VALUES // (calendar_days or 1)))
         if within:
             histories = histories.join(histories.groupBy("group").agg(F.count("*").alias("members")), "group")
         else:
-            histories = histories.withColumn("members", F.lit(symbols))
-        blocks = F.ceil(F.col("members") / size)
-        return cls(histories.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("symbol"), blocks)}), tasks)
+            histories = histories.withColumn("members", shape[0])
+        histories = histories.withColumn("blocks", F.ceil(F.col("members") / shape[1]))
+        return cls(histories.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks")), tasks)
 
     def map(self, compute: Callable[[Tile], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run `compute` on every tile."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,10 @@ def bars_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.export_store(Warehouse.scratch(spark), stored_bars(spark, data_dir)).rows
 
 
-def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def database_round_trip(
+    spark: SparkSession, data_dir: str, url: str | None = None, parallelism: int | None = None
+) -> DataFrame:
     """Checksums of the daily bars as they read back from the table `daily_bars_copy` of a SQL database."""
     connection = Connection(url) if url else Connection.from_session(spark)
+    connection = replace(connection, parallelism=parallelism or connection.parallelism)
     return upkeep.copy_to_database(read_table(spark, data_dir, "daily_bars"), connection, "daily_bars_copy").rows

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.conventions import DAY
 from tickframe.jobs.analytics import latest_run
+from tickframe.jobs.upkeep import loaded_bars
 from tickframe.operators.bars import all_timeframes, bar_returns, first_loads, simple_returns
+from tickframe.operators.correlations import return_correlations
 from tickframe.operators.events import significant_events
 from tickframe.operators.quotes import quote_rows
 from tickframe.operators.risk import market_beta, volatility_metrics
+from tickframe.operators.tiles import Tiles
 from tickframe.sources.tables import read_table
 from tickframe.sources.universe import listed_symbols
-from tickframe.storage.layouts import QUOTES, RESULT_TABLES
+from tickframe.storage.layouts import BARS, DAILY_BARS, MINUTE_BARS, QUOTES, RESULT_TABLES
+from tickframe.storage.table import Table
 from tickframe.storage.warehouse import Warehouse
 
 _STORED = ("daily_bars", "intraday_bars", "book_events", "universe", "funds", "index_constituents")
@@ -20,31 +26,42 @@ _STORED = ("daily_bars", "intraday_bars", "book_events", "universe", "funds", "i
 def register_views(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> list[str]:
     """Register temporary views for `spark.sql`, and return their names. Nothing is computed until one is used.
 
-    The stored tables keep their own names. On top of them come:
+    The input tables keep their own names. On top of them come:
 
     - `bars`: each bar of every timeframe once
     - `bar_returns` and `daily_returns`: the same with returns, for all timeframes or for days alone
     - `quotes`: book events with normalized symbols, best prices, mid and spread
     - `symbols`: the symbol list with each symbol once
-    - `beta_results`, `volatility_metrics` and `significant_events`
+    - `beta_results`, `correlation_matrix`, `volatility_metrics` and `significant_events`
 
-    Given a warehouse, those three and `correlation_matrix` are its latest stored run instead.
+    Given a warehouse, `bars` and `quotes` are what its jobs have stored and the last four are its latest run, each
+    as soon as the warehouse has any. Views that are computed always follow from `bars`.
     """
+
+    def holds(*tables: Table) -> bool:
+        return bool(warehouse) and any(warehouse.exists(table) and not warehouse.is_empty(table) for table in tables)
+
     views: dict[str, DataFrame] = {name: read_table(spark, data_dir, name) for name in _STORED}
-    bars = first_loads(all_timeframes(views["daily_bars"], views["intraday_bars"]))
-    returns = simple_returns(first_loads(views["daily_bars"]))
+    daily, bars = views["daily_bars"], all_timeframes(views["daily_bars"], views["intraday_bars"])
+    if holds(BARS, DAILY_BARS, MINUTE_BARS):
+        bars = loaded_bars(warehouse)
+        daily = bars.filter(F.col("timeframe") == DAY).select(*daily.columns)
+    quotes = warehouse.read(QUOTES) if holds(QUOTES) else QUOTES.conform(quote_rows(views["book_events"]))
+
+    bars, returns = first_loads(bars), simple_returns(first_loads(daily))
     views.update(
         bars=bars,
         bar_returns=bar_returns(bars),
         daily_returns=returns,
-        quotes=quote_rows(views["book_events"]).select(*QUOTES.names),
+        quotes=quotes.select(*QUOTES.names),
         symbols=listed_symbols(views["universe"]),
         beta_results=market_beta(returns),
+        correlation_matrix=return_correlations(Tiles.of(returns, ["returns"], lazy=True), min_observations=1),
         volatility_metrics=volatility_metrics(returns),
         significant_events=significant_events(returns),
     )
-    if warehouse:
-        views.update({table.name: latest_run(warehouse, table) for table in RESULT_TABLES if warehouse.exists(table)})
+    if holds(*RESULT_TABLES):
+        views.update({table.name: latest_run(warehouse, table) for table in RESULT_TABLES})
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
