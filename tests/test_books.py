@@ -75,6 +75,11 @@ def test_replay_is_the_same_in_segments_of_any_size(spark, settings, segment_upd
     assert split(replayed) == replay(updates)
 
 
+def test_replay_of_thousands_of_messages_in_one_batch(spark):
+    updates = [{**update, "arrival": arrival} for arrival, update in enumerate(make_updates() * 9)]
+    assert split(books.apply_book_deltas(frame(spark, UPDATES, updates), None, DEPTH)) == replay(updates)
+
+
 def test_bursts_and_gaps_leave_no_segment_with_twice_its_share(spark, monkeypatch):
     arrivals = [*range(5000), *range(10**6, 10**6 + 15_000, 3), 10**15]
     busy = {"exchange": "venue", "symbol": "BUSY", "kind": "delta", "bids": [], "asks": []}

@@ -32,7 +32,7 @@ def load_staged_csv(warehouse: Warehouse, files: DataFrame, asset_class: str | N
     listed under `failed_files`.
     """
     staged, folder = under(files, "staged", asset_class), warehouse.run_folder("staged_csv")
-    lines = materialize(conform_bars(csv_files.read_bars_csv(staged)))
+    lines = conform_bars(csv_files.read_bars_csv(staged))
     inserted = warehouse.insert_if_absent(BARS, materialize(first_by(lines.filter("readable"), BARS.key, FILE_ORDER)))
     counts = load_audit(lines, inserted, ["path"])
     audit = materialize(

@@ -6,18 +6,17 @@ removes one. Updates apply in order of arrival, however late or repeated they ar
 
 from __future__ import annotations
 
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.conventions import BOOK, BOOK_DEPTH
 from tickframe.functions.books import last_mentions, no_levels
 from tickframe.operators.arrays import to_numpy
+from tickframe.operators.ladders import Ladder
 from tickframe.session import materialize, sized, task_count
 from tickframe.sources.frames import DELTA, RESET, SNAPSHOT
 
@@ -188,48 +187,16 @@ def _in_segments(steps: DataFrame, spans: DataFrame) -> DataFrame:
     return segmented.select(*steps.columns, "segment").unionByName(_as_opening(openings), allowMissingColumns=True)
 
 
-class _Side:
-    """One side of one book, best first. Bids are held under their negated price."""
-
-    def __init__(self, sign: int, depth: int):
-        self.sign, self.depth, self.keys, self.sizes = sign, depth, array("d"), array("d")
-
-    def replay(self, messages: pa.ListArray, kinds: list[str], opens: list[bool]) -> tuple[pa.Array, pa.Array]:
-        """Apply a batch of messages. Returns the visible levels after each, and the number of levels held."""
-        keys, sizes = self.keys, self.sizes
-        prices, amounts = map(to_numpy, messages.flatten().flatten())
-        changes = list(zip((prices * self.sign).tolist(), amounts.tolist()))
-        shown_keys, shown_sizes, offsets, held = array("d"), array("d"), [0], []
-        start = 0
-        for kind, is_new, end in zip(kinds, opens, to_numpy(messages.value_lengths()).cumsum().tolist()):
-            if is_new or kind == RESET:
-                del keys[:], sizes[:]
-            for key, size in changes[start:end]:
-                at, stays = bisect_left(keys, key), size or kind == RESET
-                if at < len(keys) and keys[at] == key:
-                    if stays:
-                        sizes[at] = size
-                    else:
-                        del keys[at], sizes[at]
-                elif stays:
-                    keys.insert(at, key)
-                    sizes.insert(at, size)
-            start, shown = end, None if kind == CLOSING else self.depth
-            shown_keys += keys[:shown]
-            shown_sizes += sizes[:shown]
-            offsets.append(len(shown_keys))
-            held.append(len(keys))
-        fields = [np.asarray(shown_keys) * self.sign, np.asarray(shown_sizes)]
-        visible = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names=["price", "size"]))
-        return visible, pa.array(held, pa.int32())
-
-
 def _replay(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Walk a partition sorted by segment and arrival, holding one book and one batch at a time."""
-    sides = {"bid": _Side(-1, depth), "ask": _Side(1, depth)}
+    """Walk a partition sorted by segment and arrival, holding one book and one batch at a time.
+
+    Only the levels are read. All other columns pass through as they are, which spares a join to get them back.
+    """
+    sides = {"bid": Ladder(-1, depth), "ask": Ladder(1, depth)}
     for batch in batches:
-        kinds, opens = to_numpy(batch["kind"]), to_numpy(batch["opens"]).tolist()
+        is_reset, is_closing = (to_numpy(pc.equal(batch["kind"], kind)) for kind in (RESET, CLOSING))
+        flags = to_numpy(batch["opens"]) | is_reset, is_reset, is_closing
         columns = {name: batch[name] for name in batch.column_names if name != "opens"}
         for name, side in sides.items():
-            columns[f"{name}s"], columns[f"{name}_levels"] = side.replay(batch[f"{name}s"], kinds.tolist(), opens)
-        yield pa.record_batch(columns).filter(pa.array(kinds != RESET))
+            columns[f"{name}s"], columns[f"{name}_levels"] = side.replay(batch[f"{name}s"], *flags)
+        yield pa.record_batch(columns).filter(pa.array(~is_reset))
