@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import EDGES, connected_components, stars
-from tickframe.llm.joins import join_per_key
+from tickframe.llm.joins import join_per_key, tasks_for
 from tickframe.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, signature_matrix
-from tickframe.session import materialize
+from tickframe.session import materialize, task_count
 
 LEAF_SETS = 64
 
@@ -68,17 +68,23 @@ def candidate_groups(sets: DataFrame, forest: Forest, seed: int = 0) -> DataFram
     """
     signatures = sets.select("id", "signature")
     growing, branches, leaves, dense = signatures.withColumn("node", F.lit(seed).cast("bigint")), forest.trees, [], []
+    tasks = max(task_count(sets.sparkSession), tasks_for(sets))
     while True:
         placed = _branch(growing, branches, forest.tokens_per_level)
         sizes = placed.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).filter("size > 1")
-        members = materialize(join_per_key(placed, sizes, "node").join(signatures, "id"))
+        members = join_per_key(placed, sizes.coalesce(tasks), "node").coalesce(tasks)
+        members = materialize(members.join(signatures, "id").coalesce(tasks))
         leaves.append(members.filter(F.col("size") <= LEAF_SETS))
         large = members.filter(F.col("size") > LEAF_SETS)
-        if large.isEmpty():
+        tasks = tasks_for(large)
+        if not tasks:
             break
-        large = materialize(join_per_key(large, _mean_agreement(large), "node", "left").fillna({"agreement": 0}))
-        dense.append(large.filter(F.col("agreement") >= forest.min_agreement).select("id", "least"))
-        growing, branches = large.filter(F.col("agreement") < forest.min_agreement), forest.branches
+        large = large.coalesce(tasks)
+        large = materialize(join_per_key(large, _mean_agreement(large, tasks), "node", "left").coalesce(tasks))
+        is_dense = F.coalesce("agreement", F.lit(0)) >= forest.min_agreement
+        dense.append(large.filter(is_dense).select("id", "least"))
+        growing, branches = large.filter(~is_dense), forest.branches
+        signatures = growing.select("id", "signature").distinct().coalesce(tasks)
 
     crowded = reduce(DataFrame.union, dense, large.select("id", "least").limit(0))
     links = connected_components(_compare_leaves(reduce(DataFrame.union, leaves), forest.min_agreement).union(crowded))
@@ -107,7 +113,7 @@ def _agreements(nodes: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, n
         distance += 1
 
 
-def _mean_agreement(members: DataFrame) -> DataFrame:
+def _mean_agreement(members: DataFrame, tasks: int) -> DataFrame:
     """(node, agreement): the tokens on which two of a node's sets agree, estimated from a few dozen of them."""
 
     def mean(nodes: pa.Array) -> pa.Array:
@@ -118,7 +124,7 @@ def _mean_agreement(members: DataFrame) -> DataFrame:
         return pa.array(total / np.maximum(pairs, 1))
 
     drawn = members.filter(F.pmod(F.xxhash64("id", "node"), F.col("size")) < _DENSITY_SAMPLE)
-    nodes = drawn.groupBy("node").agg(F.collect_list("signature").alias("signatures"))
+    nodes = drawn.groupBy("node").agg(F.collect_list("signature").alias("signatures")).coalesce(tasks)
     return nodes.select("node", F.arrow_udf(mean, "double")("signatures").alias("agreement"))
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.joins import tasks_for
 from tickframe.session import materialize
 
 EDGES = "node bigint, root bigint"
@@ -42,12 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each round, tasks replace the edges that they hold by stars, and then every edge skips to its root's own
     root. Only the skipping brings a hub's edges together, and that is a join which Spark can split.
     """
-    edges = edges.toDF("node", "root").mapInArrow(_contract, EDGES)
+    edges = materialize(edges.toDF("node", "root"))
+    tasks = tasks_for(edges)
+    if not tasks:
+        return edges
+    edges = edges.coalesce(tasks).mapInArrow(_contract, EDGES)
     while True:
-        edges = materialize(edges.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, EDGES))
-        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("rival")))
+        by_node = edges.repartition("node").sortWithinPartitions("node").coalesce(tasks)
+        edges = materialize(by_node.mapInArrow(_contract, EDGES))
+        parents = edges.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("rival"))
+        parents = materialize(parents.coalesce(tasks))
         above = parents.select(F.col("node").alias("root"), "parent")
-        skipped = materialize(edges.join(above, "root", "left"))
+        skipped = materialize(edges.join(above, "root", "left").coalesce(tasks))
         moved, torn = skipped.filter("parent IS NOT NULL"), parents.filter("parent < rival")
         if moved.select("node").union(torn.select("node")).isEmpty():
             return parents.select("node", F.col("parent").alias("root"))

@@ -14,6 +14,17 @@ from tickframe.session import materialize, unique_name
 FILTER_BLOCKS = 1 << 20
 _BITS_PER_KEY = 3
 
+_ROWS_PER_TASK = 50_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The tasks that a stored table of narrow rows is worth: one for each core, more if it is large, 0 if empty.
+
+    A loop over what is left of a corpus would otherwise pay for the whole corpus's tasks in every round.
+    """
+    n_rows = rows.count()
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK) if n_rows else 0
+
 
 def join_per_key(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate with one row per key, in a way that lets Spark split the rows of a hot key.

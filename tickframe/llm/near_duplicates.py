@@ -20,13 +20,14 @@ from tickframe.llm.corpus import row_key
 from tickframe.llm.joins import join_per_key, sift
 from tickframe.llm.shingles import ShingleSets
 from tickframe.llm.tokens import piecewise
-from tickframe.session import materialize
+from tickframe.session import materialize, task_count
 
 # A block holds about so many texts or bytes, whichever is less, and each side of a tile so many blocks.
 BLOCK_TEXTS = 128
 BLOCK_BYTES = 2 << 20
 _BLOCKS_PER_SIDE = 4
 
+_TILE = ("group", "down", "across")
 _LINKED = "id bigint, doc_id bigint, root bigint, loose boolean"
 
 
@@ -107,7 +108,8 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, link: Callable[[pa.
         return rows.select(*columns, F.explode(down).alias("down"), F.explode(across).alias("across"))
 
     def linked(tiles: DataFrame) -> DataFrame:
-        return materialize(tiles.groupBy("group", "down", "across").applyInArrow(link, _LINKED))
+        shuffled = tiles.repartition(task_count(docs.sparkSession), *_TILE)
+        return materialize(shuffled.groupBy(*_TILE).applyInArrow(link, _LINKED))
 
     blocks = F.col("blocks")
     homes = F.when(F.col("id") == F.col("pivot"), every(blocks)).otherwise(own(blocks))
