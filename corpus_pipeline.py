@@ -6,17 +6,19 @@ reads them, so a lost executor costs only part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.corpus import read_corpus_table
+from tickframe.llm.corpus import WORD, read_corpus_table
 from tickframe.llm.decontamination import decontaminate
 from tickframe.llm.line_dedup import dedup_lines
 from tickframe.llm.mixing import cyclic_weights, mix_sources
 from tickframe.llm.near_duplicates import drop_near_duplicates
 from tickframe.llm.quality_classifier import QualityClassifier
 from tickframe.llm.queries import SCORE_THRESHOLD, SOURCE_WEIGHTS
-from tickframe.session import scratch_folder
+from tickframe.session import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +29,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that five documents or more hold in only the last of them. Every document stays."""
+    """Leave each long line that five documents or more hold in only the last of them, and drop those emptied."""
     kept = dedup_lines(_wrapped(docs), min_length=40, min_documents=5, keep="last")
+    kept = kept.filter((F.col("n_dropped") == 0) | F.col("kept_text").rlike(WORD))
     shortened = F.col("document").withField("text", F.col("kept_text"))
     shortened = shortened.withField("n_chars", F.length("kept_text").cast("bigint"))
     return kept.select(shortened.alias("document")).select("document.*")
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and the whole row apart, where no column that they add can replace its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)

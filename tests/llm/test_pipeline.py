@@ -28,20 +28,22 @@ def test_planted_faults_go_stage_by_stage(spark, corpus_dir, tmp_path):
     good = [prose(chance, 200) + f"\n{footer}" * (n < 6) for n in range(60)]
     spam = rows_of((prose(chance, 100).upper().replace(" ", "!!! ") for _ in range(20)), first_id=100)
     copies = rows_of([good[10], f"{good[11]} more"], first_id=200)
+    bare = rows_of([footer], first_id=-1)
     leak = rows_of([f"{prose(chance, 100)} {question} {prose(chance, 100)}"], first_id=300)
     marks = [{"doc_id": n, "quality": int(n < 100)} for n in [*range(40), *range(100, 112)]]
     folder = corpus_dir(labels=marks, benchmark=[{"item_id": 1, "text": question}])
 
-    docs = documents(spark, [*rows_of(good), *spam, *copies, *leak, *odd_rows()])
+    docs = documents(spark, [*rows_of(good), *spam, *copies, *bare, *leak, *odd_rows()])
     columns, left = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        left[name] = [row for row in collected(docs) if row["doc_id"] in range(1000)]
+        left[name] = [row for row in collected(docs) if row["doc_id"] in range(-1, 1000)]
 
     ids = {name: sorted(row["doc_id"] for row in rows) for name, rows in left.items()}
-    assert ids["quality_classifier"] == ids["line_dedup"] == [*range(60), 200, 201, 300]
+    assert ids["quality_classifier"] == [-1, *range(60), 200, 201, 300]
+    assert ids["line_dedup"] == [*range(60), 200, 201, 300]
     assert [row["doc_id"] for row in left["line_dedup"] if footer in row["text"]] == [5]
     assert all(row["n_chars"] == len(row["text"]) for row in left["line_dedup"])
     assert ids["near_dedup"] == [*range(60), 300]

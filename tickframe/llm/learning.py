@@ -19,16 +19,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
 
     `labels` has `doc_id` and a `label` of 0 or 1. Null ids and other labels are ignored, and 1 wins a conflict.
     """
-    chosen = (
+    labelled = materialize(
         labels.filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
     )
+    # A cut on the hash leaves about twice the sample, so that no more than that meets in one task.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    shortlist = labelled.filter(draw * labelled.count() <= 2 * max_documents + 100)
+    chosen = shortlist.orderBy(draw, "doc_id").limit(max_documents)
     sample = materialize(
-        docs.select("doc_id", whole_text().alias("text"))
+        docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         .join(F.broadcast(materialize(chosen)), "doc_id")
         .filter(F.length("text") <= max_characters)
         .groupBy("text")

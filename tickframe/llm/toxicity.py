@@ -132,7 +132,8 @@ class ToxicityModel:
             score = -np.expm1(-_hazard(self.weights, text, features, len(texts)))
             return pa.StructArray.from_arrays([score, np.bincount(text, minlength=len(texts))], ["score", "n_hits"])
 
-        return with_fields(docs, piecewise(scores, "score double, n_hits bigint", _PIECE_BYTES)("text"))
+        scored = piecewise(scores, "score double, n_hits bigint", _PIECE_BYTES)
+        return with_fields(docs, scored(F.make_valid_utf8("text")))
 
     def _hits(self, texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hit's text and features. A training text's own label is left out of the counts that it sees."""
@@ -169,23 +170,27 @@ class ToxicityModel:
 
     def _fitted_weights(self, sample: DataFrame) -> Parameters:
         """The likeliest weights, given the labels and a normal prior around the present ones."""
+        width = 1 + len(PRIOR_WEIGHTS)
 
         def hits_of(texts: pa.Array, labels: pa.Array) -> pa.Array:
+            """Each text's different kinds of hit in a row: how often it has one, and then its features."""
             text, features = self._hits(texts, labels.to_numpy())
-            offsets = np.searchsorted(text, np.arange(len(texts) + 1)) * len(PRIOR_WEIGHTS)
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), features.ravel().astype(np.float32))
+            alike, times = np.unique(np.column_stack([text, features]), axis=0, return_counts=True)
+            offsets = np.searchsorted(alike[:, 0], np.arange(len(texts) + 1)) * width
+            cells = np.column_stack([times, alike[:, 1:]]).astype(np.float32)
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), cells.ravel())
 
         hits = piecewise(hits_of, "array<float>", _PIECE_BYTES)("text", "label")
         table = sample.select("lot", "label", hits.alias("hits")).toArrow().sort_by("lot")
         labels, lists = table["label"].to_numpy(), table["hits"].combine_chunks()
-        features = lists.flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS)).astype(np.float64)
-        text = pc.list_parent_indices(lists).to_numpy()[:: len(PRIOR_WEIGHTS)]
+        cells = lists.flatten().to_numpy().reshape(-1, width).astype(np.float64)
+        text, times, features = pc.list_parent_indices(lists).to_numpy()[::width], cells[:, 0], cells[:, 1:]
 
         def gradient(weights: Parameters) -> Parameters:
-            hazard = _hazard(weights, text, features, len(labels))
+            hazard = _hazard(weights, text, features, len(labels), times)
             d_hazard = 1 + labels / np.expm1(-hazard)
             slopes = {
-                "features": (d_hazard[text] * sigmoid(features @ weights["features"])) @ features,
+                "features": (d_hazard[text] * times * sigmoid(features @ weights["features"])) @ features,
                 "background": d_hazard.sum() * sigmoid(weights["background"]),
             }
             return {name: slopes[name] + (weights[name] - self.weights[name]) / _PRIOR_VARIANCE for name in slopes}
@@ -193,9 +198,11 @@ class ToxicityModel:
         return minimise(self.weights, gradient, steps=400, rate=0.15)
 
 
-def _hazard(weights: Parameters, text: np.ndarray, features: np.ndarray, n_texts: int) -> np.ndarray:
+def _hazard(
+    weights: Parameters, text: np.ndarray, features: np.ndarray, n_texts: int, times: np.ndarray | int = 1
+) -> np.ndarray:
     """Minus the log of the chance that neither a hit nor anything else makes each text toxic."""
-    from_hits = np.bincount(text, np.logaddexp(0, features @ weights["features"]), minlength=n_texts)
+    from_hits = np.bincount(text, times * np.logaddexp(0, features @ weights["features"]), minlength=n_texts)
     return from_hits + np.logaddexp(0, weights["background"])
 
 
