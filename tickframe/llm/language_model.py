@@ -25,14 +25,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.parcels import PARCELS, Mail, Rows, batched, deliver, key_of, open_parcels, post, total
+from tickframe.llm.parcels import PARCELS, Mail, Rows, batched, deliver, gathered, key_of, open_parcels, post, total
 from tickframe.llm.tokens import Words, pieces, ranges
-from tickframe.session import scratch_folder, task_count
+from tickframe.session import scratch_folder
 
 # Counts above this are taken to be reliable, and are not discounted.
 MAX_DISCOUNTED = 5
 
-_SHARD_BYTES = 10 << 20
+# There is one shard for so much training text. Smaller shards would only make more and smaller parcels.
+_SHARD_BYTES = 16 << 20
 
 # The hash of the token that ends a text, and that stands as context before its first word.
 _BOUNDARY = 0
@@ -51,6 +52,8 @@ class _Kind(IntEnum):
 
 _DOCUMENT_SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 
+_Messages = Iterator[tuple[_Kind, Rows]]
+
 
 def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
     """The factor for each count up to `MAX_DISCOUNTED` + 1, given how many n-grams have each count.
@@ -114,7 +117,8 @@ class KatzModel:
         """
         spark, texts = docs.sparkSession, docs.select("text")
         folder = folder or scratch_folder(spark, "language_model")
-        n_shards = max(task_count(spark), (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES)
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        n_shards = max(spark.sparkContext.defaultParallelism, n_bytes // _SHARD_BYTES)
 
         _count_words(texts, n_shards).write.parquet(f"{folder}/words")
         words = spark.read.schema(PARCELS).parquet(f"{folder}/words")
@@ -146,10 +150,10 @@ class KatzModel:
         """
         order = len(self.discounts)
 
-        def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def requests(batches: Iterator[pa.RecordBatch]) -> _Messages:
             for batch in batches:
                 owners = np.stack([batch["id"].to_numpy(), batch["content"].to_numpy()])
-                yield self._post_sums(_document_sums(owners, copies=1))
+                yield _Kind.SUMS, _document_sums(owners, copies=1)
                 found = _ngrams(batch["text"], order, self.sharding)
                 for rows in batched(Rows.of(np.vstack([owners[:, text], ngrams])) for text, ngrams in found):
                     yield from self._ask(_Kind.SCORE, rows.keys[:2], rows.keys[2:])
@@ -163,7 +167,7 @@ class KatzModel:
         # A row is known by its id and a hash of its text, whose lowest bit says that the id is null.
         content = F.shiftleft(F.xxhash64("text"), 1) + F.col("doc_id").isNull().cast("bigint")
         owned = docs.select(F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"), content.alias("content"), "text")
-        parcels = owned.mapInArrow(requests, PARCELS)
+        parcels = owned.mapInArrow(lambda batches: self._send(requests(batches), order), PARCELS)
         for length in range(order, 0, -1):
             parcels = self._serve(parcels, length)
 
@@ -181,32 +185,29 @@ class KatzModel:
     def _unigrams(self, words: DataFrame) -> DataFrame:
         def recode(mail: Mail) -> Iterator[pa.RecordBatch]:
             for rows in _all_rows(mail):
-                codes = self.sharding.codes(rows.keys[0])[None]
-                yield post(_Kind.NGRAMS, Rows(codes, rows.values), self.sharding.shards(codes))
+                yield self._post_ngrams(Rows(self.sharding.codes(rows.keys[0])[None], rows.values))
 
         return open_parcels(words, recode)
 
     def _count_ngrams(self, texts: DataFrame, length: int) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = (ngrams for batch in batches for _, ngrams in _ngrams(batch["text"], length, self.sharding))
-            for rows in map(Rows.summed, batched(Rows.of(ngrams, 1) for ngrams in found)):
-                yield post(_Kind.NGRAMS, rows, self.sharding.shards(rows.keys))
+            return (self._post_ngrams(rows.summed()) for rows in batched(Rows.of(ngrams, 1) for ngrams in found))
 
-        def merge(mail: Mail) -> Iterator[pa.RecordBatch]:
-            for _, parts in mail:
-                rows = total(parts)
-                rows = rows.take(np.argsort(rows.keys[-2]))
-                yield post(_Kind.NGRAMS, rows, self.sharding.shards(rows.keys))
+        counted = deliver(texts.mapInArrow(count, PARCELS), self.sharding.n_shards)
+        return open_parcels(counted, lambda mail: (self._post_ngrams(total(parts)) for _, parts in mail))
 
-        return open_parcels(deliver(texts.mapInArrow(count, PARCELS), self.sharding.n_shards), merge)
+    def _post_ngrams(self, rows: Rows) -> pa.RecordBatch:
+        rows = rows.grouped(0)
+        return post(_Kind.NGRAMS, rows, self.sharding.shards(rows.keys))
 
     def _backoff_weights(self, ngrams: DataFrame, length: int) -> DataFrame:
         """The mass that a context's discounts free, over the mass that the order below gives its unseen words."""
 
-        def requests(mail: Mail) -> Iterator[pa.RecordBatch]:
+        def requests(mail: Mail) -> _Messages:
             for rows in _all_rows(mail):
                 counts = rows.values[0]
-                yield self._post_sums(Rows.of(rows.keys[:-1], counts, counts - self._discounted(counts, length), 0))
+                yield _Kind.SUMS, Rows.of(rows.keys[:-1], counts, counts - self._discounted(counts, length), 0).summed()
                 if length > 1:
                     yield from self._ask(_Kind.MASS, rows.keys[:-1], rows.keys[1:])
 
@@ -221,15 +222,14 @@ class KatzModel:
                 copies = Rows.of(sums.keys, count + unseen, weight).take(np.repeat(np.arange(len(sums)), spread))
                 yield post(_Kind.CONTEXTS, copies, ranges(first, spread) % self.sharding.n_shards)
 
-        parcels = open_parcels(ngrams, requests)
+        parcels = open_parcels(ngrams, lambda mail: self._send(requests(mail), length - 1))
         parcels = self._serve(parcels, length - 1) if length > 1 else parcels
         return open_parcels(deliver(parcels, self.sharding.n_shards), weigh)
 
     def _frequent_ngrams(self, ngrams: DataFrame, length: int, least: int) -> pd.DataFrame:
         def select(mail: Mail) -> Iterator[pa.RecordBatch]:
             for rows in _all_rows(mail):
-                rows = rows.take(np.flatnonzero(rows.values[0] >= least))
-                yield post(_Kind.NGRAMS, rows, self.sharding.shards(rows.keys))
+                yield self._post_ngrams(rows.take(np.flatnonzero(rows.values[0] >= least)))
 
         def evaluate(mail: Mail) -> Iterator[pa.RecordBatch]:
             shard = _Shard(self, length)
@@ -244,66 +244,68 @@ class KatzModel:
     def _discounted(self, counts: np.ndarray, length: int) -> np.ndarray:
         return counts * self.discounts[length - 1][np.minimum(counts, MAX_DISCOUNTED + 1).astype(np.int64)]
 
-    def _ask(self, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Answer the requests for frequent n-grams on the spot, and send the others to their shards."""
+    def _ask(self, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray) -> _Messages:
+        """Answer the requests for frequent n-grams on the spot, and leave the others to their shards."""
         sums, missing = self._answer(kind, owners, ngrams, self.frequent[len(ngrams) - 1].value)
-        yield sums
-        rest = Rows.of(np.vstack([owners, ngrams])).take(missing)
-        yield post(kind, rest, self.sharding.shards(rest.keys[len(owners) :]))
+        yield _Kind.SUMS, sums
+        yield kind, Rows.of(np.vstack([owners.take(missing, axis=1), ngrams.take(missing, axis=1)]))
 
     def _answer(
         self, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray, table: pd.DataFrame
-    ) -> tuple[pa.RecordBatch, np.ndarray]:
+    ) -> tuple[Rows, np.ndarray]:
         """What the n-grams in `table` add to their owners' sums, and the places of the others."""
         place = table.index.get_indexer(key_of(ngrams))
         found = np.flatnonzero(place >= 0)
         owners = owners.take(found, axis=1)
         value = table["count" if kind == _Kind.BASELINE else "p"].to_numpy()[place[found]]
         if kind == _Kind.MASS:
-            sums = Rows.of(owners, 0, 0, value)
+            sums = Rows.of(owners, 0, 0, value).summed()
         elif kind == _Kind.SCORE:
             sums = _document_sums(owners, score=np.log10(value))
         else:
             sums = _document_sums(owners, n_tokens=1, n_known=1, base_score=self._add_one(value))
-        return self._post_sums(sums), np.flatnonzero(place < 0)
+        return sums, np.flatnonzero(place < 0)
 
     def _serve(self, parcels: DataFrame, length: int) -> DataFrame:
         """One step of the recursion: the shards of one order answer their requests, or pass them to the order below."""
 
-        def unseen(shard: _Shard, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def unseen(shard: _Shard, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray) -> _Messages:
             if kind == _Kind.BASELINE:
-                yield self._post_sums(_document_sums(owners, n_tokens=1, base_score=self._add_one(0)))
+                yield _Kind.SUMS, _document_sums(owners, n_tokens=1, base_score=self._add_one(0))
             elif kind == _Kind.SCORE:
                 weight = shard.contexts["weight"].reindex(key_of(ngrams[:-1]), fill_value=1).to_numpy()
-                yield self._post_sums(_document_sums(owners, score=np.log10(weight)))
+                yield _Kind.SUMS, _document_sums(owners, score=np.log10(weight))
                 if length > 1:
                     yield from self._ask(kind, owners, ngrams[1:])
 
-        def serve(mail: Mail) -> Iterator[pa.RecordBatch]:
+        def serve(mail: Mail) -> _Messages:
             shard = _Shard(self, length)
             for kind, parts in mail:
                 if kind <= _Kind.NGRAMS:
                     shard.load(kind, parts)
-                elif kind == _Kind.SUMS:
-                    yield self._post_sums(total(parts))
-                elif kind == _Kind.BASELINE and length > 1:
-                    yield from (post(kind, rows, self.sharding.shards(rows.keys[-1:])) for rows in parts)
+                elif kind == _Kind.SUMS or (kind == _Kind.BASELINE and length > 1):
+                    yield from ((kind, rows) for rows in parts)
                 else:
                     for owners, ngrams in (np.split(rows.keys, [-length]) for rows in parts):
                         sums, missing = self._answer(kind, owners, ngrams, shard.ngrams)
-                        yield sums
+                        yield _Kind.SUMS, sums
                         yield from unseen(shard, kind, owners.take(missing, axis=1), ngrams.take(missing, axis=1))
 
         for name in ("contexts", "ngrams"):
             parcels = parcels.union(self._table(parcels.sparkSession, name, length))
-        return open_parcels(deliver(parcels, self.sharding.n_shards), serve)
+        return open_parcels(deliver(parcels, self.sharding.n_shards), lambda mail: self._send(serve(mail), length - 1))
 
     def _add_one(self, counts: np.ndarray | int) -> np.ndarray:
         return np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
 
-    def _post_sums(self, rows: Rows) -> pa.RecordBatch:
-        sums = rows.summed()
-        return post(_Kind.SUMS, sums, key_of(sums.keys) % self.sharding.n_shards)
+    def _send(self, messages: _Messages, length: int) -> Iterator[pa.RecordBatch]:
+        """Sums go to the shard of their owner, and requests to that of their n-gram of `length`."""
+        for kind, rows in gathered(messages):
+            if kind == _Kind.SUMS:
+                sums = rows.summed()
+                yield post(kind, sums, key_of(sums.keys) % self.sharding.n_shards)
+            else:
+                yield post(kind, rows, self.sharding.shards(rows.keys[-1 if kind == _Kind.BASELINE else -length :]))
 
 
 class _Shard:

@@ -1,12 +1,13 @@
 """Shuffling of very many small numeric rows, such as n-grams, as compressed columns.
 
 A Spark row for each n-gram would be several times the size of the text that it came from. A parcel is one Spark row
-with all that a task has for one shard, and costs two to four bytes for each n-gram.
+with all that a task has for one shard, and costs three to five bytes for each n-gram.
 """
 
 from __future__ import annotations
 
 import struct
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -23,7 +24,8 @@ PARCELS = "shard int, kind int, payload binary"
 # Rows that a task gathers before it works on them.
 BATCH_ROWS = 1 << 19
 
-_HEADER = "<3I"
+_HEADER = "<4I"
+_SMALL_SHIFTS = (0, 8, 16)
 
 
 def key_of(columns: np.ndarray) -> np.ndarray:
@@ -34,6 +36,11 @@ def key_of(columns: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _order_by(values: np.ndarray) -> np.ndarray:
+    """The stable order of 31-bit integers. Sorting them with their index attached is faster than `argsort`."""
+    return np.sort(values << 32 | np.arange(len(values))) & 0xFFFFFFFF
+
+
 @dataclass(frozen=True)
 class Rows:
     """Columns of 64-bit integer `keys` and of float `values`, both with one line for each column."""
@@ -66,33 +73,57 @@ class Rows:
         member[group] = np.arange(len(group))
         return Rows.of(self.keys.take(member, axis=1), *(np.bincount(group, line) for line in self.values))
 
+    def grouped(self, column: int) -> Rows:
+        """The rows with like values of one key column side by side, so that they pack as runs."""
+        return self.take(_order_by(self.keys[column] & 0x7FFFFFFF))
+
     def packed(self) -> bytes:
-        """Like bytes of a column are put side by side, so that small numbers take little room."""
-        columns = np.vstack([self.keys, self.values.view(np.int64)])
-        planes = np.ascontiguousarray(columns).view(np.uint8).reshape(len(columns), len(self), 8).transpose(0, 2, 1)
-        header = struct.pack(_HEADER, len(self.keys), len(columns), len(self))
-        return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+        """A cell takes one bit if it repeats the cell before, three bytes if it is small, and else eight.
+
+        Floats have their bytes reversed, which makes small numbers of the whole ones. All is then compressed.
+        """
+        cells = np.concatenate([self.keys.ravel(), self.values.ravel().view(np.int64).byteswap()]).view(np.uint64)
+        is_new = np.diff(cells, prepend=np.uint64(0)) != 0
+        cells = cells[is_new]
+        is_small = cells < 256 ** len(_SMALL_SHIFTS)
+        small = cells[is_small].astype(np.uint32)
+        planes = [(small >> shift).astype(np.uint8) for shift in _SMALL_SHIFTS]
+        streams = [np.packbits(is_new), np.packbits(is_small), *planes, cells[~is_small]]
+        header = struct.pack(_HEADER, len(self.keys), len(self.values), len(self), sum(part.nbytes for part in streams))
+        return header + b"".join(pa.compress(part, "zstd", asbytes=True) for part in streams)
 
     @classmethod
     def unpacked(cls, payload: bytes) -> Rows:
-        n_keys, n_columns, n_rows = struct.unpack_from(_HEADER, payload)
-        body = pa.decompress(payload[struct.calcsize(_HEADER) :], 8 * n_columns * n_rows, "zstd")
-        planes = np.frombuffer(body, np.uint8).reshape(n_columns, 8, n_rows)
-        columns = np.stack(list(planes.swapaxes(0, 1)), axis=2).view(np.int64)[:, :, 0]
-        return cls(columns[:n_keys], columns[n_keys:].view(np.float64))
+        n_keys, n_values, n_rows, n_bytes = struct.unpack_from(_HEADER, payload)
+        body = pa.BufferReader(pa.decompress(payload[struct.calcsize(_HEADER) :], n_bytes, "zstd"))
+
+        def flags(count: int) -> np.ndarray:
+            return np.unpackbits(np.frombuffer(body.read((count + 7) // 8), np.uint8), count=count).view(bool)
+
+        is_new = flags((n_keys + n_values) * n_rows)
+        is_small = flags(np.count_nonzero(is_new))
+        planes = np.frombuffer(body.read(len(_SMALL_SHIFTS) * np.count_nonzero(is_small)), np.uint8).astype(np.uint32)
+        cells = np.zeros(len(is_small) + 1, np.int64)
+        cells[1:][is_small] = sum(map(np.left_shift, np.split(planes, len(_SMALL_SHIFTS)), _SMALL_SHIFTS))
+        cells[1:][~is_small] = np.frombuffer(body.read(), np.int64)
+        columns = cells[np.cumsum(is_new)].reshape(-1, n_rows)
+        return cls(columns[:n_keys], columns[n_keys:].byteswap().view(np.float64))
+
+
+def gathered(parts: Iterable[tuple[int, Rows]]) -> Iterator[tuple[int, Rows]]:
+    """The same (kind, rows), with those of one kind joined into runs of about `BATCH_ROWS`."""
+    waiting, sizes = defaultdict(list), Counter()
+    for kind, rows in parts:
+        waiting[kind].append(rows)
+        sizes[kind] += len(rows)
+        if sizes[kind] >= BATCH_ROWS:
+            del sizes[kind]
+            yield kind, Rows.joined(waiting.pop(kind))
+    yield from ((kind, Rows.joined(rest)) for kind, rest in waiting.items() if sizes[kind])
 
 
 def batched(parts: Iterable[Rows]) -> Iterator[Rows]:
-    """The same rows in runs of about `BATCH_ROWS`."""
-    waiting, size = [], 0
-    for part in parts:
-        waiting.append(part)
-        size += len(part)
-        if size >= BATCH_ROWS:
-            batch, waiting, size = Rows.joined(waiting), [], 0
-            yield batch
-    if size:
-        yield Rows.joined(waiting)
+    return (rows for _, rows in gathered((0, rows) for rows in parts))
 
 
 def total(parts: Iterable[Rows]) -> Rows:
@@ -105,10 +136,10 @@ def total(parts: Iterable[Rows]) -> Rows:
 
 def post(kind: int, rows: Rows, shards: np.ndarray) -> pa.RecordBatch:
     """One parcel for each shard that some row is addressed to."""
-    addressed = np.sort(shards.astype(np.int64) << 32 | np.arange(len(rows)))
-    starts = np.flatnonzero(np.diff(addressed >> 32, prepend=-1))
-    payloads = [rows.take(part).packed() for part in np.split(addressed & 0xFFFFFFFF, starts)[1:]]
-    shard = (addressed[starts] >> 32).astype(np.int32)
+    order = _order_by(shards)
+    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
+    payloads = [rows.take(part).packed() for part in np.split(order, starts)[1:]]
+    shard = shards[order[starts]].astype(np.int32)
     return pa.record_batch({"shard": shard, "kind": np.full_like(shard, kind), "payload": pa.array(payloads, "binary")})
 
 
