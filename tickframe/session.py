@@ -93,6 +93,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder for the length of a block, which then goes with all that the block wrote to it."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files, path = hadoop_path(spark, folder)
+        files.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

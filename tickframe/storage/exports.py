@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.ordering import with_rank
-from tickframe.session import folder_names, hadoop_path, in_parallel, scratch_folder, sized
+from tickframe.session import draft_folder, folder_names, hadoop_path, in_parallel, sized
 
 # A file of a matrix holds as many whole lines as fit in this many cells, and at least one.
 CELLS_PER_FILE = 2_000_000
@@ -67,20 +67,19 @@ def export_report(rows: DataFrame, folder: str, *order: Column | str) -> None:
 
     Executors sort and format the parts, whose bytes are then streamed into the file. It appears once it is whole.
     """
-    spark, drafts = rows.sparkSession, scratch_folder(rows.sparkSession, "report_parts")
+    spark, hadoop = rows.sparkSession, rows.sparkSession._jvm.org.apache.hadoop
     files, unfinished = hadoop_path(spark, f"{folder}/_unfinished")
     if files.exists(unfinished.getParent()):
         raise FileExistsError(f"{folder} already exists")
-    export_sorted(rows, drafts, *order)
 
-    names = (name for name in folder_names(spark, drafts) if name.startswith("part-"))
-    hadoop = spark._jvm.org.apache.hadoop
-    with closing(files.create(unfinished, False)) as report:
+    with draft_folder(spark, "report") as drafts, closing(files.create(unfinished, False)) as report:
+        export_sorted(rows, drafts, *order)
+        names = (name for name in folder_names(spark, drafts) if name.startswith("part-"))
         for number, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
             draft_files, draft = hadoop_path(spark, f"{drafts}/{name}")
             with closing(draft_files.open(draft)) as part:
-                if number:
-                    part.seek(hadoop.util.LineReader(part).readLine(hadoop.io.Text()))
+                header_bytes = hadoop.util.LineReader(part).readLine(hadoop.io.Text())
+                part.seek(header_bytes if number else 0)
                 hadoop.io.IOUtils.copyBytes(part, report, _COPY_BUFFER_BYTES)
     if not files.rename(unfinished, hadoop_path(spark, f"{folder}/report.csv")[1]):
         raise OSError(f"Could not publish the report in {folder}")

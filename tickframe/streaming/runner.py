@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.session import cached, folder_names, hadoop_path, materialize, scratch_folder
+from tickframe.session import cached, draft_folder, folder_names, hadoop_path, materialize
 from tickframe.storage.table import Table
 from tickframe.storage.warehouse import Warehouse
 
@@ -148,7 +148,7 @@ def _ranges(rows: DataFrame, order: str, done: int) -> Iterator[DataFrame]:
 
     numbering = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="range")
     waiting = numbering.transform(rows).withColumn("range", F.col("range").cast("int")).filter(F.col("range") >= done)
-    folder = scratch_folder(spark, "backlog")
-    waiting.hint("rebalance", "range").write.partitionBy("range").parquet(folder)
-    for number in range(done, len(cuts) + 1):
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/range={number}")
+    with draft_folder(spark, "backlog") as folder:
+        waiting.hint("rebalance", "range").write.partitionBy("range").parquet(folder)
+        for number in range(done, len(cuts) + 1):
+            yield spark.read.schema(rows.schema).parquet(f"{folder}/range={number}")
