@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, data folder) and returns documents. They are written as Parquet before the next stage
 reads them, so a lost executor costs only part of one stage.
+
+Extra columns pass through every stage, except that the last one replaces `epoch` and `position`. Null and empty
+texts are scored like any other, lose no line, match nothing, and are never taken into the mix. Of rows that share a
+`doc_id`, near-duplicate removal keeps one; rows without an id all pass it. An empty table stays empty, and without
+any label the classifier rejects everything.
 """
 
 from __future__ import annotations

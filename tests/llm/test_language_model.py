@@ -73,12 +73,13 @@ def test_discounts_free_the_mass_of_what_was_seen_once():
 
 
 @pytest.mark.parametrize(("order", "max_broadcast"), [(1, 0), (2, 10_000), (3, 20)])
-def test_scores_match_a_model_in_dictionaries(spark, monkeypatch, order, max_broadcast):
+def test_a_stored_model_scores_like_one_in_dictionaries(spark, tmp_path, monkeypatch, order, max_broadcast):
     monkeypatch.setattr(parcels, "BATCH_ROWS", 5000)
     chance = random.Random(0)
     texts = [prose(chance, chance.randint(0, 80)).replace(" ", " the ", 30) for _ in range(900)]
     training, rows = rows_of([*texts[:800], None, "", "A a"]), rows_of(texts[780:]) + odd_rows()
-    model = KatzModel.fit(documents(spark, training), order, max_broadcast=max_broadcast)
+    KatzModel.fit(documents(spark, training), order, str(tmp_path), max_broadcast)
+    model = KatzModel.load(spark, str(tmp_path))
     expected = expected_scores([row["text"] for row in training], rows, order)
     assert in_order(collected(model.score(documents(spark, rows)))) == in_order(expected)
 

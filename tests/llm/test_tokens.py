@@ -14,7 +14,8 @@ from tickframe.llm.fm_index import FMIndex, suffix_array
 from tickframe.llm.lexicon import Lexicon, allowed_edits
 from tickframe.llm.parcels import Rows
 from tickframe.llm.shingles import SIGNATURE_TOKENS, ShingleSets
-from tickframe.llm.tokens import Words, offsets_of, pieces, ranges
+from tickframe.llm.tokens import Words, pieces
+from tickframe.operators.arrays import offsets_of, ranges
 
 TEXTS = st.lists(st.none() | st.text("aAbé😀\x00 \t\n", max_size=40), max_size=8)
 

@@ -40,7 +40,7 @@ def stars(ends: np.ndarray) -> pa.RecordBatch:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of ids: (node, root) for every id but the least of its component, which is the root.
 
-    In each round, tasks replace the edges that they hold by stars, and then every edge skips to its root's own
+    In each pass, tasks replace the edges that they hold by stars, and then every edge skips to its root's own
     root. Only the skipping brings a hub's edges together, and that is a join which Spark can split.
     """
     edges = materialize(edges.toDF("node", "root"))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.expressions import replace_spans
 from tickframe.llm.fm_index import FMIndex
-from tickframe.llm.tokens import Words, offsets_of, piecewise, ranges
+from tickframe.llm.tokens import Words, piecewise
 from tickframe.llm.totals import with_total_before
+from tickframe.operators.arrays import offsets_of, ranges
 from tickframe.session import materialize, unique_name
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tickframe.llm.tokens import offsets_of
+from tickframe.operators.arrays import offsets_of
 
 _SAMPLE_EVERY = 16
 

@@ -20,7 +20,7 @@ _ROWS_PER_TASK = 50_000
 def tasks_for(rows: DataFrame) -> int:
     """The tasks that a stored table of narrow rows is worth: one for each core, more if it is large, 0 if empty.
 
-    A loop over what is left of a corpus would otherwise pay for the whole corpus's tasks in every round.
+    A loop over what is left of a corpus would otherwise pay for the whole corpus's tasks in every pass.
     """
     n_rows = rows.count()
     return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK) if n_rows else 0

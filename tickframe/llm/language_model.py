@@ -26,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.parcels import PARCELS, Mail, Rows, batched, deliver, gathered, key_of, open_parcels, post, total
-from tickframe.llm.tokens import Words, pieces, ranges
+from tickframe.llm.tokens import Words, pieces
+from tickframe.operators.arrays import ranges
 from tickframe.session import scratch_folder
 
 # Counts above this are taken to be reliable, and are not discounted.
 MAX_DISCOUNTED = 5
 
+MAX_BROADCAST = 1 << 19
+
 # There is one shard for so much training text. Smaller shards would only make more and smaller parcels.
 _SHARD_BYTES = 16 << 20
 
@@ -97,45 +100,53 @@ class _Sharding:
 class KatzModel:
     """A trained model. Its tables lie in `folder`, as `ngrams` and `contexts` partitioned by order.
 
-    `discounts` and `frequent` have one entry for each order, the latter with the count and probability of its most
-    frequent n-grams. Words and n-grams are told apart by 64-bit hashes.
+    The last three fields have one entry for each order: how many n-grams have each count, the discounts that follow
+    from that, and the count and probability of the most frequent n-grams. N-grams are told apart by 64-bit hashes.
     """
 
     folder: str
     sharding: _Sharding
     n_types: int
+    frequencies: tuple[dict[int, int], ...] = ()
     discounts: tuple[np.ndarray, ...] = ()
     frequent: tuple[Broadcast, ...] = ()
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 2, folder: str | None = None, max_broadcast: int = 1 << 19) -> KatzModel:
+    def fit(
+        cls, docs: DataFrame, order: int = 2, folder: str | None = None, max_broadcast: int = MAX_BROADCAST
+    ) -> KatzModel:
         """Count all n-grams up to `order` in all texts, and store the model in the new `folder`.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end for each row; a null
         text is empty. At most `max_broadcast` n-grams of each order are broadcast, which changes no probability.
         A model of no rows knows no word, and gives every text the probability 1.
         """
+        if order < 1:
+            raise ValueError("order must be 1 or more.")
         spark, texts = docs.sparkSession, docs.select("text")
         folder = folder or scratch_folder(spark, "language_model")
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         n_shards = max(spark.sparkContext.defaultParallelism, n_bytes // _SHARD_BYTES)
-
         _count_words(texts, n_shards).write.parquet(f"{folder}/words")
-        words = spark.read.schema(PARCELS).parquet(f"{folder}/words")
-        frequencies = _count_frequencies(words)
-        frequent = spark.sparkContext.broadcast(_frequent_words(words, _least_count(frequencies, max_broadcast)))
-        n_tokens = sum(count * n for count, n in frequencies.items())
-        model = cls(folder, _Sharding(n_shards, n_tokens, frequent), sum(frequencies.values()))
 
+        model = cls._from_words(spark, folder, n_shards, max_broadcast)
         for length in range(1, order + 1):
-            counts = model._count_ngrams(texts, length) if length > 1 else model._unigrams(words)
+            counts = model._count_ngrams(texts, length) if length > 1 else model._unigrams(spark)
             counts.write.parquet(f"{folder}/ngrams/order={length}")
-            ngrams = model._table(spark, "ngrams", length)
-            frequencies = _count_frequencies(ngrams) if length > 1 else frequencies
-            model = replace(model, discounts=(*model.discounts, good_turing_discounts(frequencies)))
-            model._backoff_weights(ngrams, length).write.parquet(f"{folder}/contexts/order={length}")
-            frequent = model._frequent_ngrams(ngrams, length, _least_count(frequencies, max_broadcast))
-            model = replace(model, frequent=(*model.frequent, spark.sparkContext.broadcast(frequent)))
+            model = model._with_discounts(spark, length)
+            model._backoff_weights(spark, length).write.parquet(f"{folder}/contexts/order={length}")
+            model = model._with_frequent(spark, length, max_broadcast)
+        shape = spark.sql("SELECT ? AS `order`, ? AS n_shards, ? AS max_broadcast", [order, n_shards, max_broadcast])
+        shape.write.parquet(f"{folder}/shape")
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        """Open a model that `fit` has stored."""
+        order, n_shards, max_broadcast = spark.read.parquet(f"{folder}/shape").first()
+        model = cls._from_words(spark, folder, n_shards, max_broadcast)
+        for length in range(1, order + 1):
+            model = model._with_discounts(spark, length)._with_frequent(spark, length, max_broadcast)
         return model
 
     @property
@@ -179,15 +190,28 @@ class KatzModel:
             *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
         )
 
+    @classmethod
+    def _from_words(cls, spark: SparkSession, folder: str, n_shards: int, max_broadcast: int) -> KatzModel:
+        """The model without any order yet."""
+        words = spark.read.schema(PARCELS).parquet(f"{folder}/words")
+        frequencies = _count_frequencies(words)
+        frequent = spark.sparkContext.broadcast(_frequent_words(words, _least_count(frequencies, max_broadcast)))
+        n_tokens = sum(count * n for count, n in frequencies.items())
+        return cls(folder, _Sharding(n_shards, n_tokens, frequent), sum(frequencies.values()))
+
+    def _with_discounts(self, spark: SparkSession, length: int) -> KatzModel:
+        frequencies = (*self.frequencies, _count_frequencies(self._table(spark, "ngrams", length)))
+        return replace(self, frequencies=frequencies, discounts=tuple(map(good_turing_discounts, frequencies)))
+
     def _table(self, spark: SparkSession, name: str, length: int) -> DataFrame:
         return spark.read.schema(PARCELS).parquet(f"{self.folder}/{name}/order={length}")
 
-    def _unigrams(self, words: DataFrame) -> DataFrame:
+    def _unigrams(self, spark: SparkSession) -> DataFrame:
         def recode(mail: Mail) -> Iterator[pa.RecordBatch]:
             for rows in _all_rows(mail):
                 yield self._post_ngrams(Rows(self.sharding.codes(rows.keys[0])[None], rows.values))
 
-        return open_parcels(words, recode)
+        return open_parcels(spark.read.schema(PARCELS).parquet(f"{self.folder}/words"), recode)
 
     def _count_ngrams(self, texts: DataFrame, length: int) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +225,7 @@ class KatzModel:
         rows = rows.grouped(0)
         return post(_Kind.NGRAMS, rows, self.sharding.shards(rows.keys))
 
-    def _backoff_weights(self, ngrams: DataFrame, length: int) -> DataFrame:
+    def _backoff_weights(self, spark: SparkSession, length: int) -> DataFrame:
         """The mass that a context's discounts free, over the mass that the order below gives its unseen words."""
 
         def requests(mail: Mail) -> _Messages:
@@ -222,11 +246,14 @@ class KatzModel:
                 copies = Rows.of(sums.keys, count + unseen, weight).take(np.repeat(np.arange(len(sums)), spread))
                 yield post(_Kind.CONTEXTS, copies, ranges(first, spread) % self.sharding.n_shards)
 
+        ngrams = self._table(spark, "ngrams", length)
         parcels = open_parcels(ngrams, lambda mail: self._send(requests(mail), length - 1))
         parcels = self._serve(parcels, length - 1) if length > 1 else parcels
         return open_parcels(deliver(parcels, self.sharding.n_shards), weigh)
 
-    def _frequent_ngrams(self, ngrams: DataFrame, length: int, least: int) -> pd.DataFrame:
+    def _with_frequent(self, spark: SparkSession, length: int, max_broadcast: int) -> KatzModel:
+        least = _least_count(self.frequencies[length - 1], max_broadcast)
+
         def select(mail: Mail) -> Iterator[pa.RecordBatch]:
             for rows in _all_rows(mail):
                 yield self._post_ngrams(rows.take(np.flatnonzero(rows.values[0] >= least)))
@@ -237,9 +264,11 @@ class KatzModel:
                 shard.load(kind, parts)
             yield pa.RecordBatch.from_pandas(shard.ngrams.reset_index(names="key"))
 
-        parcels = open_parcels(ngrams, select).union(self._table(ngrams.sparkSession, "contexts", length))
+        ngrams, contexts = (self._table(spark, name, length) for name in ("ngrams", "contexts"))
+        parcels = open_parcels(ngrams, select).union(contexts)
         found = open_parcels(deliver(parcels, self.sharding.n_shards), evaluate, "key bigint, count double, p double")
-        return found.toArrow().to_pandas().set_index("key")
+        frequent = spark.sparkContext.broadcast(found.toArrow().to_pandas().set_index("key"))
+        return replace(self, frequent=(*self.frequent, frequent))
 
     def _discounted(self, counts: np.ndarray, length: int) -> np.ndarray:
         return counts * self.discounts[length - 1][np.minimum(counts, MAX_DISCOUNTED + 1).astype(np.int64)]

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickframe.llm.tokens import offsets_of, ranges, utf8_bytes
+from tickframe.llm.tokens import utf8_bytes
+from tickframe.operators.arrays import offsets_of, ranges
 
 MAX_EDITS = 2
 

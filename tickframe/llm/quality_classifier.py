@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickframe.llm.learning import Parameters, labelled_sample, minimise, sigmoid
-from tickframe.llm.tokens import Words, offsets_of, pieces, piecewise, ranges
+from tickframe.llm.tokens import Words, pieces, piecewise
+from tickframe.operators.arrays import offsets_of, ranges
 
 PASSAGE_WORDS = 48
 

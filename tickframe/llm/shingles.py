@@ -10,7 +10,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickframe.llm.tokens import Words, offsets_of, pieces, ranges, scramble
+from tickframe.llm.tokens import Words, pieces, scramble
+from tickframe.operators.arrays import offsets_of, ranges
 
 SIGNATURE_TOKENS = 128
 TOKEN_BYTES = 2

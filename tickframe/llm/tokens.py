@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickframe.operators.arrays import offsets_of, ranges
+
 WHITESPACE = b" \t\n\v\f\r"
 
 # Work on a piece of text takes some thirty times its size in memory.
@@ -31,17 +33,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each of the runs with these sizes starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All integers of the given ranges, one range after the other."""
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-
-
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `max_bytes`. There is always at least one run."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
