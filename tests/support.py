@@ -85,9 +85,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
