@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.components import EDGES, connected_components, stars
+from tickframe.llm.components import EDGES, connected_components, least_reachable, stars
 from tickframe.llm.joins import join_per_key, tasks_for
 from tickframe.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, signature_matrix
 from tickframe.session import materialize, task_count
@@ -133,10 +133,12 @@ def _compare_leaves(members: DataFrame, min_agreement: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, pairs = batch["id"].flatten().to_numpy(), [np.empty((2, 0), np.int64)]
+            ids = batch["id"].flatten().to_numpy()
+            root = np.arange(len(ids))
             for first, second, agreed in _agreements(batch["signature"]):
-                pairs.append(ids[np.stack([first, second])[:, agreed >= min_agreement]])
-            yield stars(np.hstack(pairs))
+                candidates = np.stack([first, second])[:, agreed >= min_agreement]
+                root = least_reachable(len(ids), root[candidates])[root]
+            yield stars(np.stack([ids, ids[root]]))
 
     nodes = members.groupBy("node").agg(F.collect_list(F.struct("id", "signature")).alias("sets"))
     return nodes.select("sets.id", "sets.signature").mapInArrow(compare, EDGES)
