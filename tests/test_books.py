@@ -86,7 +86,7 @@ def test_bursts_and_gaps_leave_no_segment_with_twice_its_share(spark, monkeypatc
     cut, segmented = books._in_segments, []
     monkeypatch.setattr(books, "_in_segments", lambda *given: segmented.append(cut(*given)) or segmented[0])
     books.apply_book_deltas(frame(spark, UPDATES, [{"arrival": n, **busy} for n in arrivals]), segment_updates=1000)
-    sizes = [size for _, size in segmented[0].groupBy("segment").count().collect()]
+    sizes = [size for _, size in segmented[0].filter("kind = 'delta'").groupBy("segment").count().collect()]
     assert sum(sizes) == len(arrivals) and max(sizes) < 2000
 
 

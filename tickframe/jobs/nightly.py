@@ -17,7 +17,7 @@ from tickframe.operators.bars import simple_returns
 from tickframe.operators.conform import all_present, whole_volume
 from tickframe.operators.coverage import coverage_by_symbol
 from tickframe.operators.lookups import trailing_period
-from tickframe.session import in_parallel, materialize, sized
+from tickframe.session import in_parallel, materialize
 from tickframe.sources import payloads as responses
 from tickframe.storage.exports import export_bars, export_list, export_report
 from tickframe.storage.layouts import DAILY_BARS, MINUTE_BARS, VALIDATED_BARS
@@ -38,7 +38,7 @@ def with_asset_class(vendor_bars: DataFrame, stored: DataFrame, funds: DataFrame
     if funds is not None:
         known = known.union(funds.select("symbol", F.lit(None), F.lit(FUND)))
     classes = known.groupBy("symbol").agg(F.max(F.struct("ts", "asset_class"))["asset_class"].alias("asset_class"))
-    return vendor_bars.join(sized(classes), "symbol", "left")
+    return vendor_bars.join(classes, "symbol", "left")
 
 
 def _asked_for(payloads: DataFrame, endpoint: str) -> DataFrame:

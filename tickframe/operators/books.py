@@ -17,7 +17,7 @@ from tickframe.conventions import BOOK, BOOK_DEPTH
 from tickframe.functions.books import last_mentions, no_levels
 from tickframe.operators.arrays import to_numpy
 from tickframe.operators.ladders import Ladder
-from tickframe.session import materialize, sized, task_count
+from tickframe.session import sized, task_count
 from tickframe.sources.frames import DELTA, RESET, SNAPSHOT
 
 # The kind of the row that holds a book's full depth after its last update.
@@ -117,22 +117,18 @@ def apply_book_deltas(
     steps = updates.filter(F.col("kind") != SNAPSHOT)
     if opening is not None:
         steps = steps.unionByName(_as_opening(opening), allowMissingColumns=True)
-
-    # Arrival numbers are unique, so a span of them that is no wider than a segment cannot hold more than one.
-    span = F.shiftright("arrival", segment_updates.bit_length() - 1).alias("span")
-    spans = materialize(_segment_plan(steps.groupBy(*BOOK, span).agg(F.count("*").alias("steps")), segment_updates))
-    closings = spans.filter("is_last").select(*BOOK, "segment")
-    closings = closings.withColumns(
+    counts = steps.groupBy(*BOOK).agg(F.count("*").alias("steps"))
+    total, any_busy = counts.agg(F.sum("steps"), F.max("steps") > segment_updates).first()
+    closings = counts.select(*BOOK).withColumns(
         {"kind": F.lit(CLOSING), "arrival": F.lit(_AFTER_ALL), "bids": no_levels(), "asks": no_levels()}
     )
-    total, any_busy = spans.agg(F.sum("steps"), F.max("segment") > 0).first()
-    segmented = _in_segments(steps.select("*", span), spans) if any_busy else steps.withColumn("segment", F.lit(0))
+    steps = steps.unionByName(closings, allowMissingColumns=True)
+    segmented = _in_segments(steps, segment_updates) if any_busy else steps.withColumn("segment", F.lit(0))
     tasks = min(task_count(updates.sparkSession), 1 + (total or 0) // _TASK_UPDATES)
 
     piece = (*BOOK, "segment")
     ordered = (
-        segmented.unionByName(closings, allowMissingColumns=True)
-        .repartition(tasks, *piece)
+        segmented.repartition(tasks, *piece)
         .withColumn("opens", F.row_number().over(Window.partitionBy(*piece).orderBy("arrival")) == 1)
         .sortWithinPartitions(*piece, "arrival")
         .select(*updates.columns, "opens")
@@ -145,22 +141,23 @@ def _as_opening(books: DataFrame) -> DataFrame:
     return books.withColumns({"kind": F.lit(RESET), "arrival": F.lit(_BEFORE_ALL)})
 
 
-def _segment_plan(spans: DataFrame, segment_updates: int) -> DataFrame:
-    """Add `segment`, `last_segment` and `is_last` to the number of `steps` in each `span` of each book.
+def _in_segments(steps: DataFrame, segment_updates: int) -> DataFrame:
+    """Give each step its `segment`, and start every later segment with a reset to the levels standing there.
 
-    Segments follow the running count, so bursts and gaps in the arrivals leave none with twice its share.
+    Segments follow each book's running count over spans of arrival numbers. Those are unique and a span is no wider
+    than a segment, so whatever the bursts and gaps, no segment gets twice its share.
     """
-    in_order = Window.partitionBy(*BOOK).orderBy("span")
-    segment = F.floor((F.sum("steps").over(in_order) - F.col("steps")) / segment_updates).cast("int")
-    numbered = spans.withColumns({"segment": segment, "is_last": F.lead("span").over(in_order).isNull()})
-    return numbered.withColumn("last_segment", F.max("segment").over(Window.partitionBy(*BOOK)))
-
-
-def _in_segments(steps: DataFrame, spans: DataFrame) -> DataFrame:
-    """Give each step its `segment`, and start every later segment with a reset to the levels standing there."""
-    segment, last_segment = F.col("segment"), F.col("last_segment")
-    busy = sized(spans.filter(last_segment > 0).select(*BOOK, "span", segment, last_segment))
-    segmented = steps.join(busy, [*BOOK, "span"], "left").fillna(0, ["segment", "last_segment"])
+    segment, last_segment, book = F.col("segment"), F.col("last_segment"), Window.partitionBy(*BOOK)
+    spanned = steps.withColumn("span", F.shiftright("arrival", segment_updates.bit_length() - 1))
+    before = F.sum("count").over(book.orderBy("span")) - F.col("count")
+    busy = (
+        spanned.groupBy(*BOOK, "span")
+        .count()
+        .select(*BOOK, "span", F.floor(before / segment_updates).cast("int").alias("segment"))
+        .withColumn("last_segment", F.max(segment).over(book))
+        .filter(last_segment > 0)
+    )
+    segmented = spanned.join(sized(busy), [*BOOK, "span"], "left").fillna(0, ["segment", "last_segment"])
 
     earlier = segmented.filter(segment < last_segment)
     later_segments = Window.partitionBy(*BOOK).orderBy(segment.desc()).rowsBetween(Window.unboundedPreceding, -1)

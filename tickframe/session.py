@@ -28,6 +28,8 @@ DEFAULT_SETTINGS = {
     # These two cut the fixed cost of planning, which a stream pays for every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Fewer folders than this are listed sooner than a job to list them has started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 BROADCAST_ROWS = 500_000

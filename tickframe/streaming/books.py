@@ -35,6 +35,9 @@ def _keep_books(subscriptions: DataFrame, exchanges: Sequence[str], publish: Han
             cached(merge_feeds(spread(frames, "arrival"), subscriptions, exchanges)) as updates,
             cached(_rebuilt(updates, batch.inherited(_OPEN_BOOKS))) as rebuilt,
         ):
+            # Once the books are cached, the updates need not hold a second copy of every message.
+            rebuilt.count()
+            updates.unpersist()
             books, closing = rebuilt.filter(F.col("kind") != CLOSING), rebuilt.filter(F.col("kind") == CLOSING)
             in_parallel(frames.sparkSession, lambda: publish(batch, books), lambda: batch.hand_on(_OPEN_BOOKS, closing))
 
