@@ -41,6 +41,11 @@ def test_analytics_can_run_on_what_the_etl_loaded(run, spark, warehouse):
     assert {row.symbol for row in measured.collect()} == {"LEN21", "LEN22", "SPY", "TWICE"}
 
 
+def test_a_reload_from_a_missing_folder_warns_and_ends_well(run, tmp_path, caplog):
+    assert run("bar-etl", "--mode", "reload", "--root", str(tmp_path / "missing"), data="")[0] == 0
+    assert "Nothing is staged" in caplog.text
+
+
 def test_a_query_can_be_saved(run, spark, tmp_path):
     assert run("query", "top_moves", "--save", str(tmp_path / "moves"))[0] == 0
     assert spark.read.parquet(str(tmp_path / "moves")).count() == 10

@@ -259,3 +259,14 @@ def test_exports_are_exact_can_be_read_by_folder_and_are_replaced(spark, warehou
     coin = bars.filter("symbol = 'COIN'")
     again = upkeep.export_store(warehouse, coin).rows.filter("format = 'csv'")
     assert_same_rows(again, coin.groupBy("symbol", "timeframe").agg(*checksums()))
+
+
+def test_compaction_that_stopped_after_the_quarantine_is_finished_once(spark, warehouse, awkward_dir, monkeypatch):
+    warehouse.append(layouts.BARS, inputs.stored_bars(spark, awkward_dir))
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "rewrite_partitions", lambda *_: None)
+        upkeep.compact_store(warehouse)
+    quarantined = records(warehouse.read(layouts.QUARANTINED_BARS))
+    upkeep.compact_store(warehouse)
+    assert all(row.rows_before == row.rows_after for row in upkeep.compact_store(warehouse).rows.collect())
+    assert records(warehouse.read(layouts.QUARANTINED_BARS)) == quarantined != []

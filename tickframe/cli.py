@@ -19,9 +19,9 @@ from tickframe.conventions import ASSET_CLASSES, DAY, PERIOD_DAYS
 from tickframe.jobs import analytics, etl, file_loads, funds, nightly, upkeep
 from tickframe.jobs.outcome import Outcome
 from tickframe.plans import catalog, inputs
-from tickframe.session import build_session
+from tickframe.session import build_session, path_exists
 from tickframe.sources.csv_files import read_file_tree, read_latest_snapshot
-from tickframe.sources.tables import read_table, stream_table
+from tickframe.sources.tables import SCHEMAS, read_table, stream_table
 from tickframe.sources.universe import expand_universe
 from tickframe.storage import layouts
 from tickframe.storage.database import Connection
@@ -125,11 +125,17 @@ def crawl_plan(run: Run) -> Outcome:
     return Outcome(expand_universe(run.table("universe"), args.run_date, args.priority, args.limit, args.years))
 
 
-@_command("--mode", "--stage-only", "--staged-as")
+@_command("--mode", "--stage-only", "--staged-as", "--root")
 def bar_etl(run: Run) -> Outcome:
     """Stage and load the vendor responses for the symbol list."""
+    if run.args.mode == "reload" and run.args.root:
+        is_there = path_exists(run.spark, run.args.root)
+        files = run.files() if is_there else run.spark.createDataFrame([], SCHEMAS["bar_files"])
+        return file_loads.reload_staged_csv(run.warehouse, files)
+    if run.args.mode == "reload":
+        return etl.run_bar_etl(run.warehouse, None, None, "reload", not run.args.stage_only, run.args.staged_as)
     args, tables = run.args, (run.table("payloads"), run.table("universe"))
-    return etl.run_bar_etl(run.warehouse, *tables, args.mode, not args.stage_only, args.staged_as)
+    return etl.run_bar_etl(run.warehouse, *tables, args.mode, not args.stage_only)
 
 
 @_command()
@@ -265,6 +271,18 @@ def symbol_metadata(run: Run) -> Outcome:
     return analytics.refresh_symbol_metadata(run.warehouse, run.bars(), run.table("universe"), run.args.run_date)
 
 
+@_command("--source")
+def indicators(run: Run) -> Outcome:
+    """Rebuild the table of trading indicators."""
+    return analytics.store_indicators(run.warehouse, run.bars())
+
+
+@_command()
+def compact(run: Run) -> Outcome:
+    """Remove repeated keys from the bar table, and quarantine the versions that conflict."""
+    return upkeep.compact_store(run.warehouse)
+
+
 @_command()
 def roll_up(run: Run) -> Outcome:
     """Roll the warehouse's minute bars up into hours and days."""

@@ -16,6 +16,7 @@ from tickframe.operators import correlations, coverage, quality, risk, rolling
 from tickframe.operators.bars import first_loads, simple_returns
 from tickframe.operators.conform import combine_bars
 from tickframe.operators.events import significant_events
+from tickframe.operators.indicators import technical_indicators
 from tickframe.operators.spreads import pair_signals
 from tickframe.operators.tiles import Tiles
 from tickframe.session import in_parallel, materialize
@@ -131,6 +132,11 @@ def store_rolling_statistics(warehouse: Warehouse, daily_bars: DataFrame) -> Out
     return _replace(warehouse, layouts.ROLLING_STATISTICS, rolling.rolling_statistics(first_loads(daily_bars)))
 
 
+def store_indicators(warehouse: Warehouse, bars: DataFrame) -> Outcome:
+    """Rebuild the table of trading indicators for bars of all timeframes."""
+    return _replace(warehouse, layouts.INDICATORS, technical_indicators(first_loads(bars)))
+
+
 def store_peer_correlations(warehouse: Warehouse, daily_bars: DataFrame, funds: DataFrame) -> Outcome:
     """Rebuild the table of rolling correlations between funds that track the same index."""
     trackers = funds.select("symbol", "index_tracked").dropna()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickframe.conventions import OHLCV, SERIES
 from tickframe.jobs.outcome import Outcome, facts_of
 from tickframe.operators.bars import bar_returns, continue_returns
-from tickframe.operators.conform import conform_bars
+from tickframe.operators.conform import BAR_COLUMNS, label_bars, whole_volume
 from tickframe.operators.coverage import table_profile
 from tickframe.operators.ordering import first_by
 from tickframe.session import folder_names, in_parallel, materialize, sized
@@ -29,18 +29,21 @@ MODES = (*_SELECTIONS, "reload")
 
 _STAGING = "staged_bars"
 
+# Staged files keep the vendor's fractional volumes. The table does not.
+_STAGED_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in (BAR_COLUMNS | {"volume": "double"}).items())
+
 
 def run_bar_etl(
     warehouse: Warehouse,
-    payloads: DataFrame,
-    universe: DataFrame,
+    payloads: DataFrame | None,
+    universe: DataFrame | None,
     mode: str = "full",
     load: bool = True,
     staged_as: str = "parquet",
 ) -> Outcome:
     """Stage the bars of the listed series as Parquet and CSV, load them if `load`, and return the bar table.
 
-    Mode `reload` decodes nothing, and takes whatever earlier runs staged in the format `staged_as`. The other modes
+    Mode `reload` needs no input, and takes whatever earlier runs staged in the format `staged_as`. The other modes
     also list the series that gave no bars, under `missing_series`. Only new keys are inserted, so any run can be
     repeated. The facts describe the partitions that the staged bars belong to.
     """
@@ -49,12 +52,12 @@ def run_bar_etl(
     warehouse.open(BARS)
     folder, chores = None, []
     if mode == "reload":
-        staged = materialize(first_by(_staged_earlier(warehouse, staged_as), BARS.key, ["inserted_at"]))
+        staged = materialize(staged_bars(warehouse, staged_as))
     else:
         staging, folder = warehouse.run_folder(_STAGING), warehouse.run_folder("bar_etl")
         wanted = sized(wanted_series(universe, **_SELECTIONS[mode]))
         export_bars(_listed_bars(warehouse, payloads, wanted), staging, ["asset_class"], formats=["parquet"])
-        staged = warehouse.spark.read.schema(BARS.columns).parquet(f"{staging}/format=parquet")
+        staged = warehouse.spark.read.schema(_STAGED_COLUMNS).parquet(f"{staging}/format=parquet")
         missing = wanted.select(*SERIES).exceptAll(staged.select(*SERIES))
         chores = [
             partial(export_bars, staged, staging, ["asset_class"], formats=["csv"]),
@@ -62,7 +65,8 @@ def run_bar_etl(
         ]
 
     def load_and_verify() -> dict[str, object]:
-        is_first_load, inserted = warehouse.is_empty(BARS), warehouse.insert_if_absent(BARS, staged)
+        is_first_load = warehouse.is_empty(BARS)
+        inserted = warehouse.insert_if_absent(BARS, staged.withColumn("volume", whole_volume()))
         touched = warehouse.read(BARS) if is_first_load else warehouse.read_alongside(BARS, staged)
         count, profile = in_parallel(warehouse.spark, inserted.count, lambda: facts_of(table_profile(touched)))
         return {"inserted": count, **profile}
@@ -72,13 +76,14 @@ def run_bar_etl(
     return Outcome(warehouse.read(BARS), folder, {"staged": offered, **facts}, passed)
 
 
-def _staged_earlier(warehouse: Warehouse, file_format: str) -> DataFrame:
+def staged_bars(warehouse: Warehouse, file_format: str) -> DataFrame:
+    """Each bar that any run has staged in this format, as it was first staged."""
     spark, root = warehouse.spark, warehouse.folder(_STAGING)
     if not folder_names(spark, root):
         log.warning("Nothing is staged in %s", root)
-        return spark.createDataFrame([], BARS.columns)
-    reader = spark.read.format(file_format).schema(BARS.columns).options(**EXACT_OPTIONS[file_format])
-    return reader.load(root, pathGlobFilter=f"*.{file_format}").select(*BARS.names)
+        return spark.createDataFrame([], _STAGED_COLUMNS)
+    reader = spark.read.format(file_format).schema(_STAGED_COLUMNS).options(**EXACT_OPTIONS[file_format])
+    return first_by(reader.load(root, pathGlobFilter=f"*.{file_format}").select(*BARS.names), BARS.key, ["inserted_at"])
 
 
 def _listed_bars(warehouse: Warehouse, payloads: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -90,4 +95,4 @@ def _listed_bars(warehouse: Warehouse, payloads: DataFrame, wanted: DataFrame) -
     fetched = first_fetched(decoded.select(*SERIES, "ts", *FETCH_ORDER, *OHLCV, "adj_close"), *SERIES)
     bars, is_first_load = fetched.join(wanted, list(SERIES)), warehouse.is_empty(BARS)
     linked = bar_returns(bars) if is_first_load else continue_returns(materialize(bars), warehouse.read(BARS))
-    return conform_bars(linked).select(*BARS.names)
+    return label_bars(linked).select(*BARS.names)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.conventions import OHLCV, SERIES
+from tickframe.conventions import OHLCV, SERIES, STOCK_VENDOR
 from tickframe.functions.dates import load_time
 from tickframe.functions.parsing import read_text, truncate
 from tickframe.jobs.outcome import Outcome, facts_of
@@ -22,6 +24,8 @@ from tickframe.storage.exports import export_list
 from tickframe.storage.layouts import BARS, DAILY_BARS
 from tickframe.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 HISTORY_SUFFIX = "_ohlcv_5y.csv"
 
 
@@ -32,7 +36,7 @@ def load_staged_csv(warehouse: Warehouse, files: DataFrame, asset_class: str | N
     listed under `failed_files`.
     """
     staged, folder = under(files, "staged", asset_class), warehouse.run_folder("staged_csv")
-    lines = conform_bars(csv_files.read_bars_csv(staged))
+    lines = conform_bars(csv_files.read_bars_csv(staged)).fillna({"data_source": STOCK_VENDOR})
     inserted = warehouse.insert_if_absent(BARS, materialize(first_by(lines.filter("readable"), BARS.key, FILE_ORDER)))
     counts = load_audit(lines, inserted, ["path"])
     audit = materialize(
@@ -53,6 +57,16 @@ def load_staged_csv(warehouse: Warehouse, files: DataFrame, asset_class: str | N
     return Outcome(audit, folder, facts)
 
 
+def reload_staged_csv(warehouse: Warehouse, files: DataFrame) -> Outcome:
+    """`load_staged_csv`, which passes only if the bar table then has grown by the rows that the audit counts."""
+    before, load = warehouse.read(BARS).count(), load_staged_csv(warehouse, files)
+    if load.rows.isEmpty():
+        log.warning("Nothing is staged")
+    profile = facts_of(warehouse.read(BARS).agg(*extent()))
+    passed = profile["records"] == before + (load.facts["inserted"] or 0)
+    return Outcome(load.rows, load.folder, {**load.facts, **profile}, passed)
+
+
 def load_staged_parquet(warehouse: Warehouse, root: str) -> Outcome:
     """Insert the new bars of all Parquet files under `root`, and describe each series that they touch.
 

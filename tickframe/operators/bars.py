@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.conventions import DAY, HOUR, MINUTE, SERIES
@@ -35,6 +35,11 @@ def so_far() -> WindowSpec:
     return by_day().rowsBetween(Window.unboundedPreceding, 0)
 
 
+def series_span() -> Column:
+    """The first day of the piece of its series that a bar is handled with: a month of minutes, or else a year."""
+    return F.when(F.col("timeframe") == MINUTE, F.trunc("ts", "month")).otherwise(F.trunc("ts", "year"))
+
+
 def all_timeframes(daily_bars: DataFrame, intraday_bars: DataFrame) -> DataFrame:
     return combine_bars(daily_bars.withColumn("timeframe", F.lit(DAY)), intraday_bars)
 
@@ -62,8 +67,7 @@ def bar_returns(bars: DataFrame, basis: str = "close") -> DataFrame:
     Each close is measured from the column `basis` of the bar before.
     """
     close, previous = F.col("close"), F.col("previous_close")
-    span = F.when(F.col("timeframe") == MINUTE, F.trunc("ts", "month")).otherwise(F.trunc("ts", "year"))
-    linked = with_previous(bars, SERIES, "ts", span, {"previous_close": basis})
+    linked = with_previous(bars, SERIES, "ts", series_span(), {"previous_close": basis})
     derived = {
         "returns": simple_return(close, previous),
         "log_returns": log_return(close, previous),

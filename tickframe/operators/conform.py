@@ -76,9 +76,12 @@ def whole_volume() -> Column:
 
 def conform_bars(bars: DataFrame) -> DataFrame:
     """Fill in what the bar table requires: whole volumes, class and index labels, and the load time."""
+    return label_bars(bars).withColumn("volume", whole_volume())
+
+
+def label_bars(bars: DataFrame) -> DataFrame:
     return bars.withColumns(
         {
-            "volume": whole_volume(),
             "asset_class": F.coalesce("asset_class", F.lit(UNKNOWN)),
             "index_membership": F.coalesce("index_membership", F.lit(UNKNOWN)),
             "inserted_at": load_time(),

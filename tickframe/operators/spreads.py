@@ -14,13 +14,18 @@ from tickframe.operators.arrays import chunks, ratio, to_batch
 from tickframe.operators.ordering import with_rank
 from tickframe.operators.tiles import Tile, Tiles
 
+# What makes a pair a signal: shared days, correlation of prices, stretch of their ratio, and its half-life in days.
+MIN_DAYS, MIN_CORRELATION, MIN_Z_SCORE, MAX_HALF_LIFE = 30, 0.7, 1.5, 30
+
 _RATIO_FIGURES = ("ratio_mean", "ratio_std", "ratio_last", "z_score", "reversion_slope")
 _SCHEMA = "symbol1 string, symbol2 string, observations bigint, correlation double, " + ", ".join(
     f"{name} double" for name in _RATIO_FIGURES
 )
 
 
-def pair_spread_stats(tiles: Tiles, min_observations: int = 30, min_correlation: float | None = None) -> DataFrame:
+def pair_spread_stats(
+    tiles: Tiles, min_observations: int = MIN_DAYS, min_correlation: float | None = None
+) -> DataFrame:
     """Describe the ratio of each pair's `price`: its level, the z-score of its last value, and its half-life.
 
     `reversion_slope` regresses the ratio's change on its previous value, from the third shared day on. The
@@ -69,7 +74,10 @@ def _describe(ratios: np.ndarray) -> np.ndarray:
 
 
 def pair_signals(
-    tiles: Tiles, min_correlation: float = 0.7, min_z_score: float = 1.5, max_half_life: float = 30
+    tiles: Tiles,
+    min_correlation: float = MIN_CORRELATION,
+    min_z_score: float = MIN_Z_SCORE,
+    max_half_life: float = MAX_HALF_LIFE,
 ) -> DataFrame:
     """Correlated pairs whose price ratio is stretched and reverts fast, the most stretched first.
 
@@ -87,3 +95,52 @@ def pair_signals(
         F.when(F.col("z_score") < 0, "Long").otherwise("Short").alias("signal"),
     )
     return with_rank(signals, stretch.desc(), "symbol1", "symbol2")
+
+
+def pair_trades(tiles: Tiles, max_days: int = 30) -> DataFrame:
+    """Trade the signals that were known at the start of each month, from the pair's first shared day in it.
+
+    A trade has `reverted` once the ratio is back at its earlier mean, and ends in a `timeout` after `max_days`
+    shared days. If the history ends first, it is `open`.
+    """
+
+    def compute(tile: Tile) -> Iterator[pa.RecordBatch]:
+        prices, months = tile.matrix("price"), tile.times.astype("datetime64[us]").astype("datetime64[M]")
+        for cut in np.flatnonzero(months[1:] != months[:-1]) + 1:
+            correlation, days = tile.correlate("price", cut)
+            for pairs in chunks(np.flatnonzero((days >= MIN_DAYS) & (correlation > MIN_CORRELATION)), len(months)):
+                ratios = prices[tile.first[pairs]] / prices[tile.second[pairs]]
+                target, _, _, z_score, slope = _describe(ratios[:, :cut])
+                is_signal = (np.abs(z_score) > MIN_Z_SCORE) & (slope < -math.log(2) / MAX_HALF_LIFE)
+                trades = is_signal & ~np.isnan(ratios[:, months == months[cut]]).all(axis=1)
+                pairs, target, z_score = pairs[trades], target[trades], z_score[trades]
+                direction = -np.sign(z_score)
+                start, end, outcome = _follow(direction[:, None] * (ratios[trades, cut:] - target[:, None]), max_days)
+                legs = np.stack([tile.first[pairs], tile.second[pairs]])
+                growth = prices[legs, cut + end] / prices[legs, cut + start]
+                yield to_batch(
+                    cutoff=np.full(len(pairs), months[cut], "datetime64[D]"),
+                    **tile.names(pairs),
+                    signal=np.where(direction > 0, "Long", "Short"),
+                    z_score=z_score,
+                    target=target,
+                    entry_ts=tile.times[cut + start],
+                    exit_ts=tile.times[cut + end],
+                    outcome=outcome,
+                    trade_return=direction * (growth[0] - growth[1]),
+                )
+
+    schema = (
+        "cutoff date, symbol1 string, symbol2 string, signal string, z_score double, target double, "
+        "entry_ts bigint, exit_ts bigint, outcome string, trade_return double"
+    )
+    return tiles.map(compute, schema).withColumns({name: F.timestamp_micros(name) for name in ("entry_ts", "exit_ts")})
+
+
+def _follow(beyond_target: np.ndarray, max_days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's day of entry, day of exit and outcome. A day that the pair does not share is NaN."""
+    held = np.cumsum(~np.isnan(beyond_target), axis=1) - 1
+    reverts, longest = (beyond_target >= 0) & (held > 0) & (held <= max_days), np.minimum(held[:, -1], max_days)
+    reverted = reverts.any(axis=1)
+    end = np.where(reverted, reverts.argmax(axis=1), (held == longest[:, None]).argmax(axis=1))
+    return (held == 0).argmax(axis=1), end, np.select([reverted, longest == max_days], ["reverted", "timeout"], "open")

@@ -57,9 +57,9 @@ class Tile:
     def names(self, pairs: np.ndarray) -> dict[str, pa.Array]:
         return {"symbol1": self.symbols.take(self.first[pairs]), "symbol2": self.symbols.take(self.second[pairs])}
 
-    def correlate(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+    def correlate(self, column: str, first_days: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's Pearson correlation over the days where both have a value, and the number of those days."""
-        values = self.matrix(column)
+        values = self.matrix(column)[:, :first_days]
         present = ~np.isnan(values)
         # Measured from its median, a series loses fewer digits in the sums, and a stale one is exactly 0.
         median = np.sort(values, axis=1)[np.arange(len(values)), present.sum(axis=1) // 2, None]

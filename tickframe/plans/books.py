@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.conventions import BOOK
 from tickframe.functions.dates import instant
-from tickframe.operators import books, quotes
+from tickframe.operators import books, liquidity, quotes
 from tickframe.plans.inputs import read_tables
 from tickframe.sources.frames import SNAPSHOT_EXCHANGES, audit_frames, merge_feeds
 from tickframe.sources.tables import read_table, stream_table
@@ -113,3 +113,8 @@ def regional_implied_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail spread and feed delay of every exchange and book."""
     return quotes.spread_latency_quantiles(read_table(spark, data_dir, "book_events"))
+
+
+def depth_fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often market orders of 1, 10 and 100 units would fill in each book, and what they would cost."""
+    return liquidity.fill_costs(read_table(spark, data_dir, "book_events"))

@@ -7,14 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.conventions import SERIES
 from tickframe.jobs import etl, file_loads, nightly
 from tickframe.operators.bars import first_loads
+from tickframe.operators.coverage import extent
 from tickframe.plans.inputs import RUN_DATE, daily, read_tables, stored_bars, stored_minutes, warehouse_with
 from tickframe.sources.tables import read_table, stream_table
-from tickframe.storage.layouts import DAILY_BARS, LIVE_BARS, MINUTE_BARS
+from tickframe.storage.layouts import BARS, DAILY_BARS, LIVE_BARS, MINUTE_BARS
 from tickframe.storage.warehouse import Warehouse
 from tickframe.streaming.bars import ingest_bars, live_bars
 
+_FORMATS = ("csv", "parquet")
+
 
 def unified_bar_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table, with returns, that the vendor responses for the whole symbol list give."""
@@ -27,6 +31,24 @@ def staged_csv_load(spark: SparkSession, data_dir: str, asset_class: str | None
     return file_loads.load_staged_csv(Warehouse.scratch(spark), files, asset_class).rows
 
 
+def bar_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each series' bars read back as from CSV and from Parquet, after they are staged and not loaded."""
+    warehouse = Warehouse.scratch(spark)
+    etl.run_bar_etl(warehouse, *read_tables(spark, data_dir, "payloads", "universe"), load=False)
+    as_csv, as_parquet = (etl.staged_bars(warehouse, name).withColumn("format", F.lit(name)) for name in _FORMATS)
+    totals = F.sum("volume").alias("total_volume"), F.sum("close").alias("close_sum")
+    series = as_csv.union(as_parquet).groupBy("format", *SERIES, "asset_class")
+    return series.agg(*extent(), *totals, F.count("returns").alias("with_returns"))
+
+
+def staged_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that reloading the staged CSV files adds to the stored ones."""
+    stored = stored_bars(spark, data_dir)
+    warehouse = warehouse_with(BARS, first_loads(stored))
+    file_loads.reload_staged_csv(warehouse, read_table(spark, data_dir, "bar_files"))
+    return warehouse.read(BARS).join(stored, list(BARS.key), "left_anti").drop("returns", "log_returns")
+
+
 def etf_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table that the fund folder's CSV files give once their absent columns are filled in."""
     return file_loads.load_fund_folder(Warehouse.scratch(spark), read_table(spark, data_dir, "bar_files")).rows

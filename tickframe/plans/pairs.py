@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickframe.conventions import BENCHMARK
 from tickframe.jobs.analytics import store_peer_correlations
 from tickframe.operators import clusters, correlations, spreads
 from tickframe.operators.correlations import with_price
+from tickframe.operators.ordering import with_rank
 from tickframe.operators.tiles import Tiles
 from tickframe.plans.inputs import daily, daily_returns, read_tables
 from tickframe.storage.warehouse import Warehouse
+from tickframe.views import register_views
+
+PAIR_SCREENS = """
+    SELECT explode(array_compact(array(
+               IF(correlation > :threshold, 'high_positive', NULL),
+               IF(:symbol IN (symbol1, symbol2), 'holds_symbol', NULL)
+           ))) AS screen,
+           symbol1, symbol2, correlation, observations
+    FROM correlation_matrix
+"""
 
 
 def _return_tiles(spark: SparkSession, data_dir: str, asset_class: str | None = None) -> Tiles:
@@ -65,3 +78,15 @@ def pair_spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair trades: correlated funds whose price ratio is stretched and reverts quickly."""
     return spreads.pair_signals(_fund_price_tiles(spark, data_dir))
+
+
+def pair_trade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's pair signals, formed from what was known by then, each followed to its exit."""
+    return spreads.pair_trades(_fund_price_tiles(spark, data_dir))
+
+
+def pair_screens(spark: SparkSession, data_dir: str, symbol: str = BENCHMARK) -> DataFrame:
+    """The strongly positive pairs and the pairs that hold one symbol, by SQL over the view `correlation_matrix`."""
+    register_views(spark, data_dir)
+    passed = spark.sql(PAIR_SCREENS, {"symbol": symbol, "threshold": correlations.HIGH_CORRELATION})
+    return with_rank(passed, F.abs("correlation").desc_nulls_last(), "symbol1", "symbol2", within="screen")

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.conventions import BENCHMARK, MINUTE, OHLCV, SERIES
-from tickframe.jobs.analytics import store_rolling_statistics
+from tickframe.jobs.analytics import store_indicators, store_rolling_statistics
 from tickframe.operators import bars, coverage, events, indexes, lookups, rolling
 from tickframe.plans.inputs import RUN_DATE, daily, daily_returns, stored_bars
 from tickframe.sources.tables import read_table
@@ -121,3 +121,8 @@ def index_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's daily return and level, rebuilt from the members that it had at the time."""
     constituents = read_table(spark, data_dir, "index_constituents")
     return indexes.index_daily_returns(daily_returns(spark, data_dir), constituents)
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential averages, MACD, relative strength and on-balance volume at every bar of every timeframe."""
+    return store_indicators(Warehouse.scratch(spark), stored_bars(spark, data_dir)).rows

@@ -12,7 +12,7 @@ from tickframe.operators import coverage, quality
 from tickframe.plans.inputs import RUN_DATE, RUN_TIME, stored_bars, stored_minutes, warehouse_with
 from tickframe.sources.tables import read_table
 from tickframe.storage.database import Connection
-from tickframe.storage.layouts import MINUTE_BARS
+from tickframe.storage.layouts import BARS, MINUTE_BARS
 from tickframe.storage.warehouse import Warehouse
 
 
@@ -98,3 +98,8 @@ def database_round_trip(
     connection = Connection(url) if url else Connection.from_session(spark)
     connection = replace(connection, parallelism=parallelism or connection.parallelism)
     return upkeep.copy_to_database(read_table(spark, data_dir, "daily_bars"), connection, "daily_bars_copy").rows
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows before and after the store is cut to one row per bar, with its copies and conflicts."""
+    return upkeep.compact_store(warehouse_with(BARS, stored_bars(spark, data_dir))).rows

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.conventions import OHLCV, SERIES
+from tickframe.conventions import DAY, OHLCV, SERIES
 from tickframe.operators import quality
 from tickframe.operators.funds import fund_fees
-from tickframe.plans.inputs import RUN_DATE, read_tables
+from tickframe.operators.reconciliation import reconcile
+from tickframe.plans.inputs import RUN_DATE, daily, read_tables
 from tickframe.sources import payloads
 from tickframe.sources.tables import read_table
 from tickframe.sources.universe import expand_universe
@@ -60,3 +61,10 @@ def bar_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vendor delivers each listed symbol's end-of-day history, and how the last attempt ended."""
     return quality.available_symbols(*read_tables(spark, data_dir, "universe", "payloads"))
+
+
+def vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars in the vendors' newest answers that the store lacks, or holds with other values."""
+    calls = read_table(spark, data_dir, "payloads").filter(F.col("timeframe") == DAY)
+    fetched = payloads.decode_bars(calls, payloads.DAILY_ENVELOPE, payloads.EOD_LIST, payloads.KLINES)
+    return reconcile(daily(spark, data_dir), fetched)

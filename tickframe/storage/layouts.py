@@ -1,9 +1,11 @@
 """The tables of the warehouse."""
 
+from dataclasses import replace
 from typing import Any
 
 from tickframe.functions.books import LEVELS
 from tickframe.operators.conform import BAR_COLUMNS
+from tickframe.operators.indicators import INDICATOR_COLUMNS
 from tickframe.sources.tables import OHLCV_COLUMNS, SCHEMAS
 from tickframe.storage.exports import EXACT_OPTIONS, FILE_OPTIONS
 from tickframe.storage.table import Table
@@ -20,6 +22,7 @@ BARS = Table(
     period="month",
     split_by=("timeframe",),
 )
+QUARANTINED_BARS = replace(BARS, name="quarantined_bars")
 DAILY_BARS = Table("daily_bars", SCHEMAS["daily_bars"], _BY_DATE, period="month", symbol_buckets=4)
 MINUTE_BARS = Table("minute_bars", SCHEMAS["intraday_bars"], _BY_DATE, period="day")
 VALIDATED_BARS = Table(
@@ -105,6 +108,7 @@ SIGNIFICANT_EVENTS = _stamped(
 )
 RESULT_TABLES = (BETA_RESULTS, CORRELATION_MATRIX, VOLATILITY_METRICS, SIGNIFICANT_EVENTS)
 
+INDICATORS = Table("technical_indicators", INDICATOR_COLUMNS, _BY_SERIES, period="month", split_by=("timeframe",))
 ROLLING_STATISTICS = Table(
     "rolling_statistics",
     "symbol string, ts timestamp, window_days int, mean_return double, std_dev double, sharpe_ratio double, "

@@ -35,7 +35,8 @@ def register_views(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     - `beta_results`, `correlation_matrix`, `volatility_metrics` and `significant_events`
 
     Given a warehouse, `bars` and `quotes` are what its jobs have stored and the last four are its latest run, each
-    as soon as the warehouse has any. Views that are computed always follow from `bars`.
+    as soon as the warehouse has any. Views that are computed always follow from `bars`. All stored runs of a result
+    are under its name followed by `_runs`.
     """
 
     def holds(*tables: Table) -> bool:
@@ -62,6 +63,7 @@ def register_views(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     )
     if holds(*RESULT_TABLES):
         views.update({table.name: latest_run(warehouse, table) for table in RESULT_TABLES})
+        views.update({f"{table.name}_runs": warehouse.read(table) for table in RESULT_TABLES})
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
