@@ -9,6 +9,7 @@ from tests.llm.support import collected, documents, odd_rows, prose, stored, wor
 from tests.support import frame, records
 from tickframe.llm import queries
 from tickframe.llm.mixing import cyclic_weights, mix_sources
+from tickframe.llm.totals import with_group_total
 
 
 def targets_of(rows: list[dict]) -> dict[str | None, float]:
@@ -68,6 +69,27 @@ def test_odd_rows_are_all_accounted_for_and_only_the_seed_changes_the_mix(spark)
     assert records(reseeded.documents(), "position", "doc_id") != records(first.documents(), "position", "doc_id")
 
 
+@pytest.mark.parametrize(("share", "long_one_taken"), [(0.3, False), (0.9, True)])
+def test_one_long_document_does_not_keep_its_source_from_its_target(spark, share, long_one_taken):
+    sizes = [("lumpy", 600), *[("lumpy", 10)] * 40, *[("even", 10)] * 100]
+    rows = [{"doc_id": n, "text": "word " * size, "source": source} for n, (source, size) in enumerate(sizes)]
+    docs, taken = documents(spark, rows), Counter()
+    for row in collected(mix_sources(docs, cyclic_weights(docs, [1]), share).usage()):
+        taken[row["source"]] += row["taken"]
+        assert row["size"] == 10 or row["taken"] == 600 * long_one_taken
+    assert taken == {"lumpy": 1000 * share, "even": 1000 * share}
+
+
+def test_running_totals_carry_over_the_ranges_of_a_hot_group(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(500).selectExpr("id", "IF(id % 5 = 0, id % 7, 3) AS queue")
+    totals = Counter()
+    for row in collected(with_group_total(rows, rows["id"], "queue", ["id"], "total").orderBy("id")):
+        totals[row["queue"]] += row["id"]
+        assert row["total"] == totals[row["queue"]]
+    assert totals.total() == sum(range(500))
+
+
 def test_a_source_without_a_weight_is_left_out_and_supply_limits_the_budget(spark):
     given = [{"source": "rare", "weight": 1}, {"source": "a", "weight": 0}]
     weights = frame(spark, "source string, weight double", given)
@@ -80,9 +102,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert collected(mix.usage()) == collected(mix.documents()) == []
 
 
-def test_the_report_comes_within_a_document_of_each_target(spark, sample_dir):
+def test_the_report_comes_within_two_percent_of_each_target(spark, sample_dir):
     report, taken = collected(queries.source_mix_report(spark, sample_dir)), Counter()
     for row in report:
         taken[row["source"]] += row["taken"]
     for source, target in targets_of(stored(sample_dir, "documents")).items():
         assert abs(taken[source] - target) <= max(row["size"] for row in report if row["source"] == source)
+        assert taken[source] == pytest.approx(target, rel=0.02)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.corpus import WORD, row_key, whole_text
-from tickframe.llm.totals import with_total_before
+from tickframe.llm.totals import with_group_total, with_total_before
 from tickframe.operators.ordering import with_rank
 from tickframe.session import materialize, unique_name
 
@@ -54,12 +55,17 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> Mix:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, tolerance: float = 0.01, seed: int = 0
+) -> Mix:
     """Mix whole documents up to a budget of `share` times the words of the corpus.
 
     `weights` has one row of (source, weight) per source; a source without a positive weight is left out. No
     document is taken more than `max_epochs` times, and what a source cannot supply is shared out by weight again.
 
+    The shuffled order gives way only where a source would fall short by more than `tolerance` of its target: a long
+    document that it cannot do without opens its last epoch, and one that does not fit is passed by shorter ones.
+
     Null is a source like any other. Null and empty texts have size 0 and are never taken. Repeated rows are
     separate documents; rows equal in id, source and text are interchangeable. Ties go by source, id and text, so
     the mix depends on `seed` alone and not on how the input is partitioned.
@@ -76,18 +82,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epo
     )
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
 
-    # With all queues laid end to end, a source's own running total is the overall one less the queues before it.
     target = _targets(sources, budget, max_epochs)
     epochs = F.ceil(target / F.greatest("source_size", F.lit(1))).cast("int")
-    sources = sources.withColumns({"target": target, "epochs": epochs})
-    sources = with_total_before(sources, F.col("source_size") * F.col("epochs"), ["queue"], "earlier_queues")
-    members = sized.join(materialize(sources), "queue")
+    members = sized.join(sources.withColumns({"target": target, "epochs": epochs}), "queue")
 
     turns = members.filter("size > 0 AND epochs > 0").withColumn("epoch", F.expr("explode(sequence(0, epochs - 1))"))
-    turns = turns.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key"))
-    turns = with_total_before(turns, F.col("size"), ["queue", "epoch", "lot", "key", "row"], "earlier")
-    finish = (F.col("earlier") - F.col("earlier_queues") + F.col("size")) / F.col("target")
-    turns = turns.select("row", "key", "size", "epoch", finish.alias("finish"), "queue")
+    without_it = F.expr("epochs * source_size - IF(epoch = epochs - 1, size, 0)")
+    dispensable = without_it >= (1 - tolerance) * F.col("target")
+    lot = F.struct(dispensable, F.xxhash64(F.lit(seed), "epoch", "key")).alias("lot")
+    turns = _queued(turns.select("row", "key", "size", "epoch", "queue", "target", lot), tolerance)
+    turns = turns.select("row", "key", "size", "epoch", F.expr("sent / target AS finish"), "queue")
     schedule = with_total_before(turns, F.col("size"), ["finish", "queue"], "position").drop("queue")
     return Mix(
         docs,
@@ -96,6 +100,30 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epo
     )
 
 
+def _queued(turns: DataFrame, tolerance: float) -> DataFrame:
+    """Add `sent`, the words that a source has sent by the end of each turn.
+
+    A queue is blocked if the turn that crosses its target starts well short of it. The turns behind that still fit
+    then move up, in their shuffled order, and the others lose their place. Only those that move are sorted again.
+    """
+    waiting, settled = turns.withColumn("start", F.lit(0)), []
+    while True:
+        queued = with_group_total(waiting, F.col("size"), "queue", ["epoch", "lot", "key", "row"], "sent")
+        queued = materialize(queued.withColumn("sent", F.expr("start + sent")).drop("start"))
+        blocked = materialize(
+            queued.filter("sent > target")
+            .groupBy("queue", "target")
+            .agg(F.expr("min(sent - size) AS start"), F.min("size").alias("shortest"))
+            .filter((F.col("start") < (1 - tolerance) * F.col("target")) & F.expr("start + shortest <= target"))
+            .select("queue", "start")
+        )
+        if blocked.isEmpty():
+            return reduce(DataFrame.unionByName, settled, queued)
+        marked = queued.join(blocked, "queue", "left")
+        settled.append(marked.filter("sent <= target OR start IS NULL").drop("start"))
+        waiting = marked.filter("sent > target AND start + size <= target").drop("sent")
+
+
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> Column:
     """Water-filling: raise the words per unit of weight until no further source runs out."""
     supply, weight = max_epochs * F.col("source_size"), F.col("weight")

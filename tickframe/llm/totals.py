@@ -1,4 +1,4 @@
-"""Running totals over a whole table, without passing the table through one task."""
+"""Running totals that pass neither a table nor one of its groups through one task."""
 
 from __future__ import annotations
 
@@ -19,3 +19,17 @@ def with_total_before(rows: DataFrame, amount: Column, order: Sequence[str], nam
     before_range = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), F.col("range"))
     inside = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, before_range + F.sum(amount).over(inside) - amount).drop("range")
+
+
+def with_group_total(rows: DataFrame, amount: Column, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the sum of `amount` over a row and the earlier rows of its `group`, which must not be null.
+
+    A range sort cuts large groups into parts. Only the first group of a range can have begun in another, so the
+    totals that are carried over, and broadcast, are at most one for each range.
+    """
+    ranged = materialize(rows.repartitionByRange(group, *order).withColumn("range", F.spark_partition_id()))
+    earlier_parts = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("range", group).agg(F.sum(F.sum(amount)).over(earlier_parts).alias("carried"))
+    parts = ranged.join(F.broadcast(materialize(carried.dropna(subset="carried"))), ["range", group], "left")
+    inside = Window.partitionBy("range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return parts.withColumn(name, F.zeroifnull("carried") + F.sum(amount).over(inside)).drop("range", "carried")
