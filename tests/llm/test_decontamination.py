@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.support import assert_same_rows, frame
 from tickframe.llm import queries, sql
 from tickframe.llm.corpus import SCHEMAS, read_corpus_table
 from tickframe.llm.decontamination import decontaminate
+from tickframe.session import shared_folder
 
 
 def tokens(text: str | None) -> list[str]:
@@ -64,5 +66,19 @@ def test_the_corpus_is_searched_once_and_not_shuffled(spark, sample_dir):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_a_benchmark_of_several_blocks_gives_the_same_and_stores_no_copy_of_the_corpus(spark, sample_dir):
+    tables = [read_corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark")]
+
+    def stored_files() -> dict[Path, int]:
+        return {path: path.stat().st_size for path in Path(shared_folder(spark)).rglob("part-*")}
+
+    at_once, before = decontaminate(*tables), stored_files()
+    in_blocks = decontaminate(*tables, block_characters=16_000)
+    added = sum(size for path, size in stored_files().items() if path not in before)
+    expected = collected(at_once.orderBy("doc_id"))
+    assert collected(in_blocks.orderBy("doc_id")) == expected
+    assert added < sum(len(row["text"]) for row in expected) / 4
+
+
 def test_the_report_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.contamination_report(spark, sample_dir), by_sql(sample_dir, sql.CONTAMINATION_REPORT))

@@ -1,13 +1,13 @@
 """Finding and removing the passages of a benchmark from training texts.
 
-The corpus is never shuffled. Each task cuts its documents into shards, builds an FM-index over the words of a
-shard, and searches it for all phrases of the benchmark.
+Each task cuts its documents into shards, builds an FM-index over the words of a shard, and searches it for all
+phrases of the benchmark. The corpus is searched where it lies, and no copy of it is stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.corpus import row_key
 from tickframe.llm.expressions import replace_spans
 from tickframe.llm.fm_index import FMIndex
+from tickframe.llm.joins import annotate
 from tickframe.llm.tokens import Words, piecewise
 from tickframe.llm.totals import with_total_before
 from tickframe.operators.arrays import offsets_of, ranges
@@ -46,17 +48,32 @@ def decontaminate(
     end), and `clean_text` is the text without them. `item_ids` are the items found, as sorted distinct strings.
 
     The benchmark is broadcast in blocks of at most `block_characters` plus one item, and each block takes one pass.
+    Between passes only the hits are kept, and only documents that may have one are shuffled to meet them.
 
     Null texts have no words, on either side, and stay null. An item with a null id hits words but is not listed.
     Rows are searched alone, so repeated rows get the same answer.
     """
+    *first_blocks, last_block = _blocks(benchmark, block_characters)
+    nothing = F.struct(F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids"))
     name = unique_name("found")
     found = F.col(name)
-    nothing = F.struct(F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids"))
+
+    def search(items: DataFrame, earlier: Column) -> Column:
+        return _search(docs, _Phrases.of(items.toArrow(), window), earlier, shard_bytes)
+
+    def hits(items: DataFrame) -> DataFrame:
+        unless_clean = F.filter(F.array(search(items, nothing)), lambda result: F.size(result["spans"]) > 0)
+        searched = docs.select(row_key().alias("key"), F.explode(unless_clean).alias(name))
+        return materialize(searched.distinct())
+
+    def pooled(results: Column) -> dict[str, Column]:
+        return {name: F.struct(*(F.flatten(results[field]).alias(field) for field in ("spans", "item_ids")))}
+
     rows = docs.withColumn(name, nothing)
-    for number, items in enumerate(_blocks(benchmark, block_characters)):
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn(name, _search(docs, _Phrases.of(items, window), found, shard_bytes))
+    if first_blocks:
+        earlier_hits = reduce(DataFrame.union, map(hits, first_blocks))
+        rows = annotate(docs, row_key(), earlier_hits.groupBy("key").agg(F.collect_list(name)), pooled)
+    rows = rows.withColumn(name, search(last_block, found))
 
     none = F.lit(0).cast("bigint")
     columns = {
@@ -69,13 +86,13 @@ def decontaminate(
     return rows.withColumns(columns).drop(name)
 
 
-def _blocks(benchmark: DataFrame, max_characters: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, max_characters: int) -> list[DataFrame]:
     """The items in blocks of bounded size. An empty benchmark is one empty block."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
     items = with_total_before(items, F.length("text") + 1, ["item_id", "text"], "before")
     items = materialize(items.withColumn("block", F.floor(F.col("before") / max_characters)))
-    for (block,) in sorted(items.select("block").distinct().collect()) or [(0,)]:
-        yield items.filter(F.col("block") == block).toArrow()
+    blocks = sorted(items.select("block").distinct().collect()) or [(0,)]
+    return [items.filter(F.col("block") == block) for (block,) in blocks]
 
 
 @dataclass(frozen=True)
