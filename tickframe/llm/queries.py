@@ -42,7 +42,7 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in each document, and the terms that would give them away."""
-    found = personal_data.sanitize(_documents(spark, data_dir))
+    found = personal_data.sanitize(read_corpus_table(spark, data_dir, "documents"))
     spans = F.col("spans")
     return found.select("doc_id", *_span_digest(spans, personal_data.DETECTORS), _count(spans, "kind", "term"))
 
@@ -55,7 +55,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and broken rules. `base_failed` marks those that are too short or too repetitive."""
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
-    return apply_quality_rules(_documents(spark, data_dir)).select(
+    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),
         (F.col("kept") & ~base_failed).alias("kept"),
@@ -65,7 +65,8 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document and how many look live. A document is a repository, its source the owner."""
-    found = credentials.scan_secrets(_documents(spark, data_dir), repository="doc_id", owner="source")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = credentials.scan_secrets(docs, repository="doc_id", owner="source")
     findings = F.col("findings")
     verdicts = (_count(findings, "verdict", verdict) for verdict in ("live", "example"))
     return found.select("doc_id", *_span_digest(findings, credentials.STRICT_DETECTORS), *verdicts)
