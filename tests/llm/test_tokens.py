@@ -23,12 +23,14 @@ unhurried = settings(deadline=None, derandomize=True)
 
 
 def edit_distance(left: str, right: str) -> int:
-    row = list(range(len(right) + 1))
-    for done, letter in enumerate(left, 1):
-        above, row = row, [done]
-        for place, other in enumerate(right):
-            row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+    """Insertions, deletions, substitutions and swaps of neighbours, by the full table."""
+    far = [[i + j for j in range(len(right) + 1)] for i in range(len(left) + 1)]
+    for i, j in itertools.product(range(len(left)), range(len(right))):
+        ways = [far[i][j] + (left[i] != right[j]), far[i][j + 1] + 1, far[i + 1][j] + 1]
+        if i and j and (left[i - 1], left[i]) == (right[j], right[j - 1]):
+            ways.append(far[i - 1][j - 1] + 1)
+        far[i + 1][j + 1] = min(ways)
+    return far[-1][-1]
 
 
 @unhurried

@@ -23,6 +23,7 @@ def test_context_separates_quotation_from_abuse(spark):
         "you id!ot": True,
         "You 1DIOT!!!": True,
         "you are wrthles": True,
+        "you idoit": True,
         'The sign read "no idiot may enter" in red.': False,
         "Le mot « idiot » vient du grec.": False,
         "He was called an idiot by the crowd.": False,
@@ -39,6 +40,17 @@ def test_context_separates_quotation_from_abuse(spark):
     assert collected(model.score(documents(spark, []))) == []
 
 
+def test_the_hits_explain_the_score(spark):
+    model = ToxicityModel.fit(documents(spark, []), labels(spark, []), terms=["idiot"])
+    texts = [None, 'He said "idiot" once.' + " and so on" * 5 + " You Idoit!", "all calm"]
+    empty, heated, calm = collected(model.score(documents(spark, rows_of(texts), partitions=1)).orderBy("doc_id"))
+    assert empty["hits"] == calm["hits"] == [] and heated["n_hits"] == 2
+    quotation, insult = heated["hits"]
+    assert (quotation["word"], quotation["edits"], quotation["quoted"]) == ("idiot", 0, True)
+    assert (insult["word"], insult["edits"], insult["quoted"]) == ("idoit", 1, False)
+    assert quotation["abuse"] < 0.1 and 0.9 < insult["abuse"] < heated["score"]
+
+
 def test_terms_and_innocent_lookalikes_are_learned(spark):
     chance = random.Random(0)
 

@@ -51,7 +51,7 @@ class Lexicon:
             self.word_lengths[path] |= sum(1 << length for length in range(len(term) - edits, len(term) + edits + 1))
 
     def distances(self, words: pa.Array) -> np.ndarray:
-        """Each word's edit distance to the nearest term that allows it, or -1."""
+        """Each word's edit distance to the nearest term that allows it, or -1. Swapping two neighbours is one edit."""
         lengths = pc.utf8_length(words).to_numpy()
         nearest = np.full(len(words), MAX_EDITS + 1)
         possible = np.flatnonzero(int(self.word_lengths[0]) >> np.minimum(lengths, 31).astype(np.int64) & 1)
@@ -61,21 +61,28 @@ class Lexicon:
         return np.where(nearest > MAX_EDITS, -1, nearest)
 
     def _walk(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
-        """Bit i of `states[e]` says that the path to `node` is within e edits of the word's first i letters."""
+        """Bit i of `states[e]` says that the path to `node` is within e edits of the word's first i letters.
+
+        In `half_swaps[e]`, the path has read letter i early, and needs letter i - 1 next to get there with e + 1.
+        """
         letter_bits, final = self._letter_bits(words, lengths), np.uint32(1) << lengths.astype(np.uint32)
         nearest, word, node = np.full(len(words), MAX_EDITS + 1), np.arange(len(words)), np.zeros(len(words), np.int64)
         states = np.repeat((2 << np.arange(MAX_EDITS + 1, dtype=np.uint32))[:, None] - 1, len(words), axis=1)
+        half_swaps = np.zeros_like(states[1:])
         while len(word):
             fanout = self.n_children[node]
             node = ranges(self.first_child[node], fanout)
             word, before = np.repeat(word, fanout), np.repeat(states, fanout, axis=1)
 
-            states = before << 1 & letter_bits[word * len(self.alphabet) + self.letter[node]]
+            matches = letter_bits[word * len(self.alphabet) + self.letter[node]]
+            states = before << 1 & matches
+            states[1:] |= np.repeat(half_swaps, fanout, axis=1) & matches << 1
             for edits in range(1, MAX_EDITS + 1):
                 states[edits] |= before[edits - 1] | (before[edits - 1] | states[edits - 1]) << 1
             hopeful = np.choose(self.most_edits[node], states) != 0
             alive = np.flatnonzero(hopeful & (self.word_lengths[node] & final[word] != 0))
             word, node, states = word[alive], node[alive], states[:, alive]
+            half_swaps = before[:-1, alive] << 2 & matches[alive]
 
             distance = np.count_nonzero(states & final[word] == 0, axis=0)
             accepted = distance <= self.accepts[node]

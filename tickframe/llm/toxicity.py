@@ -53,6 +53,8 @@ _QUOTATION_WORDS = 40
 
 _PIECE_BYTES = 4 << 20
 
+_SCORED = "score double, n_hits bigint, hits array<struct<word: string, edits: int, quoted: boolean, abuse: double>>"
+
 
 @dataclass(frozen=True)
 class _Tokens:
@@ -122,27 +124,32 @@ class ToxicityModel:
         return replace(untrained, weights=untrained._fitted_weights(sample))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, the probability that the text is toxic, and `n_hits`.
+        """Add `score`, the probability that the text is toxic, with the `hits` behind it and their number `n_hits`.
 
+        A hit is (word, edits, quoted, abuse), in the text's order: `abuse` is its probability given its context.
         A text without hits, such as a null or empty one, gets the background rate. Rows are scored alone.
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            text, features = self._hits(texts, np.full(len(texts), -1))
+            text, word, features = self._hits(texts, np.full(len(texts), -1))
             score = -np.expm1(-_hazard(self.weights, text, features, len(texts)))
-            return pa.StructArray.from_arrays([score, np.bincount(text, minlength=len(texts))], ["score", "n_hits"])
+            named, abuse = dict(zip(PRIOR_WEIGHTS, features.T)), sigmoid(features @ self.weights["features"])
+            fields = [word, named["edits"].astype(np.int32), named["quoted"] > 0, abuse]
+            hits = pa.StructArray.from_arrays(fields, ["word", "edits", "quoted", "abuse"])
+            offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+            columns = [score, np.diff(offsets), pa.ListArray.from_arrays(offsets.astype(np.int32), hits)]
+            return pa.StructArray.from_arrays(columns, ["score", "n_hits", "hits"])
 
-        scored = piecewise(scores, "score double, n_hits bigint", _PIECE_BYTES)
-        return with_fields(docs, scored(F.make_valid_utf8("text")))
+        return with_fields(docs, piecewise(scores, _SCORED, _PIECE_BYTES)(F.make_valid_utf8("text")))
 
-    def _hits(self, texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hit's text and features. A training text's own label is left out of the counts that it sees."""
+    def _hits(self, texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Each hit's text, word and features. A training text's own label is left out of the counts that it sees."""
         tokens = _Tokens.of(texts)
         edits = self.lexicon.distances(tokens.forms)[tokens.form]
         is_hit = edits >= 0
-        text, edits = tokens.text[is_hit], edits[is_hit]
+        text, word, edits = tokens.text[is_hit], tokens.forms.take(tokens.form[is_hit]), edits[is_hit]
 
-        seen = self.spellings.take(pc.index_in(tokens.forms.take(tokens.form[is_hit]), self.spellings["form"]))
+        seen = self.spellings.take(pc.index_in(word, self.spellings["form"]))
         toxic, clean = (
             np.maximum(seen[kind].fill_null(0).to_numpy() - (labels[text] == label), 0)
             for kind, label in (("toxic", 1), ("clean", 0))
@@ -166,7 +173,7 @@ class ToxicityModel:
             "near_other_hits": in_window(place) > 1,
             **{name: in_window(tokens.places(tokens.among(cues.split()), gap)) > 0 for name, cues in CUES.items()},
         }
-        return text[counted], np.column_stack([features[name] for name in PRIOR_WEIGHTS])
+        return text[counted], word.filter(counted), np.column_stack([features[name] for name in PRIOR_WEIGHTS])
 
     def _fitted_weights(self, sample: DataFrame) -> Parameters:
         """The likeliest weights, given the labels and a normal prior around the present ones."""
@@ -174,7 +181,7 @@ class ToxicityModel:
 
         def hits_of(texts: pa.Array, labels: pa.Array) -> pa.Array:
             """Each text's different kinds of hit in a row: how often it has one, and then its features."""
-            text, features = self._hits(texts, labels.to_numpy())
+            text, _, features = self._hits(texts, labels.to_numpy())
             alike, times = np.unique(np.column_stack([text, features]), axis=0, return_counts=True)
             offsets = np.searchsorted(alike[:, 0], np.arange(len(texts) + 1)) * width
             cells = np.column_stack([times, alike[:, 1:]]).astype(np.float32)
