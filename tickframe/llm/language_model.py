@@ -35,9 +35,6 @@ MAX_DISCOUNTED = 5
 
 MAX_BROADCAST = 1 << 19
 
-# There is one shard for so much training text. Smaller shards would only make more and smaller parcels.
-_SHARD_BYTES = 16 << 20
-
 # The hash of the token that ends a text, and that stands as context before its first word.
 _BOUNDARY = 0
 
@@ -113,20 +110,28 @@ class KatzModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 2, folder: str | None = None, max_broadcast: int = MAX_BROADCAST
+        cls,
+        docs: DataFrame,
+        order: int = 2,
+        folder: str | None = None,
+        max_broadcast: int = MAX_BROADCAST,
+        shard_bytes: int = 16 << 20,
     ) -> KatzModel:
         """Count all n-grams up to `order` in all texts, and store the model in the new `folder`.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end for each row; a null
         text is empty. At most `max_broadcast` n-grams of each order are broadcast, which changes no probability.
         A model of no rows knows no word, and gives every text the probability 1.
+
+        There is one shard, and so one task, for `shard_bytes` of text. A large corpus repeats most of its n-grams,
+        so raise it there to keep the shuffles to some tens of thousands of partitions.
         """
         if order < 1:
             raise ValueError("order must be 1 or more.")
         spark, texts = docs.sparkSession, docs.select("text")
         folder = folder or scratch_folder(spark, "language_model")
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = max(spark.sparkContext.defaultParallelism, n_bytes // _SHARD_BYTES)
+        n_shards = max(spark.sparkContext.defaultParallelism, n_bytes // shard_bytes)
         _count_words(texts, n_shards).write.parquet(f"{folder}/words")
 
         model = cls._from_words(spark, folder, n_shards, max_broadcast)
