@@ -23,7 +23,7 @@ from tickframe.llm.mixing import cyclic_weights, mix_sources
 from tickframe.llm.near_duplicates import drop_near_duplicates
 from tickframe.llm.quality_classifier import QualityClassifier
 from tickframe.llm.queries import SCORE_THRESHOLD, SOURCE_WEIGHTS
-from tickframe.session import build_session, scratch_folder
+from tickframe.session import build_session, folder_names, path_exists, scratch_folder, unique_name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,16 +67,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Their results go to a new folder in `spark.checkpoint.dir`."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus_pipeline")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`. Their results go to a new folder in `spark.checkpoint.dir`.
+
+    Given a shared `work_dir`, they go there, and a run over the same data resumes after the last finished stage.
+    Every attempt at a stage has a folder of its own, so what a stopped run left is neither read nor removed.
+    """
+    docs, work_dir = read_corpus_table(spark, sf_dir, "documents"), work_dir or scratch_folder(spark, "corpus_pipeline")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        attempt = _finished_attempt(spark, f"{work_dir}/{name}")
+        if attempt is None:
+            attempt = f"{work_dir}/{name}/{unique_name('attempt')}"
+            stage(spark, docs, sf_dir).write.parquet(attempt)
+        docs = spark.read.parquet(attempt)
     return docs
 
 
+def _finished_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    attempts = (f"{stage_dir}/{name}" for name in sorted(folder_names(spark, stage_dir)))
+    return next((attempt for attempt in attempts if path_exists(spark, f"{attempt}/_SUCCESS")), None)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and the whole row apart, where no column that they add can replace its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
@@ -86,5 +97,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--work", help="a shared folder for the stages' results; name it again to resume a stopped run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    run(build_session(), arguments.data, arguments.work).write.parquet(arguments.output)

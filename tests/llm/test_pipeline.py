@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, collected, documents, odd_rows, prose, rows_of
@@ -54,3 +55,21 @@ def test_planted_faults_go_stage_by_stage(spark, corpus_dir, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, corpus_dir):
     assert collected(corpus_pipeline.run(spark, corpus_dir())) == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch):
+    folder, work_dir, calls = corpus_dir(documents=rows_of("abcd")), str(tmp_path / "work"), []
+
+    def first(spark, docs, data_dir):
+        calls.append("first")
+        return docs.filter("doc_id > 0")
+
+    def second(spark, docs, data_dir):
+        calls.append("second")
+        return docs.filter("doc_id < 3" if calls.count("second") > 1 else F.raise_error("text").cast("boolean"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, folder, work_dir)
+    assert sorted(row["text"] for row in collected(corpus_pipeline.run(spark, folder, work_dir))) == ["b", "c"]
+    assert calls == ["first", "second", "second"]
