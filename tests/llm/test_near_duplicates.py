@@ -70,6 +70,31 @@ def test_large_groups_are_split_without_losing_a_link(spark, monkeypatch):
     assert_groups_match(spark, rows_of([*crowd, *offshoots, *pages, *(f"{page} end" for page in pages[:20])]), 5, 80)
 
 
+def test_the_work_on_a_chain_of_versions_grows_with_its_length(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(dedup, "_BLOCKS_PER_SIDE", 1)
+    compared, linker = spark.sparkContext.accumulator(0), dedup._linker
+
+    def counting_linker(*arguments):
+        link = linker(*arguments)
+
+        def counted(tile):
+            compared.add(sum(tile["probe"].to_pylist()) * len(tile))
+            return link(tile)
+
+        return counted
+
+    def comparisons(length: int) -> int:
+        before = compared.value
+        versions = [" ".join(f"w{n}" for n in range(4 * step, 4 * step + 60)) for step in range(length)]
+        assert_groups_match(spark, rows_of(versions), 1, 80)
+        return compared.value - before
+
+    monkeypatch.setattr(dedup, "_linker", counting_linker)
+    # All pairs of a chain three times as long would be nine times as many.
+    assert comparisons(900) < 4 * comparisons(300)
+
+
 def test_pairs_right_at_the_threshold_reach_the_recall(spark):
     texts = [" ".join(f"w{pair}.{n}" for n in range(first, first + 45)) for pair in range(600) for first in (0, 5)]
     found = dedup.near_duplicates(documents(spark, rows_of(texts)), width=1, threshold=0.8, recall=0.9)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.chosen_paths import Forest, candidate_groups
+from tickframe.llm.chosen_paths import Forest, find_candidates
 from tickframe.llm.components import connected_components, least_reachable
 from tickframe.llm.corpus import row_key
 from tickframe.llm.joins import join_per_key, sift
@@ -52,8 +52,10 @@ def near_duplicates(
 
     originals = sets.select("id", "check", F.col("key.doc_id").alias("root"))
     copies = usable.select("id", "check", "key.doc_id").join(originals, ["id", "check"]).select("doc_id", "root")
-    candidates = materialize(candidate_groups(sets, forest, seed).join(sets.select("id", "key", "n_bytes"), "id"))
-    links = _confirmed_links(docs, candidates, _linker(width, Fraction(str(threshold)).limit_denominator(10**6)))
+    found = find_candidates(sets, forest, seed)
+    candidates = materialize(found.groups.join(sets.select("id", "key", "n_bytes"), "id"))
+    link = _linker(width, Fraction(str(threshold)).limit_denominator(10**6))
+    links = _confirmed_links(docs, candidates, found.neighbourhoods, link)
     roots = connected_components(links.union(copies).filter("doc_id != root")).toDF("doc_id", "root")
 
     rows = sketches.select("key.doc_id", "n_shingles").join(roots, "doc_id", "left")
@@ -84,45 +86,60 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return rows.select("key", "n_bytes", "sketch.*")
 
 
-def _confirmed_links(docs: DataFrame, candidates: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """(doc_id, root) edges that connect exactly what the links inside each candidate group connect.
+def _confirmed_links(
+    docs: DataFrame, candidates: DataFrame, neighbourhoods: DataFrame, link: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """(doc_id, root) edges that connect whatever the links between candidates connect.
 
     A large group is cut into blocks, and each block gets a copy of the group's most central text. Texts that reach
     this pivot are in one component and need no comparing with each other, so a group of near copies takes linear
-    time. The others are loose, and meet the whole group in tiles.
+    time. The others are loose, and meet their neighbours from the trees in tiles.
     """
-    load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("n_bytes") / BLOCK_BYTES)
     pivot = F.max_by("id", F.struct("centrality", "id")).alias("pivot")
-    plan = candidates.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks"), pivot)
+    plan = candidates.groupBy("group").agg(_parts(1).alias("blocks"), pivot)
     wanted, _ = sift(docs.select(row_key().alias("key"), "text"), F.col("key"), candidates.select("key"))
     texts = materialize(join_per_key(candidates, plan, "group").join(wanted.dropDuplicates(["key"]), "key"))
 
-    def own(parts: Column) -> Column:
-        return F.array(F.pmod("id", parts))
-
-    def every(parts: Column) -> Column:
-        return F.sequence(F.lit(0), parts - 1)
-
-    def dealt(rows: DataFrame, down: Column, across: Column, probe: bool) -> DataFrame:
-        columns = ["group", "id", "key.doc_id", "text", "blocks", "pivot", F.lit(probe).alias("probe")]
-        return rows.select(*columns, F.explode(down).alias("down"), F.explode(across).alias("across"))
-
-    def linked(tiles: DataFrame) -> DataFrame:
+    def linked(seated: DataFrame) -> DataFrame:
+        tiles = seated.select(*_TILE, "id", "key.doc_id", "text", "blocks", "pivot", "probe")
         shuffled = tiles.repartition(task_count(docs.sparkSession), *_TILE)
         return materialize(shuffled.groupBy(*_TILE).applyInArrow(link, _LINKED))
 
-    blocks = F.col("blocks")
-    homes = F.when(F.col("id") == F.col("pivot"), every(blocks)).otherwise(own(blocks))
-    within = linked(dealt(texts, homes, F.array(F.lit(0)), probe=True))
+    homes = _dealt("blocks", everywhere=F.col("id") == F.col("pivot"))
+    within = linked(texts.withColumns({"down": homes, "across": F.lit(0), "probe": F.lit(True)}))
     if within.filter("loose").isEmpty():
         return within.select("doc_id", "root")
+    seats = _tile_seats(candidates.join(within.filter("loose"), "id", "left_semi"), candidates, neighbourhoods)
+    return within.union(linked(texts.drop("group").join(seats, "id"))).select("doc_id", "root")
+
+
+def _tile_seats(loose: DataFrame, candidates: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """(group, down, across, id, probe): tiles in which each loose text meets all that share a neighbourhood with it.
+
+    A group's loose texts are cut into stripes, and a stripe has as many tiles as its own neighbours fill. So the
+    work on a long chain of versions grows with its length, and not with the square of it.
+    """
+    stripe, side = ["group", "down"], _parts(_BLOCKS_PER_SIDE)
+    probes = join_per_key(loose, loose.groupBy("group").agg(side.alias("height")), "group")
+    probes = materialize(probes.select("group", F.pmod("id", "height").alias("down"), "id"))
+    visited = probes.join(neighbourhoods, "id").select(*stripe, "least").distinct()
+    neighbours = visited.join(neighbourhoods, "least").select(*stripe, "id").distinct()
+    targets = materialize(neighbours.join(candidates.select("group", "id", "n_bytes"), ["group", "id"]))
+
+    guests = probes.withColumn("probe", F.lit(True)).union(targets.select(*stripe, "id", F.lit(False)))
+    guests = join_per_key(guests, targets.groupBy(*stripe).agg(side.alias("breadth")), stripe)
+    return guests.select(*stripe, _dealt("breadth", everywhere=F.col("probe")).alias("across"), "id", "probe")
+
+
+def _parts(blocks_each: int) -> Column:
+    """An aggregate: how many parts of so many blocks some texts fill."""
+    return F.ceil(F.sum(F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("n_bytes") / BLOCK_BYTES)) / blocks_each)
+
 
-    loose = texts.join(within.filter("loose"), "id", "left_semi")
-    heights = materialize(loose.groupBy("group").agg(F.ceil(F.sum(load) / _BLOCKS_PER_SIDE).alias("height")))
-    height, breadth = F.col("height"), F.ceil(blocks / _BLOCKS_PER_SIDE)
-    probes = dealt(loose.join(heights, "group"), own(height), every(breadth), probe=True)
-    targets = dealt(texts.filter(blocks > 1).join(heights, "group"), every(height), own(breadth), probe=False)
-    return within.union(linked(probes.union(targets))).select("doc_id", "root")
+def _dealt(parts: str, everywhere: Column) -> Column:
+    """One row for the part that a text falls into, or for each of the `parts` if it goes `everywhere`."""
+    own = F.array(F.pmod(F.xxhash64("id"), parts))
+    return F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col(parts) - 1)).otherwise(own))
 
 
 def _linker(width: int, threshold: Fraction) -> Callable[[pa.Table], pa.Table]:
