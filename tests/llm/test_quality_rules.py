@@ -33,6 +33,13 @@ def test_counts_match_plain_python_on_odd_rows(spark):
     assert all(counts_of(row["text"]).items() <= row.items() for row in found)
 
 
+def test_windows_whose_hashes_collide_are_not_taken_for_repeats(spark):
+    # Among this many windows, some ten pairs agree in 32 bits by chance.
+    text = " ".join(f"w{n}" for n in [*range(300_000), *range(7)])
+    judged = apply_quality_rules(documents(spark, rows_of([text])))
+    assert collected(judged, "n_repeat_words") == [{"n_repeat_words": 14}]
+
+
 def test_each_rule_names_what_it_rejects(spark):
     cases = {
         GOOD: [],

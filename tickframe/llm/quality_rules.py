@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -105,23 +105,34 @@ def _counts(text: Column, stop_words: Sequence[str], window: int) -> Column:
 
 
 def _repeated_words(words: Column, window: int) -> Column:
-    """Sorting the windows puts equal ones side by side. A text whose windows all differ is spared the sort."""
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
+    """Hashes pick the windows that may repeat, and only those are spelled out and compared."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["phrase"].isin(F.get(ordered, i - 1)["phrase"], F.get(ordered, i + 1)["phrase"])
+    def hashed(first: Column, start: Column) -> Column:
+        return F.xxhash64(first, *(F.get(words, start + n) for n in range(1, window)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, window)).alias("phrase"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         new_words = F.transform(found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(window)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    def count(phrases: Column) -> Column:
-        ordered = F.sort_array(F.arrays_zip(phrases.alias("phrase"), starts.alias("start")))
-        repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(repeats, bind(bind(ordered, repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # A tag has half of the window's hash above its start, since numbers sort faster than structs.
+        tags = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = F.transform(_with_twins(tags, lambda tag: F.shiftright(tag, 32)), spelled)
+        starts = F.sort_array(_with_twins(suspects, lambda suspect: suspect["phrase"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), bind(starts, covered)).otherwise(0)
 
-    all_phrases = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, window)))
-    return F.when(F.size(words) > window, bind(all_phrases, count)).otherwise(0)
+    all_hashes = F.transform(F.slice(words, 1, F.size(words) - window + 1), hashed)
+    return F.when(F.size(words) > window, bind(all_hashes, count)).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one shares. Sorting them must put equal keys side by side."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: key(entry).isin(*(key(F.get(ordered, i + n)) for n in (-1, 1))))
+
+    return bind(F.sort_array(entries), twins)
