@@ -64,6 +64,12 @@ def test_ownership_separates_examples_from_leaks(spark):
         assert (row["redacted_text"], verdicts) == cases[row["text"]][1:]
 
 
+def test_every_known_prefix_is_found_in_a_text_with_nothing_else(spark):
+    tokens = [prefix + "q1W2e3R4t5Y6u7I8o9" for prefix in ("ghp_", "xoxb-", "sk_live_", "AIza")]
+    found = collected(scan_secrets(documents(spark, rows_of(tokens))), "redacted_text")
+    assert found == [{"redacted_text": "[SECRET]"}] * len(tokens)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert collected(scan_secrets(documents(spark, []))) == []
 

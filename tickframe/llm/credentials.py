@@ -19,15 +19,21 @@ _URL_LOGIN = r"://[^\s:/@]++:([^\s:/@]++)@"
 
 # Shapes that are always reported, whoever holds them.
 STRICT_DETECTORS = (
-    Detector("assign", _ASSIGNMENT, lambda match: F.regexp_extract(match, _ASSIGNMENT, 2), lambda x: F.length(x) >= 6),
-    Detector("access", "AKIA[A-Z0-9]{16,}"),
+    Detector(
+        "assign",
+        _ASSIGNMENT,
+        lambda match: F.regexp_extract(match, _ASSIGNMENT, 2),
+        lambda value: F.length(value) >= 6,
+        clues=(":", "="),
+    ),
+    Detector("access", "AKIA[A-Z0-9]{16,}", clues=("AKIA",)),
     Detector("hex", "[0-9a-f]{24,}"),
 )
 
 # Shapes that are too common to report unless the corpus shows them to be one owner's own.
 LOOSE_DETECTORS = (
-    Detector("prefixed", r"(?:gh[pousr]_|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{16,}"),
-    Detector("url_login", _URL_LOGIN, lambda match: F.regexp_extract(match, _URL_LOGIN, 1)),
+    Detector("prefixed", r"(?:gh[pousr]_|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{16,}", clues=("_", "xox", "AIza")),
+    Detector("url_login", _URL_LOGIN, lambda match: F.regexp_extract(match, _URL_LOGIN, 1), clues=("://",)),
     Detector("opaque", "[A-Za-z0-9+_-]{32,}", accepts=lambda x: x.rlike("[a-z]") & x.rlike("[A-Z]") & x.rlike("[0-9]")),
 )
 

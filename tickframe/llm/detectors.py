@@ -16,21 +16,24 @@ class Detector:
     """One kind of finding.
 
     `identity` reduces a match of the Java `pattern` to what makes two findings the same. A match whose identity
-    fails `accepts` is dropped, and no shorter match is tried in its place.
+    fails `accepts` is dropped, and no shorter match is tried in its place. If there are `clues`, every match must
+    contain one of them, and texts that have none are not searched.
     """
 
     kind: str
     pattern: str
     identity: Callable[[Column], Column] = lambda match: match
     accepts: Callable[[Column], Column] = lambda identity: F.lit(True)
+    clues: tuple[str, ...] = ()
 
 
 def detect(text: Column, detectors: Sequence[Detector]) -> Column:
     """(start, rank, end, kind, identity) of all findings. `rank` is the detector's place in the list."""
 
     def findings(rank: int, detector: Detector) -> Column:
+        searched = F.coalesce(*(F.when(text.contains(clue), text) for clue in detector.clues), F.lit(""))
         found = F.transform(
-            find_spans(text, detector.pattern),
+            find_spans(searched if detector.clues else text, detector.pattern),
             lambda span: F.struct(
                 span["start"].alias("start"),
                 F.lit(rank).alias("rank"),
