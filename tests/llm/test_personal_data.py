@@ -4,8 +4,10 @@ All names, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 from tests.llm.support import collected, documents, executed_plan, odd_rows, prose, rows_of, stored
 from tickframe.llm import queries
@@ -68,8 +70,8 @@ def test_terms_that_point_to_an_entity_are_hidden_everywhere(spark):
     cases = {
         "the Ruvonen office: jo@mail.example": "the ru… office: [EMAIL]",
         "the Jo@Mail.example, ask RUVONEN or Zwyx": "the [EMAIL], ask ru… or [REMOVED]",
-        f"the ruvonen zwyx jo@mail.example{far} distant": f"the ru… [REMOVED] [EMAIL]{far} distant",
-        f"the ruvonen jo@mail.example{far} distant": f"the ru… [EMAIL]{far} distant",
+        f"the ruvonen zwyx jo@mail.example{far} distant": f"the ru… [REMOVED] [EMAIL]{far} [REMOVED]",
+        f"the ruvonen jo@mail.example{far} distant": f"the ru… [EMAIL]{far} [REMOVED]",
         "the word Ruvonen without any address": "the word ru… without any address",
         "the copied once only 10.1.1.1": "the copied once only [IP]",
     }
@@ -78,6 +80,38 @@ def test_terms_that_point_to_an_entity_are_hidden_everywhere(spark):
     assert {row["text"]: row["sanitized_text"] for row in found if row["text"] != row["sanitized_text"]} == cases
 
 
+def test_terms_match_a_count_of_all_pairs_in_whole_texts(spark):
+    chance, body = random.Random(2), " the" * 60
+    names = [f"name{letter}" for letter in "abcdefghijklmnopqrst"]
+    texts = [f"the {n}" for n in range(300)]
+    for person, name in enumerate(names):
+        for n in range(chance.randint(1, 6)):
+            heading = chance.choice([name, name, name.upper(), chance.choice(names)])
+            texts += [f"{heading} {n}{body} 10.0.0.{person}, 10.0.1.{person}"] * chance.randint(1, 2)
+        texts += [f"the {name}"] * chance.randint(0, 1)
+
+    with_entity, with_term = defaultdict(set), defaultdict(set)
+    for n, text in enumerate(texts):
+        for _, start, end in entities_of(text):
+            with_entity[text[start:end]].add(n)
+        for term in re.findall("[a-z]{3,}", text.lower()):
+            with_term[term].add(n)
+    expected = {
+        term
+        for term, users in with_term.items()
+        for holders in with_entity.values()
+        if len({texts[n] for n in users & holders}) >= 2
+        and math.log(len(users & holders) / len(users)) > 0.05 * math.log(len(holders) / len(texts))
+    }
+    assert expected and expected < set(names)
+
+    found = collected(sanitize(documents(spark, rows_of(texts))), "text", "spans")
+    assert len(found) == len(texts)
+    for row in found:
+        hidden = [row["text"][span["start"] : span["end"]] for span in row["spans"] if span["kind"] == "term"]
+        assert hidden == [word for word in row["text"].split() if word.lower() in expected]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert collected(sanitize(documents(spark, []))) == []
 

@@ -7,7 +7,7 @@ documents of the corpus itself, and terms that give away too much are hidden whe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.parsing import bind
 from tickframe.llm.corpus import row_key, whole_text
 from tickframe.llm.detectors import Detector, detect
-from tickframe.llm.expressions import find_spans, replace_spans, with_slicer
+from tickframe.llm.expressions import find_spans, replace_spans
 from tickframe.llm.joins import annotate, join_per_key, sift
 from tickframe.session import materialize
 
@@ -57,13 +57,12 @@ def sanitize(
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = 0.95,
     min_support: int = 2,
-    reach: int = 100,
 ) -> DataFrame:
     """Add `spans` and `sanitized_text` to every row.
 
     The protected entities are what `detectors` find, and each is generalised to its kind, such as `[EMAIL]`. A term
-    is a run of three letters or more, in any case. It co-occurs with an entity in a document if it stands within
-    `reach` characters. If it does so in `min_support` different texts, and PMI exceeds `max_disclosure` times the
+    is a run of three letters or more, in any case. It co-occurs with an entity in every document that holds both,
+    however far apart. If it does so in `min_support` different texts, and PMI exceeds `max_disclosure` times the
     entity's IC, it becomes a span of kind `term`. It is then cut to its first two letters, or removed if even
     those are rare enough to give the entity away.
 
@@ -71,7 +70,7 @@ def sanitize(
     text has no spans and stays null. Repeated rows count as documents but add no support, and get the same spans.
     """
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    mentions = materialize(texts.select("key", F.inline(_mentions(F.col("text"), detectors, reach))))
+    mentions = materialize(texts.select("key", F.inline(detect(F.col("text"), detectors))))
     revealing = materialize(revealing_terms(texts, mentions, max_disclosure, min_support))
 
     # Positions are costly, so they are worked out only in the documents that hold a revealing term.
@@ -97,25 +96,26 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float
         .agg(F.count("*").alias("with_term"))
     )
 
-    # Equal rows share a key, so the times that one mention is listed are the copies of its document.
-    entity = F.struct("kind", "identity").alias("entity")
-    copies = mentions.groupBy("key", "start", entity, "nearby").agg(F.count("*").alias("copies"))
-    holders = copies.select("key", "entity", "copies").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    pairs = (
-        copies.select("key", "entity", "copies", F.explode("nearby").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count_distinct("key.content").alias("support"))
-        .filter(F.col("support") >= min_support)
-    )
-
     information = F.log(total / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_term"))
+
+    def discloses(with_both: Column) -> Column:
+        return information + F.log(with_both / F.col("with_term")) > max_disclosure * information
+
+    # A pair is in no more documents than either of its parts. What cannot disclose enough even then is not counted.
+    holders = materialize(_holders(mentions, min_support))
+    most = holders.agg(F.max(F.col("with_entity") * F.exp((1 - max_disclosure) * information))).first()[0] or 0
+    candidates = frequencies.filter(F.col("with_term").between(min_support, most + 1))
+    holding, _ = sift(texts, F.col("key.content"), holders.select("content"))
+    terms = holding.select("key.content", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    suspects, _ = sift(terms, F.col("term"), candidates.select("term"))
     risky = (
-        join_per_key(pairs, entities, "entity")
-        .join(frequencies, "term")
-        .filter(disclosed > max_disclosure * information)
+        suspects.distinct()
+        .join(candidates, "term")
+        .join(holders, "content")
+        .filter(discloses(F.least("with_entity", "with_term")))
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+        .filter((F.col("support") >= min_support) & discloses(F.col("with_both")))
         .groupBy("term")
         .agg((max_disclosure * F.min(information)).alias("allowed"))
     )
@@ -131,22 +131,24 @@ def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term))
 
 
-def _mentions(text: Column, detectors: Sequence[Detector], reach: int) -> Column:
-    """The findings of a text, each with the distinct terms that lie wholly within `reach` of it."""
+def _holders(mentions: DataFrame, min_support: int) -> DataFrame:
+    """(entity, content, copies, with_entity) for each different text of the entities that are in `min_support`.
 
-    def with_nearby(found: Column, cut: Callable[[Column, Column], Column]) -> Column:
-        # The text is padded, and each side takes one character too many: a term that touches that one is out of reach.
-        before = F.regexp_replace(cut(found["start"], found["start"] + reach + 1), r"^\p{L}+", "")
-        after = F.regexp_replace(cut(found["end"] + reach + 1, found["end"] + 2 * reach + 2), r"\p{L}+\z", "")
-        return found.withField("nearby", F.array_distinct(_terms(F.concat_ws(" ", before, after))))
-
-    def surround(findings: Column) -> Column:
-        margin = F.lit(" " * (reach + 1))
-        padded = F.concat(margin, text, margin)
-        surrounded = with_slicer(padded, lambda cut: F.transform(findings, lambda found: with_nearby(found, cut)))
-        return F.when(F.size(findings) > 0, surrounded)
-
-    return bind(detect(text, detectors), surround)
+    Entities that are in the very same texts are given away by the same terms, so one stands for all of them. A
+    directory in several versions would otherwise pair each of its addresses with each of its words.
+    """
+    # Equal texts share their content hash, so the times that one mention is listed are the copies of its text.
+    entity = F.struct("kind", "identity").alias("entity")
+    copies = mentions.groupBy("key.content", "start", "rank", entity).agg(F.count("*").alias("copies"))
+    holders = materialize(copies.select("content", "entity", "copies").distinct())
+    entities = (
+        holders.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("support"), F.bit_xor("content").alias("texts"))
+        .filter(F.col("support") >= min_support)
+        .groupBy("texts", "support", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_per_key(holders, entities.select("entity", "with_entity"), "entity")
 
 
 def _place_terms(marks: Column, rank: int) -> Column:
