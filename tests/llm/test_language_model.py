@@ -1,4 +1,4 @@
-"""The sharded model scores as a Katz model in dictionaries does, and its probabilities sum to 1."""
+"""The stored model scores as a Katz model in dictionaries does, and its probabilities sum to 1."""
 
 import math
 import random
@@ -9,7 +9,7 @@ from functools import cache
 import pytest
 
 from tests.llm.support import ascii_lower, collected, documents, odd_rows, prose, rows_of, stored, words_of
-from tickframe.llm import parcels, queries
+from tickframe.llm import queries
 from tickframe.llm.language_model import KatzModel, good_turing_discounts
 
 END = None
@@ -73,8 +73,8 @@ def test_discounts_free_the_mass_of_what_was_seen_once():
 
 
 @pytest.mark.parametrize(("order", "max_broadcast"), [(1, 0), (2, 10_000), (3, 20)])
-def test_a_stored_model_scores_like_one_in_dictionaries(spark, tmp_path, monkeypatch, order, max_broadcast):
-    monkeypatch.setattr(parcels, "BATCH_ROWS", 5000)
+def test_a_stored_model_scores_like_one_in_dictionaries(spark, tmp_path, settings, order, max_broadcast):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     chance = random.Random(0)
     texts = [prose(chance, chance.randint(0, 80)).replace(" ", " the ", 30) for _ in range(900)]
     training, rows = rows_of([*texts[:800], None, "", "A a"]), rows_of(texts[780:]) + odd_rows()
@@ -89,6 +89,23 @@ def test_a_stored_model_scores_like_one_in_dictionaries(spark, tmp_path, monkeyp
         assert sum(probability((*context, word)) for word in vocabulary) == pytest.approx(1, abs=1e-12)
 
 
+def test_counts_and_weights_can_be_read_as_columns(spark, tmp_path):
+    texts = ["a b a b", "A c", None]
+    KatzModel.fit(documents(spark, rows_of(texts)), 2, str(tmp_path))
+    unigrams, bigrams, contexts = (
+        collected(spark.read.parquet(str(tmp_path / table)))
+        for table in ("ngrams/order=1", "ngrams/order=2", "contexts/order=2")
+    )
+    word, probability = {row["w1"]: row["word"] for row in unigrams}, plain_katz(texts, 2)
+    counts = Counter(ngram for text in texts for ngram in ngrams_of(text, 2))
+    assert {(word[row["w1"]], word[row["w2"]]): (row["count"], row["probability"]) for row in bigrams} == {
+        ngram: (count, pytest.approx(probability(ngram))) for ngram, count in counts.items()
+    }
+    assert {word[row["w1"]]: row["weight"] for row in contexts} == {
+        first: pytest.approx(probability((first, "unknown")) / probability(("unknown",))) for first, _ in counts
+    }
+
+
 def test_either_table_may_be_empty(spark):
     model = KatzModel.fit(documents(spark, []))
     assert collected(model.score(documents(spark, []))) == []

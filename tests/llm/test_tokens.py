@@ -12,7 +12,6 @@ from tests.llm.support import ascii_lower, words_of
 from tickframe.llm.components import least_reachable
 from tickframe.llm.fm_index import FMIndex, suffix_array
 from tickframe.llm.lexicon import Lexicon, allowed_edits
-from tickframe.llm.parcels import Rows
 from tickframe.llm.shingles import SIGNATURE_TOKENS, ShingleSets
 from tickframe.llm.tokens import Words, pieces
 from tickframe.operators.arrays import offsets_of, ranges
@@ -106,11 +105,3 @@ def test_signatures_agree_like_independent_draws():
 def test_a_shuffled_chain_is_one_component():
     order = random.Random(0).sample(range(1, 500), 499)
     assert least_reachable(501, np.array([order[:-1], order[1:]])).tolist() == [0, *[1] * 499, 500]
-
-
-@unhurried
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.floats(allow_nan=False)), min_size=1))
-def test_parcels_survive_a_round_trip(pairs):
-    keys, values = zip(*pairs)
-    rows = Rows.unpacked(Rows.of(np.array([keys, keys[::-1]]), np.array(values)).packed())
-    assert rows.keys.tolist() == [list(keys), list(keys[::-1])] and rows.values.tolist() == [list(values)]

@@ -1,4 +1,4 @@
-"""An n-gram language model with Katz backoff (Katz, 1987), whose tables are sharded and never leave the cluster.
+"""An n-gram language model with Katz backoff (Katz, 1987), whose tables are Parquet and are read by joins.
 
     P(w | h) = d(c(h w)) * c(h w) / c(h)          if the n-gram h w was seen, with a Good-Turing discount d
              = backoff(h) * P(w | h shortened)    otherwise
@@ -6,29 +6,27 @@
 Each backoff weight makes its context's probabilities sum to exactly 1. Below the unigrams there is only the
 unknown word, which gets the mass that their discounts free. Nothing is pruned.
 
-An n-gram lives in the shard of its context, so that one visit yields either its probability or the backoff weight.
-A frequent context is spread over several shards. The most frequent n-grams are also broadcast, and so none of
-those that are still sent to a shard is hot.
+The shortened form of a seen n-gram was seen too, so the recursion unrolls into a sum with one join for each order: a
+token's log probability is the log backoff weight of each of its seen contexts, plus the gain of each of its seen
+n-grams, which is log P(w | h) - log(backoff(h) * P(w | h shortened)).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
-from enum import IntEnum
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.parcels import PARCELS, Mail, Rows, batched, deliver, gathered, key_of, open_parcels, post, total
 from tickframe.llm.tokens import Words, pieces
 from tickframe.operators.arrays import ranges
-from tickframe.session import scratch_folder
+from tickframe.session import draft_folder, scratch_folder
 
 # Counts above this are taken to be reliable, and are not discounted.
 MAX_DISCOUNTED = 5
@@ -39,22 +37,6 @@ MAX_BROADCAST = 1 << 19
 _BOUNDARY = 0
 
 
-class _Kind(IntEnum):
-    """What a parcel holds, as keys -> values. A shard reads its tables before the requests."""
-
-    CONTEXTS = 0  # context -> total, backoff weight
-    NGRAMS = 1  # n-gram -> count
-    SCORE = 2  # document, n-gram: add its log probability, backing off as needed
-    BASELINE = 3  # document, word: add its add-one log probability
-    MASS = 4  # longer context, n-gram: add its probability
-    SUMS = 5  # document -> `_DOCUMENT_SUMS`, or context -> total, freed mass, mass in the order below
-
-
-_DOCUMENT_SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
-
-_Messages = Iterator[tuple[_Kind, Rows]]
-
-
 def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
     """The factor for each count up to `MAX_DISCOUNTED` + 1, given how many n-grams have each count.
 
@@ -69,94 +51,64 @@ def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
     return discounts
 
 
-@dataclass(frozen=True)
-class _Sharding:
-    """Where n-grams live. `frequent` holds the counts of the most frequent words by hash, in falling order."""
-
-    n_shards: int
-    n_tokens: int
-    frequent: Broadcast
-
-    def codes(self, hashes: np.ndarray) -> np.ndarray:
-        """A frequent word is named by its rank, which packs into few bytes, and any other by its negative hash."""
-        rank = self.frequent.value.index.get_indexer(hashes)
-        return np.where(rank >= 0, rank, hashes | np.iinfo(np.int64).min)
-
-    def homes(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each context's first shard and its number of shards. It is no more frequent than its rarest word."""
-        counts = np.append(self.frequent.value.to_numpy(), 0)
-        share = counts[np.maximum(contexts, -1)].min(axis=0, initial=self.n_tokens) / max(self.n_tokens, 1)
-        return key_of(contexts) % self.n_shards, np.clip(8 * share * self.n_shards, 1, self.n_shards).astype(np.int64)
-
-    def shards(self, ngrams: np.ndarray) -> np.ndarray:
-        first, spread = self.homes(ngrams[:-1])
-        return (first + key_of(ngrams[-1:]) % spread) % self.n_shards
-
-
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model. Its tables lie in `folder`, as `ngrams` and `contexts` partitioned by order.
+    """A trained model. Its tables lie in `folder`, with one subfolder `order=n` for each order:
 
-    The last three fields have one entry for each order: how many n-grams have each count, the discounts that follow
-    from that, and the count and probability of the most frequent n-grams. N-grams are told apart by 64-bit hashes.
+    - `ngrams`: the words `w1` to `wn`, `count`, `probability` and `gain`. Unigrams are also spelled out, as `word`.
+    - `contexts`: all but the last of those words, `total` and the backoff `weight`.
+
+    Words and n-grams are told apart by 64-bit hashes. The end of a text has the hash 0 and a null `word`.
+    `frequencies` says for each order how many n-grams have each count.
     """
 
     folder: str
-    sharding: _Sharding
-    n_types: int
+    max_broadcast: int
     frequencies: tuple[dict[int, int], ...] = ()
-    discounts: tuple[np.ndarray, ...] = ()
-    frequent: tuple[Broadcast, ...] = ()
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        order: int = 2,
-        folder: str | None = None,
-        max_broadcast: int = MAX_BROADCAST,
-        shard_bytes: int = 16 << 20,
+        cls, docs: DataFrame, order: int = 2, folder: str | None = None, max_broadcast: int = MAX_BROADCAST
     ) -> KatzModel:
         """Count all n-grams up to `order` in all texts, and store the model in the new `folder`.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end for each row; a null
-        text is empty. At most `max_broadcast` n-grams of each order are broadcast, which changes no probability.
+        text is empty. At most `max_broadcast` rows of each table are broadcast, which changes no probability.
         A model of no rows knows no word, and gives every text the probability 1.
-
-        There is one shard, and so one task, for `shard_bytes` of text. A large corpus repeats most of its n-grams,
-        so raise it there to keep the shuffles to some tens of thousands of partitions.
         """
         if order < 1:
             raise ValueError("order must be 1 or more.")
         spark, texts = docs.sparkSession, docs.select("text")
-        folder = folder or scratch_folder(spark, "language_model")
-        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = max(spark.sparkContext.defaultParallelism, n_bytes // shard_bytes)
-        _count_words(texts, n_shards).write.parquet(f"{folder}/words")
-
-        model = cls._from_words(spark, folder, n_shards, max_broadcast)
+        model = cls(folder or scratch_folder(spark, "language_model"), max_broadcast)
         for length in range(1, order + 1):
-            counts = model._count_ngrams(texts, length) if length > 1 else model._unigrams(spark)
-            counts.write.parquet(f"{folder}/ngrams/order={length}")
-            model = model._with_discounts(spark, length)
-            model._backoff_weights(spark, length).write.parquet(f"{folder}/contexts/order={length}")
-            model = model._with_frequent(spark, length, max_broadcast)
-        shape = spark.sql("SELECT ? AS `order`, ? AS n_shards, ? AS max_broadcast", [order, n_shards, max_broadcast])
-        shape.write.parquet(f"{folder}/shape")
+            with draft_folder(spark, "ngram_counts") as draft:
+                (_count_ngrams(texts, length) if length > 1 else _count_words(texts)).write.parquet(draft)
+                counts = spark.read.parquet(draft)
+                model = cls(model.folder, max_broadcast, (*model.frequencies, _frequencies(counts, "count")))
+                model._store_order(counts, length)
+        shape = spark.sql("SELECT ? AS `order`, ? AS max_broadcast", [order, max_broadcast])
+        shape.write.parquet(f"{model.folder}/shape")
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
         """Open a model that `fit` has stored."""
-        order, n_shards, max_broadcast = spark.read.parquet(f"{folder}/shape").first()
-        model = cls._from_words(spark, folder, n_shards, max_broadcast)
-        for length in range(1, order + 1):
-            model = model._with_discounts(spark, length)._with_frequent(spark, length, max_broadcast)
-        return model
+        shape = spark.read.parquet(f"{folder}/shape").first()
+        model = cls(folder, shape["max_broadcast"])
+        tables = (model._table(spark, "ngrams", length) for length in range(1, shape["order"] + 1))
+        return cls(folder, model.max_broadcast, tuple(_frequencies(table, "count") for table in tables))
+
+    @property
+    def order(self) -> int:
+        return len(self.frequencies)
 
     @property
     def n_tokens(self) -> int:
-        return self.sharding.n_tokens
+        return sum(count * n for count, n in self.frequencies[0].items())
+
+    @property
+    def n_types(self) -> int:
+        return sum(self.frequencies[0].values())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_tokens, n_known, base_score, score) for every row, whether its id is null, repeated or neither.
@@ -164,249 +116,161 @@ class KatzModel:
         `score` is the log10 probability of the whole text with its end, and a null text is empty. `n_known` counts
         the tokens seen in training. `base_score` is the score under an add-one unigram model, for comparison.
         """
-        order = len(self.discounts)
-
-        def requests(batches: Iterator[pa.RecordBatch]) -> _Messages:
-            for batch in batches:
-                owners = np.stack([batch["id"].to_numpy(), batch["content"].to_numpy()])
-                yield _Kind.SUMS, _document_sums(owners, copies=1)
-                found = _ngrams(batch["text"], order, self.sharding)
-                for rows in batched(Rows.of(np.vstack([owners[:, text], ngrams])) for text, ngrams in found):
-                    yield from self._ask(_Kind.SCORE, rows.keys[:2], rows.keys[2:])
-                    yield from self._ask(_Kind.BASELINE, rows.keys[:2], rows.keys[-1:])
-
-        def results(mail: Mail) -> Iterator[pa.RecordBatch]:
-            for _, parts in mail:
-                sums = total(parts)
-                yield pa.record_batch([*sums.keys, *sums.values], names=["id", "content", *_DOCUMENT_SUMS])
-
-        # A row is known by its id and a hash of its text, whose lowest bit says that the id is null.
-        content = F.shiftleft(F.xxhash64("text"), 1) + F.col("doc_id").isNull().cast("bigint")
-        owned = docs.select(F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"), content.alias("content"), "text")
-        parcels = owned.mapInArrow(lambda batches: self._send(requests(batches), order), PARCELS)
-        for length in range(order, 0, -1):
-            parcels = self._serve(parcels, length)
-
-        schema = ", ".join(["id bigint", "content bigint", *(f"{name} double" for name in _DOCUMENT_SUMS)])
-        sums = open_parcels(deliver(parcels, self.sharding.n_shards), results, schema)
+        owned = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("content"), "text")
+        parts = (self._score_order(owned, length) for length in range(1, self.order + 1))
+        sums = (
+            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+            .groupBy("doc_id", "content")
+            .agg(*(F.sum(name).alias(name) for name in ("copies", "n_tokens", "n_known", "base_score", "score")))
+        )
         return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-            F.when(F.col("content") % 2 == 0, F.col("id")).alias("doc_id"),
+            "doc_id",
             *((F.col(name) / F.col("copies")).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
             *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
         )
 
-    @classmethod
-    def _from_words(cls, spark: SparkSession, folder: str, n_shards: int, max_broadcast: int) -> KatzModel:
-        """The model without any order yet."""
-        words = spark.read.schema(PARCELS).parquet(f"{folder}/words")
-        frequencies = _count_frequencies(words)
-        frequent = spark.sparkContext.broadcast(_frequent_words(words, _least_count(frequencies, max_broadcast)))
-        n_tokens = sum(count * n for count, n in frequencies.items())
-        return cls(folder, _Sharding(n_shards, n_tokens, frequent), sum(frequencies.values()))
-
-    def _with_discounts(self, spark: SparkSession, length: int) -> KatzModel:
-        frequencies = (*self.frequencies, _count_frequencies(self._table(spark, "ngrams", length)))
-        return replace(self, frequencies=frequencies, discounts=tuple(map(good_turing_discounts, frequencies)))
-
     def _table(self, spark: SparkSession, name: str, length: int) -> DataFrame:
-        return spark.read.schema(PARCELS).parquet(f"{self.folder}/{name}/order={length}")
-
-    def _unigrams(self, spark: SparkSession) -> DataFrame:
-        def recode(mail: Mail) -> Iterator[pa.RecordBatch]:
-            for rows in _all_rows(mail):
-                yield self._post_ngrams(Rows(self.sharding.codes(rows.keys[0])[None], rows.values))
-
-        return open_parcels(spark.read.schema(PARCELS).parquet(f"{self.folder}/words"), recode)
-
-    def _count_ngrams(self, texts: DataFrame, length: int) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (ngrams for batch in batches for _, ngrams in _ngrams(batch["text"], length, self.sharding))
-            return (self._post_ngrams(rows.summed()) for rows in batched(Rows.of(ngrams, 1) for ngrams in found))
-
-        counted = deliver(texts.mapInArrow(count, PARCELS), self.sharding.n_shards)
-        return open_parcels(counted, lambda mail: (self._post_ngrams(total(parts)) for _, parts in mail))
-
-    def _post_ngrams(self, rows: Rows) -> pa.RecordBatch:
-        rows = rows.grouped(0)
-        return post(_Kind.NGRAMS, rows, self.sharding.shards(rows.keys))
-
-    def _backoff_weights(self, spark: SparkSession, length: int) -> DataFrame:
-        """The mass that a context's discounts free, over the mass that the order below gives its unseen words."""
-
-        def requests(mail: Mail) -> _Messages:
-            for rows in _all_rows(mail):
-                counts = rows.values[0]
-                yield _Kind.SUMS, Rows.of(rows.keys[:-1], counts, counts - self._discounted(counts, length), 0).summed()
-                if length > 1:
-                    yield from self._ask(_Kind.MASS, rows.keys[:-1], rows.keys[1:])
-
-        def weigh(mail: Mail) -> Iterator[pa.RecordBatch]:
-            for _, parts in mail:
-                sums = total(parts)
-                count, freed, seen_below = sums.values
-                # A context that frees nothing would rule out every new word, so it is charged one unseen use.
-                unseen = freed == 0
-                weight = (freed + unseen) / (count + unseen) / np.maximum(1 - seen_below, np.finfo(float).eps)
-                first, spread = self.sharding.homes(sums.keys)
-                copies = Rows.of(sums.keys, count + unseen, weight).take(np.repeat(np.arange(len(sums)), spread))
-                yield post(_Kind.CONTEXTS, copies, ranges(first, spread) % self.sharding.n_shards)
-
-        ngrams = self._table(spark, "ngrams", length)
-        parcels = open_parcels(ngrams, lambda mail: self._send(requests(mail), length - 1))
-        parcels = self._serve(parcels, length - 1) if length > 1 else parcels
-        return open_parcels(deliver(parcels, self.sharding.n_shards), weigh)
-
-    def _with_frequent(self, spark: SparkSession, length: int, max_broadcast: int) -> KatzModel:
-        least = _least_count(self.frequencies[length - 1], max_broadcast)
-
-        def select(mail: Mail) -> Iterator[pa.RecordBatch]:
-            for rows in _all_rows(mail):
-                yield self._post_ngrams(rows.take(np.flatnonzero(rows.values[0] >= least)))
-
-        def evaluate(mail: Mail) -> Iterator[pa.RecordBatch]:
-            shard = _Shard(self, length)
-            for kind, parts in mail:
-                shard.load(kind, parts)
-            yield pa.RecordBatch.from_pandas(shard.ngrams.reset_index(names="key"))
-
-        ngrams, contexts = (self._table(spark, name, length) for name in ("ngrams", "contexts"))
-        parcels = open_parcels(ngrams, select).union(contexts)
-        found = open_parcels(deliver(parcels, self.sharding.n_shards), evaluate, "key bigint, count double, p double")
-        frequent = spark.sparkContext.broadcast(found.toArrow().to_pandas().set_index("key"))
-        return replace(self, frequent=(*self.frequent, frequent))
-
-    def _discounted(self, counts: np.ndarray, length: int) -> np.ndarray:
-        return counts * self.discounts[length - 1][np.minimum(counts, MAX_DISCOUNTED + 1).astype(np.int64)]
-
-    def _ask(self, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray) -> _Messages:
-        """Answer the requests for frequent n-grams on the spot, and leave the others to their shards."""
-        sums, missing = self._answer(kind, owners, ngrams, self.frequent[len(ngrams) - 1].value)
-        yield _Kind.SUMS, sums
-        yield kind, Rows.of(np.vstack([owners.take(missing, axis=1), ngrams.take(missing, axis=1)]))
-
-    def _answer(
-        self, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray, table: pd.DataFrame
-    ) -> tuple[Rows, np.ndarray]:
-        """What the n-grams in `table` add to their owners' sums, and the places of the others."""
-        place = table.index.get_indexer(key_of(ngrams))
-        found = np.flatnonzero(place >= 0)
-        owners = owners.take(found, axis=1)
-        value = table["count" if kind == _Kind.BASELINE else "p"].to_numpy()[place[found]]
-        if kind == _Kind.MASS:
-            sums = Rows.of(owners, 0, 0, value).summed()
-        elif kind == _Kind.SCORE:
-            sums = _document_sums(owners, score=np.log10(value))
+        return spark.read.parquet(f"{self.folder}/{name}/order={length}")
+
+    def _is_frequent(self, column: str, frequencies: Mapping[int, int]) -> Column:
+        return (F.col(column) >= _least_count(frequencies, self.max_broadcast)).alias("frequent")
+
+    def _store_order(self, counts: DataFrame, length: int) -> None:
+        """A weight is the mass that a context's discounts free, over what the order below gives its unseen words."""
+        spark, words = counts.sparkSession, _word_columns(length)
+        discounts = F.lit(good_turing_discounts(self.frequencies[length - 1]).tolist())
+        kept = F.col("count") * F.get(discounts, F.least("count", F.lit(MAX_DISCOUNTED + 1)).cast("int"))
+        if length > 1:
+            shorter = self._table(spark, "ngrams", length - 1).select(
+                _key(words[:-1]),
+                self._is_frequent("count", self.frequencies[length - 2]),
+                F.col("probability").alias("below"),
+            )
+            ngrams = _look_up(counts, words[1:], shorter)
         else:
-            sums = _document_sums(owners, n_tokens=1, n_known=1, base_score=self._add_one(value))
-        return sums, np.flatnonzero(place < 0)
-
-    def _serve(self, parcels: DataFrame, length: int) -> DataFrame:
-        """One step of the recursion: the shards of one order answer their requests, or pass them to the order below."""
-
-        def unseen(shard: _Shard, kind: _Kind, owners: np.ndarray, ngrams: np.ndarray) -> _Messages:
-            if kind == _Kind.BASELINE:
-                yield _Kind.SUMS, _document_sums(owners, n_tokens=1, base_score=self._add_one(0))
-            elif kind == _Kind.SCORE:
-                weight = shard.contexts["weight"].reindex(key_of(ngrams[:-1]), fill_value=1).to_numpy()
-                yield _Kind.SUMS, _document_sums(owners, score=np.log10(weight))
-                if length > 1:
-                    yield from self._ask(kind, owners, ngrams[1:])
-
-        def serve(mail: Mail) -> _Messages:
-            shard = _Shard(self, length)
-            for kind, parts in mail:
-                if kind <= _Kind.NGRAMS:
-                    shard.load(kind, parts)
-                elif kind == _Kind.SUMS or (kind == _Kind.BASELINE and length > 1):
-                    yield from ((kind, rows) for rows in parts)
-                else:
-                    for owners, ngrams in (np.split(rows.keys, [-length]) for rows in parts):
-                        sums, missing = self._answer(kind, owners, ngrams, shard.ngrams)
-                        yield _Kind.SUMS, sums
-                        yield from unseen(shard, kind, owners.take(missing, axis=1), ngrams.take(missing, axis=1))
-
-        for name in ("contexts", "ngrams"):
-            parcels = parcels.union(self._table(parcels.sparkSession, name, length))
-        return open_parcels(deliver(parcels, self.sharding.n_shards), lambda mail: self._send(serve(mail), length - 1))
-
-    def _add_one(self, counts: np.ndarray | int) -> np.ndarray:
-        return np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
-
-    def _send(self, messages: _Messages, length: int) -> Iterator[pa.RecordBatch]:
-        """Sums go to the shard of their owner, and requests to that of their n-gram of `length`."""
-        for kind, rows in gathered(messages):
-            if kind == _Kind.SUMS:
-                sums = rows.summed()
-                yield post(kind, sums, key_of(sums.keys) % self.sharding.n_shards)
-            else:
-                yield post(kind, rows, self.sharding.shards(rows.keys[-1 if kind == _Kind.BASELINE else -length :]))
-
-
-class _Shard:
-    """One shard of one order in memory, indexed by hash."""
-
-    def __init__(self, model: KatzModel, length: int) -> None:
-        self.model, self.length = model, length
-        self.contexts = _indexed(np.empty((1, 0), np.int64), total=[], weight=[])
-        self.ngrams = _indexed(np.empty((1, 0), np.int64), count=[], p=[])
-
-    def load(self, kind: int, parts: Iterator[Rows]) -> None:
-        rows = Rows.joined(parts)
-        if kind == _Kind.CONTEXTS:
-            self.contexts = _indexed(rows.keys, total=rows.values[0], weight=rows.values[1])
+            ngrams = counts.withColumn("below", F.lit(1.0))
+
+        # A context that frees nothing would rule out every new word, so it is charged one unseen use.
+        freed = F.sum(F.col("count") - kept)
+        unseen = (freed == 0).cast("int")
+        total = F.sum("count") + unseen
+        left_below = F.greatest(1 - F.sum("below"), F.lit(math.ulp(1))) if length > 1 else F.lit(1)
+        weight = (freed + unseen) / total / left_below
+        contexts = ngrams.groupBy(*words[:-1]).agg(total.alias("total"), weight.alias("weight")).dropna()
+        contexts.write.parquet(f"{self.folder}/contexts/order={length}")
+
+        contexts = self._table(spark, "contexts", length)
+        if length > 1:
+            frequent = self._is_frequent("total", _frequencies(contexts, "total"))
+            ngrams = _look_up(ngrams, words[:-1], contexts.select(_key(words[:-1]), frequent, "total", "weight"))
         else:
-            counts, totals = rows.values[0], self.contexts["total"].reindex(key_of(rows.keys[:-1])).to_numpy()
-            self.ngrams = _indexed(rows.keys, count=counts, p=self.model._discounted(counts, self.length) / totals)
+            total, weight = contexts.first() or (1, 1.0)
+            ngrams = ngrams.withColumns({"total": F.lit(total), "weight": F.lit(weight)})
+        probability = kept / F.col("total")
+        gain = F.log10(probability / F.col("weight") / F.col("below"))
+        ngrams = ngrams.select(*counts.columns, probability.alias("probability"), gain.alias("gain"))
+        ngrams.write.parquet(f"{self.folder}/ngrams/order={length}", compression="zstd")
+
+    def _score_order(self, owned: DataFrame, length: int) -> DataFrame:
+        """What each token's n-gram adds to its document's sums: its gain, and its weight as the next one's context."""
+        spark, words = owned.sparkSession, _word_columns(length)
+        ngrams, score = self._table(spark, "ngrams", length), F.col("gain")
+        if length < self.order:
+            contexts = self._table(spark, "contexts", length + 1).filter(F.col(words[-1]) != _BOUNDARY)
+            ngrams, score = ngrams.join(contexts, words, "left"), score + F.zeroifnull(F.log10("weight"))
+        frequent = self._is_frequent("count", self.frequencies[length - 1])
+        table = ngrams.select(_key(words), frequent, score.alias("score"), "count")
+        found = _look_up(_explode_ngrams(owned, length), words, table)
+        if length > 1:
+            return found.select("doc_id", "content", "score")
+
+        # Every token has the empty context. Every text has one end, which is charged the contexts that open it.
+        unknown, *opening = (self._opening_weight(spark, n) for n in range(1, self.order + 1))
+        is_end = (F.col("w1") == _BOUNDARY).cast("int")
+        return found.select(
+            *("doc_id", "content", is_end.alias("copies"), F.lit(1).alias("n_tokens")),
+            F.col("count").isNotNull().cast("int").alias("n_known"),
+            F.log10((F.zeroifnull("count") + 1) / (self.n_tokens + self.n_types + 1)).alias("base_score"),
+            (F.zeroifnull("score") + unknown + is_end * sum(opening)).alias("score"),
+        )
+
+    def _opening_weight(self, spark: SparkSession, length: int) -> float:
+        """The log backoff weight of the context that stands before the first word of a text."""
+        contexts = self._table(spark, "contexts", length)
+        found = (contexts.filter(F.col(f"w{length - 1}") == _BOUNDARY) if length > 1 else contexts).collect()
+        return math.log10(found[0]["weight"]) if found else 0.0
 
 
-def _indexed(keys: np.ndarray, **columns: np.ndarray | list) -> pd.DataFrame:
-    return pd.DataFrame(columns, index=key_of(keys), dtype=np.float64)
+def _word_columns(length: int) -> list[str]:
+    return [f"w{place}" for place in range(1, length + 1)]
 
 
-def _document_sums(owners: np.ndarray, **values: np.ndarray | float) -> Rows:
-    """Rows of all `_DOCUMENT_SUMS`, with one for each run of equal owners."""
-    starts = np.flatnonzero(np.diff(owners, prepend=~owners[:, :1]).any(axis=0))
-    sums = {name: np.add.reduceat(np.broadcast_to(value, owners.shape[1]), starts) for name, value in values.items()}
-    return Rows.of(owners.take(starts, axis=1), *(sums.get(name, 0) for name in _DOCUMENT_SUMS))
+def _key(words: Sequence[str]) -> Column:
+    return (F.xxhash64(*words) if len(words) > 1 else F.col(words[0])).alias("key")
 
 
-def _all_rows(mail: Mail) -> Iterator[Rows]:
-    return (rows for _, parts in mail for rows in parts)
+def _look_up(rows: DataFrame, words: Sequence[str], table: DataFrame) -> DataFrame:
+    """Left-join `rows`, by the key of their `words`, to a `table` of (key, frequent, values that are not null).
+
+    Its frequent part is broadcast, so that most rows are not shuffled, and none of its keys that are is hot.
+    """
+    rows, values = rows.withColumn("key", _key(words)), table.columns[2:]
+    frequent, rare = (table.filter(F.col("frequent") == wanted).drop("frequent") for wanted in (True, False))
+    probed, hit = rows.join(F.broadcast(frequent), "key", "left"), F.col(values[0]).isNotNull()
+    return probed.filter(hit).unionByName(probed.filter(~hit).drop(*values).join(rare, "key", "left")).drop("key")
 
 
-def _ngrams(texts: pa.Array, length: int, sharding: _Sharding | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Piece by piece: each token's text, and the n-gram that ends in it, as codes or without `sharding` as hashes."""
+def _ngrams(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece: each token's text, and the hashes of the n-gram that ends in it."""
     for piece in pieces(texts):
         words = Words.of(pc.ascii_lower(texts[piece]))
         boundaries = np.append(np.repeat(words.offsets[:-1], length - 1), words.offsets[1:])
         tokens = np.insert(words.hashes().view(np.int64), boundaries, _BOUNDARY)
-        tokens = sharding.codes(tokens) if sharding else tokens
         starts = ranges(words.offsets[:-1] + length * np.arange(len(words.counts)), words.counts + 1)
         text = np.repeat(np.arange(piece.start, piece.stop), words.counts + 1)
         yield text, tokens[starts + np.arange(length)[:, None]]
 
 
-def _count_words(texts: DataFrame, n_shards: int) -> DataFrame:
-    def by_hash(rows: Rows) -> pa.RecordBatch:
-        return post(_Kind.NGRAMS, rows, rows.keys[0] % n_shards)
+def _explode_ngrams(owned: DataFrame, length: int) -> DataFrame:
+    names = ["doc_id", "content", *_word_columns(length)]
 
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, ngrams in _ngrams(batch["text"], length):
+                yield pa.record_batch([batch["doc_id"].take(text), batch["content"].take(text), *ngrams], names=names)
+
+    return owned.mapInArrow(explode, ", ".join(f"{name} bigint" for name in names))
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (Rows.of(tokens, 1) for batch in batches for _, tokens in _ngrams(batch["text"], 1, None))
-        return (by_hash(rows.summed()) for rows in batched(map(Rows.summed, found)))
+        for piece in (batch["text"][run] for batch in batches for run in pieces(batch["text"])):
+            words, counts = pc.value_counts(Words.of(pc.ascii_lower(piece)).strings().cast(pa.string())).flatten()
+            hashes = np.append(Words.of(words).hashes().view(np.int64), _BOUNDARY)
+            spelled = pa.concat_arrays([words, pa.nulls(1, pa.string())])
+            yield pa.record_batch({"w1": hashes, "word": spelled, "count": np.append(counts, len(piece))})
 
-    merged = deliver(texts.mapInArrow(count, PARCELS), n_shards)
-    return open_parcels(merged, lambda mail: (by_hash(total(parts)) for _, parts in mail))
+    counted = texts.mapInArrow(count, "w1 bigint, word string, count bigint")
+    return counted.groupBy("w1", "word").agg(F.sum("count").alias("count"))
 
 
-def _count_frequencies(counts: DataFrame) -> dict[int, int]:
-    """How many n-grams have each count. N tokens allow fewer than the square root of 2N different counts."""
+def _count_ngrams(texts: DataFrame, length: int) -> DataFrame:
+    words = _word_columns(length)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, ngrams in _ngrams(batch["text"], length):
+                groups = pa.table(list(ngrams), names=words).group_by(words, use_threads=False)
+                yield from groups.aggregate([([], "count_all")]).to_batches()
 
-    def tally(mail: Mail) -> Iterator[pa.RecordBatch]:
-        for rows in _all_rows(mail):
-            count, n = np.unique(rows.values[0].astype(np.int64), return_counts=True)
-            yield pa.record_batch({"count": count, "n": n})
+    counted = texts.mapInArrow(count, ", ".join(f"{name} bigint" for name in [*words, "count_all"]))
+    # Equal contexts compress well side by side.
+    return counted.groupBy(*words).agg(F.sum("count_all").alias("count")).sortWithinPartitions("w1")
 
-    return dict(open_parcels(counts, tally, "count bigint, n bigint").groupBy("count").sum("n").collect())
+
+def _frequencies(table: DataFrame, column: str) -> dict[int, int]:
+    """How many rows have each count. N tokens allow fewer than the square root of 2N different counts."""
+    return dict(table.groupBy(column).agg(F.count("*")).collect())
 
 
 def _least_count(frequencies: Mapping[int, int], max_ngrams: int) -> int:
@@ -416,12 +280,3 @@ def _least_count(frequencies: Mapping[int, int], max_ngrams: int) -> int:
         if max_ngrams < 0:
             return count + 1
     return 1
-
-
-def _frequent_words(words: DataFrame, least: int) -> pd.Series:
-    def select(mail: Mail) -> Iterator[pa.RecordBatch]:
-        for rows in _all_rows(mail):
-            yield pa.record_batch({"hash": rows.keys[0], "count": rows.values[0]}).filter(rows.values[0] >= least)
-
-    table = open_parcels(words, select, "hash bigint, count double").toArrow()
-    return table.sort_by([("count", "descending"), ("hash", "ascending")]).to_pandas().set_index("hash")["count"]
