@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
@@ -68,6 +69,17 @@ def documents(spark: SparkSession, rows: Sequence[dict], partitions: int = 3) ->
     return docs.repartition(partitions, "doc_id")
 
 
+def conversations(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+    """Rows of (conv_id, turn, role, text), in no order and with extra columns whose names clash."""
+    named = [dict(zip(("conv_id", "turn", "role", "text"), row)) for row in rows]
+    extra = dict.fromkeys("part items conversation audit cost node parent digest tokens copy range".split(), F.lit("x"))
+    return frame(spark, SCHEMAS["conversations"], named).withColumns(extra).repartition(partitions, "text")
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def labels(spark: SparkSession, marks: Iterable[tuple[int | None, int | None]]) -> DataFrame:
     return frame(spark, "doc_id bigint, label int", [{"doc_id": doc_id, "label": label} for doc_id, label in marks])
 

@@ -9,6 +9,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +29,11 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text", *columns).alias("content"))
 
 
+def turn_digest(role: Column, text: Column) -> Column:
+    """The first 128 bits of a SHA-256 that tells turns apart by their role and text, which must not be null."""
+    return F.unhex(F.substring(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), 1, 32))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -24,7 +24,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of an array of non-negative integers, by doubling the reach of each element."""
+    """Running totals of an array of integers, by doubling the reach of each. Combining with 0 must change nothing."""
 
     def widen(sofar: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
