@@ -6,10 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ascii_lower, collected, documents, odd_rows, prose, rows_of, stored, words_of
-from tickframe.llm import queries
+from tickframe.llm import language_model, queries
 from tickframe.llm.language_model import KatzModel, good_turing_discounts
 
 END = None
@@ -44,6 +45,21 @@ def plain_katz(texts: list[str | None], order: int):
     return probability
 
 
+def stored_katz(spark, model: KatzModel):
+    """The same function over word ids, from nothing but the stored tables, and the id of each word."""
+    seen, weights = {}, {}
+    for length in range(model.order, 0, -1):
+        names, ngrams = [f"w{n + 1}" for n in range(length)], collected(model.probabilities(spark, length))
+        seen |= {tuple(map(row.get, names)): row["probability"] for row in ngrams}
+        contexts = pq.read_table(f"{model.folder}/contexts/order={length}").to_pylist()
+        weights |= {tuple(map(row.get, names[:-1])): row["weight"] for row in contexts}
+
+    def probability(ngram: tuple) -> float:
+        return seen.get(ngram) or weights.get(ngram[:-1], 1) * (probability(ngram[1:]) if ngram[1:] else 1)
+
+    return probability, {row["word"]: row["w1"] for row in ngrams}
+
+
 def expected_scores(training: list[str | None], rows: list[dict], order: int) -> list[dict]:
     probability = plain_katz(training, order)
     counts = Counter(token for text in training for token in ngrams_of(text, 1))
@@ -73,7 +89,8 @@ def test_discounts_free_the_mass_of_what_was_seen_once():
 
 
 @pytest.mark.parametrize(("order", "max_broadcast"), [(1, 0), (2, 10_000), (3, 20)])
-def test_a_stored_model_scores_like_one_in_dictionaries(spark, tmp_path, settings, order, max_broadcast):
+def test_a_stored_model_scores_like_one_in_dictionaries(spark, tmp_path, settings, monkeypatch, order, max_broadcast):
+    monkeypatch.setattr(language_model, "_HOT_TOKENS", 300)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     chance = random.Random(0)
     texts = [prose(chance, chance.randint(0, 80)).replace(" ", " the ", 30) for _ in range(900)]
@@ -83,19 +100,18 @@ def test_a_stored_model_scores_like_one_in_dictionaries(spark, tmp_path, setting
     expected = expected_scores([row["text"] for row in training], rows, order)
     assert in_order(collected(model.score(documents(spark, rows)))) == in_order(expected)
 
-    probability = plain_katz(texts, order)
-    vocabulary = [*{word for text in texts for word in text.split()}, END, "unknown"]
+    probability, ids = stored_katz(spark, model)
     for context in [ngram[:-1] for ngram in ngrams_of(texts[0] + " unknown the", order)[-6:]]:
-        assert sum(probability((*context, word)) for word in vocabulary) == pytest.approx(1, abs=1e-12)
+        known = tuple(ids.get(word, -1) for word in context)
+        assert sum(probability((*known, word)) for word in [*ids.values(), -1]) == pytest.approx(1, abs=1e-12)
 
 
 def test_counts_and_weights_can_be_read_as_columns(spark, tmp_path):
     texts = ["a b a b", "A c", None]
-    KatzModel.fit(documents(spark, rows_of(texts)), 2, str(tmp_path))
-    unigrams, bigrams, contexts = (
-        collected(spark.read.parquet(str(tmp_path / table)))
-        for table in ("ngrams/order=1", "ngrams/order=2", "contexts/order=2")
-    )
+    model = KatzModel.fit(documents(spark, rows_of(texts)), 2, str(tmp_path))
+    unigrams, bigrams = (collected(model.probabilities(spark, length)) for length in (1, 2))
+    contexts = collected(spark.read.parquet(str(tmp_path / "contexts/order=2")))
+    assert spark.read.parquet(str(tmp_path / "ngrams/order=2")).columns == ["w1", "w2", "count"]
     word, probability = {row["w1"]: row["word"] for row in unigrams}, plain_katz(texts, 2)
     counts = Counter(ngram for text in texts for ngram in ngrams_of(text, 2))
     assert {(word[row["w1"]], word[row["w2"]]): (row["count"], row["probability"]) for row in bigrams} == {

@@ -1,4 +1,4 @@
-"""An n-gram language model with Katz backoff (Katz, 1987), whose tables are Parquet and are read by joins.
+"""An n-gram language model with Katz backoff (Katz, 1987), whose tables are plain Parquet columns.
 
     P(w | h) = d(c(h w)) * c(h w) / c(h)          if the n-gram h w was seen, with a Good-Turing discount d
              = backoff(h) * P(w | h shortened)    otherwise
@@ -6,36 +6,52 @@
 Each backoff weight makes its context's probabilities sum to exactly 1. Below the unigrams there is only the
 unknown word, which gets the mass that their discounts free. Nothing is pruned.
 
-The shortened form of a seen n-gram was seen too, so the recursion unrolls into a sum with one join for each order: a
-token's log probability is the log backoff weight of each of its seen contexts, plus the gain of each of its seen
-n-grams, which is log P(w | h) - log(backoff(h) * P(w | h shortened)).
+Scoring follows that recursion token by token. Texts are split once, and tokens whose n-gram is among the frequent
+ones are settled on the spot. The others go to the shard that holds their n-gram and its context. There they get
+their probability, or else their context's weight, and go on to the shard of their shorter n-gram.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.tokens import Words, pieces
+from tickframe.llm.parcels import ROWS_AT_ONCE, map_to_parcels, unpack
+from tickframe.llm.tokens import Words, pieces, scramble
 from tickframe.operators.arrays import ranges
-from tickframe.session import draft_folder, scratch_folder
+from tickframe.operators.conform import combine_bars
+from tickframe.session import draft_folder, materialize, scratch_folder
 
 # Counts above this are taken to be reliable, and are not discounted.
 MAX_DISCOUNTED = 5
 
 MAX_BROADCAST = 1 << 19
 
-# The hash of the token that ends a text, and that stands as context before its first word.
+# The id of the token that ends a text, and that stands as context before its first word.
 _BOUNDARY = 0
 
+# The training tokens behind one shard. A context with over a sixteenth of that is dealt over all shards.
+_SHARD_TOKENS = 3 << 20
+_HOT_TOKENS = _SHARD_TOKENS // 16
+
+_SUMS = {"copies": "bigint", "n_tokens": "bigint", "n_known": "bigint", "log_counts": "double", "score": "double"}
+_SUM_COLUMNS = ["owner bigint", "doc_id bigint", *map(" ".join, _SUMS.items())]
+
+# What a shard receives, in the order in which it needs them.
+_NGRAMS, _CONTEXTS, _TOKENS = range(3)
+
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
     """The factor for each count up to `MAX_DISCOUNTED` + 1, given how many n-grams have each count.
@@ -55,10 +71,11 @@ def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
 class KatzModel:
     """A trained model. Its tables lie in `folder`, with one subfolder `order=n` for each order:
 
-    - `ngrams`: the words `w1` to `wn`, `count`, `probability` and `gain`. Unigrams are also spelled out, as `word`.
+    - `ngrams`: the words `w1` to `wn` and their `count`. Unigrams are also spelled out, as `word`.
     - `contexts`: all but the last of those words, `total` and the backoff `weight`.
 
-    Words and n-grams are told apart by 64-bit hashes. The end of a text has the hash 0 and a null `word`.
+    A word's id is its rank if it is in the table `vocabulary` of frequent words, and else its 64-bit hash. The end
+    of a text has the id 0 and a null `word`. N-grams and scored rows are told apart by 64-bit hashes too.
     `frequencies` says for each order how many n-grams have each count.
     """
 
@@ -80,12 +97,15 @@ class KatzModel:
             raise ValueError("order must be 1 or more.")
         spark, texts = docs.sparkSession, docs.select("text")
         model = cls(folder or scratch_folder(spark, "language_model"), max_broadcast)
-        for length in range(1, order + 1):
-            with draft_folder(spark, "ngram_counts") as draft:
-                (_count_ngrams(texts, length) if length > 1 else _count_words(texts)).write.parquet(draft)
-                counts = spark.read.parquet(draft)
-                model = cls(model.folder, max_broadcast, (*model.frequencies, _frequencies(counts, "count")))
-                model._store_order(counts, length)
+        with _dropping_shuffles(spark):
+            for length in range(1, order + 1):
+                if length == 1:
+                    model._store_words(texts)
+                else:
+                    model._store_ngrams(texts, length)
+                frequencies = _frequencies(model._table(spark, "ngrams", length), "count")
+                model = replace(model, frequencies=(*model.frequencies, frequencies))
+                model._store_contexts(spark, length)
         shape = spark.sql("SELECT ? AS `order`, ? AS max_broadcast", [order, max_broadcast])
         shape.write.parquet(f"{model.folder}/shape")
         return model
@@ -110,95 +130,297 @@ class KatzModel:
     def n_types(self) -> int:
         return sum(self.frequencies[0].values())
 
+    def probabilities(self, spark: SparkSession, length: int) -> DataFrame:
+        """The seen n-grams of one order, each with the `probability` of its last word after the others."""
+        ngrams, contexts = (self._table(spark, name, length) for name in ("ngrams", "contexts"))
+        if length == 1:
+            with_totals = ngrams.withColumn("total", F.lit((contexts.first() or [1])[0]))
+        else:
+            context = _word_columns(length - 1)
+            frequent = self._is_frequent("total", _frequencies(contexts, "total"))
+            with_totals = _look_up(ngrams, context, contexts.select(_key(context), frequent, "total"))
+        return with_totals.select(*ngrams.columns, (self._kept(length) / F.col("total")).alias("probability"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, n_tokens, n_known, base_score, score) for every row, whether its id is null, repeated or neither.
 
         `score` is the log10 probability of the whole text with its end, and a null text is empty. `n_known` counts
         the tokens seen in training. `base_score` is the score under an add-one unigram model, for comparison.
+        Other columns are not read, and an empty table gives no rows.
         """
-        owned = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("content"), "text")
-        parts = (self._score_order(owned, length) for length in range(1, self.order + 1))
-        sums = (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-            .groupBy("doc_id", "content")
-            .agg(*(F.sum(name).alias(name) for name in ("copies", "n_tokens", "n_known", "base_score", "score")))
-        )
-        return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-            "doc_id",
-            *((F.col(name) / F.col("copies")).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
-            *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
+        spark = docs.sparkSession
+        owned = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("owner"), "text")
+        frequent = spark.sparkContext.broadcast(self._frequent_part(spark))
+        tokens = map_to_parcels(owned, lambda batches: frequent.value.start(batches), _SUM_COLUMNS)
+        with draft_folder(spark, "token_sums") as drafts, _dropping_shuffles(spark):
+            for length in range(self.order, 0, -1):
+                self._visit_shards(tokens, length, frequent).write.parquet(f"{drafts}/order={length}")
+                tokens = spark.read.parquet(f"{drafts}/order={length}").filter("parcel IS NOT NULL")
+            rows = spark.read.parquet(drafts).filter("owner IS NOT NULL").groupBy("owner")
+            sums = materialize(rows.agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in _SUMS)))
+        frequent.unpersist()
+        return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).selectExpr(
+            *("doc_id", "n_tokens div copies AS n_tokens", "n_known div copies AS n_known"),
+            f"(log_counts - n_tokens * log10({self.n_tokens + self.n_types + 1})) / copies AS base_score",
+            "score / copies AS score",
         )
 
     def _table(self, spark: SparkSession, name: str, length: int) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/{name}/order={length}")
+        words = _word_columns(length if name == "ngrams" else length - 1)
+        values = "total bigint, weight double" if name == "contexts" else "word string, " * (length == 1) + "count bigint"
+        schema = ", ".join([*(f"{word} bigint" for word in words), values])
+        return spark.read.schema(schema).parquet(f"{self.folder}/{name}/order={length}")
+
+    def _store(self, rows: DataFrame, name: str, length: int) -> None:
+        rows.write.parquet(f"{self.folder}/{name}/order={length}", compression="zstd")
 
     def _is_frequent(self, column: str, frequencies: Mapping[int, int]) -> Column:
         return (F.col(column) >= _least_count(frequencies, self.max_broadcast)).alias("frequent")
 
-    def _store_order(self, counts: DataFrame, length: int) -> None:
-        """A weight is the mass that a context's discounts free, over what the order below gives its unseen words."""
-        spark, words = counts.sparkSession, _word_columns(length)
+    def _kept(self, length: int) -> Column:
         discounts = F.lit(good_turing_discounts(self.frequencies[length - 1]).tolist())
-        kept = F.col("count") * F.get(discounts, F.least("count", F.lit(MAX_DISCOUNTED + 1)).cast("int"))
+        return F.col("count") * F.get(discounts, F.least("count", F.lit(MAX_DISCOUNTED + 1)).cast("int"))
+
+    def _n_shards(self, spark: SparkSession) -> int:
+        return max(spark.sparkContext.defaultParallelism, math.ceil(self.n_tokens / _SHARD_TOKENS))
+
+    def _vocabulary(self, spark: SparkSession) -> pd.Index:
+        """The hashes of the words that have small ids, in the order of those."""
+        return pd.Index(spark.read.parquet(f"{self.folder}/vocabulary").toArrow().sort_by("id")["hash"].to_numpy())
+
+    def _store_words(self, texts: DataFrame) -> None:
+        spark = texts.sparkSession
+        with draft_folder(spark, "word_counts") as draft:
+            _count_words(texts).write.parquet(draft)
+            counts = spark.read.parquet(draft)
+            frequent = counts.filter(self._is_frequent("count", _frequencies(counts, "count"))).dropna(subset="word")
+            ranked = frequent.select("hash", "count").toArrow().sort_by([("count", "descending"), ("hash", "ascending")])
+            hashes = np.append(_BOUNDARY, ranked["hash"].to_numpy())
+            ids = spark.createDataFrame(pa.table({"hashes": [hashes]})).select(F.posexplode("hashes").alias("id", "hash"))
+            ids.write.parquet(f"{self.folder}/vocabulary")
+            numbered = counts.join(F.broadcast(spark.read.parquet(f"{self.folder}/vocabulary")), "hash", "left")
+            self._store(numbered.select(F.coalesce("id", "hash").alias("w1"), "word", "count"), "ngrams", 1)
+
+    def _store_ngrams(self, texts: DataFrame, length: int) -> None:
+        spark = texts.sparkSession
+        is_hot = self._is_frequent("count", self.frequencies[-1]) & (F.col("count") >= _HOT_TOKENS)
+        hot = _words_of(self._table(spark, "ngrams", length - 1).filter(is_hot).toArrow(), length - 1)
+        opening = np.full((length - 1, 1), _BOUNDARY)
+        shards, vocabulary = _Shards(self._n_shards(spark), _keys(np.hstack([hot, opening]))), self._vocabulary(spark)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            found = (ngrams for batch in batches for _, ngrams in _ngrams(batch["text"], length, vocabulary))
+            for ngrams in _gathered(found):
+                yield shards.address(_tally(ngrams, np.ones(ngrams.shape[1], np.int64)), length)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if parcels := [parcel for batch in batches for parcel in batch["parcel"]]:
+                counts = pa.concat_tables(map(unpack, parcels))
+                yield from _tally(_words_of(counts, length), counts["count"].to_numpy()).to_batches(1 << 16)
+
+        dealt = map_to_parcels(texts, count).repartitionById(shards.number, "shard")
+        schema = ", ".join(f"{name} bigint" for name in [*_word_columns(length), "count"])
+        self._store(dealt.mapInArrow(add_up, schema), "ngrams", length)
+
+    def _store_contexts(self, spark: SparkSession, length: int) -> None:
+        """A weight is the mass that a context's discounts free, over what the order below gives its unseen words."""
+        ngrams, words, left_below = self._table(spark, "ngrams", length), _word_columns(length), F.lit(1)
         if length > 1:
-            shorter = self._table(spark, "ngrams", length - 1).select(
-                _key(words[:-1]),
-                self._is_frequent("count", self.frequencies[length - 2]),
-                F.col("probability").alias("below"),
-            )
-            ngrams = _look_up(counts, words[1:], shorter)
-        else:
-            ngrams = counts.withColumn("below", F.lit(1.0))
+            frequent = self._is_frequent("count", self.frequencies[length - 2])
+            shorter = self.probabilities(spark, length - 1).select(_key(words[:-1]), frequent, "probability")
+            ngrams = _look_up(ngrams, words[1:], shorter)
+            left_below = F.greatest(1 - F.sum("probability"), F.lit(math.ulp(1)))
 
         # A context that frees nothing would rule out every new word, so it is charged one unseen use.
-        freed = F.sum(F.col("count") - kept)
+        freed = F.sum(F.col("count") - self._kept(length))
         unseen = (freed == 0).cast("int")
         total = F.sum("count") + unseen
-        left_below = F.greatest(1 - F.sum("below"), F.lit(math.ulp(1))) if length > 1 else F.lit(1)
         weight = (freed + unseen) / total / left_below
-        contexts = ngrams.groupBy(*words[:-1]).agg(total.alias("total"), weight.alias("weight")).dropna()
-        contexts.write.parquet(f"{self.folder}/contexts/order={length}")
+        contexts = ngrams.groupBy(*words[:-1]).agg(total.alias("total"), weight.alias("weight"))
+        self._store(contexts.dropna(), "contexts", length)
+
+    def _frequent_part(self, spark: SparkSession) -> _FrequentPart:
+        levels, shards = [], []
+        for length, frequencies in enumerate(self.frequencies, 1):
+            ngrams, contexts = (self._table(spark, name, length) for name in ("ngrams", "contexts"))
+            ngrams = ngrams.filter(self._is_frequent("count", frequencies)).drop("word")
+            if length > 1:
+                contexts = contexts.filter(self._is_frequent("total", _frequencies(contexts, "total")))
+            ngrams, contexts = _indexed(ngrams.toArrow(), length), _indexed(contexts.toArrow(), length - 1)
+            levels.append(_Level(ngrams, contexts, good_turing_discounts(frequencies)))
+            hot = contexts.index[(contexts["total"] >= _HOT_TOKENS) | (length == 1)]
+            shards.append(_Shards(self._n_shards(spark), hot.to_numpy()))
+        return _FrequentPart(self._vocabulary(spark), levels, shards)
+
+    def _visit_shards(self, tokens: DataFrame, length: int, frequent: Broadcast[_FrequentPart]) -> DataFrame:
+        """A task holds one shard of the model, and the tokens that need it stream past."""
+        spark, shards = tokens.sparkSession, frequent.value.shards[length - 1]
+
+        def dealt(name: str, words: int) -> DataFrame:
+            def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+                return (shards.address(pa.table(batch), words, are_contexts=words < length) for batch in batches)
+
+            return map_to_parcels(self._table(spark, name, length).drop("word"), address)
+
+        parts = {_TOKENS: tokens, _NGRAMS: dealt("ngrams", length), _CONTEXTS: dealt("contexts", length - 1)}
+        rows = combine_bars(*(part.withColumn("kind", F.lit(kind)) for kind, part in parts.items()))
+        shard = F.coalesce("shard", F.pmod("owner", F.lit(shards.number)).cast("int"))
+        in_order = rows.repartitionById(shards.number, shard).sortWithinPartitions("kind")
+        return map_to_parcels(in_order, lambda batches: frequent.value.visit(batches, length), _SUM_COLUMNS)
 
-        contexts = self._table(spark, "contexts", length)
-        if length > 1:
-            frequent = self._is_frequent("total", _frequencies(contexts, "total"))
-            ngrams = _look_up(ngrams, words[:-1], contexts.select(_key(words[:-1]), frequent, "total", "weight"))
-        else:
-            total, weight = contexts.first() or (1, 1.0)
-            ngrams = ngrams.withColumns({"total": F.lit(total), "weight": F.lit(weight)})
-        probability = kept / F.col("total")
-        gain = F.log10(probability / F.col("weight") / F.col("below"))
-        ngrams = ngrams.select(*counts.columns, probability.alias("probability"), gain.alias("gain"))
-        ngrams.write.parquet(f"{self.folder}/ngrams/order={length}", compression="zstd")
-
-    def _score_order(self, owned: DataFrame, length: int) -> DataFrame:
-        """What each token's n-gram adds to its document's sums: its gain, and its weight as the next one's context."""
-        spark, words = owned.sparkSession, _word_columns(length)
-        ngrams, score = self._table(spark, "ngrams", length), F.col("gain")
-        if length < self.order:
-            contexts = self._table(spark, "contexts", length + 1).filter(F.col(words[-1]) != _BOUNDARY)
-            ngrams, score = ngrams.join(contexts, words, "left"), score + F.zeroifnull(F.log10("weight"))
-        frequent = self._is_frequent("count", self.frequencies[length - 1])
-        table = ngrams.select(_key(words), frequent, score.alias("score"), "count")
-        found = _look_up(_explode_ngrams(owned, length), words, table)
-        if length > 1:
-            return found.select("doc_id", "content", "score")
-
-        # Every token has the empty context. Every text has one end, which is charged the contexts that open it.
-        unknown, *opening = (self._opening_weight(spark, n) for n in range(1, self.order + 1))
-        is_end = (F.col("w1") == _BOUNDARY).cast("int")
-        return found.select(
-            *("doc_id", "content", is_end.alias("copies"), F.lit(1).alias("n_tokens")),
-            F.col("count").isNotNull().cast("int").alias("n_known"),
-            F.log10((F.zeroifnull("count") + 1) / (self.n_tokens + self.n_types + 1)).alias("base_score"),
-            (F.zeroifnull("score") + unknown + is_end * sum(opening)).alias("score"),
-        )
 
-    def _opening_weight(self, spark: SparkSession, length: int) -> float:
-        """The log backoff weight of the context that stands before the first word of a text."""
-        contexts = self._table(spark, "contexts", length)
-        found = (contexts.filter(F.col(f"w{length - 1}") == _BOUNDARY) if length > 1 else contexts).collect()
-        return math.log10(found[0]["weight"]) if found else 0.0
+@dataclass(frozen=True)
+class _Shards:
+    """An n-gram lies in the shard of its context, unless that is among the `hot` ones, which every task knows."""
+
+    number: int
+    hot: np.ndarray
+
+    def address(self, rows: pa.Table, length: int, are_contexts: bool = False) -> pa.Table:
+        words = _words_of(rows, length)
+        keys = _keys(words if are_contexts else words[:-1])
+        if not are_contexts:
+            keys = np.where(pd.Index(keys).isin(self.hot), _keys(words[-1:]) + keys, keys)
+        return rows.append_column("shard", [(keys % np.uint64(self.number)).astype(np.int32)])
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Some n-grams of one order and some of its contexts, each by key."""
+
+    ngrams: pd.DataFrame
+    contexts: pd.DataFrame
+    discounts: np.ndarray
+
+    def counts(self, words: np.ndarray) -> np.ndarray:
+        return self.ngrams["count"].reindex(_keys(words), fill_value=0).to_numpy()
+
+    def evaluate(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each n-gram is here with its context, and then its log probability, or else its log backoff weight."""
+        count, context = self.counts(words), self.contexts.reindex(_keys(words[:-1]))
+        probability = count * self.discounts[np.minimum(count, MAX_DISCOUNTED + 1)] / context["total"].to_numpy()
+        is_seen = probability > 0
+        return is_seen, np.log10(np.where(is_seen, probability, context["weight"].fillna(1).to_numpy()))
+
+
+@dataclass(frozen=True)
+class _FrequentPart:
+    """What every task knows of a model, and the work of scoring that tasks do with it.
+
+    A token `is_open` until it has its probability. One of a rare word travels on after that too, for its count.
+    """
+
+    vocabulary: pd.Index
+    levels: Sequence[_Level]
+    shards: Sequence[_Shards]
+
+    def start(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in filter(len, docs):
+            for text, words in _ngrams(batch["text"], len(self.levels), self.vocabulary):
+                owner, ones = batch["owner"].to_numpy()[text], np.ones(len(text), np.int64)
+                score, travelling = self._settle(owner, ones > 0, words)
+                counts = _count_terms(self.levels[0].counts(words[-1:]))
+                sums = _sums(text, copies=ones * (words[-1] == _BOUNDARY), n_tokens=ones, score=score, **counts)
+                rows = sums.pop("owner")
+                yield pa.table({**{name: batch[name].take(rows) for name in ("owner", "doc_id")}, **sums})
+                yield travelling
+
+    def visit(self, batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
+        received, level = {_NGRAMS: [], _CONTEXTS: []}, None
+        for batch in batches:
+            yield pa.table(batch.drop_columns(["shard", "parcel", "kind"]).filter(batch["owner"].is_valid()))
+            for row in np.flatnonzero(batch["parcel"].is_valid()):
+                kind, rows = batch["kind"][row].as_py(), unpack(batch["parcel"][row])
+                if kind != _TOKENS:
+                    received[kind].append(rows)
+                    continue
+                level = level or self._shard_level(length, received.pop(_NGRAMS), received.pop(_CONTEXTS))
+                owner, is_open, words = rows["owner"].to_numpy(), rows["is_open"].to_numpy(), _words_of(rows, length)
+                is_seen, term = level.evaluate(words)
+                if length == 1:
+                    yield pa.table(_sums(owner, score=term * is_open, **_count_terms(level.counts(words))))
+                else:
+                    below, travelling = self._settle(owner, is_open & ~is_seen, words[1:])
+                    yield from (pa.table(_sums(owner, score=term * is_open + below)), travelling)
+
+    def _shard_level(self, length: int, ngrams: list[pa.Table], contexts: list[pa.Table]) -> _Level:
+        def joined(known: pd.DataFrame, tables: list[pa.Table], words: int) -> pd.DataFrame:
+            rows = pd.concat([known, _indexed(pa.concat_tables(tables), words)]) if tables else known
+            return rows if rows.index.is_unique else rows[~rows.index.duplicated()]
+
+        known = self.levels[length - 1]
+        hot = known.contexts.loc[self.shards[length - 1].hot]
+        return _Level(joined(known.ngrams.iloc[:0], ngrams, length), joined(hot, contexts, length - 1), known.discounts)
+
+    def _settle(self, owner: np.ndarray, is_open: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+        """The log probabilities that frequent n-grams give open tokens, and the tokens that need a shard."""
+        is_seen, term = self.levels[len(words) - 1].evaluate(words)
+        stays_open = is_open & ~is_seen
+        tokens = pa.table([owner, stays_open, *words], ["owner", "is_open", *_word_columns(len(words))])
+        travelling = tokens.filter(stays_open | (self.levels[0].counts(words[-1:]) == 0))
+        return term * (is_open & is_seen), self.shards[len(words) - 1].address(travelling, len(words))
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, the session frees each query's shuffle files as soon as its result is stored."""
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
+
+def _words_of(rows: pa.Table, length: int) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in _word_columns(length)], np.int64).reshape(length, len(rows))
+
+
+def _keys(words: np.ndarray) -> np.ndarray:
+    keys = np.zeros(words.shape[1], np.uint64)
+    for ids in words:
+        keys = scramble(keys ^ ids.view(np.uint64))
+    return keys
+
+
+def _indexed(rows: pa.Table, length: int) -> pd.DataFrame:
+    values = {name: rows[name].to_numpy() for name in rows.column_names[length:]}
+    return pd.DataFrame(values, index=_keys(_words_of(rows, length)))
+
+
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    waiting = []
+    for ngrams in parts:
+        waiting.append(ngrams)
+        if sum(part.shape[1] for part in waiting) >= ROWS_AT_ONCE:
+            yield np.hstack(waiting)
+            waiting = []
+    if any(part.size for part in waiting):
+        yield np.hstack(waiting)
+
+
+def _tally(words: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Each n-gram once with the sum of its counts. Equal contexts come side by side, where they compress well."""
+    keys = _keys(words)
+    order = np.argsort(keys)
+    starts = _run_starts(keys[order])
+    words, counts = words[:, order[starts]], np.add.reduceat(counts[order], starts)
+    order = np.argsort(words[-2] << 32 | words[-1] & 0xFFFFFFFF)
+    return pa.table([column[order] for column in (*words, counts)], [*_word_columns(len(words)), "count"])
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
+def _sums(owner: np.ndarray, **terms: np.ndarray) -> dict[str, np.ndarray]:
+    """The sums of `terms` over each run of tokens with one owner."""
+    starts = _run_starts(owner)
+    return {"owner": owner[starts], **{name: np.add.reduceat(values, starts) for name, values in terms.items()}}
+
+
+def _count_terms(counts: np.ndarray) -> dict[str, np.ndarray]:
+    return {"n_known": np.minimum(counts, 1), "log_counts": np.log10(counts + 1)}
 
 
 def _word_columns(length: int) -> list[str]:
@@ -220,52 +442,29 @@ def _look_up(rows: DataFrame, words: Sequence[str], table: DataFrame) -> DataFra
     return probed.filter(hit).unionByName(probed.filter(~hit).drop(*values).join(rare, "key", "left")).drop("key")
 
 
-def _ngrams(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Piece by piece: each token's text, and the hashes of the n-gram that ends in it."""
+def _ngrams(texts: pa.Array, length: int, vocabulary: pd.Index) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece: each token's text, and the word ids of the n-gram that ends in it."""
     for piece in pieces(texts):
         words = Words.of(pc.ascii_lower(texts[piece]))
         boundaries = np.append(np.repeat(words.offsets[:-1], length - 1), words.offsets[1:])
-        tokens = np.insert(words.hashes().view(np.int64), boundaries, _BOUNDARY)
+        hashes = words.hashes().view(np.int64)
+        ranks = vocabulary.get_indexer(hashes)
+        tokens = np.insert(np.where(ranks < 0, hashes, ranks), boundaries, _BOUNDARY)
         starts = ranges(words.offsets[:-1] + length * np.arange(len(words.counts)), words.counts + 1)
         text = np.repeat(np.arange(piece.start, piece.stop), words.counts + 1)
         yield text, tokens[starts + np.arange(length)[:, None]]
 
 
-def _explode_ngrams(owned: DataFrame, length: int) -> DataFrame:
-    names = ["doc_id", "content", *_word_columns(length)]
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, ngrams in _ngrams(batch["text"], length):
-                yield pa.record_batch([batch["doc_id"].take(text), batch["content"].take(text), *ngrams], names=names)
-
-    return owned.mapInArrow(explode, ", ".join(f"{name} bigint" for name in names))
-
-
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch["text"][run] for batch in batches for run in pieces(batch["text"])):
             words, counts = pc.value_counts(Words.of(pc.ascii_lower(piece)).strings().cast(pa.string())).flatten()
             hashes = np.append(Words.of(words).hashes().view(np.int64), _BOUNDARY)
             spelled = pa.concat_arrays([words, pa.nulls(1, pa.string())])
-            yield pa.record_batch({"w1": hashes, "word": spelled, "count": np.append(counts, len(piece))})
-
-    counted = texts.mapInArrow(count, "w1 bigint, word string, count bigint")
-    return counted.groupBy("w1", "word").agg(F.sum("count").alias("count"))
-
-
-def _count_ngrams(texts: DataFrame, length: int) -> DataFrame:
-    words = _word_columns(length)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, ngrams in _ngrams(batch["text"], length):
-                groups = pa.table(list(ngrams), names=words).group_by(words, use_threads=False)
-                yield from groups.aggregate([([], "count_all")]).to_batches()
+            yield pa.record_batch({"hash": hashes, "word": spelled, "count": np.append(counts, len(piece))})
 
-    counted = texts.mapInArrow(count, ", ".join(f"{name} bigint" for name in [*words, "count_all"]))
-    # Equal contexts compress well side by side.
-    return counted.groupBy(*words).agg(F.sum("count_all").alias("count")).sortWithinPartitions("w1")
+    counted = texts.mapInArrow(count, "hash bigint, word string, count bigint")
+    return counted.groupBy("hash", "word").agg(F.sum("count").alias("count"))
 
 
 def _frequencies(table: DataFrame, column: str) -> dict[int, int]:
