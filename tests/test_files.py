@@ -92,10 +92,15 @@ def test_only_mixed_folders_are_listed_file_by_file(spark, tmp_path, monkeypatch
     assert named == ["alike [1]/", "mixed/a.parquet", "mixed/b.parquet", "outer/a.parquet", "outer/x.parquet/"]
 
 
-def test_parquet_files_load_from_a_store_that_only_hadoop_knows(spark, tmp_path):
-    pd.DataFrame({"symbol": ["A"]}).to_parquet(tmp_path / "a.parquet")
+def test_parquet_files_load_from_a_store_that_only_hadoop_knows(spark, tmp_path, settings, caplog):
+    pd.DataFrame({"symbol": ["A"], "volume": [1]}).to_parquet(tmp_path / "a.parquet")
+    pd.DataFrame({"symbol": ["B"], "volume": [2.5]}).to_parquet(tmp_path / "b c.parquet")
+    (tmp_path / "broken.parquet").write_text("damaged for the test")
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./bars", tmp_path.as_uri())
-    assert records(parquet_files.read_bars_parquet(spark, "viewfs://landing/bars"), "symbol") == [("A",)]
+    # With this setting, a plan that reads any file whole fails.
+    settings({"spark.sql.sources.binaryFile.maxLength": 1})
+    bars = parquet_files.read_bars_parquet(spark, "viewfs://landing/bars")
+    assert records(bars, "symbol", "volume") == [("A", 1), ("B", 2)] and "broken.parquet" in caplog.text
 
 
 @pytest.mark.parametrize("size", [0, 100, 1_100_000])

@@ -1,7 +1,8 @@
 """Read trees of Parquet bar files whose column names and types differ.
 
 Schema merging fails as soon as `volume` is an integer in one file and a double in another. So executors read
-the footers, and each distinct layout gets a scan of its own.
+the footers, and each distinct layout gets a scan of its own. Footers in a store that PyArrow cannot reach are
+fetched through Hadoop, with the cluster's own file systems and credentials. Nothing else of a file meets Python.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickframe.conventions import DAY
 from tickframe.operators.conform import BAR_COLUMNS, harmonize_layouts
-from tickframe.session import materialize, prepare
+from tickframe.session import hadoop_path, materialize, prepare
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,8 @@ _NAME = "*.parquet"
 # In place of a layout: the file is not Parquet, or PyArrow cannot get at it.
 _BROKEN, _UNREACHABLE = "broken", "unreachable"
 
+_FETCHES_AT_ONCE = 32
+
 
 def read_bars_parquet(spark: SparkSession, root: str, columns: Mapping[str, str] = BAR_COLUMNS) -> DataFrame:
     """All bars under `root` in one layout. Bars without a timeframe are daily; broken files are logged and skipped.
@@ -37,10 +42,10 @@ def read_bars_parquet(spark: SparkSession, root: str, columns: Mapping[str, str]
     the session. It has to stay on for as long as the result is read.
     """
     files = prepare(spark).read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=_NAME)
-    described = _with_layout(files.select("path"))
-    if not described.filter(F.col("layout") == _UNREACHABLE).isEmpty():
-        # Spark has the cluster's own file systems and credentials, but can only hand over whole files.
-        described = _with_layout(files.select("path", "content"))
+    described = _with_layout(files.select("path", "length"))
+    unreachable = described.filter(F.col("layout") == _UNREACHABLE).drop("layout").toArrow()
+    if len(unreachable):
+        described = described.filter(F.col("layout") != _UNREACHABLE).union(_with_layout_by_hadoop(spark, unreachable))
 
     layouts = defaultdict(list)
     for layout, path in _sources(described).collect():
@@ -66,34 +71,55 @@ def _sources(files: DataFrame) -> DataFrame:
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
+    def layout(path: str, length: int) -> str:
+        try:
+            store, name = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
+            with store.open_input_file(name) as file:
+                footer = _fetch_footer(file.read_at, length)
+        except (OSError, pa.ArrowException):
+            return _UNREACHABLE
+        return _layout(footer)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"path": batch["path"], "layout": [_layout(**file) for file in batch.to_pylist()]})
+            yield batch.append_column("layout", pa.array([layout(**file) for file in batch.to_pylist()], pa.string()))
 
-    return materialize(files.mapInArrow(describe, "path string, layout string"))
+    return materialize(files.mapInArrow(describe, "path string, length bigint, layout string"))
 
 
-def _layout(path: str, content: bytes | None = None) -> str:
-    """The footer is fetched before it is parsed, so that a failed read is never taken for a broken file."""
-    try:
-        tail = _fetch_footer(path) if content is None else content
-    except (OSError, pa.ArrowException):
-        return _UNREACHABLE
+def _with_layout_by_hadoop(spark: SparkSession, files: pa.Table) -> DataFrame:
+    """A Python worker has no Hadoop client, so these footers are fetched where Spark holds their listing anyway."""
+
+    def layout(path: pa.StringScalar, length: pa.Int64Scalar) -> str:
+        store, name = hadoop_path(spark, path.as_py())
+        with closing(store.open(name)) as file:
+
+            def read_at(size: int, offset: int) -> bytes:
+                file.seek(offset)
+                return bytes(file.readNBytes(size))
+
+            return _layout(_fetch_footer(read_at, length.as_py()))
+
+    with ThreadPoolExecutor(_FETCHES_AT_ONCE) as pool:
+        layouts = [pa.array(pool.map(layout, *some.columns)) for some in files.to_batches(10_000) if len(some)]
+    return spark.createDataFrame(files.append_column("layout", pa.chunked_array(layouts)))
+
+
+def _fetch_footer(read_at: Callable[[int, int], bytes], file_size: int) -> bytes:
+    """A Parquet file ends in its footer, the footer's length in four bytes, and a mark. Others give no bytes."""
+    tail = read_at(min(file_size, 8), max(file_size - 8, 0))
+    size = int.from_bytes(tail[:4], "little") + 8
+    return read_at(size, file_size - size) if tail[4:] == b"PAR1" and size <= file_size else b""
+
+
+def _layout(footer: bytes) -> str:
+    """A footer is fetched before it is parsed, so that a failed read is never taken for a broken file."""
     try:
-        return "".join(f"{field.name} {field.type}\n" for field in pq.read_schema(pa.BufferReader(tail)))
+        return "".join(f"{field.name} {field.type}\n" for field in pq.read_schema(pa.BufferReader(footer)))
     except (OSError, pa.ArrowException):
         return _BROKEN
 
 
-def _fetch_footer(path: str) -> bytes:
-    """A Parquet file ends in its footer, the footer's length in four bytes, and four more bytes."""
-    store, name = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
-    with store.open_input_file(name) as file:
-        size = file.size()
-        length = min(int.from_bytes(file.read_at(4, max(size - 8, 0)), "little") + 8, size)
-        return file.read_at(length, size - length)
-
-
 def _scan(spark: SparkSession, layout: str, paths: list[str]) -> DataFrame:
     """Read files, and all files directly in the folders among `paths`, which end in a slash."""
     nanosecond_columns = re.findall(r"(?m)^(\w+) timestamp\[ns", layout)
