@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import duckdb_over
+from tests.support import at, duckdb_over, frame, records
+from tickframe.operators.indicators import technical_indicators
 from tickframe.plans import series, sql
 
 KEY = ["symbol", "timeframe", "ts"]
@@ -22,9 +23,19 @@ def walk(bars: pd.DataFrame) -> np.ndarray:
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_indicators_match_one_walk(spark, request, tables):
+def test_indicators_match_one_walk(spark, request, settings, tables):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})
     data_dir = request.getfixturevalue(tables)
     bars = duckdb_over(data_dir).sql(sql.statement("parts/bars")).filter("close > 0").df().sort_values(KEY)
     expected = np.vstack([walk(one) for _, one in bars.groupby(KEY[:2])])
     found = series.technical_indicators(spark, data_dir).toArrow().to_pandas().sort_values(KEY)
     np.testing.assert_allclose(found.drop(columns=KEY), expected, rtol=1e-9, atol=1e-8)
+
+
+def test_placeholder_dates_get_their_rows(spark):
+    closes = {"0001-01-01": 13.0, "1600-01-01": 26.0, "9999-12-31": 13.0}
+    rows = [{"symbol": "A", "timeframe": "1day", "ts": at(day), "close": closes[day], "volume": 5} for day in closes]
+    found = records(technical_indicators(frame(spark, "intraday_bars", rows)), "ts", "ema_12", "rsi_14", "obv")
+    assert [row[0] for row in found] == list(map(at, closes))
+    expected = [(13, None, 0), (15, 100, 5), (15 - 4 / 13, 100 * 13 / 14, 0)]
+    assert [row[1:] for row in found] == list(map(pytest.approx, expected))

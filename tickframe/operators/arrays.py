@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,29 @@ def chunks(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
     return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches that are sorted by `keys`, cut anew so that no key is split, each with the rows where its keys start."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        codes = np.stack([to_numpy(rows[key].dictionary_encode("encode").indices) for key in keys])
+        *starts, last = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        held = [rows[last:]]
+        if starts:
+            yield rows[:last], np.array(starts)
+    yield from ((rows, np.zeros(1, np.int64)) for rows in held)
+
+
+def decayed_sums(decay: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The recurrence `y[i] = decay[i] * y[i - 1] + inputs[i]` from 0, by doubling the reach of each element."""
+    decay, sums, reach = decay.copy(), inputs.copy(), 1
+    while decay[reach:].any():
+        sums[reach:] += np.where(decay[reach:] > 0, decay[reach:] * sums[:-reach], 0)
+        decay[reach:] = decay[reach:] * decay[:-reach]
+        reach *= 2
+    return sums
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of the runs with these sizes starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -2,24 +2,28 @@
 
 Each is a linear recurrence, so a long series need not be walked by one task. Every month or year is first run from
 a state of zeros, its true opening state follows from those few results, and then all periods run again at once.
+Each pass streams sorted Arrow batches, and takes all the periods of a batch together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.conventions import SERIES
-from tickframe.operators.arrays import ratio
+from tickframe.operators.arrays import decayed_sums, ratio, to_batch, to_matrix, to_numpy, to_vectors, whole_runs
 from tickframe.operators.bars import series_span
+from tickframe.operators.conform import combine_bars
 from tickframe.operators.ordering import with_previous
 from tickframe.session import materialize
 
 _FAST, _SLOW, _SIGNAL, _STRENGTH = 2 / 13, 2 / 27, 0.2, 1 / 14
 
-# What one bar without any input makes of the state (fast, slow, signal, gain, loss).
+# What a bar without a change makes of the state: the fast and the slow average less the close, signal, gain and loss.
 _DECAY = np.diag(1 - np.array([_FAST, _SLOW, _SIGNAL, _STRENGTH, _STRENGTH]))
 _DECAY[2, :2] = _SIGNAL * (1 - _FAST), -_SIGNAL * (1 - _SLOW)
 
@@ -38,50 +42,88 @@ def technical_indicators(bars: DataFrame) -> DataFrame:
     change = F.col("close") - F.col("previous")
     flow = F.when(change > 0, F.col("volume")).when(change < 0, -F.col("volume")).otherwise(0)
     linked = with_previous(priced, SERIES, "ts", series_span(), {"previous": "close"})
-    derived = {"span": F.unix_date(series_span()), "change": change, "flow": flow}
+    derived = {"span": F.unix_date(series_span()), "ts": F.unix_micros("ts"), "change": change, "flow": flow}
     steps = materialize(linked.withColumns(derived).drop("previous", "volume"))
 
-    summary = f"{_PERIOD_COLUMNS}, bars bigint, close double, change double, flow bigint, state array<double>"
-    periods = steps.groupBy(_PERIOD).applyInPandas(_summarize, summary)
-    openings = periods.groupBy(*SERIES).applyInPandas(_open, f"{_PERIOD_COLUMNS}, obv bigint, state array<double>")
-    return steps.groupBy(_PERIOD).cogroup(openings.groupBy(_PERIOD)).applyInPandas(_indicate, INDICATOR_COLUMNS)
+    state = "flow bigint, state array<double>"
+    periods = _by_run(steps, _PERIOD, "ts", _summarize, f"{_PERIOD_COLUMNS}, bars bigint, change double, {state}")
+    openings = _by_run(periods, SERIES, "span", _open, f"{_PERIOD_COLUMNS}, {state}")
+    # An opening has no time, and so comes just before the bars of its period.
+    rows, schema = combine_bars(steps, openings), INDICATOR_COLUMNS.replace("timestamp", "bigint")
+    return _by_run(rows, _PERIOD, "ts", _indicate, schema).withColumn("ts", F.timestamp_micros("ts"))
+
+
+def _by_run(rows: DataFrame, keys: Sequence[str], order: str, work: Callable, schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (work(batch, starts) for batch, starts in whole_runs(batches, keys))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(apply, schema)
 
 
-def _states(bars: pd.DataFrame, opening: np.ndarray) -> np.ndarray:
-    def smooth(inputs: np.ndarray, weight: float, start: float) -> np.ndarray:
-        return pd.Series(np.append(start, inputs)).ewm(alpha=weight, adjust=False).mean().to_numpy()[1:]
+def _states(change: np.ndarray, starts: np.ndarray, openings: np.ndarray | None = None) -> np.ndarray:
+    """The state at every row. A period begins from zeros, unless its first row stands for one of the `openings`."""
 
-    close, change = bars["close"].to_numpy(), bars["change"].fillna(0).to_numpy()
-    fast, slow = smooth(close, _FAST, opening[0]), smooth(close, _SLOW, opening[1])
-    gain, loss = smooth(change.clip(0), _STRENGTH, opening[3]), smooth((-change).clip(0), _STRENGTH, opening[4])
-    return np.stack([fast, slow, smooth(fast - slow, _SIGNAL, opening[2]), gain, loss])
+    def smooth(number: int, inputs: np.ndarray) -> np.ndarray:
+        decay = np.full(len(inputs), _DECAY[number, number])
+        decay[starts] = 0
+        if openings is not None:
+            inputs[starts] = openings[:, number]
+        return decayed_sums(decay, inputs)
 
+    change = np.nan_to_num(change)
+    fast, slow = smooth(0, (_FAST - 1) * change), smooth(1, (_SLOW - 1) * change)
+    gain, loss = smooth(3, _STRENGTH * change.clip(0)), smooth(4, _STRENGTH * (-change).clip(0))
+    return np.stack([fast, slow, smooth(2, _SIGNAL * (fast - slow)), gain, loss])
 
-def _summarize(bars: pd.DataFrame) -> pd.DataFrame:
-    """A period's first close and change, its net volume, and the state that it ends in from one of zeros."""
-    bars = bars.sort_values("ts")
-    state, first = _states(bars, np.zeros(len(_DECAY)))[:, -1], bars[[*_PERIOD, "close"]][:1]
-    return first.assign(change=bars["change"].bfill().iloc[0], bars=len(bars), flow=bars["flow"].sum(), state=[state])
 
+def _first_known(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each run's first value, or else its second. Only a series' very first bar has no change."""
+    seconds = np.minimum(starts + 1, np.append(starts[1:], len(values)) - 1)
+    return np.where(np.isnan(values[starts]), values[seconds], values[starts])
 
-def _open(periods: pd.DataFrame) -> pd.DataFrame:
-    """Each period's opening state. The first is the one that makes every average start at its first input."""
-    periods = periods.sort_values("span")
-    close, change = periods["close"].iloc[0], periods["change"].bfill().fillna(0).iloc[0] / (1 - _STRENGTH)
-    states = [np.array([close, close, 0, max(change, 0), max(-change, 0)])]
-    for bars, added in zip(periods["bars"][:-1], periods["state"]):
-        states.append(np.linalg.matrix_power(_DECAY, bars) @ states[-1] + added)
-    return periods[_PERIOD].assign(obv=periods["flow"].cumsum() - periods["flow"], state=states)
+
+def _summarize(bars: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    """Each period's first change, its net volume, and the state that it ends in from one of zeros."""
+    change, sizes = to_numpy(bars["change"]), np.diff(starts, append=len(bars))
+    return to_batch(
+        **{name: bars[name].take(starts) for name in _PERIOD},
+        bars=sizes,
+        change=_first_known(change, starts),
+        flow=np.add.reduceat(to_numpy(bars["flow"]), starts),
+        state=to_vectors(_states(change, starts)[:, starts + sizes - 1].T),
+    )
 
 
-def _indicate(bars: pd.DataFrame, opening: pd.DataFrame) -> pd.DataFrame:
-    bars = bars.sort_values("ts")
-    fast, slow, signal, gain, loss = _states(bars, opening["state"].iloc[0])
-    return bars[[*SERIES, "ts", "close"]].assign(
-        ema_12=fast,
-        ema_26=slow,
+def _open(periods: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    """Each period's opening state and volume. The first state makes gain and loss start at their first input."""
+    added, sizes = to_matrix(periods["state"]), np.diff(starts, append=len(periods))
+    lengths, length_of = np.unique(to_numpy(periods["bars"]), return_inverse=True)
+    decays = np.stack([np.linalg.matrix_power(_DECAY, length) for length in lengths])
+    states, change = np.zeros_like(added), np.nan_to_num(_first_known(to_numpy(periods["change"]), starts))
+    states[starts, 3:] = np.column_stack([change, -change]).clip(0) / (1 - _STRENGTH)
+    for done in range(1, sizes.max()):
+        last = starts[sizes > done] + done - 1
+        states[last + 1] = np.einsum("nij,nj->ni", decays[length_of[last]], states[last]) + added[last]
+    flow = to_numpy(periods["flow"])
+    opening = {"flow": _running_totals(flow, starts) - flow, "state": to_vectors(states)}
+    return to_batch(**{name: periods[name] for name in _PERIOD}, **opening)
+
+
+def _indicate(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+    close, change = to_numpy(rows["close"]), to_numpy(rows["change"])
+    fast, slow, signal, gain, loss = _states(change, starts, to_matrix(rows["state"].take(starts)))
+    indicators = to_batch(
+        **{name: rows[name] for name in (*SERIES, "ts", "close")},
+        ema_12=close + fast,
+        ema_26=close + slow,
         macd=fast - slow,
         macd_signal=signal,
-        rsi_14=np.where(bars["change"].isna(), np.nan, 100 * ratio(gain, gain + loss)),
-        obv=opening["obv"].iloc[0] + bars["flow"].cumsum(),
+        rsi_14=np.where(np.isnan(change), np.nan, 100 * ratio(gain, gain + loss)),
+        obv=_running_totals(to_numpy(rows["flow"]), starts),
     )
+    return indicators.filter(rows["ts"].is_valid())
+
+
+def _running_totals(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    totals = values.cumsum()
+    return totals - np.repeat((totals - values)[starts], np.diff(starts, append=len(values)))
