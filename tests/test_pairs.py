@@ -3,11 +3,14 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duckdb_over, frame, records, series
-from tickframe.operators import clusters, correlations, spreads
+from tickframe.operators import clusters, correlations, pivots, spreads
 from tickframe.operators.arrays import to_batch
 from tickframe.operators.correlations import with_price
 from tickframe.operators.tiles import Tiles
@@ -54,6 +57,30 @@ def test_tiles_stay_small_and_hold_each_pair_once(spark):
     assert pairs == math.comb(600, 2)
 
 
+def test_clustered_symbols_give_every_strong_pair_from_a_fraction_of_the_work(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    signs, noise = chance.choice([-1, 1], (600, 1)), chance.uniform(0.2, 0.6, (600, 1))
+    returns = signs * np.repeat(chance.normal(size=(20, 120)), 30, axis=0) + noise * chance.normal(size=(600, 120))
+    # Some symbols have a hole, one is constant, one lies between two clusters, and two follow only each other.
+    returns[::75, 5], returns[1], returns[2] = np.nan, 0.25, returns[3] + 0.6 * returns[33]
+    returns[4:6] = chance.normal(size=120) + 0.1 * chance.normal(size=(2, 120))
+    wide = pd.DataFrame(returns.T, columns=[f"S{n:03}" for n in range(600)])
+    long = spark.createDataFrame(pa.Table.from_pandas(wide.reset_index().melt("index")))
+    bars = long.selectExpr("variable AS symbol", "timestamp_seconds(index * 86400) AS ts", "value AS returns")
+    every = {pair: value for pair, value in wide.corr().stack().items() if pair[0] < pair[1]}
+
+    tiles, mapped, visit = Tiles.of(bars, ["returns"], block_symbols=20), [], Tiles.map
+    monkeypatch.setattr(pivots, "BLOCK_SYMBOLS", 300)
+    monkeypatch.setattr(Tiles, "map", lambda tiles, *work: mapped.append(tiles) or visit(tiles, *work))
+    strong = records(correlations.high_correlation_pairs(tiles), "symbol1", "symbol2")
+    assert strong == sorted(pair for pair, value in every.items() if abs(value) > 0.8)
+    strongest = [pair for _, *pair in records(correlations.top_correlations(tiles, 7), "rank", "symbol1", "symbol2")]
+    assert [*map(tuple, strongest)] == sorted(every, key=lambda pair: (-round(abs(every[pair]), 3), pair))[:7]
+    for pruned in mapped:
+        work = visit(pruned, lambda tile: [to_batch(pairs=[len(tile.first)])], "pairs bigint").agg(F.sum("pairs"))
+        assert work.first()[0] < 0.15 * math.comb(600, 2)
+
+
 def test_half_life_of_a_gap_that_closes_by_a_fifth_each_day(spark):
     closing = [3 + 0.8**day for day in range(40)]
     # The fit starts on the third day, so the first close must not matter.

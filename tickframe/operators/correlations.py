@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from tickframe.functions.finance import positive
 from tickframe.operators.arrays import chunks, correlations_from_sums, row_correlations, to_batch, window_sums
 from tickframe.operators.ordering import top_k
+from tickframe.operators.pivots import sample_tile, within_reach
 from tickframe.operators.tiles import Tile, Tiles
 from tickframe.session import materialize
 
 HIGH_CORRELATION = 0.8
 
+# More than rounding to three places can add to a correlation.
+_ROUNDING = 0.001
+
 _PAIR = "symbol1 string, symbol2 string"
 
 # Chooses pairs of a tile, given their correlations and shared days.
@@ -51,7 +55,10 @@ def return_correlations(tiles: Tiles, min_observations: int = 10) -> DataFrame:
 
 
 def top_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) -> DataFrame:
-    """The `k` strongest of `return_correlations`, of either sign, with `rank`. A tile emits its best `k` only."""
+    """The `k` strongest of `return_correlations`, of either sign, with `rank`. A tile emits its best `k` only.
+
+    They are at least as strong as the `k` strongest of a sample, so tiles that cannot reach those are skipped.
+    """
 
     def strongest(tile: Tile, correlation: np.ndarray, days: np.ndarray) -> np.ndarray:
         pairs = np.flatnonzero((days >= min_observations) & ~np.isnan(correlation))
@@ -60,6 +67,12 @@ def top_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) -> Da
             pairs = pairs[strength[pairs] >= np.partition(strength[pairs], -k)[-k]]
         return pairs[np.lexsort((tile.second[pairs], tile.first[pairs], -strength[pairs]))[:k]]
 
+    sample = sample_tile(tiles)
+    if len(sample.first):
+        correlation, days = sample.correlate("returns")
+        best = np.abs(correlation[strongest(sample, correlation, days)])
+        if len(best) == k > 0:
+            tiles = within_reach(tiles, _three_places(best.min()) - _ROUNDING, sample)
     return _strongest(_pick_pairs(tiles, strongest), k)
 
 
@@ -76,6 +89,7 @@ def ranked_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) ->
 
 def high_correlation_pairs(tiles: Tiles, threshold: float = HIGH_CORRELATION) -> DataFrame:
     """The pairs whose `returns` correlate beyond `threshold` in either direction, so inverse funds count."""
+    tiles = within_reach(tiles, threshold)
     return _pick_pairs(tiles, lambda tile, correlation, _: np.flatnonzero(abs(correlation) > threshold), rounded=False)
 
 
@@ -116,6 +130,7 @@ def correlated_pair_prices(tiles: Tiles, min_correlation: float = 0.9) -> DataFr
             )
 
     schema = f"{_PAIR}, ts bigint, close1 double, close2 double, correlation double"
+    tiles = within_reach(tiles, min_correlation - _ROUNDING)
     return tiles.map(compute, schema).withColumn("ts", F.timestamp_micros("ts"))
 
 

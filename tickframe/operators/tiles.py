@@ -76,7 +76,7 @@ class Tile:
 
 @dataclass(frozen=True)
 class Tiles:
-    """Packed histories, each with its `block` out of its `group`'s number of `blocks`. Can be mapped repeatedly."""
+    """Packed histories, each with its `block` and the `partners` that it meets in its `group`. Can be mapped again."""
 
     histories: DataFrame
     tasks: int
@@ -110,8 +110,9 @@ class Tiles:
             histories = histories.join(histories.groupBy("group").agg(F.count("*").alias("members")), "group")
         else:
             histories = histories.withColumn("members", shape[0])
-        histories = histories.withColumn("blocks", F.ceil(F.col("members") / shape[1]))
-        return cls(histories.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks")), tasks)
+        histories = histories.withColumns({"block_size": shape[1], "blocks": F.ceil(F.col("members") / shape[1])})
+        dealt = {"block": F.pmod(F.xxhash64("symbol"), "blocks"), "partners": F.sequence(F.lit(0), F.col("blocks") - 1)}
+        return cls(histories.withColumns(dealt), tasks)
 
     def map(self, compute: Callable[[Tile], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run `compute` on every tile."""
@@ -124,7 +125,7 @@ class Tiles:
         task = F.expr(f"int(pmod(hash(`group`) + high * (high + 1) div 2 + low, {self.tasks}))")
         tile = ("task", "group", "low", "high")
         return (
-            self.histories.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            self.histories.withColumn("other", F.explode("partners"))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .withColumn("task", task)
             .select(*tile, "block", "symbol", "days")
