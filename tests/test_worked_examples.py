@@ -215,3 +215,38 @@ def test_one_success_makes_a_symbol_available_whatever_came_last(ask):
         ("B", 2, 0, False, False, None),
         ("C", 0, 0, False, False, None),
     ]
+
+
+def test_a_missing_adjustment_comes_from_the_bar_before_or_else_after(ask):
+    closes, adjusted = [100, 100, 50, 0, 50, 50, 50], [None, 40, 40, 40, -1, 40.1, 41]
+    rows = [bar | {"adj_close": value} for bar, value in zip(series("A", closes), adjusted)] + series("B", [7])
+    found = records(ask(series_queries.adjusted_bars, daily_bars=rows), "symbol", "ts", "estimated", "action", "growth")
+    assert [row[2:] for row in found] == approx_rows(
+        *[(True, "none", 1), (False, "none", 1), (False, "split", 1), (True, "none", 1)],
+        *[(False, "none", 1.0025), (False, "payout", 1.025), (True, "none", 1)],
+    )
+
+
+def test_minutes_are_filled_within_a_session_and_not_across_midnight(ask):
+    closes = {"01 23:55": 10, "01 23:56": 0, "01 23:56:30": 99, "01 23:58": 40, "02 00:01": 5}
+    rows = [series("A", [close], f"2025-06-{time}", timeframe="1min")[0] for time, close in closes.items()]
+    rows[3]["volume"], rows[4]["volume"] = 200, 0
+    grid = ask(series_queries.minute_grid, intraday_bars=rows)
+    assert [row[1:] for row in records(grid, "ts", "filled", "open", "volume", "stale_minutes", "session_vwap")] == [
+        (False, 10, 100, 0, 10),
+        (True, 10, 0, 1, 10),
+        (True, 10, 0, 2, 10),
+        (False, 40, 200, 0, 30),
+        (False, 5, 0, 0, None),
+    ]
+
+
+def test_funds_are_ranked_on_21_returns_and_held_through_a_month_without_bars(ask):
+    bars = series("CALM", [100] * 22) + series("WILD", [50] + [100] * 21) + series("SHORT", [50] + [100] * 20)
+    bars += series("WILD", [110], "2024-02-10") + series("WILD", [55], "2024-03-10")
+    listed = [{"symbol": name, "expense_ratio": fee} for name, fee in (("CALM", None), ("WILD", 0.5), ("SHORT", 0.1))]
+    assert records(ask(fund_queries.fund_ranking_backtest, daily_bars=bars, funds=listed)) == [
+        (date(2024, 2, 1), 1, 1, 1, 0.5, 1.1, 1.1),
+        (date(2024, 2, 1), 3, 1, 1, None, 1, 1),
+        (date(2024, 3, 1), 1, 1, 0, 0.5, 0.5, 0.55),
+    ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.jobs import funds as jobs
 from tickframe.jobs.analytics import study_funds
-from tickframe.operators import funds
+from tickframe.operators import funds, rebalancing
 from tickframe.operators.bars import simple_returns
 from tickframe.plans.inputs import RUN_DATE, daily, read_tables
 from tickframe.sources.csv_files import read_latest_snapshot
@@ -67,3 +67,9 @@ def index_fund_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked indexes ranked by their funds' mean total return, with the spread of their volatilities."""
     fund_bars = daily(spark, data_dir).join(read_table(spark, data_dir, "funds"), "symbol")
     return funds.index_performance(funds.fee_adjusted_score(simple_returns(fund_bars)))
+
+
+def fund_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return and turnover of five groups of funds, formed each month by high volatility and then low fee."""
+    holdings = rebalancing.monthly_holdings(daily(spark, data_dir), read_table(spark, data_dir, "funds"), groups=5)
+    return rebalancing.group_performance(holdings).withColumnRenamed("group", "quintile")

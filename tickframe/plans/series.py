@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.conventions import BENCHMARK, MINUTE, OHLCV, SERIES
 from tickframe.jobs.analytics import store_indicators, store_rolling_statistics
-from tickframe.operators import bars, coverage, events, indexes, lookups, rolling
-from tickframe.plans.inputs import RUN_DATE, daily, daily_returns, stored_bars
+from tickframe.operators import bars, coverage, events, indexes, lookups, restatements, rolling
+from tickframe.plans.inputs import RUN_DATE, daily, daily_returns, stored_bars, stored_minutes
 from tickframe.sources.tables import read_table
 from tickframe.storage.warehouse import Warehouse
 
@@ -126,3 +126,13 @@ def index_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages, MACD, relative strength and on-balance volume at every bar of every timeframe."""
     return store_indicators(Warehouse.scratch(spark), stored_bars(spark, data_dir)).rows
+
+
+def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily bar restated for splits and payouts, with the days on which one took effect."""
+    return restatements.adjusted_bars(daily(spark, data_dir))
+
+
+def minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unbroken minute series for each symbol and day, with carried prices and the running volume-weighted price."""
+    return restatements.minute_grid(bars.first_loads(stored_minutes(spark, data_dir)))
