@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickframe.sources.tables import SCHEMAS
+from tickframe.storage.warehouse import Warehouse
 
 
 def at(text: str) -> datetime:
@@ -94,6 +95,14 @@ def local_path(location: str | Path) -> Path:
     return Path(str(location).removeprefix("file:"))
 
 
+def damage(warehouse: Warehouse, folders: str) -> None:
+    """Overwrite the Parquet files under the folders that match, so that whatever opens one of them fails."""
+    files = list(local_path(warehouse.location).glob(f"{folders}/**/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("damaged for the test")
+
+
 def csv_files(folder: str | Path) -> list[Path]:
     return sorted(local_path(folder).rglob("*.csv"))
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, duckdb_over, local_path, records
+from tests.support import arrow_table, assert_same_rows, at, damage, duckdb_over, local_path, records, response
+from tickframe.jobs.logs import compact_logs
 from tickframe.operators import quotes
 from tickframe.operators.bars import first_loads
 from tickframe.plans import inputs, sql
@@ -18,6 +20,7 @@ from tickframe.sources.tables import read_table, stream_table
 from tickframe.storage import layouts
 from tickframe.storage.warehouse import Warehouse
 from tickframe.streaming import consumers, runner
+from tickframe.streaming.alerts import watch_fetches
 from tickframe.streaming.bars import ingest_bars, live_bars
 from tickframe.streaming.books import record_delta_depths, run_book_pipeline
 
@@ -177,3 +180,67 @@ def test_a_running_stream_picks_up_files_as_they_land(warehouse, tmp_path, expec
     finally:
         running.stop()
     assert_same_rows(warehouse.read(layouts.UPDATE_INTERVALS), expected("update_interval_stream"))
+
+
+def test_alerts_stay_open_across_batches_and_repeats(warehouse, tmp_path):
+    calls = [
+        *[("A", 429, "[1]"), ("B", 200, "[1]"), ("C", 200, "[]")],
+        *[("A", None, None), ("B", 402, "[1]"), ("B", 200, "[{}]")],
+        *[("A", 200, "[1]"), ("A", 200, "[1"), ("A", 500, "[1]")],
+    ]
+    rows = [
+        response(n << 17, symbol, "profile", body, status_code=status, timeframe=None, fetched_at=at(f"2025-07-0{n}"))
+        for n, (symbol, status, body) in enumerate(calls, start=1)
+    ]
+    Feed(warehouse, tmp_path, "payloads", rows).run_with_repeats(watch_fetches)
+    assert records(warehouse.read(layouts.FETCH_ALERTS).drop("endpoint", "timeframe", "stream")) == [
+        (1 << 17, "A", at("2025-07-01"), 2, "timeout", 7 << 17, at("2025-07-07")),
+        (3 << 17, "C", at("2025-07-03"), 1, "no_data", None, None),
+        (5 << 17, "B", at("2025-07-05"), 1, "payment_required", 6 << 17, at("2025-07-06")),
+        (8 << 17, "A", at("2025-07-08"), 2, "http_error", None, None),
+    ]
+
+
+def test_closed_days_are_merged_through_a_stop_a_repeated_batch_and_late_events(spark, warehouse, tmp_path, monkeypatch):
+    def run() -> Warehouse:
+        return Warehouse(spark, warehouse.name)
+
+    def close(closer: Warehouse, events_per_file: int = 250) -> set[tuple]:
+        days = compact_logs(closer, date(2025, 6, 27), events_per_file=events_per_file).rows
+        return set(records(days, "closed", "files_before", "files_after"))
+
+    def stop_once_the_old_files_are_gone(source: str, target: str) -> None:
+        if "_staging" in source:
+            raise OSError("a failure that is made up for the test")
+        Warehouse._move(warehouse, source, target)
+
+    days = (dict.fromkeys(("event_ts", "recv_ts"), at(f"2025-06-{26 + (n % 4 == 0)} 12:00")) for n in range(600))
+    events = [event | times for event, times in zip(awkward.book_events(), days)]
+    feed, stopped = Feed(warehouse, tmp_path, "book_events", events), run()
+    for _ in range(2):
+        feed.land()
+    consumers.log_events(run(), feed.source()).awaitTermination()
+    open_files = set(local_path(warehouse.location).glob("*/*/day=2025-06-27/*"))
+    stored = records(run().read(layouts.QUOTES))
+
+    monkeypatch.setattr(stopped, "_move", stop_once_the_old_files_are_gone)
+    with pytest.raises(OSError, match="made up"):
+        close(stopped, events_per_file=300)
+    assert close(run()) == {(True, 1, 1), (False, 2, 2)}
+    assert records(run().read(layouts.QUOTES)) == stored and all(file.exists() for file in open_files)
+
+    feed.forget_last_commit()
+    feed.land()
+    consumers.log_events(run(), feed.source()).awaitTermination()
+    assert close(run(), events_per_file=450) == {(True, 2, 1), (False, 3, 3)}
+    assert records(run().read(layouts.EVENT_ARCHIVE).drop("stream")) == records(arrow_table("book_events", events))
+
+
+def test_a_large_day_is_merged_into_ranges_and_then_left_unread(spark, warehouse):
+    quoted = spark.range(0, 1000, numPartitions=9).selectExpr("id * 7 % 1000 AS event_no", "TIMESTAMP '2025-06-26' AS ts")
+    runner.Batch(warehouse, "live", 0, False).append(layouts.QUOTES, quoted)
+    assert compact_logs(warehouse, date(2025, 6, 27), events_per_file=400).facts == {"files_before": 9, "files_after": 3}
+    files = sorted(local_path(warehouse.location).glob("quotes/*/*/*.parquet"))
+    assert [number for file in files for number in pq.ParquetFile(file).read()["event_no"].to_pylist()] == [*range(1000)]
+    damage(warehouse, "quotes")
+    assert compact_logs(warehouse, date(2025, 6, 28), events_per_file=400).facts == {"files_before": 3, "files_after": 3}

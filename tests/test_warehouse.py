@@ -1,10 +1,11 @@
 """Warehouse writes can be repeated, and survive a stop at any of their steps."""
 
 import shutil
-from contextlib import suppress
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date, datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,21 +75,40 @@ def test_replacing_a_symbol_removes_it_from_months_that_it_no_longer_has(warehou
     assert records(warehouse.read(PRICES)) == records(prices(("A", 3, 7), ("B", 2, 1), ("B", 2, 1)))
 
 
-@pytest.mark.parametrize("is_stopped", [False, True])
-def test_replacing_a_symbol_leaves_the_files_of_other_buckets_alone(warehouse, prices, monkeypatch, is_stopped):
-    table, others = replace(PRICES, symbol_buckets=4), [(symbol, 2, 1) for symbol in "BCDEFGHIJK"]
-    warehouse.append(table, prices(("A", 1, 1), ("A", 2, 1), *others))
-    folder = local_path(warehouse.location) / "prices"
-    (own_bucket,) = folder.glob("month=2025-01-01/bucket=*")
-    elsewhere = {file for file in folder.rglob("*.parquet") if file.parent.name != own_bucket.name}
+@pytest.mark.parametrize("stop", [None, "before the commit", "after the commit"])
+def test_replacing_a_symbol_by_a_generation_touches_no_stored_file(warehouse, prices, monkeypatch, stop):
+    table, others = replace(PRICES, generational=True), [(symbol, 2, 1) for symbol in "BCDEFGHIJK"]
+    old, folder, later = [("A", 1, 1), ("A", 2, 1)], local_path(warehouse.location) / "prices", restarted(warehouse)
+    warehouse.append(table, prices(*old, *others))
+    stored = set(folder.rglob("*.parquet"))
 
-    if is_stopped:
+    if stop == "before the commit":
+        monkeypatch.setattr(later, "_set", Mock(side_effect=Stop))
+    elif stop:
         stop_before_applying(warehouse, monkeypatch)
-    with suppress(Stop):
-        restarted(warehouse).replace_symbols(table, prices(("A", 3, 7)))
-    assert records(restarted(warehouse).read(table)) == records(prices(("A", 3, 7), *others))
-    assert set() < elsewhere < set(folder.rglob("*.parquet"))
-    assert len(list(local_path(warehouse.folder("retired")).glob("*/prices/**/*.parquet"))) == 2
+    with pytest.raises(Stop) if stop else nullcontext():
+        later.replace_symbols(table, prices(("A", 3, 7)))
+    standing = old if stop == "before the commit" else [("A", 3, 7)]
+    assert records(restarted(warehouse).read(table)) == records(prices(*standing, *others))
+
+    # Neither a later insert nor a later generation brings back what was replaced, or what was never committed.
+    restarted(warehouse).insert_if_absent(table, prices(("A", 1, 1), ("B", 2, 9)))
+    restarted(warehouse).replace_symbols(table, prices(("K", 1, 5)))
+    assert records(warehouse.read(table)) == records(prices(*{*standing, ("A", 1, 1)}, *others[:-1], ("K", 1, 5)))
+    assert stored < set(folder.rglob("*.parquet"))
+
+
+def test_a_stop_between_the_moves_of_two_partitions_loses_nothing(warehouse, prices, monkeypatch):
+    def move_and_stop(source: str, target: str) -> None:
+        Warehouse._move(warehouse, source, target)
+        raise Stop
+
+    warehouse.append(PRICES, prices(("A", 1, 1), ("A", 2, 1), ("B", 2, 1), ("A", 3, 1)))
+    monkeypatch.setattr(warehouse, "_move", move_and_stop)
+    with pytest.raises(Stop):
+        warehouse.upsert(PRICES, prices(("A", 1, 5), ("A", 2, 5)))
+    expected = prices(("A", 1, 5), ("A", 2, 5), ("B", 2, 1), ("A", 3, 1))
+    assert records(restarted(warehouse).read(PRICES)) == records(expected)
 
 
 @pytest.mark.parametrize(

@@ -17,15 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.conventions import ASSET_CLASSES, DAY, PERIOD_DAYS
 from tickframe.jobs import analytics, etl, file_loads, funds, nightly, upkeep
+from tickframe.jobs.logs import EVENTS_PER_FILE, compact_logs
 from tickframe.jobs.outcome import Outcome
+from tickframe.jobs.status import report_status
 from tickframe.plans import catalog, inputs
-from tickframe.session import build_session, path_exists
+from tickframe.session import build_session
 from tickframe.sources.csv_files import read_file_tree, read_latest_snapshot
-from tickframe.sources.tables import SCHEMAS, read_table, stream_table
+from tickframe.sources.tables import read_table, stream_table
 from tickframe.sources.universe import expand_universe
 from tickframe.storage import layouts
 from tickframe.storage.database import Connection
 from tickframe.storage.warehouse import Warehouse
+from tickframe.streaming.alerts import watch_fetches
 from tickframe.streaming.bars import ingest_bars
 from tickframe.streaming.books import DEFAULT_CONSUMERS, record_delta_depths, run_book_pipeline
 from tickframe.streaming.consumers import CONSUMERS, consume_events
@@ -86,7 +89,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "default: now; repeat it to resume"},
         "--mode": {"choices": etl.MODES, "default": "test"},
         "--stage-only": {"action": "store_true", "help": "write the staged files, and load nothing"},
-        "--staged-as": {"choices": ("parquet", "csv"), "default": "parquet", "help": "the files that a reload reads"},
+        "--staged-as": {"choices": ("csv", "parquet"), "default": "csv", "help": "the files that a reload reads"},
         "--parallelism": {"type": int, "default": Connection.parallelism, "help": "connections to hold at once"},
         "--priority": {"type": int, "help": "only symbols of this priority or better"},
         "--limit": {"type": int, "help": "only the first symbols of the list"},
@@ -101,6 +104,8 @@ def _options(now: datetime) -> dict[str, dict]:
         "--every": {"help": "keep running with a batch this often, say '30 seconds'; default: stop when caught up"},
         "--files-per-batch": {"type": int, "help": "limit each batch; needs later files to hold later rows"},
         "--consumers": {"choices": CONSUMERS, "nargs": "+", "default": DEFAULT_CONSUMERS},
+        "--events-per-file": {"type": int, "default": EVENTS_PER_FILE},
+        "run_times": {"type": datetime.fromisoformat, "nargs": "+", "metavar": "TIME", "help": "the runs to fill in"},
         "consumer": {"choices": CONSUMERS},
         "folder": {"help": "a folder tree of Parquet files"},
         "url": {"help": "the JDBC address of the database"},
@@ -128,14 +133,9 @@ def crawl_plan(run: Run) -> Outcome:
 @_command("--mode", "--stage-only", "--staged-as", "--root")
 def bar_etl(run: Run) -> Outcome:
     """Stage and load the vendor responses for the symbol list."""
-    if run.args.mode == "reload" and run.args.root:
-        is_there = path_exists(run.spark, run.args.root)
-        files = run.files() if is_there else run.spark.createDataFrame([], SCHEMAS["bar_files"])
-        return file_loads.reload_staged_csv(run.warehouse, files)
-    if run.args.mode == "reload":
-        return etl.run_bar_etl(run.warehouse, None, None, "reload", not run.args.stage_only, run.args.staged_as)
-    args, tables = run.args, (run.table("payloads"), run.table("universe"))
-    return etl.run_bar_etl(run.warehouse, *tables, args.mode, not args.stage_only)
+    args = run.args
+    tables = (None, None) if args.mode == "reload" else (run.table("payloads"), run.table("universe"))
+    return etl.run_bar_etl(run.warehouse, *tables, args.mode, not args.stage_only, args.staged_as, args.root)
 
 
 @_command()
@@ -247,6 +247,12 @@ def refresh_analytics(run: Run) -> Outcome:
     return analytics.materialize_analytics(run.warehouse, run.daily_bars(), run.args.run_time)
 
 
+@_command("run_times", "--source")
+def backfill_analytics(run: Run) -> Outcome:
+    """Fill in past runs from the bars that had been loaded by then, and show how the results changed."""
+    return analytics.backfill_analytics(run.warehouse, run.daily_bars(), run.args.run_times)
+
+
 @_command("--source")
 def rolling_statistics(run: Run) -> Outcome:
     """Rebuild the table of rolling statistics."""
@@ -283,6 +289,24 @@ def compact(run: Run) -> Outcome:
     return upkeep.compact_store(run.warehouse)
 
 
+@_command()
+def purge_history(run: Run) -> Outcome:
+    """Take replaced histories out of the daily table's files."""
+    return upkeep.purge_replaced_history(run.warehouse)
+
+
+@_command("--run-date", "--events-per-file")
+def close_day(run: Run) -> Outcome:
+    """Merge the small files that streams left in the days before the run date."""
+    return compact_logs(run.warehouse, run.args.run_date, events_per_file=run.args.events_per_file)
+
+
+@_command()
+def status(run: Run) -> Outcome:
+    """List every stored series of bars and quotes."""
+    return report_status(run.warehouse)
+
+
 @_command()
 def roll_up(run: Run) -> Outcome:
     """Roll the warehouse's minute bars up into hours and days."""
@@ -339,6 +363,12 @@ def stream_bars(run: Run) -> StreamingQuery:
     return ingest_bars(run.warehouse, run.stream("payloads"), run.args.every)
 
 
+@_command("--every", "--files-per-batch")
+def stream_alerts(run: Run) -> StreamingQuery:
+    """Raise and resolve alerts for failing vendor feeds as the responses land."""
+    return watch_fetches(run.warehouse, run.stream("payloads"), run.args.every)
+
+
 @_command("name")
 def query(run: Run) -> Outcome:
     """Run one of the ready-made queries."""
@@ -347,8 +377,8 @@ def query(run: Run) -> Outcome:
 
 @_command("statement")
 def sql(run: Run) -> Outcome:
-    """Run your own SQL over the tables, the views and the warehouse."""
-    register_views(run.spark, run.data_dir, run.warehouse)
+    """Run your own SQL over the warehouse's views, and over the input tables if --data names them."""
+    register_views(run.spark, run.args.data, run.warehouse)
     return Outcome(run.spark.sql(run.args.statement))
 
 

@@ -17,6 +17,10 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def epoch_micros(moment: date | datetime) -> int:
+    return (as_utc(moment) - datetime.fromtimestamp(0, timezone.utc)) // timedelta(microseconds=1)
+
+
 def instant(moment: date | datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp")
 

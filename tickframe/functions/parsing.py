@@ -11,10 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
+_EXACT_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _NOT_IN_A_NUMBER = r"[^0-9.eE+-]"
 _CSV_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 
+# Percent-encodings of the characters that would break a line, and first of the one that marks them.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+
 # Epoch milliseconds of the first instant of year 1 and the last of year 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -58,6 +62,11 @@ def read_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("timestamp"))
 
 
+def read_exact_time(text: Column) -> Column:
+    """A time as this library's own CSV files spell it, to the microsecond and in UTC."""
+    return F.when(text.rlike(_EXACT_TIME), text.try_cast("timestamp"))
+
+
 def read_epoch_millis(text: Column) -> Column:
     millis = read_integer(text)
     return F.when(millis.between(*_MILLIS_RANGE), F.timestamp_millis(millis))
@@ -107,6 +116,20 @@ def split_csv(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 
+def on_one_line(text: Column) -> Column:
+    """The text without line breaks, so that a file of such cells can be split at any line end."""
+    for plain, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def from_one_line(text: Column) -> Column:
+    """The text that `on_one_line` was given."""
+    for plain, escaped in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.like('"%"'), inner).otherwise(cell)

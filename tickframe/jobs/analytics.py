@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from datetime import date, datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.conventions import BENCHMARK
@@ -23,39 +22,100 @@ from tickframe.session import in_parallel, materialize
 from tickframe.sources.universe import listed_symbols
 from tickframe.storage import layouts
 from tickframe.storage.exports import export_list, export_matrix, export_sorted
+from tickframe.storage.runs import FinishedRuns, RunLog
 from tickframe.storage.table import Table
 from tickframe.storage.warehouse import Warehouse
 
 
+def analytics_runs(warehouse: Warehouse) -> RunLog:
+    return RunLog(warehouse, layouts.ANALYTICS_RUNS, layouts.RESULT_TABLES)
+
+
 def materialize_analytics(
     warehouse: Warehouse, daily_bars: DataFrame, run_time: datetime, benchmark: str = BENCHMARK
 ) -> Outcome:
-    """Add one run of betas, correlations, volatilities and large moves to the result tables.
+    """Add one run of betas, correlations, volatilities and large moves to the result tables, all four or none.
 
-    Earlier runs stay as they are, and repeating a run stores only what it had not stored yet. Returns the
-    headline figure of every stored row.
+    Other runs stay as they are. A finished run is not stored again, and a stopped one is stored afresh. Returns
+    the headline figure of every row of every finished run.
     """
-    returns = materialize(simple_returns(first_loads(daily_bars).select("symbol", "ts", "close")))
+    runs = analytics_runs(warehouse)
+    _store_run(runs, daily_bars, run_time, benchmark)
+    return Outcome(_headlines(runs.finished()))
+
+
+def backfill_analytics(
+    warehouse: Warehouse, daily_bars: DataFrame, run_times: Iterable[datetime], benchmark: str = BENCHMARK
+) -> Outcome:
+    """Store a run for each time, in any order, from the bars that had been loaded by then. Returns `run_changes`."""
+    runs, stored = analytics_runs(warehouse), 0
+    for run_time in run_times:
+        stored += _store_run(runs, daily_bars.filter(F.col("inserted_at") <= instant(run_time)), run_time, benchmark)
+    return Outcome(run_changes(runs.finished()), facts={"stored_runs": stored})
+
 
-    def store(table: Table, compute: Callable[[], DataFrame]) -> None:
-        warehouse.insert_if_absent(table, compute().withColumn("calculated_at", instant(run_time)))
+def run_changes(runs: FinishedRuns) -> DataFrame:
+    """Each finished run's rows in every result table, even an empty one, and how they differ from the run before.
+
+    `added` and `removed` count the rows without a match in the other run, and `mean_abs_change` is taken over the
+    headline figures of those with one. `is_current` marks the run that the views show.
+    """
+    run = ["calculated_at", "result_table"]
+    by_row = Window.partitionBy("result_table", "symbol", "detail").orderBy("calculated_at")
+    earlier = {"seen_at": F.lag("calculated_at").over(by_row), "change": F.col("value") - F.lag("value").over(by_row)}
+    sums = (
+        _headlines(runs)
+        .withColumns(earlier)
+        .groupBy(*run, "seen_at")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("observations").alias("observations"),
+            *(F.sum(F.abs(name)).alias(f"{name}_sum") for name in ("value", "change")),
+            *(F.count(name).alias(f"n_{name}s") for name in ("value", "change")),
+        )
+    )
+    by_table = Window.partitionBy("result_table").orderBy("calculated_at")
+    listed = runs.all(layouts.ANALYTICS_RUNS).select(
+        *run,
+        F.lag("calculated_at").over(by_table).alias("previous_at"),
+        F.lag("records", default=0).over(by_table).alias("previous_records"),
+        F.lead("calculated_at").over(by_table).isNull().alias("is_current"),
+    )
+    matched = "FILTER (WHERE seen_at = previous_at)"
+    figures = (
+        "nvl(sum(n_rows), 0) AS records",
+        "nvl(sum(observations), 0) AS observations",
+        "try_divide(sum(value_sum), sum(n_values)) AS mean_abs_value",
+        f"nvl(sum(n_rows), 0) - nvl(sum(n_rows) {matched}, 0) AS added",
+        f"max(previous_records) - nvl(sum(n_rows) {matched}, 0) AS removed",
+        f"try_divide(sum(change_sum) {matched}, sum(n_changes) {matched}) AS mean_abs_change",
+        "bool_or(is_current) AS is_current",
+    )
+    return listed.join(sums, run, "left").groupBy(*run).agg(*map(F.expr, figures))
+
+
+def _store_run(runs: RunLog, daily_bars: DataFrame, run_time: datetime, benchmark: str) -> bool:
+    """Returns whether there was anything to do."""
+    if runs.is_intact(run_time):
+        return False
+    returns = materialize(simple_returns(first_loads(daily_bars).select("symbol", "ts", "close")))
 
     def all_pairs() -> DataFrame:
         return correlations.return_correlations(Tiles.of(returns, ["returns"]), min_observations=1)
 
-    in_parallel(
-        warehouse.spark,
-        partial(store, layouts.CORRELATION_MATRIX, all_pairs),
-        partial(store, layouts.BETA_RESULTS, lambda: risk.market_beta(returns, benchmark)),
-        partial(store, layouts.VOLATILITY_METRICS, lambda: risk.volatility_metrics(returns)),
-        partial(store, layouts.SIGNIFICANT_EVENTS, lambda: significant_events(returns)),
-    )
-    return Outcome(_headlines(warehouse))
+    results = {
+        layouts.BETA_RESULTS.name: lambda: risk.market_beta(returns, benchmark),
+        layouts.CORRELATION_MATRIX.name: all_pairs,
+        layouts.VOLATILITY_METRICS.name: lambda: risk.volatility_metrics(returns),
+        layouts.SIGNIFICANT_EVENTS.name: lambda: significant_events(returns),
+    }
+    runs.publish(run_time, results)
+    return True
 
 
-def _headlines(warehouse: Warehouse) -> DataFrame:
+def _headlines(runs: FinishedRuns) -> DataFrame:
     def headline(table: Table, symbol: str, detail: str, value: str, observations: str = "observations") -> DataFrame:
-        return warehouse.read(table).selectExpr(
+        return runs.all(table).selectExpr(
             f"'{table.name}' AS result_table",
             f"{symbol} AS symbol",
             f"{detail} AS detail",
@@ -72,12 +132,6 @@ def _headlines(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def latest_run(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The newest run in a result table. Join to this, or rows multiply by the number of runs."""
-    runs = warehouse.read(table)
-    return runs.filter(F.col("calculated_at") == runs.agg(F.max("calculated_at")).scalar())
-
-
 def study_funds(warehouse: Warehouse, daily_bars: DataFrame, benchmark: str = BENCHMARK) -> Outcome:
     """Write five CSV reports on the funds in the daily table, and return one row that sums them up.
 

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.conventions import OHLCV, SERIES
+from tickframe.functions.parsing import on_one_line
+from tickframe.jobs.file_loads import reload_staged_csv
 from tickframe.jobs.outcome import Outcome, facts_of
 from tickframe.operators.bars import bar_returns, continue_returns
 from tickframe.operators.conform import BAR_COLUMNS, label_bars, whole_volume
 from tickframe.operators.coverage import table_profile
 from tickframe.operators.ordering import first_by
+from tickframe.operators.summaries import recent_bars
 from tickframe.session import folder_names, in_parallel, materialize, sized
+from tickframe.sources.csv_files import read_bars_csv, read_file_tree
 from tickframe.sources.payloads import DAILY_ENVELOPE, FETCH_ORDER, INTRADAY_LIST, KLINES, decode_bars, first_fetched
+from tickframe.sources.tables import SCHEMAS
 from tickframe.sources.universe import wanted_series
-from tickframe.storage.exports import EXACT_OPTIONS, export_bars, export_list
+from tickframe.storage.exports import export_bars, export_list
 from tickframe.storage.layouts import BARS
+from tickframe.storage.table import no_rows
 from tickframe.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,20 +46,24 @@ def run_bar_etl(
     universe: DataFrame | None,
     mode: str = "full",
     load: bool = True,
-    staged_as: str = "parquet",
+    staged_as: str = "csv",
+    root: str | None = None,
 ) -> Outcome:
     """Stage the bars of the listed series as Parquet and CSV, load them if `load`, and return the bar table.
 
-    Mode `reload` needs no input, and takes whatever earlier runs staged in the format `staged_as`. The other modes
-    also list the series that gave no bars, under `missing_series`. Only new keys are inserted, so any run can be
-    repeated. The facts describe the partitions that the staged bars belong to.
+    Mode `reload` needs no input, and takes whatever is staged in the format `staged_as`, under `root` or else in the
+    warehouse. CSV files may be other tools' too, and are audited as `reload_staged_csv` says. The other modes also
+    list the series that gave no bars, under `missing_series`, and their facts describe the partitions that the
+    staged bars belong to. Only new keys are inserted, so any run can be repeated.
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}")
     warehouse.open(BARS)
     folder, chores = None, []
+    if mode == "reload" and staged_as == "csv" and load:
+        return replace(reload_staged_csv(warehouse, staged_files(warehouse, root)), rows=warehouse.read(BARS))
     if mode == "reload":
-        staged = materialize(staged_bars(warehouse, staged_as))
+        staged = materialize(staged_bars(warehouse, staged_as, root))
     else:
         staging, folder = warehouse.run_folder(_STAGING), warehouse.run_folder("bar_etl")
         wanted = sized(wanted_series(universe, **_SELECTIONS[mode]))
@@ -60,7 +71,7 @@ def run_bar_etl(
         staged = warehouse.spark.read.schema(_STAGED_COLUMNS).parquet(f"{staging}/format=parquet")
         missing = wanted.select(*SERIES).exceptAll(staged.select(*SERIES))
         chores = [
-            partial(export_bars, staged, staging, ["asset_class"], formats=["csv"]),
+            partial(_copy_as_csv, staged, staging),
             partial(export_list, missing, f"{folder}/missing_series"),
         ]
 
@@ -76,14 +87,35 @@ def run_bar_etl(
     return Outcome(warehouse.read(BARS), folder, {"staged": offered, **facts}, passed)
 
 
-def staged_bars(warehouse: Warehouse, file_format: str) -> DataFrame:
+def staged_files(warehouse: Warehouse, root: str | None = None) -> DataFrame:
+    """The tree of CSV files under `root`, by default the warehouse's staging folder. A missing folder has none."""
+    spark, root = warehouse.spark, root or warehouse.folder(_STAGING)
+    return read_file_tree(spark, root) if folder_names(spark, root) else no_rows(spark, SCHEMAS["bar_files"])
+
+
+def staged_bars(warehouse: Warehouse, file_format: str, root: str | None = None) -> DataFrame:
     """Each bar that any run has staged in this format, as it was first staged."""
-    spark, root = warehouse.spark, warehouse.folder(_STAGING)
+    spark, root = warehouse.spark, root or warehouse.folder(_STAGING)
     if not folder_names(spark, root):
         log.warning("Nothing is staged in %s", root)
-        return spark.createDataFrame([], _STAGED_COLUMNS)
-    reader = spark.read.format(file_format).schema(_STAGED_COLUMNS).options(**EXACT_OPTIONS[file_format])
-    return first_by(reader.load(root, pathGlobFilter=f"*.{file_format}").select(*BARS.names), BARS.key, ["inserted_at"])
+        return no_rows(spark, _STAGED_COLUMNS)
+    if file_format == "csv":
+        bars = read_bars_csv(read_file_tree(spark, root)).filter("readable").withColumnRenamed("staged_at", "inserted_at")
+    else:
+        bars = spark.read.schema(_STAGED_COLUMNS).parquet(root, pathGlobFilter="*.parquet")
+    return first_by(bars.select(*BARS.names), BARS.key, ["inserted_at"])
+
+
+def _copy_as_csv(staged: DataFrame, staging: str) -> None:
+    """Each class is written by itself, since a partitioned write would leave it out of the files."""
+    cells = staged.withColumns({name: on_one_line(F.col(name)) for name, kind in staged.dtypes if kind == "string"})
+
+    def copy(folder: str) -> None:
+        of_class = cells.filter(F.col("asset_class") == folder.partition("=")[2])
+        export_list(of_class.select(*BAR_COLUMNS), f"{staging}/format=csv/{folder}")
+
+    folders = (name for name in folder_names(staged.sparkSession, f"{staging}/format=parquet") if "=" in name)
+    in_parallel(staged.sparkSession, *(partial(copy, folder) for folder in folders))
 
 
 def _listed_bars(warehouse: Warehouse, payloads: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -93,6 +125,24 @@ def _listed_bars(warehouse: Warehouse, payloads: DataFrame, wanted: DataFrame) -
     asked_for = payloads.select("*", is_crypto).join(listed, key, "left_semi")
     decoded = decode_bars(asked_for, DAILY_ENVELOPE, INTRADAY_LIST, KLINES)
     fetched = first_fetched(decoded.select(*SERIES, "ts", *FETCH_ORDER, *OHLCV, "adj_close"), *SERIES)
-    bars, is_first_load = fetched.join(wanted, list(SERIES)), warehouse.is_empty(BARS)
-    linked = bar_returns(bars) if is_first_load else continue_returns(materialize(bars), warehouse.read(BARS))
-    return label_bars(linked).select(*BARS.names)
+    bars = fetched.join(wanted, list(SERIES))
+    if warehouse.is_empty(BARS):
+        return label_bars(bar_returns(bars)).select(*BARS.names)
+    bars = materialize(bars)
+    return label_bars(continue_returns(bars, _stored_around(warehouse, bars))).select(*BARS.names)
+
+
+def _stored_around(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
+    """Stored bars, among them all that the returns of incoming `bars` can follow from.
+
+    A series that only grows at its end needs its last bar, which the summary has. For any other, the summary names
+    the months to read: those that its incoming bars span, and the last one with bars before them.
+    """
+    spans = bars.groupBy(*SERIES).agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    series, first_month = spans.join(warehouse.summary(BARS), list(SERIES)), F.trunc("start", "month")
+    since = F.coalesce(F.array_max(F.filter("months", lambda month: month < first_month)), first_month)
+    needed = F.filter("months", lambda month: month.between(F.col("since"), F.to_date("end")))
+    months = series.filter("start <= last_ts").withColumn("since", since).select("timeframe", F.explode(needed))
+    columns = [*SERIES, "ts", "close", "inserted_at"]
+    stored = warehouse.read_alongside(BARS, months.toDF("timeframe", "ts"))
+    return stored.select(*columns).union(recent_bars(series).select(*columns))

@@ -11,7 +11,7 @@ from tickframe.conventions import OHLCV, SERIES, STOCK_VENDOR
 from tickframe.functions.dates import load_time
 from tickframe.functions.parsing import read_text, truncate
 from tickframe.jobs.outcome import Outcome, facts_of
-from tickframe.operators.conform import coerce_bars, conform_bars, conform_bars_with_defaults
+from tickframe.operators.conform import coerce_bars, combine_bars, conform_bars, conform_bars_with_defaults
 from tickframe.operators.coverage import coverage_by_symbol, extent
 from tickframe.operators.lookups import latest_market_snapshot
 from tickframe.operators.ordering import first_by
@@ -28,42 +28,72 @@ log = logging.getLogger(__name__)
 
 HISTORY_SUFFIX = "_ohlcv_5y.csv"
 
+_COUNTS = ("inserted", "skipped", "errors")
 
-def load_staged_csv(warehouse: Warehouse, files: DataFrame, asset_class: str | None = None) -> Outcome:
-    """Insert the new bars of `staged/`, or of one class folder in it, and return an audit of every file.
 
-    Where keys repeat, the first path and then the first line wins. A file without data lines has failed, and is
-    listed under `failed_files`.
+def load_csv_files(warehouse: Warehouse, files: DataFrame) -> Outcome:
+    """Insert the new bars of a tree of CSV files, the main job's own and other tools' alike, and audit every file.
+
+    Where keys repeat, an own file wins, then the first path and then the first line. A file is `loaded` if it has
+    lines under a header of bars. One that is not, or none of whose lines is readable, is listed under `failed_files`.
     """
-    staged, folder = under(files, "staged", asset_class), warehouse.run_folder("staged_csv")
-    lines = conform_bars(csv_files.read_bars_csv(staged)).fillna({"data_source": STOCK_VENDOR})
-    inserted = warehouse.insert_if_absent(BARS, materialize(first_by(lines.filter("readable"), BARS.key, FILE_ORDER)))
-    counts = load_audit(lines, inserted, ["path"])
+    lines, folder = conform_bars(csv_files.read_bars_csv(files)), warehouse.run_folder("staged_csv")
+    lines = lines.withColumn("inserted_at", F.coalesce("staged_at", "inserted_at")).fillna({"data_source": STOCK_VENDOR})
+    winners, tallies = _first_lines(lines)
+    inserted = warehouse.insert_if_absent(BARS, winners).selectExpr("path", "volume", "1L AS inserted")
+    counts = combine_bars(csv_files.listed_files(files).select("path"), tallies, inserted).fillna(0)
     audit = materialize(
-        staged.select("path")
-        .join(counts, "path", "left")
-        .select("path", F.col("inserted").isNotNull().alias("loaded"), *counts.columns[1:])
-        .fillna(0)
-    )
-    totals = audit.agg(
-        F.count_if(~F.col("loaded")).alias("failed_files"),
-        *(F.sum(name).alias(name) for name in ("inserted", "skipped", "errors")),
+        counts.groupBy("path").agg(
+            (F.sum("lines") > 0).alias("loaded"),
+            F.sum("inserted").alias("inserted"),
+            (F.sum("readable") - F.sum("inserted")).alias("skipped"),
+            (F.sum("lines") - F.sum("readable")).alias("errors"),
+            F.sum("volume").alias("volume_inserted"),
+        )
     )
+    has_failed = F.col("inserted") + F.col("skipped") == 0
+    reason = F.when(F.col("loaded"), "no readable line").otherwise("no line under a header of bars").alias("reason")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)
+    totals = audit.agg(F.count_if(has_failed).alias("failed_files"), *sums)
     facts, _ = in_parallel(
         warehouse.spark,
         lambda: facts_of(totals),
-        lambda: export_list(audit.filter(~F.col("loaded")).select("path"), f"{folder}/failed_files"),
+        lambda: export_list(audit.filter(has_failed).select("path", reason), f"{folder}/failed_files"),
     )
     return Outcome(audit, folder, facts)
 
 
+def _first_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first readable line of each bar, and each file's `lines` and `readable` lines, from a single parse.
+
+    Every line goes to the group of its file, and a readable one also to that of its key.
+    """
+    is_bar, values = F.col("is_bar"), [name for name in BARS.names if name not in BARS.key]
+    groups = [F.when(~is_bar, F.col("path")).alias("file"), *(F.when(is_bar, F.col(key)).alias(key) for key in BARS.key)]
+    first = F.min_by(F.when(is_bar, F.struct("path", *values)), F.when(is_bar, F.struct(*FILE_ORDER))).alias("first")
+    twice = lines.withColumn("is_bar", F.explode(F.lit([False, True]))).filter("readable OR NOT is_bar")
+    counts = F.count("*").alias("lines"), F.count_if("readable").alias("readable")
+    both = materialize(twice.groupBy(*groups).agg(first, *counts))
+    tallies = both.filter("file IS NOT NULL").selectExpr("file AS path", "lines", "readable")
+    return both.filter("file IS NULL").select(*BARS.key, "first.*"), tallies
+
+
+def load_staged_csv(warehouse: Warehouse, files: DataFrame, asset_class: str | None = None) -> Outcome:
+    """`load_csv_files` for the folder `staged/` of a tree, or for one class folder in it."""
+    return load_csv_files(warehouse, under(files, "staged", asset_class))
+
+
 def reload_staged_csv(warehouse: Warehouse, files: DataFrame) -> Outcome:
-    """`load_staged_csv`, which passes only if the bar table then has grown by the rows that the audit counts."""
-    before, load = warehouse.read(BARS).count(), load_staged_csv(warehouse, files)
-    if load.rows.isEmpty():
+    """`load_csv_files` for a whole staging tree, apart from the folders of history, snapshots and legacy dumps.
+
+    The run passes if the bar table has grown by the rows that the audit counts, unless every single line was bad.
+    """
+    before = warehouse.read(BARS).count()
+    load = load_csv_files(warehouse, files.filter(~F.col("path").rlike("^(history|snapshots|legacy)/")))
+    if not any(load.facts.values()):
         log.warning("Nothing is staged")
-    profile = facts_of(warehouse.read(BARS).agg(*extent()))
-    passed = profile["records"] == before + (load.facts["inserted"] or 0)
+    profile, (inserted, skipped, errors) = facts_of(warehouse.read(BARS).agg(*extent())), map(load.facts.get, _COUNTS)
+    passed = profile["records"] == before + inserted and (inserted + skipped > 0 or errors == 0)
     return Outcome(load.rows, load.folder, {**load.facts, **profile}, passed)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that bring the stored daily and minute bars up to date. A failed symbol never stops the others."""
+"""Jobs that bring the stored daily and minute bars up to date. A failed symbol never stops the others.
+
+What they need to know of stored history comes from the tables' summaries, so a night costs what it fetched.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,6 @@ from tickframe.operators import funds as fund_operators
 from tickframe.operators import quality
 from tickframe.operators.bars import simple_returns
 from tickframe.operators.conform import all_present, whole_volume
-from tickframe.operators.coverage import coverage_by_symbol
 from tickframe.operators.lookups import trailing_period
 from tickframe.session import in_parallel, materialize
 from tickframe.sources import payloads as responses
@@ -32,9 +34,9 @@ def as_stored(vendor_bars: DataFrame) -> DataFrame:
     return vendor_bars.withColumns(stamps)
 
 
-def with_asset_class(vendor_bars: DataFrame, stored: DataFrame, funds: DataFrame | None = None) -> DataFrame:
+def with_asset_class(vendor_bars: DataFrame, summary: DataFrame, funds: DataFrame | None = None) -> DataFrame:
     """Add the class that the vendor does not send: that of the symbol's newest stored bar, or else `etf` for a fund."""
-    known = stored.dropna(subset="asset_class").select("symbol", "ts", "asset_class")
+    known = summary.select("symbol", "labelled.ts", "labelled.asset_class")
     if funds is not None:
         known = known.union(funds.select("symbol", F.lit(None), F.lit(FUND)))
     classes = known.groupBy("symbol").agg(F.max(F.struct("ts", "asset_class"))["asset_class"].alias("asset_class"))
@@ -59,12 +61,12 @@ def incremental_refresh(
     since = instant(run_date - timedelta(days=days))
     recent = responses.decode_eod_list(payloads).filter((F.col("ts") >= since) & all_present(OHLCV))
     fetched = as_stored(responses.first_fetched(recent, "symbol"))
-    incoming = materialize(with_asset_class(fetched, warehouse.read(DAILY_BARS), funds))
+    incoming = materialize(with_asset_class(fetched, warehouse.summary(DAILY_BARS), funds))
     inserted = _count_by_symbol(warehouse.insert_if_absent(DAILY_BARS, incoming), "inserted")
     folder = warehouse.run_folder("daily_update", run_date)
 
     def write_report() -> DataFrame:
-        summary = fund_operators.daily_report(warehouse.read(DAILY_BARS))
+        summary = fund_operators.report_from_summary(warehouse.summary(DAILY_BARS), DAILY_BARS.summary.recent_bars)
         joined = summary.join(inserted, "symbol", "left").fillna({"inserted": 0})
         report = materialize(joined.select("symbol", "inserted", *summary.columns[1:]))
         export_report(report, f"{folder}/report", "symbol")
@@ -82,7 +84,7 @@ def update_minute_bars(warehouse: Warehouse, payloads: DataFrame, run_date: date
     decoded = responses.decode_intraday_list(calls).select("symbol", "timeframe", "ts", *responses.FETCH_ORDER, *OHLCV)
     bars = materialize(decoded.withColumn("readable", all_present(["ts", *PRICES])))
     fetched = as_stored(responses.first_fetched(bars.filter("readable"), "symbol"))
-    incoming = materialize(with_asset_class(fetched, warehouse.read(MINUTE_BARS)))
+    incoming = materialize(with_asset_class(fetched, warehouse.summary(MINUTE_BARS)))
     folder = warehouse.run_folder("minute_update", run_date)
     inserted, _ = in_parallel(
         warehouse.spark,
@@ -93,7 +95,8 @@ def update_minute_bars(warehouse: Warehouse, payloads: DataFrame, run_date: date
     audit = (
         _asked_for(calls, responses.INTRADAY_LIST)
         .join(quality.load_audit(bars, inserted, ["symbol"]), "symbol", "left")
-        .join(coverage_by_symbol(warehouse.read(MINUTE_BARS)), "symbol", "left")
+        .join(warehouse.summary(MINUTE_BARS), "symbol", "left")
+        .withColumn("total_volume", F.col("total_volume").cast("bigint"))
         .selectExpr("symbol", "inserted IS NOT NULL AS available", *counts, "first_ts AS earliest", "last_ts AS latest")
     )
     return Outcome(audit.fillna(0, subset=counts), folder)
@@ -109,12 +112,11 @@ def replace_history(warehouse: Warehouse, payloads: DataFrame, funds: DataFrame,
     bars = materialize(responses.first_fetched(responses.latest_responses(fetched), "symbol"))
     folder = warehouse.run_folder("history_replace", run_date)
     summary = fund_operators.symbol_summary(simple_returns(bars))
-    removed = _count_by_symbol(warehouse.read(DAILY_BARS), "removed")
-    counted = summary.join(removed, "symbol", "left").fillna({"removed": 0})
-    # Ranking materializes the summary, and with it the count of old rows, before they go.
+    stored = warehouse.summary(DAILY_BARS)
+    counted = summary.join(stored.selectExpr("symbol", "records AS removed"), "symbol", "left").fillna({"removed": 0})
     ranking = fund_operators.rank_within_type(counted.select("symbol", "removed", *summary.columns[1:]), funds)
 
-    incoming = with_asset_class(as_stored(bars), warehouse.read(DAILY_BARS), funds)
+    incoming = with_asset_class(as_stored(bars), stored, funds)
     unavailable = _asked_for(payloads, responses.EOD_LIST).join(ranking, "symbol", "left_anti")
     leaders, *_ = in_parallel(
         warehouse.spark,

@@ -59,12 +59,13 @@ def all_present(names: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
-def coerce_bars(cells: DataFrame) -> DataFrame:
-    """Turn the text of `date` and OHLCV into `ts` and numbers.
+def coerce_bars(cells: DataFrame, ts: Column | None = None) -> DataFrame:
+    """Turn the text of OHLCV into numbers, and that of `date` into `ts` unless that is given.
 
     `readable` is false if the date, or any of those numbers that is not empty, could not be read.
     """
-    ts, numbers = read_timestamp(F.col("date")), {name: read_number(F.col(name)) for name in OHLCV}
+    ts = read_timestamp(F.col("date")) if ts is None else ts
+    numbers = {name: read_number(F.col(name)) for name in OHLCV}
     sound = (read_text(F.col(name)).isNull() | number.isNotNull() for name, number in numbers.items())
     return cells.withColumns({"ts": ts, **numbers, "readable": reduce(and_, sound, ts.isNotNull())}).drop("date")
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tickframe.conventions import TRADING_DAYS
 from tickframe.functions.finance import annualize, deviation, simple_return, total_return
 from tickframe.functions.parsing import truncate
-from tickframe.operators.bars import first_loads, simple_returns
-from tickframe.operators.coverage import extent
+from tickframe.operators.bars import simple_returns
 from tickframe.operators.ordering import top_k, with_rank
 from tickframe.operators.rolling import latest_rolling_volatility
+from tickframe.operators.summaries import Summary, recent_bars
 from tickframe.sources.payloads import FUND_INFO, PROFILE
 
 _TRADING_MONTH = 21
@@ -106,19 +106,19 @@ def performance_summary(returns: DataFrame, min_bars: int = 30) -> DataFrame:
 
 
 def daily_report(stored_bars: DataFrame, bars: int = 30) -> DataFrame:
-    """Extent of all stored rows, with volume and volatility in percent from within the newest `bars` alone.
+    """Extent of all stored rows, with volume and volatility in percent from within the newest `bars` alone."""
+    return report_from_summary(Summary(("symbol",), bars).of(stored_bars), bars)
 
-    This takes the rows as stored. Each task cuts them to a symbol's newest days first, so no history is shuffled.
-    """
-    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
-    newest = first_loads(stored_bars.withColumn("age", age).filter(F.col("age") <= bars).drop("age"))
+
+def report_from_summary(summary: DataFrame, bars: int) -> DataFrame:
+    """`daily_report` of the rows behind a summary by symbol that keeps `bars` recent bars."""
     statistics = {
         "latest_price": F.max_by("close", "ts"),
         f"avg_volume_{bars}d": truncate(F.avg("volume")),
         f"volatility_{bars}d": F.round(_volatility() * 100, 2),
     }
-    recent = simple_returns(newest).groupBy("symbol").agg(*(value.alias(name) for name, value in statistics.items()))
-    return stored_bars.groupBy("symbol").agg(*extent()).join(recent, "symbol")
+    symbols = simple_returns(recent_bars(summary)).groupBy("symbol", "records", "first_ts", "last_ts")
+    return symbols.agg(*(value.alias(name) for name, value in statistics.items()))
 
 
 def enrich_with_funds(rows: DataFrame, funds: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.conventions import BOOK
 from tickframe.functions.dates import instant
+from tickframe.jobs.logs import compact_logs
 from tickframe.operators import books, liquidity, quotes
 from tickframe.plans.inputs import read_tables
 from tickframe.sources.frames import SNAPSHOT_EXCHANGES, audit_frames, merge_feeds
@@ -17,7 +18,7 @@ from tickframe.storage import layouts
 from tickframe.storage.table import Table
 from tickframe.storage.warehouse import Warehouse
 from tickframe.streaming.books import record_delta_depths, run_book_pipeline
-from tickframe.streaming.consumers import NEED_ORDER, consume_events
+from tickframe.streaming.consumers import NEED_ORDER, consume_events, log_events
 
 _FILES_PER_BATCH = 1000
 _DEPTH = ("arrival", *BOOK, "bids", "asks", "bid_levels", "ask_levels")
@@ -118,3 +119,25 @@ def spread_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def depth_fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often market orders of 1, 10 and 100 units would fill in each book, and what they would cost."""
     return liquidity.fill_costs(read_table(spark, data_dir, "book_events"))
+
+
+def quote_log_compaction(
+    spark: SparkSession, data_dir: str, run_date: date = date(2025, 6, 27), batches: int = 4
+) -> DataFrame:
+    """Each day of the quote table and the archive, written in several batches, after the closed days are merged."""
+    warehouse, batch_rows = Warehouse.scratch(spark), read_table(spark, data_dir, "book_events").count() // batches + 1
+    log_events(warehouse, stream_table(spark, data_dir, "book_events"), rows_per_commit=batch_rows).awaitTermination()
+    days = compact_logs(warehouse, run_date).rows
+
+    quoted = warehouse.read(layouts.QUOTES).selectExpr("'quotes' AS log", "ts", "event_no", "raw_json", "best_bid")
+    archive = warehouse.read(layouts.EVENT_ARCHIVE)
+    events = quoted.union(archive.selectExpr("'archive'", "recv_ts", "event_no", "raw", "get(bids, 0).price"))
+    totals = events.groupBy("log", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("events"),
+        F.count_distinct("event_no").alias("distinct_events"),
+        F.min("event_no").alias("first_event_no"),
+        F.max("event_no").alias("last_event_no"),
+        F.sum(F.octet_length("raw_json")).alias("raw_bytes"),
+        F.zeroifnull(F.sum("best_bid")).alias("bid_sum"),
+    )
+    return days.join(totals, ["log", "day"]).select(*days.columns[:3], *totals.columns[2:], *days.columns[3:])

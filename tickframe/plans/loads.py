@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tickframe.conventions import SERIES
 from tickframe.jobs import etl, file_loads, nightly
 from tickframe.operators.bars import first_loads
+from tickframe.operators.conform import combine_bars
 from tickframe.operators.coverage import extent
 from tickframe.plans.inputs import RUN_DATE, daily, read_tables, stored_bars, stored_minutes, warehouse_with
+from tickframe.sources.csv_files import under
 from tickframe.sources.tables import read_table, stream_table
 from tickframe.storage.layouts import BARS, DAILY_BARS, LIVE_BARS, MINUTE_BARS
 from tickframe.storage.warehouse import Warehouse
@@ -45,10 +47,18 @@ def staged_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that reloading the staged CSV files adds to the stored ones."""
     stored = stored_bars(spark, data_dir)
     warehouse = warehouse_with(BARS, first_loads(stored))
-    file_loads.reload_staged_csv(warehouse, read_table(spark, data_dir, "bar_files"))
+    file_loads.reload_staged_csv(warehouse, under(read_table(spark, data_dir, "bar_files"), "staged"))
     return warehouse.read(BARS).join(stored, list(BARS.key), "left_anti").drop("returns", "log_returns")
 
 
+def staging_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar table after one load has taken the main job's own staged CSV and other tools' files alike."""
+    warehouse, foreign = Warehouse.scratch(spark), under(read_table(spark, data_dir, "bar_files"), "staged")
+    etl.run_bar_etl(warehouse, *read_tables(spark, data_dir, "payloads", "universe"), load=False)
+    file_loads.reload_staged_csv(warehouse, combine_bars(etl.staged_files(warehouse), foreign))
+    return warehouse.read(BARS).select(*dict.fromkeys((*BARS.key, *BARS.names))).drop("inserted_at")
+
+
 def etf_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table that the fund folder's CSV files give once their absent columns are filled in."""
     return file_loads.load_fund_folder(Warehouse.scratch(spark), read_table(spark, data_dir, "bar_files")).rows
@@ -91,4 +101,5 @@ def bar_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that streaming the responses adds to the stored ones, with returns that continue each series."""
     warehouse = warehouse_with(LIVE_BARS, first_loads(stored_bars(spark, data_dir)))
     ingest_bars(warehouse, stream_table(spark, data_dir, "payloads")).awaitTermination()
-    return live_bars(warehouse).filter(F.col("response_id").isNotNull()).select(*LIVE_BARS.names, "returns")
+    streamed = live_bars(warehouse).filter(F.col("response_id").isNotNull())
+    return streamed.select(*LIVE_BARS.names, "returns").drop("inserted_at")

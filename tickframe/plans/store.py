@@ -8,12 +8,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.jobs import analytics, upkeep
+from tickframe.jobs.status import report_status
 from tickframe.operators import coverage, quality
+from tickframe.operators.bars import first_loads
 from tickframe.plans.inputs import RUN_DATE, RUN_TIME, stored_bars, stored_minutes, warehouse_with
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import read_table, stream_table
 from tickframe.storage.database import Connection
-from tickframe.storage.layouts import BARS, MINUTE_BARS
+from tickframe.storage.layouts import BARS, LIVE_BARS, MINUTE_BARS
 from tickframe.storage.warehouse import Warehouse
+from tickframe.streaming.bars import ingest_bars
+from tickframe.streaming.consumers import consume_events
 
 
 def store_verification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +107,12 @@ def database_round_trip(
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows before and after the store is cut to one row per bar, with its copies and conflicts."""
     return upkeep.compact_store(warehouse_with(BARS, stored_bars(spark, data_dir))).rows
+
+
+def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series of bars and quotes that a batch load and two streams have stored, told from the warehouse alone."""
+    warehouse = warehouse_with(LIVE_BARS, first_loads(stored_bars(spark, data_dir)))
+    bars = ingest_bars(warehouse, stream_table(spark, data_dir, "payloads"))
+    consume_events(warehouse, stream_table(spark, data_dir, "book_events"), "quotes").awaitTermination()
+    bars.awaitTermination()
+    return report_status(warehouse).rows

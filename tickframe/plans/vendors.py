@@ -13,8 +13,11 @@ from tickframe.operators.funds import fund_fees
 from tickframe.operators.reconciliation import reconcile
 from tickframe.plans.inputs import RUN_DATE, daily, read_tables
 from tickframe.sources import payloads
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import read_table, stream_table
 from tickframe.sources.universe import expand_universe
+from tickframe.storage.layouts import FETCH_ALERTS
+from tickframe.storage.warehouse import Warehouse
+from tickframe.streaming.alerts import watch_fetches
 
 
 def crawl_plan(
@@ -68,3 +71,10 @@ def vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = read_table(spark, data_dir, "payloads").filter(F.col("timeframe") == DAY)
     fetched = payloads.decode_bars(calls, payloads.DAILY_ENVELOPE, payloads.EOD_LIST, payloads.KLINES)
     return reconcile(daily(spark, data_dir), fetched)
+
+
+def fetch_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of a vendor feed's failures and the response that ended it, as a stream over the responses stores them."""
+    warehouse = Warehouse.scratch(spark)
+    watch_fetches(warehouse, stream_table(spark, data_dir, "payloads")).awaitTermination()
+    return warehouse.read(FETCH_ALERTS).drop("stream")

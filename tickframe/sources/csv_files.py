@@ -3,43 +3,89 @@
 Spark's CSV source binds one schema to all files by position, which would silently swap `high` and `low`
 between layouts. Here a tree is a table of (path, modified_at, content), and each file's cells are bound by the
 names in its own header.
+
+A large file is not one row. Its row holds only its header, and Spark's text source shares its lines among tasks.
+Each line is then a row of its own that `is_line`, with its file's `header`, and its place as `split` and `line`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.conventions import OHLCV
+from tickframe.functions import parsing
 from tickframe.functions.parsing import read_number, read_text, read_timestamp, split_csv, truncate
-from tickframe.operators.conform import COLUMN_SPELLINGS, HARMONIZED_COLUMNS, coerce_bars
+from tickframe.operators.conform import BAR_COLUMNS, COLUMN_SPELLINGS, HARMONIZED_COLUMNS, coerce_bars, combine_bars
 from tickframe.operators.ordering import first_by
-from tickframe.session import hadoop_path, prepare
+from tickframe.session import hadoop_path, prepare, sized
 
-# The order in which lines are loaded. Where keys repeat, the first line wins.
-FILE_ORDER = ("path", "line")
+# The order in which lines are loaded, the main job's own files first. Where keys repeat, the first line wins.
+FILE_ORDER = ("is_foreign", "path", "split", "line")
 
+# Files up to this size are read whole, which spares millions of small ones a join with their headers.
+WHOLE_FILE_BYTES = 16 << 20
+
+_BAR_SPELLINGS = {"date": COLUMN_SPELLINGS["ts"], "adj_close": COLUMN_SPELLINGS["adj_close"]}
+_NO_HEADER = "not a header of bars"
+
+
+def read_file_tree(
+    spark: SparkSession, root: str, glob: str = "*.csv", whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The files under `root`, by their paths below it. Those of over `whole_bytes` are scanned in splits."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": glob}
+    files, (_, base) = prepare(spark).read.format("binaryFile").load(root, **options), hadoop_path(spark, root)
+    path = F.substr("path", F.lit(len(base.toString().rstrip("/")) + 2)).alias("path")
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    small = files.filter(F.col("length") <= whole_bytes).select(path, F.expr("modificationTime AS modified_at"), content)
 
-def read_file_tree(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """One row per file under `root`: its path below the root, its modification time and its content."""
-    files = prepare(spark).read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=glob)
-    _, base = hadoop_path(spark, root)
-    contents = files.select(
-        F.substr("path", F.lit(len(base.toString().rstrip("/")) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
     # Scans pass over files of no bytes, but a load audit has to name them. They come from the listing that Spark
     # holds for the scan anyway, which never passes through Python.
     jvm, start = spark._jvm, len(base.toUri().getPath().rstrip("/")) + 2
     uris = jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
     as_text = jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
-    path = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    empty = listing.select(F.substr(path, F.lit(start)).alias("path")).join(contents, "path", "left_anti")
-    return contents.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+    decoded = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    path_of_uri = F.substr(decoded, F.lit(start)).alias("path")
+    empty = listing.select(path_of_uri, F.lit("").alias("content")).join(files.select(path), "path", "left_anti")
+
+    if files.filter(F.col("length") > whole_bytes).select("path").isEmpty():
+        return combine_bars(small, empty)
+    lines = spark.read.text(root, lineSep="\n", **options).filter(F.col("_metadata.file_size") > whole_bytes)
+    return combine_bars(small, empty, _in_splits(lines, path_of_uri))
+
+
+def _in_splits(scan: DataFrame, path_of_uri: Column) -> DataFrame:
+    """A first pass, which parses nothing, finds each file's header. A join then hands it to all of its splits."""
+    text = F.make_valid_utf8("value")
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (F.monotonically_increasing_id() + 1).alias("line"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("content"),
+    )
+    # All lines that cannot be a header of bars fall into one group, so little is left to shuffle.
+    candidate = F.when(F.col("content").contains("close"), F.col("content")).otherwise(_NO_HEADER).alias("text")
+    kinds = lines.groupBy("uri", "modified_at", "split", candidate).agg(F.min("line").alias("line"), F.count("*"))
+    kinds = kinds.groupBy("uri", "modified_at", "text").agg(F.min(F.struct("split", "line")), F.sum(kinds[-1]))
+    headers = first_by(kinds.toDF("uri", "modified_at", "text", "place", "copies"), ["uri"], ["place"])
+    headers = sized(headers.select("*", path_of_uri, _header(F.col("text")).alias("header")))
+
+    # Where a header is repeated further down, the file's own row repeats it too, as the bad line that it is.
+    content = F.repeat(F.concat("text", F.lit("\n")), F.col("copies").cast("int"))
+    content = F.when(F.col("text") == _NO_HEADER, _NO_HEADER).otherwise(content).alias("content")
+    data = lines.drop("modified_at").join(headers.filter(F.col("text") != _NO_HEADER), "uri").filter("content != text")
+    data = data.selectExpr("path", "content", "header", "split", "line", "true AS is_line")
+    return combine_bars(headers.select("path", "modified_at", content), data)
+
+
+def listed_files(files: DataFrame) -> DataFrame:
+    """One row for each file of a tree, whose content starts with its header. No split is scanned."""
+    return files.filter(F.col("is_line").isNull()) if "is_line" in files.columns else files
 
 
 def under(files: DataFrame, *folders: str | None) -> DataFrame:
@@ -52,21 +98,37 @@ def name_token(index: int) -> Column:
     return F.get(F.split(F.substring_index("path", "/", -1), "_"), index)
 
 
-def _header() -> Column:
-    first_line = F.substring_index("content", "\n", 1)
+def _header(content: Column) -> Column:
+    first_line = F.substring_index(content, "\n", 1)
     return split_csv(F.regexp_replace(first_line, "\\A\ufeff|\r\\z", ""))
 
 
-def read_cells(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per non-empty line below a header: `path`, `line` and the text of `columns`.
+def read_cells(
+    files: DataFrame, columns: Sequence[str], spellings: Mapping[str, Sequence[str]] | None = None, required: int = 0
+) -> DataFrame:
+    """One row per non-empty line below a header: its `FILE_ORDER`, and the text of `columns`.
 
-    A column that the header lacks is null, while a cell that is empty or missing from a short line is ''.
+    A column that has `spellings` is the first of them that the header names. One that the header lacks is null,
+    while a cell that is empty or missing from a short line is ''. A file that lacks any of the first `required`
+    columns gives no rows.
     """
-    places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+
+    def place(name: str) -> str:
+        names = ", ".join(f"'{spelling}'" for spelling in (spellings or {}).get(name, ()))
+        found = f"get(array_intersect(array({names}), header), 0)" if names else f"'{name}'"
+        return f"int(nvl(array_position(header, {found}), 0)) - 1"
+
+    whole = {"header": _header(F.col("content")), "split": F.lit(-1), "line": F.lit(0)}
+    if "is_line" in files.columns:
+        whole = {name: F.coalesce(name, value) for name, value in whole.items()}
+    is_foreign = (F.array_join("header", ",") != ",".join(BAR_COLUMNS)).alias("is_foreign")
+    places = F.expr(f"array({', '.join(map(place, columns))}) AS places")
+    texts = F.when(~F.array_contains(F.slice("places", 1, required), -1), F.split("content", r"\r?\n"))
     lines = (
-        files.select("path", "content", _header().alias("header"))
-        .select("path", "content", places.alias("places"))
-        .select("path", "places", F.posexplode(F.split("content", r"\r?\n")).alias("line", "text"))
+        files.withColumns(whole)
+        .select(is_foreign, *FILE_ORDER[1:], "content", places)
+        .select(*FILE_ORDER, "places", F.posexplode(texts).alias("offset", "text"))
+        .withColumn("line", F.col("line") + F.col("offset"))
         .filter((F.col("line") > 0) & (F.col("text") != ""))
         .select(*FILE_ORDER, "places", F.explode(F.array(split_csv(F.col("text")))).alias("cells"))
     )
@@ -77,25 +139,33 @@ def read_cells(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def read_bars_csv(files: DataFrame) -> DataFrame:
     """Typed bars, one per data line, with `readable` telling whether the line can be loaded.
 
-    Symbol and timeframe come from their cells, or failing that from the file name.
+    A file needs a time column, under any of its spellings, and OHLCV, or else it gives no rows. Symbol and timeframe
+    come from their cells, or failing that from the file name. The main job's own files, which are known by their
+    header, also give `staged_at` and get back the line breaks of their texts.
     """
-    labels = ("asset_class", "index_membership", "data_source")
-    numbers = ("adjClose", "vwap", "returns", "log_returns")
-    bars = coerce_bars(read_cells(files, ["symbol", "timeframe", "date", *OHLCV, *labels, *numbers]))
-    return bars.withColumns(
-        {
-            "symbol": F.coalesce(read_text(F.col("symbol")), name_token(0)),
-            "timeframe": F.coalesce(read_text(F.col("timeframe")), read_text(name_token(1))),
-            **{name: read_text(F.col(name)) for name in labels},
-            **{name: read_number(F.col(name)) for name in numbers},
-        }
-    ).withColumnRenamed("adjClose", "adj_close")
+    labels = ("symbol", "timeframe", "asset_class", "index_membership", "data_source")
+    numbers, required = ("adj_close", "vwap", "returns", "log_returns"), ("date", *OHLCV)
+    cells = read_cells(files, [*required, *labels, *numbers, "ts", "inserted_at"], _BAR_SPELLINGS, len(required))
+    ts = F.coalesce(read_timestamp(F.col("date")), parsing.read_exact_time(F.col("ts")))
+
+    def label(name: str) -> Column:
+        text = read_text(F.col(name))
+        return F.when(F.col("is_foreign"), text).otherwise(parsing.from_one_line(text))
+
+    typed = {
+        **{name: label(name) for name in labels},
+        **{name: read_number(F.col(name)) for name in numbers},
+        "symbol": F.coalesce(label("symbol"), name_token(0)),
+        "timeframe": F.coalesce(label("timeframe"), read_text(name_token(1))),
+        "staged_at": F.when(~F.col("is_foreign"), parsing.read_exact_time(F.col("inserted_at"))),
+    }
+    return coerce_bars(cells, ts).withColumns(typed).drop("inserted_at")
 
 
 def read_latest_snapshot(files: DataFrame) -> DataFrame:
     """The bars of the newest folder under `snapshots/`, one per symbol and date. Older folders are not read."""
-    folders = files.filter(F.col("path").like("snapshots/%/%")).select(F.split("path", "/")[1].alias("name"))
-    newest = folders.agg(F.max("name")).first()[0]
+    snapshots = listed_files(files).filter(F.col("path").like("snapshots/%/%"))
+    newest = snapshots.agg(F.max(F.split("path", "/")[1])).first()[0]
     snapshot = under(files, "snapshots", newest) if newest else files.limit(0)
     numbers = ("expense_ratio", *OHLCV)
     bars = read_cells(snapshot, ["symbol", "date", "index_tracked", *numbers]).select(
@@ -135,8 +205,9 @@ def header_layouts(files: DataFrame) -> DataFrame:
         "fund_metadata": present(*COLUMN_SPELLINGS["name"], "index_tracked", "expense_ratio"),
     }
     layouts = (
-        files.filter(F.col("content") != "")
-        .groupBy(_header().alias("header"))
+        listed_files(files)
+        .filter(F.col("content") != "")
+        .groupBy(_header(F.col("content")).alias("header"))
         .agg(F.count("*").alias("files"))
         .withColumns(traits)
         .withColumn("header", F.array_join("header", ","))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.functions.books import LEVELS
-from tickframe.session import prepare, spread
+from tickframe.session import path_exists, prepare, spread
 
 OHLCV_COLUMNS = "open double, high double, low double, close double, volume bigint"
 
@@ -44,6 +44,10 @@ SCHEMAS = {
 _TEXT_TABLES = {"payloads": "response_id", "bar_files": "path", "frames": "arrival"}
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return path_exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table by its declared schema."""
     rows = prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

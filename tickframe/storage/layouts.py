@@ -3,9 +3,12 @@
 from dataclasses import replace
 from typing import Any
 
+from tickframe.conventions import SERIES
 from tickframe.functions.books import LEVELS
+from tickframe.operators.alerts import ALERT_COLUMNS
 from tickframe.operators.conform import BAR_COLUMNS
 from tickframe.operators.indicators import INDICATOR_COLUMNS
+from tickframe.operators.summaries import Summary
 from tickframe.sources.tables import OHLCV_COLUMNS, SCHEMAS
 from tickframe.storage.exports import EXACT_OPTIONS, FILE_OPTIONS
 from tickframe.storage.table import Table
@@ -21,10 +24,18 @@ BARS = Table(
     _BY_SERIES,
     period="month",
     split_by=("timeframe",),
+    summary=Summary(SERIES),
 )
-QUARANTINED_BARS = replace(BARS, name="quarantined_bars")
-DAILY_BARS = Table("daily_bars", SCHEMAS["daily_bars"], _BY_DATE, period="month", symbol_buckets=4)
-MINUTE_BARS = Table("minute_bars", SCHEMAS["intraday_bars"], _BY_DATE, period="day")
+QUARANTINED_BARS = replace(BARS, name="quarantined_bars", summary=None)
+DAILY_BARS = Table(
+    "daily_bars",
+    SCHEMAS["daily_bars"],
+    _BY_DATE,
+    period="month",
+    generational=True,
+    summary=Summary(("symbol",), recent_bars=30),
+)
+MINUTE_BARS = Table("minute_bars", SCHEMAS["intraday_bars"], _BY_DATE, period="day", summary=Summary(("symbol",)))
 VALIDATED_BARS = Table(
     "validated_bars",
     f"symbol string, ts timestamp, {OHLCV_COLUMNS}, adj_close double, run_date date",
@@ -40,7 +51,7 @@ ROLLED_UP_BARS = Table(
 )
 LIVE_BARS = Table(
     "live_bars",
-    f"symbol string, timeframe string, ts timestamp, response_id bigint, {OHLCV_COLUMNS}",
+    f"symbol string, timeframe string, ts timestamp, response_id bigint, {OHLCV_COLUMNS}, inserted_at timestamp",
     _BY_SERIES,
     period="month",
     split_by=("timeframe",),
@@ -79,11 +90,12 @@ FUND_PRICES = Table(
     "fund_prices", f"{FUND_DAILY_BARS.columns}, change double, change_percent double", _BY_DATE, period="month"
 )
 
-# Analytics. The first four keep every run, stamped with its time.
+# Analytics. The four result tables keep every run, and their manifest tells which of those have finished.
 
 
 def _stamped(name: str, columns: str, *key: str) -> Table:
-    return Table(name, f"{columns}, calculated_at timestamp", ("calculated_at", *key), "month", "calculated_at")
+    stamp = "calculated_at"
+    return Table(name, f"{columns}, {stamp} timestamp", (stamp, *key), "month", stamp, per_run=True)
 
 
 BETA_RESULTS = _stamped(
@@ -107,6 +119,10 @@ SIGNIFICANT_EVENTS = _stamped(
     "event_date",
 )
 RESULT_TABLES = (BETA_RESULTS, CORRELATION_MATRIX, VOLATILITY_METRICS, SIGNIFICANT_EVENTS)
+ANALYTICS_RUNS = replace(
+    _stamped("analytics_runs", "result_table string, records bigint, finished_at timestamp", "result_table"),
+    is_log=True,
+)
 
 INDICATORS = Table("technical_indicators", INDICATOR_COLUMNS, _BY_SERIES, period="month", split_by=("timeframe",))
 ROLLING_STATISTICS = Table(
@@ -184,6 +200,10 @@ BOOK_DEPTHS = _streamed(
     is_log=True,
 )
 
+LOGS = {"quotes": QUOTES, "archive": EVENT_ARCHIVE, "intervals": UPDATE_INTERVALS, "depths": BOOK_DEPTHS}
+
+FETCH_ALERTS = _streamed("fetch_alerts", ALERT_COLUMNS, ("first_response_id",), period="day", time="opened_at")
+
 # Per-minute summaries that streams keep up to date. `last_batch` names the last one merged into the row.
 
 _EVENT_ORDER = "struct<event_ts:timestamp,event_no:bigint>"

@@ -4,24 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickframe.operators.summaries import Summary
 
-def column_types(columns: str) -> dict[str, str]:
+
+@cache
+def column_types(columns: str) -> Mapping[str, str]:
     """The type of each column in a DDL list."""
     return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(columns)}
 
 
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty table with the columns of a DDL list, which plans drop without running anything."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in column_types(columns).items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 @dataclass(frozen=True)
 class Table:
     """The layout of a stored table.
 
-    Folders are split by the columns `split_by`, then by the UTC `period` ("day", "month" or "year") of the column
-    `time`, then by its hour if the table is `hourly`, and last into `symbol_buckets` by a hash of the symbol.
-    Period, hour and bucket are added as columns. Rows are gathered by folder and sorted by `key` on writing, unless
-    the table `is_log`: its rows come in time order anyway, so each task writes what it has.
+    Folders are split by the columns `split_by`, and then by columns that are added for the purpose:
+
+    - the UTC `period` ("day", "month" or "year") of the column `time`
+    - its `hour` if the table is `hourly`, and its very microsecond as `run` if it is kept `per_run`
+    - the `generation` of the table when the row came, if it is `generational`: see `Warehouse.replace_symbols`
+
+    Rows are gathered by folder and sorted by `key` on writing, unless the table `is_log`: its rows come in time
+    order anyway, so each task writes what it has. The warehouse keeps the `summary` of a table that names one.
     """
 
     name: str
@@ -31,35 +45,41 @@ class Table:
     time: str = "ts"
     split_by: tuple[str, ...] = ()
     hourly: bool = False
-    symbol_buckets: int = 0
+    per_run: bool = False
+    generational: bool = False
     is_log: bool = False
+    summary: Summary | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def _added_partitions(self) -> dict[str, tuple[str, str]]:
+    def _added_partitions(self, generation: int = 0) -> dict[str, tuple[str, str]]:
         """The added columns, each with its SQL and its type."""
         period = {self.period: (f"date_trunc('{self.period}', `{self.time}`)", "date")} if self.period else {}
         hour = {"hour": (f"hour(`{self.time}`)", "int")} if self.hourly else {}
-        bucket = {"bucket": (f"pmod(xxhash64(symbol), {self.symbol_buckets})", "int")} if self.symbol_buckets else {}
-        return period | hour | bucket
+        run = {"run": (f"unix_micros(`{self.time}`)", "bigint")} if self.per_run else {}
+        return period | hour | run | ({"generation": (str(generation), "int")} if self.generational else {})
 
     @property
     def partitions(self) -> tuple[str, ...]:
-        return (*self.split_by, *self._added_partitions)
+        return (*self.split_by, *self._added_partitions())
+
+    @property
+    def places(self) -> tuple[str, ...]:
+        """The partition columns that a row's own values decide."""
+        return self.partitions[:-1] if self.generational else self.partitions
 
     @property
     def stored_columns(self) -> str:
-        return ", ".join([self.columns, *(f"{name} {kind}" for name, (_, kind) in self._added_partitions.items())])
+        return ", ".join([self.columns, *(f"{name} {kind}" for name, (_, kind) in self._added_partitions().items())])
 
     @property
     def names(self) -> list[str]:
         return list(column_types(self.columns))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, generation: int = 0) -> DataFrame:
         """`rows` with exactly the stored columns, partition columns last. Columns that they lack are null."""
         given, declared = set(rows.columns), column_types(self.columns)
         sources = {name: (f"`{name}`" if name in given else "NULL", kind) for name, kind in declared.items()}
-        casts = {name: f"CAST({sql} AS {kind})" for name, (sql, kind) in (sources | self._added_partitions).items()}
-        order = [name for name in casts if name not in self.partitions] + list(self.partitions)
-        return rows.selectExpr(*(f"{casts[name]} AS `{name}`" for name in order))
+        sources |= self._added_partitions(generation)
+        order = [name for name in sources if name not in self.partitions] + list(self.partitions)
+        return rows.selectExpr(*("CAST({} AS {}) AS `{}`".format(*sources[name], name) for name in order))

@@ -8,30 +8,48 @@ Each table expects one writer at a time, and every write can be run again after
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Iterable
-from dataclasses import replace
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import as_utc, instant
-from tickframe.session import hadoop_path, materialize, prepare, shared_folder, sized, unique_name
-from tickframe.storage.table import Table, column_types
+from tickframe.session import folder_names, hadoop_path, in_parallel, materialize, prepare, shared_folder, unique_name
+from tickframe.storage.pruning import footprint, is_among
+from tickframe.storage.table import Table, column_types, no_rows
 
-# The table property that marks a staging table as fully written, and says how to apply it. After `partitions` it
-# may list buckets, which are replaced as a whole.
+# The table property that marks a staging table as fully written, and says how to apply it: in place of the whole
+# table, or of some partitions, whose old files may have been cleared away already.
 _STAGED_FOR = "tickframe.staged_for"
-_WHOLE_TABLE, _PARTITIONS = "table", "partitions"
+_WHOLE_TABLE, _PARTITIONS, _CLEARED = "table", "partitions", "cleared partitions"
+
+# The properties that name a table's newest committed generation, and the folder of its summary while that is true.
+_GENERATION, _SUMMARY = "tickframe.generation", "tickframe.summary"
 
 
 class LayoutConflict(ValueError):
     """A stored table's columns are not those that a job is about to write."""
 
 
+@dataclass(frozen=True)
+class Partition:
+    """One folder of a table, and the text of each partition column there."""
+
+    spark: SparkSession
+    path: str
+    values: Mapping[str, str]
+
+    def count_files(self) -> int:
+        """The folder's data files. Their list stays in the JVM."""
+        files, folder = hadoop_path(self.spark, self.path)
+        return len(files.listStatus(folder, self.spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*")))
+
+
 class Warehouse:
     """The database `name`, created at `location` if it is new. Reports and stream checkpoints go in its folder.
 
@@ -97,18 +115,37 @@ class Warehouse:
                 rows = rows.filter(F.col(table.period) <= instant(end).cast("date"))
         return rows.select(*table.names)
 
-    def read_periods(self, table: Table, periods: Collection[date]) -> DataFrame:
-        """The rows of the periods that start on the given days."""
-        return self._scan(table).filter(_is_among(table, table.period, periods)).select(*table.names)
+    def read_if_present(self, table: Table) -> DataFrame:
+        """The table's rows, or none if no job has created it. It is not created here."""
+        is_present = self.exists(table) or self.exists(_staging(table))
+        return self.read(table) if is_present else no_rows(self.spark, table.columns)
 
-    def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Whole stored partitions, among them all that `rows` belong to."""
-        stored = self._scan(table)
-        if table.partitions:
-            seen = table.conform(rows).agg(*(F.collect_set(name).alias(name) for name in table.partitions)).first()
-            for name in table.partitions:
-                stored = stored.filter(_is_among(table, name, seen[name]) | F.col(name).isNull())
-        return stored.select(*table.names)
+    def read_partitions(self, table: Table, **values: Collection[object]) -> DataFrame:
+        """The rows of the partitions in which each named partition column has one of the given values."""
+        chosen = reduce(and_, (is_among(table, column, values[column]) for column in values))
+        return self._scan(table).filter(chosen).select(*table.names)
+
+    def read_alongside(self, table: Table, rows: DataFrame, ranged: Sequence[str] = ()) -> DataFrame:
+        """The stored rows of just the partitions that `rows` belong to: all, or those within their `ranged` columns."""
+        return self._scan(table).filter(footprint(table, rows, ranged)).select(*table.names)
+
+    def summary(self, table: Table) -> DataFrame:
+        """The table's summary. Loads keep it up to date, so reading it opens no partition of the table.
+
+        After a stopped load, or a change that took rows away, it is first made anew from the table. Use the result
+        before the table's second next change.
+        """
+        if self.is_empty(table):
+            return table.summary.of(no_rows(self.spark, table.columns))
+        if not self._property(table, _SUMMARY):
+            self._set(table, self._summarizer(table, table.summary.of(self.read(table)))())
+        schema = table.summary.of(no_rows(self.spark, table.columns)).schema
+        return self.spark.read.schema(schema).parquet(self._summary_folder(table, self._property(table, _SUMMARY)))
+
+    def partitions(self, table: Table) -> list[Partition]:
+        self.open(table)
+        location, folders = self._location(table), sorted(self._partitions(table))
+        return [Partition(self.spark, f"{location}/{folder}", _values(folder)) for folder in folders]
 
     def is_empty(self, table: Table) -> bool:
         self.open(table)
@@ -116,29 +153,34 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
-        laid_out, order = table.conform(rows), dict.fromkeys((*table.partitions, *table.key))
-        if order and not table.is_log:
-            # Rebalancing gives a small partition one file and shares a large one among tasks.
-            laid_out = laid_out.hint("rebalance", *table.partitions).sortWithinPartitions(*order)
-        laid_out.write.insertInto(self.open(table))
+        self._append(table, materialize(rows) if table.summary and not self.is_empty(table) else rows)
 
     def insert_if_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Stored rows never change.
 
-        `rows` must hold each key once. They are read twice, so materialize them if they are costly.
+        `rows` must hold each key once. They are read more than once, so materialize them if they are costly.
         """
         if not self.is_empty(table):
-            stored = self.read_alongside(table, rows).select(*table.key).toDF(*(f"_{name}" for name in table.key))
-            same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key))
-            rows = materialize(rows.join(stored, same_key, "left_anti"))
-        self.append(table, rows)
+            rows = materialize(_without(rows, self.read_alongside(table, rows, ranged=table.key), table.key))
+        self._append(table, rows)
         return rows
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows`, which hold each key once, in place of any stored rows with their keys."""
+        if self.is_empty(table):
+            self._append(table, rows)
+        else:
+            rows = materialize(table.conform(rows).select(*table.names))
+            self.rewrite_partitions(table, _without(self.read_alongside(table, rows), rows, table.key).union(rows))
+
     def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` belong to, and which they may be made from.
 
-        The rows are staged first, so that a stop between old files going and new ones coming loses nothing.
+        The rows are staged first, so that a stop between old files going and new ones coming loses nothing. The
+        staged files then move into the table as they are. Those of a log are one for each task of `rows`.
         """
+        if table.generational:
+            raise ValueError(f"{table.name} is replaced by symbol or as a whole, and not by partition")
         self._stage(table, rows, _WHOLE_TABLE if self.is_empty(table) else _PARTITIONS)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -148,36 +190,109 @@ class Warehouse:
     def replace_symbols(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole history of every symbol in `rows`, all of them or none.
 
-        Buckets without any of these symbols are neither read nor written.
+        A generational table has none of its files read or rewritten. The rows are added as its next generation,
+        with a list of their symbols, and one change of a table property commits both. Readers skip generations that
+        are not committed, and a listed symbol's rows in earlier ones. Those stay in their files until
+        `purge_replaced`, so plain SQL on the catalog table still sees them. Any other table is rewritten whole.
         """
-        incoming, stored, scope = table.conform(rows), self._scan(table), _WHOLE_TABLE
-        if table.symbol_buckets:
-            buckets = incoming.agg(F.collect_set("bucket")).first()[0]
-            if len(buckets) < table.symbol_buckets:
-                stored = stored.filter(F.col("bucket").isin(buckets))
-                scope = " ".join([_PARTITIONS, *(f"bucket={bucket}" for bucket in buckets)])
-        others = stored.join(sized(rows.select("symbol").distinct()), "symbol", "left_anti")
-        self._stage(table, others.unionByName(incoming), scope)
+        rows = materialize(table.conform(rows).select(*table.names))
+        symbols = rows.select("symbol").distinct()
+        if not table.generational:
+            self.replace(table, _without(self.read(table), symbols, ["symbol"]).union(rows))
+            return
+
+        generation, listing = self._generation(table) + 1, _replaced_symbols(table)
+        for each in (table, listing):
+            self._drop_where(each, lambda left_over: int(left_over) >= generation)
+        steps = [
+            partial(self._write, table, rows, generation),
+            partial(self._write, listing, symbols.withColumn("since", F.lit(generation))),
+        ]
+        if table.summary:
+            others = _without(self.summary(table), symbols, ["symbol"])
+            steps.append(self._summarizer(table, table.summary.of(rows, others)))
+        self._set(table, {_GENERATION: generation, **(in_parallel(self.spark, *steps)[-1] or {})})
+
+    def purge_replaced(self, table: Table) -> int:
+        """Rewrite a table as one generation, without the rows that were replaced, and return how many those were."""
+        if not self._generation(table):
+            return 0
+        stored = self.spark.table(self.qualified(table)).count()
+        self.replace(table, self.read(table))
+        return stored - self.read(table).count()
 
     def drop_partitions(self, table: Table, values: Collection[date | int]) -> None:
-        """Drop partitions from a table that has one partition column."""
-        (column,) = table.partitions
+        """Drop the partitions that have one of `values` in the table's last partition column."""
+        self._drop_where(table, set(map(str, values)).__contains__)
+
+    def _drop_where(self, table: Table, is_dropped: Callable[[str], bool]) -> None:
         self.open(table)
-        self._drop_folders(table, [f"{column}={value}" for value in values])
+        self._drop_folders(table, [name for name in self._partitions(table) if is_dropped(name.rpartition("=")[2])])
 
     def _drop_folders(self, table: Table, folders: Collection[str]) -> None:
-        def spec(folder: str) -> str:
-            levels = (level.split("=", 1) for level in folder.split("/"))
-            return f"PARTITION ({', '.join(f'`{name}` = {_literal(unquote(value))}' for name, value in levels)})"
-
         if folders:
+            if table.summary:
+                self._set(table, {_SUMMARY: ""})
             self._retire_partitions(table, folders)
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(map(spec, folders))}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(map(_spec, folders))}")
 
     def _scan(self, table: Table) -> DataFrame:
         name = self.open(table)
         self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        rows, generation = self.spark.table(name), self._generation(table)
+        if table.generational:
+            rows = rows.filter(F.col("generation") <= generation)
+        if generation:
+            listed = self.read(_replaced_symbols(table)).filter(F.col("since") <= generation).toDF("listed", "since")
+            rows = rows.join(listed, F.expr("symbol <=> listed AND generation < since"), "left_anti")
+        return rows
+
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        """The summary is disowned while the rows are written, so a stop cannot leave one that misses some."""
+        write = partial(self._write, table, rows, self._generation(table))
+        is_first = bool(table.summary) and self.is_empty(table)
+        if is_first or (table.summary and self._property(table, _SUMMARY)):
+            summary = table.summary.of(table.conform(rows), None if is_first else self.summary(table))
+            summarize = self._summarizer(table, summary)
+            self._set(table, {_SUMMARY: ""})
+            self._set(table, in_parallel(self.spark, write, summarize)[-1])
+        else:
+            write()
+
+    def _write(self, table: Table, rows: DataFrame, generation: int = 0, is_final: bool = False) -> None:
+        laid_out, order = table.conform(rows, generation), dict.fromkeys((*table.partitions, *table.key))
+        if order and not table.is_log:
+            # Rebalancing gives a small partition one file and shares a large one among tasks.
+            laid_out = laid_out.hint("rebalance", *table.partitions)
+        if order and (is_final or not table.is_log):
+            laid_out = laid_out.sortWithinPartitions(*order)
+        laid_out.write.insertInto(self.open(table))
+
+    def _summarizer(self, table: Table, summary: DataFrame) -> Callable[[], dict[str, str]]:
+        """A step that stores a summary and returns the property that adopts it. All but the present one retire."""
+        present, name, keep_in = self._property(table, _SUMMARY), unique_name("version"), self.run_folder("retired")
+        for old in set(folder_names(self.spark, self._summary_folder(table))) - {present}:
+            self._move(self._summary_folder(table, old), f"{keep_in}/summaries/{table.name}/{old}")
+
+        def store() -> dict[str, str]:
+            summary.write.parquet(self._summary_folder(table, name))
+            return {_SUMMARY: name}
+
+        return store
+
+    def _summary_folder(self, table: Table, *version: str) -> str:
+        return self.folder("summaries", table.name, *version)
+
+    def _generation(self, table: Table) -> int:
+        self.open(table)
+        return int(self._property(table, _GENERATION) or 0) if table.generational else 0
+
+    def _property(self, table: Table, name: str) -> str:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()).get(name, "")
+
+    def _set(self, table: Table, properties: Mapping[str, object]) -> None:
+        pairs = ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({pairs})")
 
     def _create(self, table: Table) -> None:
         options = {"partitionOverwriteMode": "dynamic", **table.options}
@@ -221,9 +336,9 @@ class Warehouse:
         self._apply_staged(table)
         self._drop(staging)
         self._create(staging)
-        self.append(staging, rows)
+        self._write(staging, rows, is_final=True)
         try:
-            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} SET TBLPROPERTIES ('{_STAGED_FOR}' = '{scope}')")
+            self._set(staging, {_STAGED_FOR: scope})
             self._apply_staged(table)
         except BaseException:
             # Whatever uses the table next has to open it again, which finishes the change.
@@ -236,22 +351,23 @@ class Warehouse:
         staging = _staging(table)
         if not self.exists(staging):
             return
-        source, target = self.qualified(staging), self.qualified(table)
-        scope, *buckets = dict(self.spark.sql(f"SHOW TBLPROPERTIES {source}").collect()).get(_STAGED_FOR, "").split(" ")
+        source, target, scope = self.qualified(staging), self.qualified(table), self._property(staging, _STAGED_FOR)
         if scope == _WHOLE_TABLE:
             self._drop(table)
             self.spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
             if table.split_by:
                 # Spark's built-in catalog loses track of partitions such as `N/A` when their table is renamed.
                 self._sync_partitions(table)
-        elif scope == _PARTITIONS:
-            staged = self._partitions(staging)
-            self._retire_partitions(table, staged)
-            if buckets:
-                unstaged = self._partitions(table) - staged
-                self._drop_folders(table, [folder for folder in unstaged if folder.rpartition("/")[2] in buckets])
-            self.spark.table(source).write.insertInto(target, overwrite=True)
-            self.spark.sql(f"ALTER TABLE {source} UNSET TBLPROPERTIES ('{_STAGED_FOR}')")
+        elif scope:
+            folders, staged_in, location = self._partitions(staging), self._location(staging), self._location(table)
+            if scope == _PARTITIONS:
+                self._drop_folders(table, folders)
+                self._set(staging, {_STAGED_FOR: _CLEARED})
+            for folder in folders:
+                self._move(f"{staged_in}/{folder}", f"{location}/{folder}")
+            if folders:
+                self.spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(map(_spec, folders))}")
+            self._set(staging, {_STAGED_FOR: ""})
             self._drop(staging)
 
     def _retire_partitions(self, table: Table, partitions: Iterable[str]) -> None:
@@ -265,23 +381,47 @@ class Warehouse:
         """Move folders of a table to a new place under `files/retired`. The folder '' is the whole table."""
         if not folders:
             return
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        location, keep_in = {row.col_name: row.data_type for row in details}["Location"], self.run_folder("retired")
+        location, keep_in = self._location(table), self.run_folder("retired")
         for folder in folders:
-            files, source = hadoop_path(self.spark, f"{location}/{folder}")
-            _, target = hadoop_path(self.spark, f"{keep_in}/{table.name}/{folder}")
-            if files.exists(source) and not (files.mkdirs(target.getParent()) and files.rename(source, target)):
-                raise OSError(f"Could not move {source} to {target}")
+            self._move(f"{location}/{folder}", f"{keep_in}/{table.name}/{folder}")
+
+    def _location(self, table: Table) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+
+    def _move(self, folder: str, new_folder: str) -> None:
+        """Move a folder, or what is left of it: an object store moves file by file, and may have been stopped."""
+        (files, source), (_, target) = hadoop_path(self.spark, folder), hadoop_path(self.spark, new_folder)
+        if not files.exists(source):
+            return
+        if files.exists(target):
+            for name in set(folder_names(self.spark, folder)) - set(folder_names(self.spark, new_folder)):
+                self._move(f"{folder}/{name}", f"{new_folder}/{name}")
+        elif not (files.mkdirs(target.getParent()) and files.rename(source, target)):
+            raise OSError(f"Could not move {source} to {target}")
 
 
 def _staging(table: Table) -> Table:
-    return replace(table, name=f"{table.name}_staging")
+    return replace(table, name=f"{table.name}_staging", summary=None)
+
+
+def _replaced_symbols(table: Table) -> Table:
+    """The symbols whose rows from before the generation `since` no longer count."""
+    return Table(f"{table.name}_replaced", "symbol string, since int", ("symbol",), split_by=("since",))
+
+
+def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not among `others`. Nulls are equal."""
+    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key))
+    return rows.join(others.select(*key).toDF(*(f"_{name}" for name in key)), same_key, "left_anti")
+
+
+def _values(folder: str) -> dict[str, str]:
+    return {name: unquote(value) for name, value in (level.split("=", 1) for level in folder.split("/"))}
 
 
-def _is_among(table: Table, column: str, values: Collection[object]) -> Column:
-    """Values go over as text, since PySpark cannot pass a date such as 0001-01-01, a common placeholder."""
-    kind = column_types(table.stored_columns)[column]
-    return F.col(column).isin([F.expr(f"CAST({_literal(value)} AS {kind})") for value in values])
+def _spec(folder: str) -> str:
+    return f"PARTITION ({', '.join(f'`{name}` = {_literal(value)}' for name, value in _values(folder).items())})"
 
 
 def _literal(value: object) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.conventions import OHLCV, SERIES
+from tickframe.functions.dates import load_time
 from tickframe.operators.bars import bar_returns
 from tickframe.operators.conform import whole_volume
 from tickframe.session import cached, spread
@@ -22,7 +23,7 @@ def ingest_bars(warehouse: Warehouse, payloads: DataFrame, every: str | None = N
     def handle(batch: Batch, responses: DataFrame) -> None:
         decoded = decode_bars(spread(responses, "response_id").filter(F.col("timeframe").isNotNull()), *BAR_ENDPOINTS)
         bars = first_fetched(decoded.select(*SERIES, "ts", *FETCH_ORDER, *OHLCV), *SERIES)
-        with cached(bars.withColumn("volume", whole_volume())) as incoming:
+        with cached(bars.withColumns({"volume": whole_volume(), "inserted_at": load_time()})) as incoming:
             batch.warehouse.insert_if_absent(LIVE_BARS, incoming)
 
     return start_stream(warehouse, "bar_stream", payloads, handle, every, order="response_id")

@@ -86,3 +86,11 @@ def consume_events(warehouse: Warehouse, events: DataFrame, consumer: str, every
 
     order = "event_no" if consumer in NEED_ORDER else None
     return start_stream(warehouse, f"{consumer}_stream", events, handle, every, order)
+
+
+def log_events(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None, rows_per_commit: int | None = None
+) -> StreamingQuery:
+    """Feed one stream of book events to both the quote table and the archive, a range of events at a time."""
+    handle = partial(fan_out, _KEEP_WHOLE_EVENTS)
+    return start_stream(warehouse, "log_stream", events, handle, every, "event_no", rows_per_commit)

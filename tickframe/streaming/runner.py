@@ -55,6 +55,10 @@ class Batch:
         else:
             self.warehouse.append(table, rows)
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Store rows in place of those with their keys. They must follow from the batch and what it inherited alone."""
+        self.warehouse.upsert(table, rows.withColumn("stream", F.lit(self.stream)))
+
     def merge(self, table: Table, parts: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold `parts` into a table of running totals, rewriting only the partitions that they fall in.
 
@@ -96,17 +100,20 @@ def start_stream(
     handle: Handler,
     every: str | None = None,
     order: str | None = None,
+    rows_per_commit: int | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream `name`.
 
     It runs a batch `every` so often, say "500 milliseconds". Without that it ends once it has caught up. A large
     batch is committed in ranges of the integer column `order`, and `handle` sees each range as a batch of its own.
+    `rows_per_commit` is the size of those ranges, in place of the session's setting.
     """
     handled, checkpoint = count(), warehouse.folder("checkpoints", name)
     commits = _RangeCommits(warehouse.spark, f"{checkpoint}/ranges")
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
-        for number, part in enumerate(_ranges(rows, order, commits.within(batch_id)) if order else [rows]):
+        parts = _ranges(rows, order, commits.within(batch_id), rows_per_commit) if order else [rows]
+        for number, part in enumerate(parts):
             if number:
                 commits.add(batch_id)
             handle(Batch(warehouse, name, batch_id + commits.up_to(batch_id), may_repeat=next(handled) == 0), part)
@@ -135,10 +142,10 @@ class _RangeCommits:
         self._batches.append(batch_id)
 
 
-def _ranges(rows: DataFrame, order: str, done: int) -> Iterator[DataFrame]:
+def _ranges(rows: DataFrame, order: str, done: int, range_rows: int | None) -> Iterator[DataFrame]:
     """The ranges of a batch after the first `done`. Hashes choose the cuts, so a repeated batch is cut alike."""
     spark = rows.sparkSession
-    range_rows = int(spark.conf.get(RANGE_SETTING, str(_RANGE_ROWS)))
+    range_rows = range_rows or int(spark.conf.get(RANGE_SETTING, str(_RANGE_ROWS)))
     stride = max(range_rows // _DRAWN_PER_RANGE, 1)
     drawn = sorted({float(value) for (value,) in rows.select(order).filter(F.xxhash64(order) % stride == 0).collect()})
     cuts = drawn[range_rows // stride :: range_rows // stride]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.conventions import DAY
-from tickframe.jobs.analytics import latest_run
+from tickframe.jobs.analytics import analytics_runs
 from tickframe.jobs.upkeep import loaded_bars
 from tickframe.operators.bars import all_timeframes, bar_returns, first_loads, simple_returns
 from tickframe.operators.correlations import return_correlations
@@ -14,56 +14,74 @@ from tickframe.operators.events import significant_events
 from tickframe.operators.quotes import quote_rows
 from tickframe.operators.risk import market_beta, volatility_metrics
 from tickframe.operators.tiles import Tiles
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import SCHEMAS, has_table, read_table
 from tickframe.sources.universe import listed_symbols
-from tickframe.storage.layouts import BARS, DAILY_BARS, MINUTE_BARS, QUOTES, RESULT_TABLES
-from tickframe.storage.table import Table
+from tickframe.storage.layouts import ANALYTICS_RUNS, DAILY_BARS, QUOTES, RESULT_TABLES
+from tickframe.storage.table import no_rows
 from tickframe.storage.warehouse import Warehouse
 
-_STORED = ("daily_bars", "intraday_bars", "book_events", "universe", "funds", "index_constituents")
+_INPUTS = ("daily_bars", "intraday_bars", "book_events", "universe", "funds", "index_constituents")
+_RESULTS = tuple(table.name + ending for table in RESULT_TABLES for ending in ("", "_runs"))
+_NAMES = (*_INPUTS, *_RESULTS, ANALYTICS_RUNS.name, "bars", "bar_returns", "daily_returns", "quotes", "symbols")
 
 
-def register_views(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> list[str]:
-    """Register temporary views for `spark.sql`, and return their names. Nothing is computed until one is used.
+def register_views(spark: SparkSession, data_dir: str | None = None, warehouse: Warehouse | None = None) -> list[str]:
+    """Register temporary views for `spark.sql`, and return their names. None is computed until it is used.
 
-    The input tables keep their own names. On top of them come:
+    The input tables that `data_dir` has keep their own names. On top of them come:
 
     - `bars`: each bar of every timeframe once
     - `bar_returns` and `daily_returns`: the same with returns, for all timeframes or for days alone
     - `quotes`: book events with normalized symbols, best prices, mid and spread
-    - `symbols`: the symbol list with each symbol once
     - `beta_results`, `correlation_matrix`, `volatility_metrics` and `significant_events`
+    - `symbols`: the symbol list with each symbol once
 
-    Given a warehouse, `bars` and `quotes` are what its jobs have stored and the last four are its latest run, each
-    as soon as the warehouse has any. Views that are computed always follow from `bars`. All stored runs of a result
-    are under its name followed by `_runs`.
-    """
+    Given a warehouse, all but `symbols` show what its batch and streaming jobs have stored, and no rows where they
+    have stored nothing. The four results are then those of one run, the finished one with the greatest time. All
+    finished runs are under each name followed by `_runs`, and `analytics_runs` lists them.
 
-    def holds(*tables: Table) -> bool:
-        return bool(warehouse) and any(warehouse.exists(table) and not warehouse.is_empty(table) for table in tables)
-
-    views: dict[str, DataFrame] = {name: read_table(spark, data_dir, name) for name in _STORED}
-    daily, bars = views["daily_bars"], all_timeframes(views["daily_bars"], views["intraday_bars"])
-    if holds(BARS, DAILY_BARS, MINUTE_BARS):
-        bars = loaded_bars(warehouse)
-        daily = bars.filter(F.col("timeframe") == DAY).select(*daily.columns)
-    quotes = warehouse.read(QUOTES) if holds(QUOTES) else QUOTES.conform(quote_rows(views["book_events"]))
-
-    bars, returns = first_loads(bars), simple_returns(first_loads(daily))
-    views.update(
-        bars=bars,
-        bar_returns=bar_returns(bars),
-        daily_returns=returns,
-        quotes=quotes.select(*QUOTES.names),
-        symbols=listed_symbols(views["universe"]),
-        beta_results=market_beta(returns),
-        correlation_matrix=return_correlations(Tiles.of(returns, ["returns"], lazy=True), min_observations=1),
-        volatility_metrics=volatility_metrics(returns),
-        significant_events=significant_events(returns),
-    )
-    if holds(*RESULT_TABLES):
-        views.update({table.name: latest_run(warehouse, table) for table in RESULT_TABLES})
-        views.update({f"{table.name}_runs": warehouse.read(table) for table in RESULT_TABLES})
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    A view whose input is absent is not registered, and is dropped if an earlier call had registered it.
+    """
+    views = {name: read_table(spark, data_dir, name) for name in _INPUTS if data_dir and has_table(spark, data_dir, name)}
+    views |= _stored(warehouse) if warehouse else _computed(spark, views)
+    if "universe" in views:
+        views["symbols"] = listed_symbols(views["universe"])
+    for name in _NAMES:
+        if name in views:
+            views[name].createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)
     return list(views)
+
+
+def _stored(warehouse: Warehouse) -> dict[str, DataFrame]:
+    bars, runs = loaded_bars(warehouse), analytics_runs(warehouse).finished()
+    return {
+        **_bar_views(bars, bars.filter(F.col("timeframe") == DAY).select(*DAILY_BARS.names)),
+        **{table.name: runs.current(table) for table in RESULT_TABLES},
+        **{f"{table.name}_runs": runs.all(table) for table in RESULT_TABLES},
+        ANALYTICS_RUNS.name: runs.all(ANALYTICS_RUNS),
+        "quotes": warehouse.read_if_present(QUOTES),
+    }
+
+
+def _computed(spark: SparkSession, inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    views, bar_tables = {}, ("daily_bars", "intraday_bars")
+    if "book_events" in inputs:
+        views["quotes"] = QUOTES.conform(quote_rows(inputs["book_events"])).select(*QUOTES.names)
+    if inputs.keys() & bar_tables:
+        daily, intraday = (inputs[name] if name in inputs else no_rows(spark, SCHEMAS[name]) for name in bar_tables)
+        views |= _bar_views(all_timeframes(daily, intraday), daily)
+        returns = views["daily_returns"]
+        views.update(
+            beta_results=market_beta(returns),
+            correlation_matrix=return_correlations(Tiles.of(returns, ["returns"], lazy=True), min_observations=1),
+            volatility_metrics=volatility_metrics(returns),
+            significant_events=significant_events(returns),
+        )
+    return views
+
+
+def _bar_views(bars: DataFrame, daily: DataFrame) -> dict[str, DataFrame]:
+    bars = first_loads(bars)
+    return {"bars": bars, "bar_returns": bar_returns(bars), "daily_returns": simple_returns(first_loads(daily))}
