@@ -3,12 +3,15 @@
 The insults here are made up for the tests.
 """
 
+import math
 import random
 import zlib
 
+import pytest
+
 from tests.llm.support import collected, documents, labels, odd_rows, prose, rows_of, stored
 from tickframe.llm import queries
-from tickframe.llm.toxicity import ToxicityModel
+from tickframe.llm.toxicity import CUES, PRIOR_WEIGHTS, ToxicityModel
 
 
 def verdicts(spark, model: ToxicityModel, texts) -> dict:
@@ -71,6 +74,45 @@ def test_terms_and_innocent_lookalikes_are_learned(spark):
     assert len(scored) == len(odd_rows()) and all(0 < row["score"] < 0.1 for row in scored)
 
 
+def test_thousands_of_learned_terms_all_count_and_so_does_a_very_long_one(spark):
+    chance = random.Random(1)
+    terms = ["".join(chance.choices("bcdfghjkwxz", k=30 if n == 0 else 8)) for n in range(2100)]
+    toxic = [" ".join(chance.sample(terms, len(terms))) for _ in range(14)]
+    clean = [prose(chance, 1000) for _ in range(300)]
+    marks = labels(spark, [(n, int(n < len(toxic))) for n in range(314)])
+    model = ToxicityModel.fit(documents(spark, rows_of(toxic + clean)), marks)
+    assert model.lexicon.terms == sorted(set(terms)) and len(model.spellings) == len(set(terms))
+    assert {row["n_hits"] for row in collected(model.score(documents(spark, rows_of(terms))), "n_hits")} == {1}
+
+
+def test_scores_equal_those_worked_out_word_by_word(spark):
+    edits = {"idiot": 0, "idoit": 1, "idiots": 1, "worthless": 0, "wrthles": 2}
+
+    def plain_score(text: str) -> float:
+        written = text.split()
+        words, harmless = [word.strip("«»").lower() for word in written], 1 / (1 + math.exp(-4))
+        for place in (place for place, word in enumerate(words) if word in edits):
+            around = words[max(place - 3, 0) : place + 4]
+            opened = max((n for n in range(place + 1) if written[n].startswith("«")), default=math.inf)
+            closed = min((n for n, word in enumerate(written) if n >= opened and word.endswith("»")), default=-1)
+            features = {
+                "hit": 1,
+                "edits": edits[words[place]],
+                "quoted": place <= closed <= opened + 6,
+                "near_other_hits": sum(word in edits for word in around) > 1,
+                **{name: not set(cues.split()).isdisjoint(around) for name, cues in CUES.items()},
+            }
+            harmless /= 1 + math.exp(sum(PRIOR_WEIGHTS[name] * value for name, value in features.items()))
+        return 1 - harmless
+
+    chance, choices = random.Random(2), [*edits, "«Idiot", "«so", "on»", "idiot»", "said", "not", "You", *["and"] * 25]
+    texts = [" ".join(chance.choices(choices, k=chance.randint(0, 25))) for _ in range(300)]
+    nothing = documents(spark, []), labels(spark, [])
+    model = ToxicityModel.fit(*nothing, terms=["idiot", "worthless"], window=3, quotation_words=6)
+    for row in collected(model.score(documents(spark, rows_of(texts))), "text", "score"):
+        assert row["score"] == pytest.approx(plain_score(row["text"]))
+
+
 def test_the_report_predicts_held_out_labels(spark, large_sample_dir):
     report = {row["doc_id"]: row for row in collected(queries.toxicity_scores(spark, large_sample_dir))}
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in report.items())

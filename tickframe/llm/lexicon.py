@@ -13,7 +13,7 @@ from tickframe.operators.arrays import offsets_of, ranges
 
 MAX_EDITS = 2
 
-# The states of a word's automaton are the bits of a 32-bit integer.
+# The states of a word's automaton are the bits of a 32-bit integer. Longer terms are matched exactly.
 MAX_TERM_LENGTH = 30 - MAX_EDITS
 
 _WORDS_PER_WALK = 2048
@@ -29,9 +29,11 @@ class Lexicon:
 
     def __init__(self, terms: Iterable[str]) -> None:
         self.terms = sorted(set(terms))
-        if not all(0 < len(term) <= MAX_TERM_LENGTH for term in self.terms):
-            raise ValueError(f"A term must have 1 to {MAX_TERM_LENGTH} characters.")
-        prefixes = {term[: n + 1] for term in self.terms for n in range(len(term))}
+        if "" in self.terms:
+            raise ValueError("A term must not be empty.")
+        self.long_terms = [term for term in self.terms if len(term) > MAX_TERM_LENGTH]
+        in_trie = [term for term in self.terms if len(term) <= MAX_TERM_LENGTH]
+        prefixes = {term[: n + 1] for term in in_trie for n in range(len(term))}
         prefixes = ["", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
 
@@ -44,7 +46,7 @@ class Lexicon:
         # For each node: the edits allowed to the term that ends there, and what any term below it could still match.
         self.accepts = np.full(len(prefixes), -1)
         self.most_edits, self.word_lengths = np.zeros(len(prefixes), np.int64), np.zeros(len(prefixes), np.uint32)
-        for term in self.terms:
+        for term in in_trie:
             edits, path = allowed_edits(term), [node_of[term[:n]] for n in range(len(term) + 1)]
             self.accepts[path[-1]] = edits
             self.most_edits[path] = np.maximum(self.most_edits[path], edits)
@@ -53,7 +55,7 @@ class Lexicon:
     def distances(self, words: pa.Array) -> np.ndarray:
         """Each word's edit distance to the nearest term that allows it, or -1. Swapping two neighbours is one edit."""
         lengths = pc.utf8_length(words).to_numpy()
-        nearest = np.full(len(words), MAX_EDITS + 1)
+        nearest = np.where(pc.is_in(words, pa.array(self.long_terms, words.type)), 0, MAX_EDITS + 1)
         possible = np.flatnonzero(int(self.word_lengths[0]) >> np.minimum(lengths, 31).astype(np.int64) & 1)
         for start in range(0, len(possible), _WORDS_PER_WALK):
             some = possible[start : start + _WORDS_PER_WALK]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.expressions import with_fields
 from tickframe.llm.learning import Parameters, labelled_sample, minimise, sigmoid
-from tickframe.llm.lexicon import MAX_TERM_LENGTH, Lexicon
+from tickframe.llm.lexicon import Lexicon
 from tickframe.llm.tokens import WHITESPACE, Words, pieces, piecewise
 from tickframe.session import materialize
 
@@ -49,7 +49,6 @@ _PRIOR_VARIANCE = 2.0
 _SEPARATORS = WHITESPACE + b",.;:?()[]{}<>/|"
 _TRIMMED = string.punctuation + "“”„‘’«»¡¿…"
 _OPENING_QUOTE, _CLOSING_QUOTE = "^([“„‘«]|[\"'].)", "([\"”“’»]|')[!*_]*$"
-_QUOTATION_WORDS = 40
 
 _PIECE_BYTES = 4 << 20
 
@@ -93,6 +92,7 @@ class ToxicityModel:
     lexicon: Lexicon
     spellings: pa.Table
     window: int
+    quotation_words: int
     weights: Parameters
 
     @classmethod
@@ -104,30 +104,31 @@ class ToxicityModel:
         window: int = 5,
         max_documents: int = 40_000,
         max_characters: int = 200_000_000,
-        max_terms: int = 2_000,
-        max_spellings: int = 100_000,
+        quotation_words: int = 40,
     ) -> ToxicityModel:
         """Learn from a sample of the documents that `labels` (doc_id, label) marks as toxic (1) or clean (0).
 
         The sample holds whole texts, at most `max_documents` with `max_characters` in all. The model holds the
-        given `terms`, at most `max_terms` learned ones, and the counts of at most `max_spellings` words near them.
-        `window` is the context in words on each side. Without labels, the given terms and prior weights apply.
+        given `terms`, every learned one, and the counts of all words of the sample that are near them. `window` is
+        the context in words on each side. A quotation mark opens a quotation if another closes it within
+        `quotation_words`, so that a stray one excuses no more. Without labels, the given terms and prior weights apply.
         """
         sample = labelled_sample(docs, labels, max_documents, max_characters)
         forms = materialize(_form_counts(sample))
-        lexicon = Lexicon([*(term.lower() for term in terms), *_telling_forms(forms, max_terms)])
+        lexicon = Lexicon([*(term.lower() for term in terms), *_telling_forms(forms)])
         near_a_term = piecewise(lambda words: pa.array(lexicon.distances(words) >= 0), "boolean")
-        spellings = forms.filter(near_a_term("form")).orderBy(F.expr("-(toxic + clean)"), "form").limit(max_spellings)
+        spellings = forms.filter(near_a_term("form")).select("form", "toxic", "clean").toArrow()
 
         prior = {"features": np.array(list(PRIOR_WEIGHTS.values())), "background": np.array([_PRIOR_BACKGROUND])}
-        untrained = cls(lexicon, spellings.select("form", "toxic", "clean").toArrow(), window, prior)
+        untrained = cls(lexicon, spellings, window, quotation_words, prior)
         return replace(untrained, weights=untrained._fitted_weights(sample))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the text is toxic, with the `hits` behind it and their number `n_hits`.
 
         A hit is (word, edits, quoted, abuse), in the text's order: `abuse` is its probability given its context.
-        A text without hits, such as a null or empty one, gets the background rate. Rows are scored alone.
+        A text without hits, such as a null or empty one, gets the background rate. Rows are scored alone and
+        whole, however long or often repeated, and an empty table stays empty. Columns of those names are replaced.
         """
 
         def scores(texts: pa.Array) -> pa.Array:
@@ -158,7 +159,7 @@ class ToxicityModel:
         counted = (edits == 0) | (clean <= toxic)
         is_hit[is_hit] = counted
 
-        gap = max(self.window, _QUOTATION_WORDS)
+        gap = max(self.window, self.quotation_words)
         place = tokens.places(is_hit, gap)
 
         def in_window(places: np.ndarray) -> np.ndarray:
@@ -169,7 +170,7 @@ class ToxicityModel:
             "hit": np.ones(len(place)),
             "spelling_log_odds": np.clip(np.log((toxic + 0.5) / (clean + 0.5)), -4, 4)[counted],
             "edits": edits[counted],
-            "quoted": _is_quoted(place, *quotes),
+            "quoted": _is_quoted(place, *quotes, self.quotation_words),
             "near_other_hits": in_window(place) > 1,
             **{name: in_window(tokens.places(tokens.among(cues.split()), gap)) > 0 for name, cues in CUES.items()},
         }
@@ -213,11 +214,11 @@ def _hazard(
     return from_hits + np.logaddexp(0, weights["background"])
 
 
-def _is_quoted(place: np.ndarray, opening: np.ndarray, closing: np.ndarray) -> np.ndarray:
+def _is_quoted(place: np.ndarray, opening: np.ndarray, closing: np.ndarray, longest: int) -> np.ndarray:
     """Whether the quotation opened last is still open at each place, and is closed soon enough to be one."""
     opened = np.append(-np.inf, opening)[np.searchsorted(opening, place, side="right")]
     closed = np.append(closing, np.inf)[np.searchsorted(closing, opened)]
-    return (place <= closed) & (closed <= opened + _QUOTATION_WORDS)
+    return (place <= closed) & (closed <= opened + longest)
 
 
 def _form_counts(sample: DataFrame) -> DataFrame:
@@ -241,7 +242,7 @@ def _form_counts(sample: DataFrame) -> DataFrame:
     return uses.groupBy("form").agg(*sums, F.count_distinct("context").alias("contexts"))
 
 
-def _telling_forms(forms: DataFrame, max_terms: int) -> list[str]:
+def _telling_forms(forms: DataFrame) -> list[str]:
     """The words that lean to toxic texts so far that chance would do it for less than one word of the sample."""
     toxic, clean, tested = forms.agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.expr("toxic + clean > 2"))).first()
     if not toxic or not clean:
@@ -254,7 +255,7 @@ def _telling_forms(forms: DataFrame, max_terms: int) -> list[str]:
     telling = forms.filter(
         (share >= (1 + chance) / 2)
         & (evidence >= math.log(tested + 1))
-        & F.length("form").between(2, MAX_TERM_LENGTH)
+        & (F.length("form") > 1)
         & ~F.col("form").isin(" ".join(CUES.values()).split())
     )
-    return [row["form"] for row in telling.orderBy(evidence.desc(), "form").limit(max_terms).collect()]
+    return telling.select("form").toArrow()["form"].to_pylist()
