@@ -89,8 +89,8 @@ def test_a_hyperedge_waits_for_all_its_premises():
         Deduction("goal", ("left", "right")),
         Deduction("never", ("goal", "unknown")),
     ]
-    axioms = {"two": (2, "b"), "five": (5, "e")}
-    found = lightest_derivations(axioms, "start", lambda i: [d for d in deductions if i in d.premises], ["goal", "never"])
+    axioms, goals = {"two": (2, "b"), "five": (5, "e")}, ["goal", "never"]
+    found = lightest_derivations(axioms, "start", lambda item: [d for d in deductions if item in d.premises], goals)
     assert found == {"goal": (6, "bbb")}
 
 
@@ -106,8 +106,9 @@ def test_the_agenda_finds_what_trying_every_edit_finds(costs):
 def test_a_repair_worked_out_by_hand(spark):
     rows = [("user", "Hi."), ("user", "Hi."), ("user", "It is"), ("assistant", " "), ("user", "Why?")]
     repairs = repair_conversations(conversations(spark, [(7, 2 * place, *row) for place, row in enumerate(rows)]))
-    assert collected(repairs.summary().drop("repaired_sha256")) == [
-        {"conv_id": 7, "gaps": 4, "blank": 1, "duplicate": 1, "truncated": 1, "illegal": 2, "cost": 15, "audit": "KDDDR"}
+    faults = {"gaps": 4, "blank": 1, "duplicate": 1, "truncated": 1, "illegal": 2}
+    assert collected(repairs.summary()) == [
+        {"conv_id": 7, **faults, "cost": 15, "audit": "KDDDR", "repaired_sha256": sha256("user:Hi.\nassistant:Why?")}
     ]
     assert collected(repairs.turns().orderBy("position"), "turn", "role", "text", "edit") == [
         {"turn": 0, "role": "user", "text": "Hi.", "edit": "keep"},

@@ -82,3 +82,18 @@ def test_the_report_matches_plain_patterns(spark, sample_dir):
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PATTERNS)
+
+
+def test_verdicts_equal_those_of_counting_holders_in_sets(spark):
+    chance = random.Random(5)
+    values = [hashlib.sha256(bytes([n])).hexdigest()[:30] for n in range(60)]
+    held = [(chance.choice([None, *range(12)]), chance.choice("aaaabbc"), chance.choice(values)) for _ in range(250)]
+    rows = [{"doc_id": repository, "source": owner, "text": f"see {value}"} for repository, owner, value in held]
+    found = collected(scan_secrets(documents(spark, rows), max_repositories=4), "text", "findings")
+    for row in found:
+        repositories = {(owner, repository) for repository, owner, value in held if value in row["text"]}
+        n_owners = len({owner for owner, _ in repositories})
+        verdict = "example" if n_owners > 2 or (n_owners > 1 and len(repositories) > 4) else "live"
+        judged = itemgetter("verdict", "n_repositories", "n_owners")
+        assert list(map(judged, row["findings"])) == [(verdict, len(repositories), n_owners)]
+    assert len(found) == len(rows) and {row["findings"][0]["verdict"] for row in found} == {"example", "live"}

@@ -57,6 +57,12 @@ def test_an_empty_corpus_passes_through(spark, corpus_dir):
     assert collected(corpus_pipeline.run(spark, corpus_dir())) == []
 
 
+def test_documents_without_any_usable_label_are_not_silently_dropped(spark, corpus_dir):
+    folder = corpus_dir(documents=rows_of("ab"), labels=[{"doc_id": 0}, {"doc_id": 9, "quality": 1}])
+    with pytest.raises(ValueError, match="usable quality label"):
+        corpus_pipeline.run(spark, folder)
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus_dir, tmp_path, monkeypatch):
     folder, work_dir, calls = corpus_dir(documents=rows_of("abcd")), str(tmp_path / "work"), []
 

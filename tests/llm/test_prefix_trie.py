@@ -41,7 +41,8 @@ def plain_trie(sequences: dict[int, list[tuple[str, str]]]) -> list[tuple]:
 
 
 def test_a_trie_worked_out_by_hand(spark):
-    rows = [(1, 0, "user", "é"), (2, 0, "user", "é"), (2, 1, "assistant", "yes"), (3, 5, "user", "é"), (4, 0, "tool", "é")]
+    rows = [(1, 0, "user", "é"), (2, 0, "user", "é"), (2, 1, "assistant", "yes")]
+    rows += [(3, 5, "user", "é"), (4, 0, "tool", "é")]
     trie = prefix_trie(conversations(spark, rows))
     assert records(trie.nodes, *COLUMNS[:-1]) == [
         (1, 0, None, 4, 2, 2, 4),

@@ -2,15 +2,21 @@
 
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import collected, documents, labels, odd_rows, prose, rows_of, stored
+from tests.support import arrow_table, records
 from tickframe.llm import queries
+from tickframe.llm.corpus import SCHEMAS
 from tickframe.llm.learning import labelled_sample
 from tickframe.llm.quality_classifier import AttentionPass, Bags, QualityClassifier, initial_weights
+from tickframe.llm.tokens import Words
 
 # Spam that is made up for the tests.
 SPAM = "BUY!!! NOW$$$ " * 30
@@ -31,6 +37,58 @@ def test_the_gradient_matches_finite_differences():
         assert (loss(name, shift) - loss(name, -shift)) / 2 == pytest.approx((slope * shift).sum(), rel=1e-4)
 
 
+def plain_score(weights: dict, text: str) -> float:
+    """The score of words with one space between them, passage by passage."""
+
+    def shares(classes: list[int], width: int) -> list[float]:
+        return [(Counter(classes)[kind] / max(len(classes), 1)) ** 0.5 for kind in range(width)]
+
+    def encode(words: list[str]) -> np.ndarray:
+        hashes, spelled = Words.of(pa.array([" ".join(words)])).hashes().tolist(), f"{' '.join(words)} ".encode()
+        features = [
+            *shares([byte if byte < 128 else 120 + byte // 16 for byte in spelled], 136),
+            *shares([min(len(word.encode()), 16) - 1 for word in words], 16),
+            *shares([(value >> 32) * 96 >> 32 for value in hashes], 96),
+            *shares([one == other for one, other in pairwise([None, *words])], 2),
+            *shares([word in words[:place] for place, word in enumerate(words)], 2),
+            len(words) / 48,
+        ]
+        return np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
+
+    words = text.split()
+    n = max(-(-len(words) // 48), 1)
+    encoded = [encode([word for i, word in enumerate(words) if i * n // len(words) == k]) for k in range(n)]
+    gated = [np.tanh(one @ weights["content"]) / (1 + np.exp(-one @ weights["gate"])) for one in encoded]
+    pooled = np.average(encoded, axis=0, weights=np.exp(np.array(gated) @ weights["salience"]))
+    return 1 / (1 + np.exp(-pooled @ weights["output"] - weights["output_bias"][0]))
+
+
+def test_scores_equal_those_worked_out_text_by_text(spark):
+    draw, chance = np.random.default_rng(1), random.Random(1)
+    weights = {name: draw.normal(0, 0.4, value.shape) for name, value in initial_weights(253, draw).items()}
+    texts = [None, "", SPAM.strip(), *(prose(chance, n_words) for n_words in (1, 47, 48, 49, 96, 97, 500))]
+    for row in collected(QualityClassifier(weights).score(documents(spark, rows_of(texts)))):
+        assert row["score"] == pytest.approx(plain_score(weights, row["text"] or ""), abs=1e-5)
+        assert row["kept"] == row["label"] == "extra"
+
+
+@pytest.mark.parametrize(("report", "folds", "fold"), [(queries.quality_scores, 4, 2), (queries.toxicity_scores, 3, 1)])
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path, report, folds, fold):
+    chance = random.Random(2)
+    rows = rows_of(f"{prose(chance, 40)} {'glorpish' * (n % 5 == 0)}" for n in range(300))
+
+    def scores(flipped: bool) -> list[tuple]:
+        values = [int((n % 5 == 0) ^ (flipped and zlib.crc32(str(n).encode()) % folds == fold)) for n in range(300)]
+        marks = [{"doc_id": n, "quality": value, "toxic": value} for n, value in enumerate(values)]
+        (folder := tmp_path / str(flipped)).mkdir()
+        for name, table in (("documents", rows), ("labels", marks)):
+            pq.write_table(arrow_table(SCHEMAS[name], table), folder / f"{name}.parquet")
+        return records(report(spark, str(folder)), "doc_id", "score")
+
+    honest = scores(flipped=False)
+    assert honest == scores(flipped=True) and len({score for _, score in honest}) > 1
+
+
 def test_attention_finds_the_one_passage_that_spoils_a_text(spark):
     chance = random.Random(0)
 

@@ -62,6 +62,7 @@ def scan_secrets(
 
     A null text has no findings and stays null. All null owners count as one owner, and likewise repositories.
     Repeated rows count once and get the same findings.
+    Texts of any length count whole, an empty table stays empty, and columns with the added names are replaced.
     """
     key = row_key(repository, owner)
     value = F.col("found.identity")

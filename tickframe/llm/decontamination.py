@@ -52,6 +52,7 @@ def decontaminate(
 
     Null texts have no words, on either side, and stay null. An item with a null id hits words but is not listed.
     Rows are searched alone, so repeated rows get the same answer.
+    Texts of any length count whole, an empty table stays empty, and columns with the added names are replaced.
     """
     *first_blocks, last_block = _blocks(benchmark, block_characters)
     nothing = F.struct(F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids"))

@@ -167,7 +167,8 @@ class KatzModel:
 
     def _table(self, spark: SparkSession, name: str, length: int) -> DataFrame:
         words = _word_columns(length if name == "ngrams" else length - 1)
-        values = "total bigint, weight double" if name == "contexts" else "word string, " * (length == 1) + "count bigint"
+        counted = "word string, count bigint" if length == 1 else "count bigint"
+        values = counted if name == "ngrams" else "total bigint, weight double"
         schema = ", ".join([*(f"{word} bigint" for word in words), values])
         return spark.read.schema(schema).parquet(f"{self.folder}/{name}/order={length}")
 
@@ -194,9 +195,9 @@ class KatzModel:
             _count_words(texts).write.parquet(draft)
             counts = spark.read.parquet(draft)
             frequent = counts.filter(self._is_frequent("count", _frequencies(counts, "count"))).dropna(subset="word")
-            ranked = frequent.select("hash", "count").toArrow().sort_by([("count", "descending"), ("hash", "ascending")])
-            hashes = np.append(_BOUNDARY, ranked["hash"].to_numpy())
-            ids = spark.createDataFrame(pa.table({"hashes": [hashes]})).select(F.posexplode("hashes").alias("id", "hash"))
+            hashes, uses = (column.to_numpy() for column in frequent.select("hash", "count").toArrow().columns)
+            ranked = pa.table({"hashes": [np.append(_BOUNDARY, hashes[np.lexsort((hashes, -uses))])]})
+            ids = spark.createDataFrame(ranked).select(F.posexplode("hashes").alias("id", "hash"))
             ids.write.parquet(f"{self.folder}/vocabulary")
             numbered = counts.join(F.broadcast(spark.read.parquet(f"{self.folder}/vocabulary")), "hash", "left")
             self._store(numbered.select(F.coalesce("id", "hash").alias("w1"), "word", "count"), "ngrams", 1)
@@ -296,7 +297,7 @@ class _Level:
         return self.ngrams["count"].reindex(_keys(words), fill_value=0).to_numpy()
 
     def evaluate(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each n-gram is here with its context, and then its log probability, or else its log backoff weight."""
+        """Whether each n-gram is here with its context, and then its log probability, or else its log backoff."""
         count, context = self.counts(words), self.contexts.reindex(_keys(words[:-1]))
         probability = count * self.discounts[np.minimum(count, MAX_DISCOUNTED + 1)] / context["total"].to_numpy()
         is_seen = probability > 0

@@ -46,6 +46,7 @@ def dedup_lines(
 
     A null or empty text is one empty line, and a null stays null. Rows that share a `doc_id` count as one document
     and are each returned. Null is one more id, below all others.
+    Texts of any length count whole, an empty table stays empty, and columns with the added names are replaced.
     """
     if min_documents < 2 or keep not in ("first", "last"):
         raise ValueError("min_documents must be 2 or more, and keep must be 'first' or 'last'.")

@@ -68,7 +68,8 @@ def mix_sources(
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken. Repeated rows are
     separate documents; rows equal in id, source and text are interchangeable. Ties go by source, id and text, so
-    the mix depends on `seed` alone and not on how the input is partitioned.
+    the mix depends on `seed` alone and not on how the input is partitioned. Texts of any length count whole, an
+    empty table gives an empty mix, and of other columns only `epoch` and `position` are replaced.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     queue = F.struct("source").alias("queue")

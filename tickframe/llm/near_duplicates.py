@@ -43,6 +43,7 @@ def near_duplicates(
 
     Null and empty texts are linked with nothing. So are rows with a null id, whose component is null and which are
     kept. Rows that share an id are one document with the links of all its texts, and each is returned.
+    Texts of any length count whole, an empty table gives no rows, and other columns are not read.
     """
     forest = Forest.plan(threshold, recall)
     sketches = materialize(_sketches(docs, width))

@@ -20,7 +20,7 @@ ROWS_AT_ONCE = 1 << 20
 def map_to_parcels(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]], plain: Iterable[str] = ()
 ) -> DataFrame:
-    """Map batches to tables. Those with a `shard` become rows of (shard, parcel), and others rows of `plain` columns."""
+    """Map batches to tables. Those with a `shard` become rows of (shard, parcel), others of the `plain` columns."""
     schema = StructType.fromDDL(", ".join([*plain, "shard int", "parcel binary"]))
     fields = to_arrow_schema(schema)
 

@@ -68,6 +68,7 @@ def sanitize(
 
     A span is (start, rank, end, kind, replacement), sorted by start and then by detector, with terms last. A null
     text has no spans and stays null. Repeated rows count as documents but add no support, and get the same spans.
+    Texts of any length count whole, an empty table stays empty, and columns with the added names are replaced.
     """
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     mentions = materialize(texts.select("key", F.inline(detect(F.col("text"), detectors))))

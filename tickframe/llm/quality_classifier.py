@@ -158,8 +158,16 @@ class QualityClassifier:
         weights["encoder_bias"] -= centre @ weights["encoder"]
         return cls(weights)
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.weights["output_bias"].any())
+
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, the probability of being good. A null or empty text is scored as one empty passage."""
+        """Add `score`, the probability of being good. A null or empty text is scored as one empty passage.
+
+        Rows are scored alone and whole, however long or often repeated. An empty table stays empty, and a column
+        named `score` is replaced.
+        """
 
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(AttentionPass(self.weights, Bags.of(texts)).scores.astype(np.float64))

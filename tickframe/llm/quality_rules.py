@@ -64,6 +64,7 @@ def apply_quality_rules(
     Only lines with a word count as lines. `n_repeat_words` counts the words inside any run of `window` words that
     the text holds twice or more. A null text counts as empty, and a ratio of nothing is 0. Rows are judged alone,
     so repeated rows get the same answer.
+    Texts of any length count whole, an empty table stays empty, and columns with the added names are replaced.
     """
 
     def verdict(counts: Column) -> Column:
