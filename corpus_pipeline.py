@@ -5,8 +5,8 @@ reads them, so a lost executor costs only part of one stage.
 
 Extra columns pass through every stage, except that the last one replaces `epoch` and `position`. Null and empty
 texts are scored like any other, lose no line, match nothing, and are never taken into the mix. Of rows that share a
-`doc_id`, near-duplicate removal keeps one; rows without an id all pass it. An empty table stays empty, and without
-any label the classifier rejects everything.
+`doc_id`, near-duplicate removal keeps one; rows without an id all pass it. An empty table stays empty. Documents
+of which none has a usable label raise a `ValueError`, since an untrained classifier would reject them all.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from tickframe.session import build_session, folder_names, path_exists, scratch_
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the folder's `labels`."""
     labels = read_corpus_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = QualityClassifier.fit(docs, labels).score(_wrapped(docs))
-    return scored.filter(F.col("score") >= SCORE_THRESHOLD).select("document.*")
+    classifier = QualityClassifier.fit(docs, labels)
+    if not classifier.is_trained and not docs.isEmpty():
+        raise ValueError("No document has a usable quality label, so good and bad ones cannot be told apart.")
+    return classifier.score(_wrapped(docs)).filter(F.col("score") >= SCORE_THRESHOLD).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
