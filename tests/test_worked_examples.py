@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, at, frame, records, response, series
+from tests.support import arrow_table, at, frame, records, response, series, vendor_bar
 from tickframe.operators import funds
 from tickframe.operators.bars import simple_returns
+from tickframe.plans import books, pairs, risk, store, vendors
 from tickframe.plans import funds as fund_queries
-from tickframe.plans import risk, store, vendors
 from tickframe.plans import series as series_queries
 from tickframe.sources.tables import SCHEMAS
 
@@ -250,3 +250,36 @@ def test_funds_are_ranked_on_21_returns_and_held_through_a_month_without_bars(as
         (date(2024, 2, 1), 3, 1, 1, None, 1, 1),
         (date(2024, 3, 1), 1, 1, 0, 0.5, 0.5, 0.55),
     ]
+
+
+@pytest.mark.parametrize(("days_stretched", "outcome", "gain"), [(30, "reverted", 1 - 1 / 1.01), (31, "timeout", 0)])
+def test_a_pair_trade_may_revert_on_its_thirtieth_day_and_no_later(ask, days_stretched, outcome, gain):
+    ratios = [1.001, 0.999] * 15 + [1.01] * (1 + days_stretched) + [1]
+    rising = [100 + 10 * day for day in range(len(ratios))]
+    bars = series("A", [ratio * close for ratio, close in zip(ratios, rising)]) + series("B", rising)
+    (trade,) = records(ask(pairs.pair_trade_backtest, daily_bars=bars).filter("cutoff = '2024-02-01'"))
+    assert (trade[3], *trade[6:9]) == ("Short", at("2024-02-01"), at("2024-03-02"), outcome)
+    assert (trade[5], trade[9]) == pytest.approx((1 + 0.01 / 31, gain * 710 / 410))
+
+
+def test_an_order_that_takes_the_whole_side_fills_exactly(ask):
+    sides = {"bids": [(99, 9.9)], "asks": [(101, 0.1), (101, 0.7), (101, 0.2), (102, 0), (111, 9)]}
+    event = {side: [{"price": price, "size": size} for price, size in levels] for side, levels in sides.items()}
+    costs = ask(books.depth_fill_cost, book_events=[{"event_no": 1, "exchange": "okx", "symbol": "A-B", **event}])
+    assert records(costs, "side", "quantity", "fills", "avg_cost_bps") == approx_rows(
+        *[("buy", 1, 1, 100), ("buy", 10, 1, 1000), ("buy", 100, 0, None)],
+        *[("sell", 1, 1, 100), ("sell", 10, 0, None), ("sell", 100, 0, None)],
+    )
+
+
+def test_a_fetched_bar_is_a_hole_only_between_stored_ones(ask):
+    stored = series("A", [10], "2025-06-02") + series("A", [10], "2025-06-04")
+    closes = {1: 10, 2: 10.0000005, 3: 10, 4: 10.000002, 5: 10}
+    call = response(1, "A", "eod_list", [vendor_bar(f"2025-06-0{day}", closes[day], open=None) for day in closes])
+    found = records(ask(vendors.vendor_reconciliation, daily_bars=stored, payloads=[call]), "ts", "finding", "fields")
+    assert [(ts.day, *rest) for ts, *rest in found] == [
+        (1, "outside", ""),
+        (3, "hole", ""),
+        (4, "differs", "high,low,close"),
+        (5, "outside", ""),
+    ]

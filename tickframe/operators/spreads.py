@@ -65,12 +65,27 @@ def _describe(ratios: np.ndarray) -> np.ndarray:
     first, last = offsets[starts], offsets[ends]
     changes = np.diff(offsets, append=0.0)
     offsets[starts] = offsets[ends] = 0.0
-    sx, sxx, sxy = (np.add.reduceat(terms, starts) for terms in (offsets, offsets * offsets, offsets * changes))
+    sums = (np.add.reduceat(terms, starts) for terms in (offsets, offsets * offsets, offsets * changes))
+    mean, std, z_score, slope = _from_sums(n, first, last, *sums)
+    return np.stack([anchor + mean, std, values[ends], z_score, slope])
 
+
+def _describe_until(values: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mean, z-score and slope of the first `n` values of each row, for several `n` of 3 or more, by running sums."""
+    offsets = values - values[:, 1:2]
+    x, changes = offsets[:, 1:-1], np.diff(offsets)[:, 1:]
+    sums = (np.take_along_axis(terms.cumsum(axis=1), n - 3, axis=1) for terms in (x, x * x, x * changes))
+    mean, _, z_score, slope = _from_sums(n, offsets[:, :1], np.take_along_axis(offsets, n - 1, axis=1), *sums)
+    return values[:, 1:2] + mean, z_score, slope
+
+
+def _from_sums(n: np.ndarray, first: np.ndarray, last: np.ndarray, *sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Mean, deviation, z-score and slope of `n` offsets, given sums over all but the first and the last of them."""
+    sx, sxx, sxy = sums
     slope = ratio(sxy - sx * last / (n - 2), sxx - sx * sx / (n - 2), 0.0)
     mean = (first + sx + last) / n
     std = np.sqrt(np.maximum(first * first + sxx + last * last - n * mean * mean, 0) / (n - 1))
-    return np.stack([anchor + mean, std, values[ends], ratio(last - mean, std, 0.0), slope])
+    return mean, std, ratio(last - mean, std, 0.0), slope
 
 
 def pair_signals(
@@ -101,34 +116,40 @@ def pair_trades(tiles: Tiles, max_days: int = 30) -> DataFrame:
     """Trade the signals that were known at the start of each month, from the pair's first shared day in it.
 
     A trade has `reverted` once the ratio is back at its earlier mean, and ends in a `timeout` after `max_days`
-    shared days. If the history ends first, it is `open`.
+    shared days. If the history ends first, it is `open`. Sums run on from month to month, so the work grows
+    with the history and not with its square.
     """
 
     def compute(tile: Tile) -> Iterator[pa.RecordBatch]:
         prices, months = tile.matrix("price"), tile.times.astype("datetime64[us]").astype("datetime64[M]")
-        for cut in np.flatnonzero(months[1:] != months[:-1]) + 1:
-            correlation, days = tile.correlate("price", cut)
-            for pairs in chunks(np.flatnonzero((days >= MIN_DAYS) & (correlation > MIN_CORRELATION)), len(months)):
-                ratios = prices[tile.first[pairs]] / prices[tile.second[pairs]]
-                target, _, _, z_score, slope = _describe(ratios[:, :cut])
-                is_signal = (np.abs(z_score) > MIN_Z_SCORE) & (slope < -math.log(2) / MAX_HALF_LIFE)
-                trades = is_signal & ~np.isnan(ratios[:, months == months[cut]]).all(axis=1)
-                pairs, target, z_score = pairs[trades], target[trades], z_score[trades]
-                direction = -np.sign(z_score)
-                start, end, outcome = _follow(direction[:, None] * (ratios[trades, cut:] - target[:, None]), max_days)
-                legs = np.stack([tile.first[pairs], tile.second[pairs]])
-                growth = prices[legs, cut + end] / prices[legs, cut + start]
-                yield to_batch(
-                    cutoff=np.full(len(pairs), months[cut], "datetime64[D]"),
-                    **tile.names(pairs),
-                    signal=np.where(direction > 0, "Long", "Short"),
-                    z_score=z_score,
-                    target=target,
-                    entry_ts=tile.times[cut + start],
-                    exit_ts=tile.times[cut + end],
-                    outcome=outcome,
-                    trade_return=direction * (growth[0] - growth[1]),
-                )
+        cuts = np.flatnonzero(months[1:] != months[:-1]) + 1
+        for pairs, are_related in _related_pairs(tile, cuts):
+            ratios = prices[tile.first[pairs]] / prices[tile.second[pairs]]
+            # Each pair's shared days move to the front, and `n` counts those before every cut and before the end.
+            days, seen = np.argsort(np.isnan(ratios), axis=1, kind="stable"), np.cumsum(~np.isnan(ratios), axis=1)
+            ratios, n = np.take_along_axis(ratios, days, axis=1), seen[:, [*(cuts - 1), -1]]
+            target, z_score, slope = _describe_until(ratios, np.maximum(n[:, :-1], 3))
+            is_signal = are_related & (np.abs(z_score) > MIN_Z_SCORE) & (slope < -math.log(2) / MAX_HALF_LIFE)
+            row, month = np.nonzero(is_signal & (np.diff(n) > 0))
+
+            target, z_score, entry = target[row, month], z_score[row, month], n[row, month]
+            direction, padded = -np.sign(z_score), np.pad(ratios, ((0, 0), (0, max_days)), constant_values=np.nan)
+            ahead = padded[row[:, None], entry[:, None] + np.arange(max_days + 1)]
+            held, outcome = _follow(direction[:, None] * (ahead - target[:, None]))
+            start, end = days[row, entry], days[row, entry + held]
+            legs = np.stack([tile.first[pairs[row]], tile.second[pairs[row]]])
+            growth = prices[legs, end] / prices[legs, start]
+            yield to_batch(
+                cutoff=months[cuts[month]].astype("datetime64[D]"),
+                **tile.names(pairs[row]),
+                signal=np.where(direction > 0, "Long", "Short"),
+                z_score=z_score,
+                target=target,
+                entry_ts=tile.times[start],
+                exit_ts=tile.times[end],
+                outcome=outcome,
+                trade_return=direction * (growth[0] - growth[1]),
+            )
 
     schema = (
         "cutoff date, symbol1 string, symbol2 string, signal string, z_score double, target double, "
@@ -137,10 +158,19 @@ def pair_trades(tiles: Tiles, max_days: int = 30) -> DataFrame:
     return tiles.map(compute, schema).withColumns({name: F.timestamp_micros(name) for name in ("entry_ts", "exit_ts")})
 
 
-def _follow(beyond_target: np.ndarray, max_days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's day of entry, day of exit and outcome. A day that the pair does not share is NaN."""
-    held = np.cumsum(~np.isnan(beyond_target), axis=1) - 1
-    reverts, longest = (beyond_target >= 0) & (held > 0) & (held <= max_days), np.minimum(held[:, -1], max_days)
-    reverted = reverts.any(axis=1)
-    end = np.where(reverted, reverts.argmax(axis=1), (held == longest[:, None]).argmax(axis=1))
-    return (held == 0).argmax(axis=1), end, np.select([reverted, longest == max_days], ["reverted", "timeout"], "open")
+def _related_pairs(tile: Tile, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of the pairs whose prices correlate enough before some cut, each with the cuts at which they do."""
+    verdicts = ((days >= MIN_DAYS) & (value > MIN_CORRELATION) for value, days in tile.correlate_until("price", cuts))
+    if len(cuts):
+        bits = np.stack([np.packbits(verdict, bitorder="little") for verdict in verdicts])
+        for pairs in chunks(np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bits), bitorder="little")), cuts[-1]):
+            yield pairs, (bits[:, pairs // 8] >> pairs % 8 & 1).T > 0
+
+
+def _follow(beyond_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each trade's days held and outcome, given its shared days from entry to timeout. Past the history is NaN."""
+    longest, reverts = (~np.isnan(beyond_target)).sum(axis=1) - 1, beyond_target >= 0
+    reverts[:, 0] = False
+    reverted, timed_out = reverts.any(axis=1), longest == beyond_target.shape[1] - 1
+    outcome = np.select([reverted, timed_out], ["reverted", "timeout"], "open")
+    return np.where(reverted, reverts.argmax(axis=1), longest), outcome

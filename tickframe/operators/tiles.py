@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,21 +58,27 @@ class Tile:
     def names(self, pairs: np.ndarray) -> dict[str, pa.Array]:
         return {"symbol1": self.symbols.take(self.first[pairs]), "symbol2": self.symbols.take(self.second[pairs])}
 
-    def correlate(self, column: str, first_days: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def correlate(self, column: str) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's Pearson correlation over the days where both have a value, and the number of those days."""
-        values = self.matrix(column)[:, :first_days]
+        return next(self.correlate_until(column, [len(self.times)]))
+
+    def correlate_until(self, column: str, cuts: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`correlate` over the days before each of the ascending `cuts`. Sums are carried, so each day is read once."""
+        values, totals = self.matrix(column), np.zeros((6, len(self.first)))
         present = ~np.isnan(values)
         # Measured from its median, a series loses fewer digits in the sums, and a stale one is exactly 0.
         median = np.sort(values, axis=1)[np.arange(len(values)), present.sum(axis=1) // 2, None]
-        centered = np.where(present, values - median, 0.0)
-        x, y = centered[self._left], centered[self._right].T
-        has_x, has_y = present[self._left].astype(float), present[self._right].T.astype(float)
-        products = (has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y)
-        days, *sums = (product[self._is_pair] for product in products)
-        correlation, inexact = correlations_from_sums(days, *sums)
-        for pairs in chunks(np.flatnonzero(inexact), len(self.times)):
-            correlation[pairs] = row_correlations(values[self.first[pairs]], values[self.second[pairs]])
-        return np.clip(correlation, -1, 1), days.astype(np.int64)
+        centered, counted = np.where(present, values - median, 0.0), present.astype(float)
+        for start, cut in pairwise([0, *cuts]):
+            x, has_x = (side[self._left, start:cut] for side in (centered, counted))
+            y, has_y = (side[self._right, start:cut].T for side in (centered, counted))
+            factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
+            for total, (left, right) in zip(totals, factors):
+                total += (left @ right)[self._is_pair]
+            correlation, inexact = correlations_from_sums(*totals)
+            for pairs in chunks(np.flatnonzero(inexact), cut):
+                correlation[pairs] = row_correlations(values[self.first[pairs], :cut], values[self.second[pairs], :cut])
+            yield np.clip(correlation, -1, 1), totals[0].astype(np.int64)
 
 
 @dataclass(frozen=True)
