@@ -15,7 +15,8 @@ RUN_DATE = date(2025, 7, 2)
 
 def fetched(spark, endpoint: str, closes: dict[str, dict[str, float]], **columns):
     bodies = {symbol: [vendor_bar(*bar) for bar in days.items()] for symbol, days in closes.items()}
-    return frame(spark, "payloads", [response(n, name, endpoint, bodies[name], **columns) for n, name in enumerate(bodies)])
+    calls = [response(n, symbol, endpoint, bodies[symbol], **columns) for n, symbol in enumerate(bodies)]
+    return frame(spark, "payloads", calls)
 
 
 def stored_files(warehouse) -> dict:
@@ -24,7 +25,8 @@ def stored_files(warehouse) -> dict:
 
 def test_the_daily_update_opens_only_the_month_that_it_adds_to(spark, warehouse):
     history = series("A", [50] * 60 + [100], "2025-03-01", asset_class="stock") + series("STALE", [1, 2], "2020-01-01")
-    warehouse.append(DAILY_BARS, frame(spark, "daily_bars", history + series("A", [100], "2025-07-01", asset_class=None)))
+    history += series("A", [100], "2025-07-01", asset_class=None)
+    warehouse.append(DAILY_BARS, frame(spark, "daily_bars", history))
     damage(warehouse, "daily_bars/month=202?-0[1-6]-01")
     calls = fetched(spark, "eod_list", {"A": {"2025-07-01": 7, "2025-07-02": 100}})
     assert records(nightly.incremental_refresh(Warehouse(spark, warehouse.name), calls, RUN_DATE).rows) == [
@@ -55,14 +57,14 @@ def test_the_main_load_finds_previous_closes_without_reading_history(spark, ware
 
 
 def test_an_insert_opens_only_its_own_pairs_of_timeframe_and_month(spark, warehouse, settings):
-    def bars(**days_by_timeframe: list[str]):
-        rows = [series("A", [1], day, timeframe=name[1:])[0] for name, days in days_by_timeframe.items() for day in days]
-        return frame(spark, "intraday_bars", rows)
+    def bars(daily: list[str], minutes: list[str]):
+        keys = [*(("1day", day) for day in daily), *(("1min", day) for day in minutes)]
+        return frame(spark, "intraday_bars", [series("A", [1], day, timeframe=name)[0] for name, day in keys])
 
     old, new = "2005-07-01", "2025-07-01"
-    warehouse.append(BARS, bars(_1day=[old], _1min=[old, new]))
+    warehouse.append(BARS, bars(daily=[old], minutes=[old, new]))
     damage(warehouse, "bars/timeframe=1min/month=2005-07-01")
-    incoming = bars(_1day=[old, new], _1min=[new])
+    incoming = bars(daily=[old, new], minutes=[new])
     assert records(warehouse.insert_if_absent(BARS, incoming), "timeframe", "ts") == [("1day", at(new))]
 
     settings({"spark.sql.maxMetadataStringLength": 2000})

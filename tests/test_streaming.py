@@ -201,7 +201,7 @@ def test_alerts_stay_open_across_batches_and_repeats(warehouse, tmp_path):
     ]
 
 
-def test_closed_days_are_merged_through_a_stop_a_repeated_batch_and_late_events(spark, warehouse, tmp_path, monkeypatch):
+def test_closed_days_are_merged_through_stops_repeats_and_late_events(spark, warehouse, tmp_path, monkeypatch):
     def run() -> Warehouse:
         return Warehouse(spark, warehouse.name)
 
@@ -237,10 +237,13 @@ def test_closed_days_are_merged_through_a_stop_a_repeated_batch_and_late_events(
 
 
 def test_a_large_day_is_merged_into_ranges_and_then_left_unread(spark, warehouse):
-    quoted = spark.range(0, 1000, numPartitions=9).selectExpr("id * 7 % 1000 AS event_no", "TIMESTAMP '2025-06-26' AS ts")
+    def merge() -> tuple:
+        return tuple(compact_logs(warehouse, date(2025, 6, 27), events_per_file=400).facts.values())
+
+    quoted = spark.range(0, 1000, numPartitions=9).selectExpr("id * 7 % 1000 AS event_no", "DATE '2025-06-26' AS ts")
     runner.Batch(warehouse, "live", 0, False).append(layouts.QUOTES, quoted)
-    assert compact_logs(warehouse, date(2025, 6, 27), events_per_file=400).facts == {"files_before": 9, "files_after": 3}
+    assert merge() == (9, 3)
     files = sorted(local_path(warehouse.location).glob("quotes/*/*/*.parquet"))
-    assert [number for file in files for number in pq.ParquetFile(file).read()["event_no"].to_pylist()] == [*range(1000)]
+    assert [n for file in files for n in pq.ParquetFile(file).read()["event_no"].to_pylist()] == list(range(1000))
     damage(warehouse, "quotes")
-    assert compact_logs(warehouse, date(2025, 6, 28), events_per_file=400).facts == {"files_before": 3, "files_after": 3}
+    assert merge() == (3, 3)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.conventions import OHLCV, SERIES
+from tickframe.functions.dates import load_time
 from tickframe.functions.parsing import on_one_line
 from tickframe.jobs.file_loads import reload_staged_csv
 from tickframe.jobs.outcome import Outcome, facts_of
@@ -100,7 +101,8 @@ def staged_bars(warehouse: Warehouse, file_format: str, root: str | None = None)
         log.warning("Nothing is staged in %s", root)
         return no_rows(spark, _STAGED_COLUMNS)
     if file_format == "csv":
-        bars = read_bars_csv(read_file_tree(spark, root)).filter("readable").withColumnRenamed("staged_at", "inserted_at")
+        bars = read_bars_csv(read_file_tree(spark, root)).filter("readable")
+        bars = bars.withColumn("inserted_at", F.coalesce("staged_at", load_time()))
     else:
         bars = spark.read.schema(_STAGED_COLUMNS).parquet(root, pathGlobFilter="*.parquet")
     return first_by(bars.select(*BARS.names), BARS.key, ["inserted_at"])

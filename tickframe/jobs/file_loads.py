@@ -38,8 +38,8 @@ def load_csv_files(warehouse: Warehouse, files: DataFrame) -> Outcome:
     lines under a header of bars. One that is not, or none of whose lines is readable, is listed under `failed_files`.
     """
     lines, folder = conform_bars(csv_files.read_bars_csv(files)), warehouse.run_folder("staged_csv")
-    lines = lines.withColumn("inserted_at", F.coalesce("staged_at", "inserted_at")).fillna({"data_source": STOCK_VENDOR})
-    winners, tallies = _first_lines(lines)
+    lines = lines.withColumn("inserted_at", F.coalesce("staged_at", "inserted_at"))
+    winners, tallies = _first_lines(lines.fillna({"data_source": STOCK_VENDOR}))
     inserted = warehouse.insert_if_absent(BARS, winners).selectExpr("path", "volume", "1L AS inserted")
     counts = combine_bars(csv_files.listed_files(files).select("path"), tallies, inserted).fillna(0)
     audit = materialize(
@@ -68,12 +68,12 @@ def _first_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Every line goes to the group of its file, and a readable one also to that of its key.
     """
-    is_bar, values = F.col("is_bar"), [name for name in BARS.names if name not in BARS.key]
-    groups = [F.when(~is_bar, F.col("path")).alias("file"), *(F.when(is_bar, F.col(key)).alias(key) for key in BARS.key)]
-    first = F.min_by(F.when(is_bar, F.struct("path", *values)), F.when(is_bar, F.struct(*FILE_ORDER))).alias("first")
+    values, order = ", ".join(name for name in BARS.names if name not in BARS.key), ", ".join(FILE_ORDER)
+    groups = ["IF(is_bar, NULL, path) AS file", *(f"IF(is_bar, {name}, NULL) AS {name}" for name in BARS.key)]
+    first = f"min_by(IF(is_bar, struct(path, {values}), NULL), IF(is_bar, struct({order}), NULL)) AS first"
     twice = lines.withColumn("is_bar", F.explode(F.lit([False, True]))).filter("readable OR NOT is_bar")
-    counts = F.count("*").alias("lines"), F.count_if("readable").alias("readable")
-    both = materialize(twice.groupBy(*groups).agg(first, *counts))
+    aggregates = first, "count(*) AS lines", "count_if(readable) AS readable"
+    both = materialize(twice.groupBy(*map(F.expr, groups)).agg(*map(F.expr, aggregates)))
     tallies = both.filter("file IS NOT NULL").selectExpr("file AS path", "lines", "readable")
     return both.filter("file IS NULL").select(*BARS.key, "first.*"), tallies
 

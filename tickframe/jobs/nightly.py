@@ -36,11 +36,11 @@ def as_stored(vendor_bars: DataFrame) -> DataFrame:
 
 def with_asset_class(vendor_bars: DataFrame, summary: DataFrame, funds: DataFrame | None = None) -> DataFrame:
     """Add the class that the vendor does not send: that of the symbol's newest stored bar, or else `etf` for a fund."""
-    known = summary.select("symbol", "labelled.ts", "labelled.asset_class")
-    if funds is not None:
-        known = known.union(funds.select("symbol", F.lit(None), F.lit(FUND)))
-    classes = known.groupBy("symbol").agg(F.max(F.struct("ts", "asset_class"))["asset_class"].alias("asset_class"))
-    return vendor_bars.join(classes, "symbol", "left")
+    bars = vendor_bars.join(summary.select("symbol", "labelled.asset_class"), "symbol", "left")
+    if funds is None:
+        return bars
+    bars = bars.join(funds.select("symbol", F.lit(FUND).alias("listed_as")).distinct(), "symbol", "left")
+    return bars.withColumn("asset_class", F.coalesce("asset_class", "listed_as")).drop("listed_as")
 
 
 def _asked_for(payloads: DataFrame, endpoint: str) -> DataFrame:

@@ -45,7 +45,8 @@ def fetch_alerts(payloads: DataFrame, still_open: DataFrame | None = None) -> Da
     judged = payloads.withColumns({"failures": (~delivered()).cast("bigint"), "cause": cause.otherwise("http_error")})
     calls = materialize(judged.selectExpr(_FEED, "response_id", "fetched_at", "failures", "cause", "true AS is_new"))
     if still_open is not None:
-        calls = calls.union(still_open.selectExpr(_FEED, "first_response_id", "opened_at", "failures", "cause", "false"))
+        earlier = still_open.selectExpr(_FEED, "first_response_id", "opened_at", "failures", "cause", "false")
+        calls = calls.union(earlier)
 
     # Walking backwards, every failure is handed the good response that ends its run.
     calls = calls.selectExpr("*", "~response_id AS backwards", "IF(failures = 0, response_id, NULL) AS resolved_by")

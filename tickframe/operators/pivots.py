@@ -90,7 +90,7 @@ class _Pivots:
         return cls(column, sample.times[days], _unit(np.array(directions))) if directions else None
 
     def locate(self, histories: pa.Array) -> pa.Array:
-        """Each history's cell and its angles to all pivots. One that is constant has no direction, like one with holes."""
+        """Each history's cell and its angles to all pivots. A constant one counts among those with holes."""
         parts = chunks(np.arange(len(histories)), len(self.times))
         cosines = np.vstack([np.abs(self._units(histories.take(rows)) @ self.directions.T) for rows in parts])
         closest, n = cosines.max(axis=1), len(self.directions)

@@ -30,7 +30,8 @@ def monthly_holdings(daily_bars: DataFrame, funds: DataFrame, groups: int = 5, w
     growth = F.when(F.lead(month).over(by_day()) == next_month, F.lead("close").over(by_day()) / F.col("close"))
     candidates = (
         month_ends.filter("is_last")
-        .select(next_month.alias("month"), "symbol", "expense_ratio", "volatility", growth.otherwise(1.0).alias("growth"))
+        .withColumn("growth", growth.otherwise(1.0))
+        .select(next_month.alias("month"), "symbol", "expense_ratio", "volatility", "growth")
         .dropna(subset="volatility")
         .join(sized(bars.select(month.alias("month")).distinct()), "month")
     )

@@ -9,7 +9,7 @@ from tickframe.conventions import PRICES
 from tickframe.functions.finance import positive, typical_price
 from tickframe.operators.bars import by_day, so_far
 
-# An adjustment factor that moves outside the first two ratios marks a split, and one that rises past the third a payout.
+# A factor that moves outside the first two ratios marks a split, and one that rises past the third a payout.
 SPLIT_BELOW, SPLIT_ABOVE, PAYOUT_ABOVE = 0.8, 1.2, 1.003
 
 _MICROS_PER_MINUTE = 60_000_000

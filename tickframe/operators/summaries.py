@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.conform import combine_bars
@@ -12,6 +12,29 @@ from tickframe.operators.conform import combine_bars
 # Sorted downwards, these put the newest bar first, and among its versions the one that was loaded first.
 _BAR = "struct(ts, -unix_micros(inserted_at) AS earliness, close, volume)"
 
+# Each figure's type, how it is made from bars, and how from the figures of several summaries.
+_FIGURES = {
+    "records": ("bigint", "count(*)", "sum(records)"),
+    "first_ts": ("timestamp", "min(ts)", "min(first_ts)"),
+    "last_ts": ("timestamp", "max(ts)", "max(last_ts)"),
+    "total_volume": ("decimal(38, 0)", "sum(CAST(volume AS decimal(28, 0)))", "sum(total_volume)"),
+    "months": (
+        "array<date>",
+        "sort_array(collect_set(trunc(ts, 'month')))",
+        "sort_array(array_distinct(flatten(collect_list(months))))",
+    ),
+    "labelled": (
+        "struct<ts: timestamp, asset_class: string>",
+        "max(struct(ts, asset_class)) FILTER (WHERE asset_class IS NOT NULL)",
+        "max(labelled)",
+    ),
+    "recent": (
+        "array<struct<ts: timestamp, earliness: bigint, close: double, volume: bigint>>",
+        f"array_compact(array(max({_BAR}) FILTER (WHERE ts IS NOT NULL)))",
+        "sort_array(flatten(collect_list(recent)), false)",
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -26,39 +49,29 @@ class Summary:
     series: tuple[str, ...]
     recent_bars: int = 1
 
+    @property
+    def columns(self) -> str:
+        figures = (f"{name} {kind}" for name, (kind, _, _) in _FIGURES.items())
+        return ", ".join([*(f"{name} string" for name in self.series), *figures])
+
     def of(self, bars: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """The summary of `bars`, together with the rows behind an `earlier` one. No history is shuffled."""
-        totals = bars.groupBy(*self.series).agg(
-            F.count("*").alias("records"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum(F.col("volume").cast("decimal(28, 0)")).alias("total_volume"),
-            F.sort_array(F.collect_set(F.trunc("ts", "month"))).alias("months"),
-            F.expr("max(struct(ts, asset_class)) FILTER (WHERE asset_class IS NOT NULL) AS labelled"),
-            F.expr(f"array_compact(array(max({_BAR}) FILTER (WHERE ts IS NOT NULL))) AS recent"),
-        )
-        others = [] if earlier is None else [earlier]
+        parts = [bars.groupBy(*self.series).agg(*(F.expr(f"{sql} {name}") for name, (_, sql, _) in _FIGURES.items()))]
+        if earlier is not None:
+            parts.append(earlier)
         if self.recent_bars > 1:
-            age = F.dense_rank().over(Window.partitionBy(*self.series).orderBy(F.desc("ts")))
-            newest = bars.dropna(subset="ts").withColumn("age", age).filter(F.col("age") <= self.recent_bars)
-            others.append(newest.selectExpr(*self.series, f"array({_BAR}) AS recent"))
-        return self._merged(combine_bars(totals, *others)) if others else totals
-
-    def _merged(self, parts: DataFrame) -> DataFrame:
-        merged = parts.groupBy(*self.series).agg(
-            F.sum("records").alias("records"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("total_volume").alias("total_volume"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"),
-            F.max("labelled").alias("labelled"),
-            F.sort_array(F.flatten(F.collect_list("recent")), asc=False).alias("recent"),
-        )
+            age = f"dense_rank() OVER (PARTITION BY {', '.join(self.series)} ORDER BY ts DESC) AS age"
+            aged = bars.filter("ts IS NOT NULL").selectExpr(*self.series, f"array({_BAR}) AS recent", age)
+            parts.append(aged.filter(f"age <= {self.recent_bars}"))
+        if len(parts) == 1:
+            return parts[0]
+        merged = (F.expr(f"{sql} {name}") for name, (_, _, sql) in _FIGURES.items())
         first_versions = "filter(recent, (bar, i) -> NOT bar.ts <=> get(recent, i - 1).ts)"
-        return merged.withColumn("recent", F.expr(f"slice({first_versions}, 1, {self.recent_bars})"))
+        recent = F.expr(f"slice({first_versions}, 1, {self.recent_bars})")
+        return combine_bars(*parts).groupBy(*self.series).agg(*merged).withColumn("recent", recent)
 
 
 def recent_bars(summary: DataFrame) -> DataFrame:
     """One row for each recent bar of a summary: its `ts`, `close`, `volume` and `inserted_at`, beside the totals."""
-    bars = summary.select("*", F.inline("recent")).drop("recent", "months")
-    return bars.withColumn("inserted_at", F.timestamp_micros(-F.col("earliness"))).drop("earliness")
+    bars = summary.selectExpr("* EXCEPT (recent, months)", "inline(recent)")
+    return bars.selectExpr("* EXCEPT (earliness)", "timestamp_micros(-earliness) AS inserted_at")

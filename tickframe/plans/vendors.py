@@ -74,7 +74,7 @@ def vendor_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run of a vendor feed's failures and the response that ended it, as a stream over the responses stores them."""
+    """Each run of a vendor feed's failures and the response that ended it, as a stream of responses stores them."""
     warehouse = Warehouse.scratch(spark)
     watch_fetches(warehouse, stream_table(spark, data_dir, "payloads")).awaitTermination()
     return warehouse.read(FETCH_ALERTS).drop("stream")

@@ -40,7 +40,8 @@ def read_file_tree(
     files, (_, base) = prepare(spark).read.format("binaryFile").load(root, **options), hadoop_path(spark, root)
     path = F.substr("path", F.lit(len(base.toString().rstrip("/")) + 2)).alias("path")
     content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    small = files.filter(F.col("length") <= whole_bytes).select(path, F.expr("modificationTime AS modified_at"), content)
+    is_small = F.col("length") <= whole_bytes
+    small = files.filter(is_small).select(path, F.col("modificationTime").alias("modified_at"), content)
 
     # Scans pass over files of no bytes, but a load audit has to name them. They come from the listing that Spark
     # holds for the scan anyway, which never passes through Python.
@@ -52,7 +53,7 @@ def read_file_tree(
     path_of_uri = F.substr(decoded, F.lit(start)).alias("path")
     empty = listing.select(path_of_uri, F.lit("").alias("content")).join(files.select(path), "path", "left_anti")
 
-    if files.filter(F.col("length") > whole_bytes).select("path").isEmpty():
+    if files.filter(~is_small).select("path").isEmpty():
         return combine_bars(small, empty)
     lines = spark.read.text(root, lineSep="\n", **options).filter(F.col("_metadata.file_size") > whole_bytes)
     return combine_bars(small, empty, _in_splits(lines, path_of_uri))
@@ -94,8 +95,9 @@ def under(files: DataFrame, *folders: str | None) -> DataFrame:
 
 
 def name_token(index: int) -> Column:
-    """One underscore-separated piece of the file name, from 0. Names start `SYMBOL_TIMEFRAME`."""
-    return F.get(F.split(F.substring_index("path", "/", -1), "_"), index)
+    """One underscore-separated piece of the file name without its ending, from 0. Names start `SYMBOL_TIMEFRAME`."""
+    stem = F.substring_index(F.substring_index("path", "/", -1), ".csv", 1)
+    return F.get(F.split(stem, "_"), index)
 
 
 def _header(content: Column) -> Column:

@@ -2,7 +2,7 @@
 
 A `Warehouse` object stands for one run. Files that the run wrote itself go when it drops or replaces them. Files
 that were there before it are never deleted: they leave their table for the folder `files/retired`, where they stay.
-Each table expects one writer at a time, and every write can be run again after a stop.
+Each table expects one `Warehouse` at a time as its only writer, and every write can be run again after a stop.
 """
 
 from __future__ import annotations
@@ -135,12 +135,13 @@ class Warehouse:
         After a stopped load, or a change that took rows away, it is first made anew from the table. Use the result
         before the table's second next change.
         """
-        if self.is_empty(table):
-            return table.summary.of(no_rows(self.spark, table.columns))
-        if not self._property(table, _SUMMARY):
-            self._set(table, self._summarizer(table, table.summary.of(self.read(table)))())
-        schema = table.summary.of(no_rows(self.spark, table.columns)).schema
-        return self.spark.read.schema(schema).parquet(self._summary_folder(table, self._property(table, _SUMMARY)))
+        self.open(table)
+        if not (version := self._property(table, _SUMMARY)):
+            if self.is_empty(table):
+                return no_rows(self.spark, table.summary.columns)
+            version = self._store_summary(table, table.summary.of(self.read(table)))
+            self._set(table, {_SUMMARY: version})
+        return self._read_summary(table, version)
 
     def partitions(self, table: Table) -> list[Partition]:
         self.open(table)
@@ -204,14 +205,17 @@ class Warehouse:
         generation, listing = self._generation(table) + 1, _replaced_symbols(table)
         for each in (table, listing):
             self._drop_where(each, lambda left_over: int(left_over) >= generation)
-        steps = [
-            partial(self._write, table, rows, generation),
-            partial(self._write, listing, symbols.withColumn("since", F.lit(generation))),
-        ]
-        if table.summary:
-            others = _without(self.summary(table), symbols, ["symbol"])
-            steps.append(self._summarizer(table, table.summary.of(rows, others)))
-        self._set(table, {_GENERATION: generation, **(in_parallel(self.spark, *steps)[-1] or {})})
+        write_rows = partial(self._write, table, rows, generation)
+        write_symbols = partial(self._write, listing, symbols.withColumn("since", F.lit(generation)))
+
+        def summarize() -> str:
+            if not (version := self._property(table, _SUMMARY)):
+                return ""
+            others = _without(self._read_summary(table, version), symbols, ["symbol"])
+            return self._store_summary(table, table.summary.of(rows, others), version)
+
+        version, *_ = in_parallel(self.spark, summarize, write_rows, write_symbols)
+        self._set(table, {_GENERATION: generation, _SUMMARY: version})
 
     def purge_replaced(self, table: Table) -> int:
         """Rewrite a table as one generation, without the rows that were replaced, and return how many those were."""
@@ -250,14 +254,18 @@ class Warehouse:
     def _append(self, table: Table, rows: DataFrame) -> None:
         """The summary is disowned while the rows are written, so a stop cannot leave one that misses some."""
         write = partial(self._write, table, rows, self._generation(table))
-        is_first = bool(table.summary) and self.is_empty(table)
-        if is_first or (table.summary and self._property(table, _SUMMARY)):
-            summary = table.summary.of(table.conform(rows), None if is_first else self.summary(table))
-            summarize = self._summarizer(table, summary)
+        version = table.summary and self._property(table, _SUMMARY)
+        if version:
             self._set(table, {_SUMMARY: ""})
-            self._set(table, in_parallel(self.spark, write, summarize)[-1])
-        else:
+        elif not (table.summary and self.is_empty(table)):
             write()
+            return
+
+        def summarize() -> str:
+            earlier = self._read_summary(table, version) if version else None
+            return self._store_summary(table, table.summary.of(table.conform(rows), earlier), version)
+
+        self._set(table, {_SUMMARY: in_parallel(self.spark, summarize, write)[0]})
 
     def _write(self, table: Table, rows: DataFrame, generation: int = 0, is_final: bool = False) -> None:
         laid_out, order = table.conform(rows, generation), dict.fromkeys((*table.partitions, *table.key))
@@ -268,20 +276,16 @@ class Warehouse:
             laid_out = laid_out.sortWithinPartitions(*order)
         laid_out.write.insertInto(self.open(table))
 
-    def _summarizer(self, table: Table, summary: DataFrame) -> Callable[[], dict[str, str]]:
-        """A step that stores a summary and returns the property that adopts it. All but the present one retire."""
-        present, name, keep_in = self._property(table, _SUMMARY), unique_name("version"), self.run_folder("retired")
-        for old in set(folder_names(self.spark, self._summary_folder(table))) - {present}:
-            self._move(self._summary_folder(table, old), f"{keep_in}/summaries/{table.name}/{old}")
-
-        def store() -> dict[str, str]:
-            summary.write.parquet(self._summary_folder(table, name))
-            return {_SUMMARY: name}
-
-        return store
+    def _read_summary(self, table: Table, version: str) -> DataFrame:
+        return self.spark.read.schema(table.summary.columns).parquet(self.folder("summaries", table.name, version))
 
-    def _summary_folder(self, table: Table, *version: str) -> str:
-        return self.folder("summaries", table.name, *version)
+    def _store_summary(self, table: Table, summary: DataFrame, made_from: str = "") -> str:
+        """Store a new version and return its name. Those before the one that it is `made_from` retire."""
+        folder, version = self.folder("summaries", table.name), unique_name("version")
+        for old in set(folder_names(self.spark, folder)) - {made_from}:
+            self._move(f"{folder}/{old}", f"{self.run_folder('retired')}/summaries/{table.name}/{old}")
+        summary.write.parquet(f"{folder}/{version}")
+        return version
 
     def _generation(self, table: Table) -> int:
         self.open(table)

@@ -42,7 +42,8 @@ def register_views(spark: SparkSession, data_dir: str | None = None, warehouse:
 
     A view whose input is absent is not registered, and is dropped if an earlier call had registered it.
     """
-    views = {name: read_table(spark, data_dir, name) for name in _INPUTS if data_dir and has_table(spark, data_dir, name)}
+    present = [name for name in _INPUTS if data_dir and has_table(spark, data_dir, name)]
+    views = {name: read_table(spark, data_dir, name) for name in present}
     views |= _stored(warehouse) if warehouse else _computed(spark, views)
     if "universe" in views:
         views["symbols"] = listed_symbols(views["universe"])
