@@ -1,5 +1,5 @@
 """Preparation of text corpora for training language models: scoring, cleaning, deduplication and mixing.
 
-Operators take a DataFrame with `doc_id` and `text`. Those that return their input rows keep every other column,
-and replace one only if it has the name of a column that they add.
+Operators take a DataFrame with `doc_id` and `text`, or with `conv_id`, `turn`, `role` and `text`. Those that return
+their input rows keep every other column, and replace one only if it has the name of a column that they add.
 """
