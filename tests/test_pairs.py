@@ -57,13 +57,15 @@ def test_tiles_stay_small_and_hold_each_pair_once(spark):
     assert pairs == math.comb(600, 2)
 
 
-def test_clustered_symbols_give_every_strong_pair_from_a_fraction_of_the_work(spark, monkeypatch):
+@pytest.mark.parametrize("holes", [0, 2])
+def test_clustered_symbols_give_every_strong_pair_from_a_fraction_of_the_work(spark, monkeypatch, holes):
     chance = np.random.default_rng(0)
     signs, noise = chance.choice([-1, 1], (600, 1)), chance.uniform(0.2, 0.6, (600, 1))
-    returns = signs * np.repeat(chance.normal(size=(20, 120)), 30, axis=0) + noise * chance.normal(size=(600, 120))
-    # Some symbols have a hole, one is constant, one lies between two clusters, and two follow only each other.
-    returns[::75, 5], returns[1], returns[2] = np.nan, 0.25, returns[3] + 0.6 * returns[33]
-    returns[4:6] = chance.normal(size=120) + 0.1 * chance.normal(size=(2, 120))
+    returns = signs * np.repeat(chance.normal(size=(20, 500)), 30, axis=0) + noise * chance.normal(size=(600, 500))
+    # Some symbols have a long gap, one is constant, one lies between two clusters, and two follow only each other.
+    returns[::75, 5:30], returns[1], returns[2] = np.nan, 0.25, returns[3] + 0.6 * returns[33]
+    returns[4:6] = chance.normal(size=500) + 0.1 * chance.normal(size=(2, 500))
+    returns[np.arange(600)[:, None], chance.integers(500, size=(600, holes))] = np.nan
     wide = pd.DataFrame(returns.T, columns=[f"S{n:03}" for n in range(600)])
     long = spark.createDataFrame(pa.Table.from_pandas(wide.reset_index().melt("index")))
     bars = long.selectExpr("variable AS symbol", "timestamp_seconds(index * 86400) AS ts", "value AS returns")
@@ -81,6 +83,19 @@ def test_clustered_symbols_give_every_strong_pair_from_a_fraction_of_the_work(sp
         assert work.first()[0] < 0.15 * math.comb(600, 2)
 
 
+def test_symbols_that_differ_only_on_each_others_holes_still_meet(spark):
+    chance = np.random.default_rng(1)
+    returns = chance.normal(size=200) + 0.01 * chance.normal(size=(4, 8, 200))
+    returns[2:] = chance.normal(size=(2, 1, 200))
+    # With its jump, each of the first two groups is far from the other. Neither sees the other's jump.
+    returns[0, :, :2], returns[1, :, :2] = [7, np.nan], [np.nan, 7]
+    returns[1, :, 2:] += 0.62 * chance.normal(size=198)
+    rows = [bar for n, values in enumerate(returns.reshape(32, -1)) for bar in series(f"S{n:02}", values.tolist())]
+    bars = frame(spark, "daily_bars", rows).withColumn("returns", F.nanvl("close", F.lit(None)))
+    found = correlations.high_correlation_pairs(Tiles.of(bars, ["returns"]))
+    assert found.count() == math.comb(16, 2) + 2 * math.comb(8, 2)
+
+
 def test_half_life_of_a_gap_that_closes_by_a_fifth_each_day(spark):
     closing = [3 + 0.8**day for day in range(40)]
     # The fit starts on the third day, so the first close must not matter.

@@ -5,15 +5,17 @@ triangle inequality. So blocks are made of symbols that lie near the same pivot,
 greatest angle to every pivot. If one pivot sees two cells further apart than the threshold allows, none of their pairs
 can reach it. A series and its inverse count as the same direction.
 
+A symbol with a few holes has its mean on those days. A pair then has nearly the same product as on its shared days,
+but each side loses the variance of the other's holes. That `loss` is at most the share of its largest days, so the
+threshold is lowered by as much. Symbols with more holes, other days or too great a loss meet every block.
+
 Pivots and the calendar come from a bounded sample, which decides how much is skipped and never what is found.
-Symbols with holes or other days have no such bound, and meet every block.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,6 +31,9 @@ from tickframe.session import materialize
 # A symbol joins a pivot's cell from this correlation on, and a pivot takes so many sampled symbols that do.
 _NEAR, _LEAST_NEIGHBOURS = 0.7, 4
 
+# A symbol has a bound only if its holes are at most this share of the calendar, and its loss at most this.
+_MOST_HOLES, _MOST_LOSS = 0.02, 0.25
+
 # In radians, and far above what rounding does to an arc cosine.
 _SLACK = 1e-5
 
@@ -45,12 +50,12 @@ def within_reach(tiles: Tiles, threshold: float, sample: Tile | None = None, col
     pivots = _Pivots.of(sample or sample_tile(tiles), column) if threshold > 0 else None
     if pivots is None:
         return tiles
-    locate = F.arrow_udf(pivots.locate, "struct<cell: bigint, angles: array<double>>")
+    locate = F.arrow_udf(pivots.locate, "struct<cell: bigint, loss: double, angles: array<double>>")
     histories = materialize(tiles.histories.drop("partners").withColumn("place", locate("days")))
-    blocks, nearest, farthest = _measure_cells(histories, len(pivots.directions))
+    blocks, loss, nearest, farthest = _measure_cells(histories, len(pivots.directions))
 
     gaps = np.stack([(nearest - bounds).max(axis=1) for bounds in farthest])
-    meets = (np.maximum(gaps, gaps.T) <= math.acos(min(threshold, 1)) + _SLACK) & (blocks > 0)
+    meets = (np.maximum(gaps, gaps.T) <= pivots.widest_angles(threshold, loss) + _SLACK) & (blocks > 0)
     cells = [
         {"first": first, "blocks": size, "meets": np.flatnonzero(others).tolist()}
         for first, size, others in zip(offsets_of(blocks).tolist(), blocks.tolist(), meets)
@@ -65,62 +70,85 @@ def within_reach(tiles: Tiles, threshold: float, sample: Tile | None = None, col
 
 @dataclass(frozen=True)
 class _Pivots:
-    """Unit `directions` over the days `times`. After their cells come one for symbols near none, and one for holes."""
+    """Unit `directions` over the days `times`, for symbols that miss at most `holes` of them.
+
+    After their cells come one for symbols near no pivot, and one for symbols without a bound.
+    """
 
     column: str
     times: np.ndarray
+    holes: int
     directions: np.ndarray
 
     @classmethod
     def of(cls, sample: Tile, column: str) -> _Pivots | None:
-        """Cover the sample's dense spots greedily, on its commonest calendar. None if it has no such spot."""
+        """Cover the sample's dense spots greedily, on the days that most of it has. None if it has no such spot."""
         values = sample.matrix(column)
         present = ~np.isnan(values)
-        calendars = Counter(days.tobytes() for days in present if days.sum() > 2)
-        if not calendars:
+        days = 2 * present.sum(axis=0) > len(values)
+        holes = (days & ~present).sum(axis=1)
+        fits = (holes <= _MOST_HOLES * days.sum()) & ~(present & ~days).any(axis=1)
+        if days.sum() < 3 or not fits.any():
             return None
-        days = np.frombuffer(calendars.most_common(1)[0][0], bool)
-        units, directions = _unit(values[(present == days).all(axis=1)][:, days]), []
+        units, directions = _unit(values[fits][:, days]), []
         cosines = units @ units.T
         near = np.abs(cosines) >= _NEAR
         while near[centre := near.sum(axis=1).argmax()].sum() >= _LEAST_NEIGHBOURS:
             covered = near[centre].copy()
             directions.append(np.sign(cosines[centre, covered]) @ units[covered])
             near[:, covered] = False
-        return cls(column, sample.times[days], _unit(np.array(directions))) if directions else None
+        usual_holes = int(np.quantile(holes[fits], 0.95, method="higher"))
+        return cls(column, sample.times[days], usual_holes, _unit(np.array(directions))) if directions else None
 
     def locate(self, histories: pa.Array) -> pa.Array:
-        """Each history's cell and its angles to all pivots. A constant one counts among those with holes."""
+        """Each history's cell, its loss, and its angles to all pivots."""
         parts = chunks(np.arange(len(histories)), len(self.times))
-        cosines = np.vstack([np.abs(self._units(histories.take(rows)) @ self.directions.T) for rows in parts])
-        closest, n = cosines.max(axis=1), len(self.directions)
-        cell = np.select([closest >= _NEAR, closest > 0], [cosines.argmax(axis=1), n], n + 1)
-        return pa.StructArray.from_arrays([cell, to_vectors(np.arccos(cosines.clip(0, 1)))], ["cell", "angles"])
+        return pa.concat_arrays([self._places(self._units(histories.take(rows))) for rows in parts])
+
+    def widest_angles(self, threshold: float, loss: np.ndarray) -> np.ndarray:
+        """For every two losses, the widest angle at which a pair can still correlate by `threshold`."""
+        cosines = threshold * np.sqrt(np.outer(1 - loss, 1 - loss)) - self._drift * np.sqrt(np.outer(loss, loss))
+        return np.arccos(cosines.clip(0, 1))
+
+    @property
+    def _drift(self) -> float:
+        """What the shift of a mean can take from a sum of squares, for each unit that the dropped days held."""
+        return self.holes / (len(self.times) - 2 * self.holes)
+
+    def _places(self, units: np.ndarray) -> pa.Array:
+        cosines, n = np.abs(units @ self.directions.T), len(self.directions)
+        loss = (1 + self._drift) * np.sort(units**2, axis=1)[:, ::-1][:, : self.holes].sum(axis=1)
+        is_unbounded = ~units.any(axis=1) | (loss > _MOST_LOSS)
+        cell = np.select([is_unbounded, cosines.max(axis=1) < _NEAR], [n + 1, n], cosines.argmax(axis=1))
+        fields = [cell, np.minimum(loss, 1), to_vectors(np.arccos(cosines.clip(0, 1)))]
+        return pa.StructArray.from_arrays(fields, ["cell", "loss", "angles"])
 
     def _units(self, histories: pa.Array) -> np.ndarray:
+        """Zeros for a history that is constant, or does not fit the calendar."""
         days = histories.flatten()
         value, time = to_numpy(days.field(self.column)), to_numpy(days.field("time"))
         row = np.repeat(np.arange(len(histories)), to_numpy(histories.value_lengths()))
         place = np.searchsorted(self.times, time).clip(0, len(self.times) - 1)
-        fits = self.times[place] == time
+        is_usual = self.times[place] == time
         values = np.full((len(histories), len(self.times)), np.nan)
-        values[row[fits], place[fits]] = value[fits]
-        is_regular = np.isfinite(values).all(axis=1)
-        is_regular[row[~fits & ~np.isnan(value)]] = False
-        return _unit(np.where(is_regular[:, None], values, 0.0))
+        values[row[is_usual], place[is_usual]] = value[is_usual]
+        fits = np.isnan(values).sum(axis=1) <= self.holes
+        fits[row[~is_usual & ~np.isnan(value)]] = False
+        return _unit(np.where(fits[:, None], values, 0.0))
 
 
 def _unit(values: np.ndarray) -> np.ndarray:
-    centered = deviations(values, np.ones(values.shape, bool))
+    centered = deviations(values, ~np.isnan(values))
     return np.nan_to_num(ratio(centered, np.linalg.norm(centered, axis=1)[:, None], 0.0))
 
 
-def _measure_cells(histories: DataFrame, n_pivots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each cell's blocks, and its least and greatest angle to every pivot. The sample's size bounds all three."""
-    angles = histories.select("place.cell", "block_size", F.posexplode("place.angles").alias("pivot", "angle"))
-    measured = angles.groupBy("cell", "pivot").agg(F.min("angle"), F.max("angle"), F.count("*") / F.max("block_size"))
-    cell, pivot, least, greatest, share = map(to_numpy, measured.toArrow().columns)
-    blocks, (nearest, farthest) = np.zeros(n_pivots + 2, np.int64), np.zeros((2, n_pivots + 2, n_pivots))
-    blocks[cell], nearest[cell, pivot], farthest[cell, pivot] = np.ceil(share), least, greatest
+def _measure_cells(histories: DataFrame, n_pivots: int) -> tuple[np.ndarray, ...]:
+    """Each cell's blocks, greatest loss, and least and greatest angle to every pivot. The sample bounds their size."""
+    angles = histories.select("place.cell", "place.loss", "block_size", F.posexplode("place.angles"))
+    figures = F.count("*") / F.max("block_size"), F.max("loss"), F.min("col"), F.max("col")
+    cell, pivot, share, *bounds = map(to_numpy, angles.groupBy("cell", "pos").agg(*figures).toArrow().columns)
+    blocks, loss = np.zeros(n_pivots + 2, np.int64), np.zeros(n_pivots + 2)
+    nearest, farthest = np.zeros((2, n_pivots + 2, n_pivots))
+    blocks[cell], loss[cell], nearest[cell, pivot], farthest[cell, pivot] = np.ceil(share), *bounds
     nearest[-1], farthest[-1] = 0, math.pi / 2
-    return blocks, nearest, farthest
+    return blocks, loss, nearest, farthest
