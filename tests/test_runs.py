@@ -1,12 +1,13 @@
 """Analytics runs become visible whole or not at all, and the views show only what the warehouse holds."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, at, damage, frame, records, response, series, vendor_bar
-from tickframe.jobs import analytics
+from tickframe.jobs import analytics, upkeep
 from tickframe.jobs.status import report_status
 from tickframe.plans import pairs, risk
 from tickframe.sources.tables import stream_table
@@ -98,3 +99,15 @@ def test_pairs_are_screened_in_a_folder_with_daily_bars_alone(spark, tmp_path):
     pq.write_table(arrow_table("daily_bars", rows), tmp_path / "daily_bars.parquet")
     found = records(pairs.pair_screens(spark, str(tmp_path)), "screen", "symbol1", "correlation")
     assert found == [("high_positive", "A", 1), ("holds_symbol", "A", 1)]
+
+
+def test_an_upgrade_keeps_the_bars_and_the_runs_of_older_layouts(spark, warehouse):
+    event = {"symbol": "A", "return_pct": 5.0, "calculated_at": at("2025-06-02")}
+    events = frame(spark, layouts.SIGNIFICANT_EVENTS.columns, [event])
+    warehouse.append(replace(layouts.SIGNIFICANT_EVENTS, per_run=False), events)
+    warehouse.append(replace(layouts.DAILY_BARS, generational=False, summary=None), bars(spark, [1]))
+    first, again = (upkeep.upgrade_layouts(Warehouse(spark, warehouse.name)) for _ in range(2))
+    assert (first.facts["upgraded"], again.facts["upgraded"]) == (["daily_bars", "significant_events"], [])
+    assert records(again.rows, "records") == [(0,), (0,), (0,), (1,)]
+    register_views(spark, warehouse=Warehouse(spark, warehouse.name))
+    assert records(spark.table("significant_events")) == records(events) and spark.table("bars").count() == 4

@@ -104,6 +104,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "--every": {"help": "keep running with a batch this often, say '30 seconds'; default: stop when caught up"},
         "--files-per-batch": {"type": int, "help": "limit each batch; needs later files to hold later rows"},
         "--consumers": {"choices": CONSUMERS, "nargs": "+", "default": DEFAULT_CONSUMERS},
+        "--computed": {"action": "store_true", "help": "compute the views from --data, not from the warehouse"},
         "--events-per-file": {"type": int, "default": EVENTS_PER_FILE},
         "run_times": {"type": datetime.fromisoformat, "nargs": "+", "metavar": "TIME", "help": "the runs to fill in"},
         "consumer": {"choices": CONSUMERS},
@@ -144,6 +145,12 @@ def import_store(run: Run) -> Outcome:
     return upkeep.import_store(run.warehouse, run.table("daily_bars"), inputs.stored_minutes(run.spark, run.data_dir))
 
 
+@_command()
+def upgrade(run: Run) -> Outcome:
+    """Bring the tables that an earlier version wrote into today's layouts."""
+    return upkeep.upgrade_layouts(run.warehouse)
+
+
 @_command("--root", "--asset-class")
 def load_csv(run: Run) -> Outcome:
     """Load staged CSV files into the bar table, and audit every file."""
@@ -375,10 +382,13 @@ def query(run: Run) -> Outcome:
     return Outcome(catalog.queries()[run.args.name](run.spark, run.data_dir))
 
 
-@_command("statement")
+@_command("statement", "--computed")
 def sql(run: Run) -> Outcome:
     """Run your own SQL over the warehouse's views, and over the input tables if --data names them."""
-    register_views(run.spark, run.args.data, run.warehouse)
+    if run.args.computed:
+        register_views(run.spark, run.data_dir)
+    else:
+        register_views(run.spark, run.args.data, run.warehouse)
     return Outcome(run.spark.sql(run.args.statement))
 
 

@@ -61,8 +61,9 @@ class Summary:
             parts.append(earlier)
         if self.recent_bars > 1:
             age = f"dense_rank() OVER (PARTITION BY {', '.join(self.series)} ORDER BY ts DESC) AS age"
-            aged = bars.filter("ts IS NOT NULL").selectExpr(*self.series, f"array({_BAR}) AS recent", age)
-            parts.append(aged.filter(f"age <= {self.recent_bars}"))
+            aged = bars.filter("ts IS NOT NULL").selectExpr(*self.series, "ts", f"{_BAR} AS bar", age)
+            newest = aged.filter(f"age <= {self.recent_bars}").groupBy(*self.series, "ts")
+            parts.append(newest.agg(F.expr("array(max(bar)) AS recent")))
         if len(parts) == 1:
             return parts[0]
         merged = (F.expr(f"{sql} {name}") for name, (_, _, sql) in _FIGURES.items())

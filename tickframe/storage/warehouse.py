@@ -170,8 +170,7 @@ class Warehouse:
         """Add `rows`, which hold each key once, in place of any stored rows with their keys."""
         if self.is_empty(table):
             self._append(table, rows)
-        else:
-            rows = materialize(table.conform(rows).select(*table.names))
+        elif not (rows := materialize(table.conform(rows).select(*table.names))).isEmpty():
             self.rewrite_partitions(table, _without(self.read_alongside(table, rows), rows, table.key).union(rows))
 
     def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -225,6 +224,18 @@ class Warehouse:
         self.replace(table, self.read(table))
         return stored - self.read(table).count()
 
+    def upgrade(self, table: Table) -> bool:
+        """Rewrite a stored table in the layout of `table` if it has another, and return whether it had.
+
+        New columns are null, and the old files retire.
+        """
+        try:
+            self.read_if_present(table)
+        except LayoutConflict:
+            self.replace(table, self.spark.table(self.qualified(table)))
+            return True
+        return False
+
     def drop_partitions(self, table: Table, values: Collection[date | int]) -> None:
         """Drop the partitions that have one of `values` in the table's last partition column."""
         self._drop_where(table, set(map(str, values)).__contains__)
