@@ -2,6 +2,8 @@
 
 import itertools
 import random
+from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -9,6 +11,7 @@ from tests.llm.support import ascii_lower, by_sql, collected, documents, odd_row
 from tests.support import assert_same_rows, frame, records
 from tickframe.llm import chosen_paths, components, queries, sql
 from tickframe.llm import near_duplicates as dedup
+from tickframe.llm.prefix_filter import find_clues
 
 
 def roots_of(links) -> dict[int, int]:
@@ -70,7 +73,9 @@ def test_large_groups_are_split_without_losing_a_link(spark, monkeypatch):
     assert_groups_match(spark, rows_of([*crowd, *offshoots, *pages, *(f"{page} end" for page in pages[:20])]), 5, 80)
 
 
-def test_the_work_on_a_chain_of_versions_grows_with_its_length(spark, monkeypatch):
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """Check the groups of some texts in tiny tiles, and return how many pairs were compared on the way."""
     monkeypatch.setattr(dedup, "BLOCK_TEXTS", 4)
     monkeypatch.setattr(dedup, "_BLOCKS_PER_SIDE", 1)
     compared, linker = spark.sparkContext.accumulator(0), dedup._linker
@@ -84,15 +89,43 @@ def test_the_work_on_a_chain_of_versions_grows_with_its_length(spark, monkeypatc
 
         return counted
 
-    def comparisons(length: int) -> int:
+    def count(texts: list[str], percent: int) -> int:
         before = compared.value
-        versions = [" ".join(f"w{n}" for n in range(4 * step, 4 * step + 60)) for step in range(length)]
-        assert_groups_match(spark, rows_of(versions), 1, 80)
+        assert_groups_match(spark, rows_of(texts), 1, percent)
         return compared.value - before
 
     monkeypatch.setattr(dedup, "_linker", counting_linker)
+    return count
+
+
+def test_the_work_on_a_chain_of_versions_grows_with_its_length(comparisons):
+    versions = [" ".join(f"w{n}" for n in range(4 * step, 4 * step + 60)) for step in range(900)]
     # All pairs of a chain three times as long would be nine times as many.
-    assert comparisons(900) < 4 * comparisons(300)
+    assert comparisons(versions, 80) < 4 * comparisons(versions[:300], 80)
+
+
+def test_the_work_on_the_pages_of_a_template_grows_with_their_number(comparisons):
+    # Any two pages have a similarity of 0.75, and every fifth has a near copy.
+    template = " ".join(f"t{n}" for n in range(60))
+    pages = [" ".join([template, *(f"p{page}.{n}" for n in range(10))]) for page in range(750)]
+    texts = [text for n, page in enumerate(pages) for text in ([page] if n % 5 else [page, f"{page} end"])]
+    assert comparisons(texts, 85) < 4 * comparisons(texts[:300], 85)
+
+
+def test_similar_sets_always_share_a_clue_that_is_early_in_one(spark):
+    chance = random.Random(2)
+    sets = [set(chance.sample(range(14), chance.randint(1, 13))) for _ in range(300)]
+    rows = [{"group": n % 2, "id": n, "text": " ".join(map(str, words))} for n, words in enumerate(sets)]
+    clues, early = defaultdict(set), defaultdict(set)
+    for row in collected(find_clues(frame(spark, "group bigint, id bigint, text string", rows), 1, Fraction(4, 5))):
+        clues[row["id"]].add(row["clue"])
+        early[row["id"]].update([row["clue"]] * row["is_early"])
+
+    pairs = list(itertools.combinations(range(len(sets)), 2))
+    meeting = {(a, b) for a, b in pairs if early[a] & clues[b] or early[b] & clues[a]}
+    grouped = {(a, b) for a, b in pairs if a % 2 == b % 2}
+    similar = {(a, b) for a, b in grouped if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert similar and similar <= meeting < grouped
 
 
 def test_pairs_right_at_the_threshold_reach_the_recall(spark):

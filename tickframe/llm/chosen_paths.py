@@ -60,24 +60,11 @@ class Forest:
         return cls(trees, branches, tokens, min_agreement)
 
 
-@dataclass(frozen=True)
-class Candidates:
-    """What the trees propose.
-
-    `groups` has (id, group, centrality) of the sets with a candidate, grouped by chains of them. `centrality` counts
-    the dense nodes that hold a set. `neighbourhoods` has (id, least) for every leaf and dense node of a set. Nodes
-    go by their least set, so one that many trees arrive at is listed once.
-    """
-
-    groups: DataFrame
-    neighbourhoods: DataFrame
-
-
-def find_candidates(sets: DataFrame, forest: Forest, seed: int = 0) -> Candidates:
-    """Grow the forest over (id, signature).
+def find_candidates(sets: DataFrame, forest: Forest, seed: int = 0) -> DataFrame:
+    """Grow the forest over (id, signature), and return (id, group, centrality) of the sets that have a candidate.
 
-    A large node whose sets are mostly alike would never split. It is called dense, and all its sets become one
-    group without being paired.
+    A group is what chains of candidates connect. A large node whose sets are mostly alike would never split. It is
+    called dense, and all its sets become one group without being paired. `centrality` counts a set's dense nodes.
     """
     signatures = sets.select("id", "signature")
     growing, branches, leaves, dense = signatures.withColumn("node", F.lit(seed).cast("bigint")), forest.trees, [], []
@@ -103,12 +90,11 @@ def find_candidates(sets: DataFrame, forest: Forest, seed: int = 0) -> Candidate
     in_leaves = reduce(DataFrame.union, leaves)
     links = connected_components(_compare_leaves(in_leaves, forest.min_agreement).union(crowded))
     grouped = links.select(F.explode(F.array("node", "root")).alias("id"), "root", F.lit(0).alias("dense"))
-    groups = (
+    return (
         grouped.union(crowded.select("id", F.lit(None), F.lit(1)))
         .groupBy("id")
         .agg(F.max("root").alias("group"), F.sum("dense").alias("centrality"))
     )
-    return Candidates(groups, in_leaves.select("id", "least").union(crowded).distinct())
 
 
 def _branch(members: DataFrame, branches: int, tokens: int) -> DataFrame:

@@ -18,9 +18,10 @@ from tickframe.llm.chosen_paths import Forest, find_candidates
 from tickframe.llm.components import connected_components, least_reachable
 from tickframe.llm.corpus import row_key
 from tickframe.llm.joins import join_per_key, sift
+from tickframe.llm.prefix_filter import find_clues
 from tickframe.llm.shingles import ShingleSets
 from tickframe.llm.tokens import piecewise
-from tickframe.session import materialize, task_count
+from tickframe.session import materialize, sized, task_count
 
 # A block holds about so many texts or bytes, whichever is less, and each side of a tile so many blocks.
 BLOCK_TEXTS = 128
@@ -53,10 +54,8 @@ def near_duplicates(
 
     originals = sets.select("id", "check", F.col("key.doc_id").alias("root"))
     copies = usable.select("id", "check", "key.doc_id").join(originals, ["id", "check"]).select("doc_id", "root")
-    found = find_candidates(sets, forest, seed)
-    candidates = materialize(found.groups.join(sets.select("id", "key", "n_bytes"), "id"))
-    link = _linker(width, Fraction(str(threshold)).limit_denominator(10**6))
-    links = _confirmed_links(docs, candidates, found.neighbourhoods, link)
+    candidates = materialize(find_candidates(sets, forest, seed).join(sets.select("id", "key", "n_bytes"), "id"))
+    links = _confirmed_links(docs, candidates, width, Fraction(str(threshold)).limit_denominator(10**6))
     roots = connected_components(links.union(copies).filter("doc_id != root")).toDF("doc_id", "root")
 
     rows = sketches.select("key.doc_id", "n_shingles").join(roots, "doc_id", "left")
@@ -87,14 +86,12 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return rows.select("key", "n_bytes", "sketch.*")
 
 
-def _confirmed_links(
-    docs: DataFrame, candidates: DataFrame, neighbourhoods: DataFrame, link: Callable[[pa.Table], pa.Table]
-) -> DataFrame:
+def _confirmed_links(docs: DataFrame, candidates: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """(doc_id, root) edges that connect whatever the links between candidates connect.
 
     A large group is cut into blocks, and each block gets a copy of the group's most central text. Texts that reach
     this pivot are in one component and need no comparing with each other, so a group of near copies takes linear
-    time. The others are loose, and meet their neighbours from the trees in tiles.
+    time. The others are loose. A few of them meet their whole group, and many only the texts that share a clue.
     """
     pivot = F.max_by("id", F.struct("centrality", "id")).alias("pivot")
     plan = candidates.groupBy("group").agg(_parts(1).alias("blocks"), pivot)
@@ -104,27 +101,33 @@ def _confirmed_links(
     def linked(seated: DataFrame) -> DataFrame:
         tiles = seated.select(*_TILE, "id", "key.doc_id", "text", "blocks", "pivot", "probe")
         shuffled = tiles.repartition(task_count(docs.sparkSession), *_TILE)
-        return materialize(shuffled.groupBy(*_TILE).applyInArrow(link, _LINKED))
+        return materialize(shuffled.groupBy(*_TILE).applyInArrow(_linker(width, threshold), _LINKED))
 
     homes = _dealt("blocks", everywhere=F.col("id") == F.col("pivot"))
     within = linked(texts.withColumns({"down": homes, "across": F.lit(0), "probe": F.lit(True)}))
     if within.filter("loose").isEmpty():
         return within.select("doc_id", "root")
-    seats = _tile_seats(candidates.join(within.filter("loose"), "id", "left_semi"), candidates, neighbourhoods)
+
+    loose = materialize(candidates.join(within.filter("loose"), "id", "left_semi"))
+    heights = materialize(loose.groupBy("group").agg(_parts(_BLOCKS_PER_SIDE).alias("height")))
+    clues = candidates.join(heights.filter("height = 1"), "group").selectExpr("id", "group AS clue", "true AS is_early")
+    if not (crowded := heights.filter("height > 1")).isEmpty():
+        clues = materialize(clues.union(find_clues(texts.join(sized(crowded), "group"), width, threshold)))
+    seats = _tile_seats(loose.join(clues, "id", "left_semi"), candidates, clues)
     return within.union(linked(texts.drop("group").join(seats, "id"))).select("doc_id", "root")
 
 
-def _tile_seats(loose: DataFrame, candidates: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """(group, down, across, id, probe): tiles in which each loose text meets all that share a neighbourhood with it.
+def _tile_seats(loose: DataFrame, candidates: DataFrame, clues: DataFrame) -> DataFrame:
+    """(group, down, across, id, probe): tiles in which each loose text meets all that its clues lead to.
 
     A group's loose texts are cut into stripes, and a stripe has as many tiles as its own neighbours fill. So the
-    work on a long chain of versions grows with its length, and not with the square of it.
+    work on a chain of versions, or on the pages of one template, grows with their number and not with its square.
     """
     stripe, side = ["group", "down"], _parts(_BLOCKS_PER_SIDE)
     probes = join_per_key(loose, loose.groupBy("group").agg(side.alias("height")), "group")
     probes = materialize(probes.select("group", F.pmod("id", "height").alias("down"), "id"))
-    visited = probes.join(neighbourhoods, "id").select(*stripe, "least").distinct()
-    neighbours = visited.join(neighbourhoods, "least").select(*stripe, "id").distinct()
+    asked = probes.join(clues, "id").groupBy(*stripe, "clue").agg(F.bool_or("is_early").alias("asks_early"))
+    neighbours = join_per_key(clues, asked, "clue").filter("is_early OR asks_early").select(*stripe, "id").distinct()
     targets = materialize(neighbours.join(candidates.select("group", "id", "n_bytes"), ["group", "id"]))
 
     guests = probes.withColumn("probe", F.lit(True)).union(targets.select(*stripe, "id", F.lit(False)))
