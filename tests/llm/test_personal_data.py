@@ -9,8 +9,10 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tests.llm.support import collected, documents, executed_plan, odd_rows, prose, rows_of, stored
-from tickframe.llm import queries
+from tickframe.llm import personal_data, queries
 from tickframe.llm.personal_data import sanitize
 
 
@@ -89,7 +91,27 @@ def test_terms_match_a_count_of_all_pairs_in_whole_texts(spark):
             heading = chance.choice([name, name, name.upper(), chance.choice(names)])
             texts += [f"{heading} {n}{body} 10.0.0.{person}, 10.0.1.{person}"] * chance.randint(1, 2)
         texts += [f"the {name}"] * chance.randint(0, 1)
+    assert_terms_match_all_pairs(spark, texts, names)
+
+
+def test_directories_in_blocks_give_the_terms_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "BLOCK_ENTITIES", 4)
+    chance = random.Random(3)
+    names = [f"name{one}{other}" for one in "abcdefgh" for other in "abcdefgh"]
+    entries = [f"{name} 10.0.0.{person}" for person, name in enumerate(names)]
+    directories = [" ".join(chance.sample(entries, 30)) for _ in range(8)]
+    elsewhere = [f"the {name} {n}" for name in names[::2] for n in range(chance.randint(1, 3))]
+    assert_terms_match_all_pairs(spark, [*directories, *elsewhere, *(f"the {n}" for n in range(300))], names)
+
+
+def test_the_pairs_of_one_directory_are_shared_among_tasks(spark):
+    terms, holders = (spark.range(2560).selectExpr("7L AS content", f"id AS {name}") for name in ("term", "entity"))
+    pairs = personal_data.pair_within_texts(terms, holders).select(F.spark_partition_id().alias("task"))
+    per_task = [row["count"] for row in collected(pairs.groupBy("task").count())]
+    assert sum(per_task) == 2560**2 and max(per_task) < sum(per_task) / 2
+
 
+def assert_terms_match_all_pairs(spark, texts: list[str], names: list[str]) -> None:
     with_entity, with_term = defaultdict(set), defaultdict(set)
     for n, text in enumerate(texts):
         for _, start, end in entities_of(text):

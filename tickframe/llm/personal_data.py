@@ -17,11 +17,14 @@ from tickframe.llm.corpus import row_key, whole_text
 from tickframe.llm.detectors import Detector, detect
 from tickframe.llm.expressions import find_spans, replace_spans
 from tickframe.llm.joins import annotate, join_per_key, sift
-from tickframe.session import materialize
+from tickframe.session import materialize, task_count
 
 TERM = r"\p{L}{3,}"
 REMOVED = "[REMOVED]"
 
+# A text's terms are paired with about so many of its entities in one place.
+BLOCK_ENTITIES = 128
+
 _STEM_LETTERS = 2
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
@@ -110,9 +113,7 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float
     terms = holding.select("key.content", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     suspects, _ = sift(terms, F.col("term"), candidates.select("term"))
     risky = (
-        suspects.distinct()
-        .join(candidates, "term")
-        .join(holders, "content")
+        pair_within_texts(suspects.distinct().join(candidates, "term"), holders)
         .filter(discloses(F.least("with_entity", "with_term")))
         .groupBy("entity", "with_entity", "term", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
@@ -128,6 +129,21 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float
     return join_per_key(risky.select("*", stem), stems, "stem").select("term", replacement.alias("replacement"))
 
 
+def pair_within_texts(terms: DataFrame, holders: DataFrame) -> DataFrame:
+    """Join the terms of each `content` to its entities. A directory's entities are dealt over tasks in blocks.
+
+    Adaptive execution would not split such a text: both sides are small, and only their product is large.
+    """
+    sizes = materialize(holders.groupBy("content").agg(F.ceil(F.count("*") / BLOCK_ENTITIES).alias("blocks")))
+    place, tasks = ["content", "block"], task_count(terms.sparkSession)
+
+    def dealt(rows: DataFrame, block: Column) -> DataFrame:
+        return rows.join(sizes, "content").withColumn("block", block).drop("blocks").repartition(tasks, *place)
+
+    own_block, every_block = F.pmod(F.xxhash64("entity"), "blocks"), F.explode(F.expr("sequence(0, blocks - 1)"))
+    return dealt(terms, every_block).join(dealt(holders, own_block), place)
+
+
 def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term))
 
