@@ -26,8 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.parcels import ROWS_AT_ONCE, map_to_parcels, unpack
-from tickframe.llm.tokens import Words, pieces, scramble
+from tickframe.llm.parcels import ROWS_AT_ONCE, map_to_parcels, release_memory, unpack
+from tickframe.llm.tokens import PIECE_BYTES, Words, pieces, scramble
 from tickframe.operators.arrays import ranges
 from tickframe.operators.conform import combine_bars
 from tickframe.session import draft_folder, materialize, scratch_folder
@@ -50,7 +50,11 @@ _SUM_COLUMNS = ["owner bigint", "doc_id bigint", *map(" ".join, _SUMS.items())]
 # What a shard receives, in the order in which it needs them.
 _NGRAMS, _CONTEXTS, _TOKENS = range(3)
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Each query's shuffle files go as soon as its result is stored, and texts reach Python a few pieces at a time.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * PIECE_BYTES),
+}
 
 
 def good_turing_discounts(frequencies: Mapping[int, int]) -> np.ndarray:
@@ -97,7 +101,7 @@ class KatzModel:
             raise ValueError("order must be 1 or more.")
         spark, texts = docs.sparkSession, docs.select("text")
         model = cls(folder or scratch_folder(spark, "language_model"), max_broadcast)
-        with _dropping_shuffles(spark):
+        with _lean_session(spark):
             for length in range(1, order + 1):
                 if length == 1:
                     model._store_words(texts)
@@ -152,7 +156,7 @@ class KatzModel:
         owned = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("owner"), "text")
         frequent = spark.sparkContext.broadcast(self._frequent_part(spark))
         tokens = map_to_parcels(owned, lambda batches: frequent.value.start(batches), _SUM_COLUMNS)
-        with draft_folder(spark, "token_sums") as drafts, _dropping_shuffles(spark):
+        with draft_folder(spark, "token_sums") as drafts, _lean_session(spark):
             for length in range(self.order, 0, -1):
                 self._visit_shards(tokens, length, frequent).write.parquet(f"{drafts}/order={length}")
                 tokens = spark.read.parquet(f"{drafts}/order={length}").filter("parcel IS NOT NULL")
@@ -215,9 +219,12 @@ class KatzModel:
                 yield shards.address(_tally(ngrams, np.ones(ngrams.shape[1], np.int64)), length)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parcels := [parcel for batch in batches for parcel in batch["parcel"]]:
-                counts = pa.concat_tables(map(unpack, parcels))
-                yield from _tally(_words_of(counts, length), counts["count"].to_numpy()).to_batches(1 << 16)
+            if parts := [unpack(parcel) for batch in batches for parcel in batch["parcel"]]:
+                words = np.hstack([_words_of(part, length) for part in parts])
+                counts = np.concatenate([part["count"].to_numpy() for part in parts])
+                parts.clear()
+                release_memory()
+                yield from _tally(words, counts).to_batches(1 << 16)
 
         dealt = map_to_parcels(texts, count).repartitionById(shards.number, "shard")
         schema = ", ".join(f"{name} bigint" for name in [*_word_columns(length), "count"])
@@ -363,14 +370,16 @@ class _FrequentPart:
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, the session frees each query's shuffle files as soon as its result is stored."""
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+def _lean_session(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, the session spares its executors' disks and memory."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
+        for name, value in _LEAN_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _words_of(rows: pa.Table, length: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ def map_to_parcels(
     fields = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for table in _packed(work(batches)):
             columns = [table[name] if name in table.column_names else pa.nulls(len(table)) for name in fields.names]
             yield from pa.table(columns, fields.names).cast(fields).to_batches()
@@ -36,6 +38,12 @@ def unpack(parcel: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. Each has its own allocator, so a worker would keep both peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _packed(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
     waiting, n_rows = [], 0
     for table in tables:
@@ -45,20 +53,28 @@ def _packed(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         waiting.append(table)
         n_rows += len(table)
         if n_rows >= ROWS_AT_ONCE:
-            yield _by_shard(waiting)
-            waiting, n_rows = [], 0
+            yield _by_shard(_drained(waiting))
+            n_rows = 0
     if n_rows:
-        yield _by_shard(waiting)
+        yield _by_shard(_drained(waiting))
+
+
+def _drained(tables: list[pa.Table]) -> pa.Table:
+    """Move all rows out of the list, so that they are not held twice."""
+    rows = pa.concat_tables(tables).combine_chunks()
+    tables.clear()
+    release_memory()
+    return rows
 
 
-def _by_shard(tables: list[pa.Table]) -> pa.Table:
-    rows = pa.concat_tables(tables).combine_chunks().sort_by("shard")
-    shards, rows, parcels = rows["shard"].to_numpy(), rows.drop_columns("shard"), []
+def _by_shard(rows: pa.Table) -> pa.Table:
+    order = pc.sort_indices(rows["shard"])
+    shards, rows, parcels = rows["shard"].take(order).to_numpy(), rows.drop_columns("shard"), []
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for start, end in pairwise([*starts, len(rows)]):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
-            stream.write(rows[start:end])
+            stream.write(rows.take(order[start:end]))
         parcels.append(sink.getvalue().to_pybytes())
     return pa.table({"shard": shards[starts], "parcel": parcels})
