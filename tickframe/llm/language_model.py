@@ -8,7 +8,8 @@ unknown word, which gets the mass that their discounts free. Nothing is pruned.
 
 Scoring follows that recursion token by token. Texts are split once, and tokens whose n-gram is among the frequent
 ones are settled on the spot. The others go to the shard that holds their n-gram and its context. There they get
-their probability, or else their context's weight, and go on to the shard of their shorter n-gram.
+their probability, or else their context's weight, and go on to the shard of their shorter n-gram. What each shard
+adds to a text's score returns in bulk too, and is added up in the shard of that text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm.parcels import ROWS_AT_ONCE, map_to_parcels, release_memory, unpack
+from tickframe.llm.parcels import ROWS_AT_ONCE, map_to_parcels, release_memory, unpack, unpack_in_runs
 from tickframe.llm.tokens import PIECE_BYTES, Words, pieces, scramble
 from tickframe.operators.arrays import ranges
 from tickframe.operators.conform import combine_bars
@@ -156,11 +157,15 @@ class KatzModel:
         owned = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("owner"), "text")
         frequent = spark.sparkContext.broadcast(self._frequent_part(spark))
         tokens = map_to_parcels(owned, lambda batches: frequent.value.start(batches), _SUM_COLUMNS)
+        holds_sums = F.array_contains("holds", "score")
         with draft_folder(spark, "token_sums") as drafts, _lean_session(spark):
             for length in range(self.order, 0, -1):
                 self._visit_shards(tokens, length, frequent).write.parquet(f"{drafts}/order={length}")
-                tokens = spark.read.parquet(f"{drafts}/order={length}").filter("parcel IS NOT NULL")
-            rows = spark.read.parquet(drafts).filter("owner IS NOT NULL").groupBy("owner")
+                tokens = spark.read.parquet(f"{drafts}/order={length}").filter(~holds_sums)
+            found = spark.read.parquet(drafts).drop("order")
+            returned = found.filter(holds_sums).repartitionById(self._n_shards(spark), "shard").select("parcel")
+            added = map_to_parcels(returned, lambda batches: map(_by_owner, unpack_in_runs(batches)), _SUM_COLUMNS)
+            rows = found.filter("owner IS NOT NULL").union(added).groupBy("owner")
             sums = materialize(rows.agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in _SUMS)))
         frequent.unpersist()
         return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).selectExpr(
@@ -336,7 +341,7 @@ class _FrequentPart:
     def visit(self, batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:
         received, level = {_NGRAMS: [], _CONTEXTS: []}, None
         for batch in batches:
-            yield pa.table(batch.drop_columns(["shard", "parcel", "kind"]).filter(batch["owner"].is_valid()))
+            yield pa.table(batch.select(["owner", "doc_id", *_SUMS]).filter(batch["owner"].is_valid()))
             for row in np.flatnonzero(batch["parcel"].is_valid()):
                 kind, rows = batch["kind"][row].as_py(), unpack(batch["parcel"][row])
                 if kind != _TOKENS:
@@ -346,10 +351,14 @@ class _FrequentPart:
                 owner, is_open, words = rows["owner"].to_numpy(), rows["is_open"].to_numpy(), _words_of(rows, length)
                 is_seen, term = level.evaluate(words)
                 if length == 1:
-                    yield pa.table(_sums(owner, score=term * is_open, **_count_terms(level.counts(words))))
+                    yield self._sent_back(owner, score=term * is_open, **_count_terms(level.counts(words)))
                 else:
                     below, travelling = self._settle(owner, is_open & ~is_seen, words[1:])
-                    yield from (pa.table(_sums(owner, score=term * is_open + below)), travelling)
+                    yield from (self._sent_back(owner, score=term * is_open + below), travelling)
+
+    def _sent_back(self, owner: np.ndarray, **terms: np.ndarray) -> pa.Table:
+        sums = _sums(owner, **terms)
+        return pa.table({**sums, "shard": (sums["owner"] % self.shards[0].number).astype(np.int32)})
 
     def _shard_level(self, length: int, ngrams: list[pa.Table], contexts: list[pa.Table]) -> _Level:
         def joined(known: pd.DataFrame, tables: list[pa.Table], words: int) -> pd.DataFrame:
@@ -429,6 +438,12 @@ def _sums(owner: np.ndarray, **terms: np.ndarray) -> dict[str, np.ndarray]:
     return {"owner": owner[starts], **{name: np.add.reduceat(values, starts) for name, values in terms.items()}}
 
 
+def _by_owner(sums: pa.Table) -> pa.Table:
+    terms = sums.drop_columns("owner").column_names
+    added = sums.group_by("owner", use_threads=False).aggregate([(name, "sum") for name in terms])
+    return added.rename_columns({f"{name}_sum": name for name in terms})
+
+
 def _count_terms(counts: np.ndarray) -> dict[str, np.ndarray]:
     return {"n_known": np.minimum(counts, 1), "log_counts": np.log10(counts + 1)}
 

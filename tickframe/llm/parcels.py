@@ -5,6 +5,7 @@ A task sorts its rows by their `shard`, and those of one shard travel as a singl
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -21,8 +22,11 @@ ROWS_AT_ONCE = 1 << 20
 def map_to_parcels(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]], plain: Iterable[str] = ()
 ) -> DataFrame:
-    """Map batches to tables. Those with a `shard` become rows of (shard, parcel), others of the `plain` columns."""
-    schema = StructType.fromDDL(", ".join([*plain, "shard int", "parcel binary"]))
+    """Map batches to tables. Those with a `shard` become parcels, and the others rows of the `plain` columns.
+
+    A `parcel` comes with its `shard`, and with the names of the columns that it `holds`.
+    """
+    schema = StructType.fromDDL(", ".join([*plain, "shard int", "holds array<string>", "parcel binary"]))
     fields = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,6 +42,19 @@ def unpack(parcel: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
+def unpack_in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of all parcels, about `ROWS_AT_ONCE` at a time. A column that a parcel lacks is null."""
+    waiting, n_rows = [], 0
+    for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+        waiting.append(unpack(parcel))
+        n_rows += len(waiting[-1])
+        if n_rows >= ROWS_AT_ONCE:
+            yield _drained(waiting)
+            n_rows = 0
+    if waiting:
+        yield _drained(waiting)
+
+
 def release_memory() -> None:
     """Hand back what Arrow and NumPy have freed. Each has its own allocator, so a worker would keep both peaks."""
     pa.default_memory_pool().release_unused()
@@ -45,23 +62,21 @@ def release_memory() -> None:
 
 
 def _packed(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    waiting, n_rows = [], 0
+    waiting = defaultdict(list)
     for table in tables:
         if "shard" not in table.column_names:
             yield table
             continue
-        waiting.append(table)
-        n_rows += len(table)
-        if n_rows >= ROWS_AT_ONCE:
-            yield _by_shard(_drained(waiting))
-            n_rows = 0
-    if n_rows:
-        yield _by_shard(_drained(waiting))
+        alike = waiting[tuple(table.column_names)]
+        alike.append(table)
+        if sum(map(len, alike)) >= ROWS_AT_ONCE:
+            yield _by_shard(_drained(alike))
+    yield from (_by_shard(_drained(alike)) for alike in waiting.values() if any(map(len, alike)))
 
 
 def _drained(tables: list[pa.Table]) -> pa.Table:
     """Move all rows out of the list, so that they are not held twice."""
-    rows = pa.concat_tables(tables).combine_chunks()
+    rows = pa.concat_tables(tables, promote_options="default").combine_chunks()
     tables.clear()
     release_memory()
     return rows
@@ -77,4 +92,4 @@ def _by_shard(rows: pa.Table) -> pa.Table:
         with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
             stream.write(rows.take(order[start:end]))
         parcels.append(sink.getvalue().to_pybytes())
-    return pa.table({"shard": shards[starts], "parcel": parcels})
+    return pa.table({"shard": shards[starts], "holds": [rows.column_names] * len(parcels), "parcel": parcels})
