@@ -115,9 +115,10 @@ def test_the_work_on_the_pages_of_a_template_grows_with_their_number(comparisons
 def test_similar_sets_always_share_a_clue_that_is_early_in_one(spark):
     chance = random.Random(2)
     sets = [set(chance.sample(range(14), chance.randint(1, 13))) for _ in range(300)]
-    rows = [{"group": n % 2, "id": n, "text": " ".join(map(str, words))} for n, words in enumerate(sets)]
+    rows = [{"group": n % 2, "block": n % 3, "id": n, "text": " ".join(map(str, sets[n]))} for n in range(len(sets))]
+    blocks = frame(spark, "group bigint, block bigint, id bigint, text string", rows)
     clues, early = defaultdict(set), defaultdict(set)
-    for row in collected(find_clues(frame(spark, "group bigint, id bigint, text string", rows), 1, Fraction(4, 5))):
+    for row in collected(find_clues(blocks, 1, Fraction(4, 5))):
         clues[row["id"]].add(row["clue"])
         early[row["id"]].update([row["clue"]] * row["is_early"])
 

@@ -112,7 +112,8 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, width: int, thresho
     heights = materialize(loose.groupBy("group").agg(_parts(_BLOCKS_PER_SIDE).alias("height")))
     clues = candidates.join(heights.filter("height = 1"), "group").selectExpr("id", "group AS clue", "true AS is_early")
     if not (crowded := heights.filter("height > 1")).isEmpty():
-        clues = materialize(clues.union(find_clues(texts.join(sized(crowded), "group"), width, threshold)))
+        blocks = texts.join(sized(crowded), "group").withColumn("block", F.pmod("id", "blocks"))
+        clues = materialize(clues.union(find_clues(blocks, width, threshold)))
     seats = _tile_seats(loose.join(clues, "id", "left_semi"), candidates, clues)
     return within.union(linked(texts.drop("group").join(seats, "id"))).select("doc_id", "root")
 

@@ -11,36 +11,49 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.joins import join_per_key
 from tickframe.llm.shingles import ShingleSets
-from tickframe.llm.tokens import piecewise
 from tickframe.session import materialize
 
+_BLOCK = ("group", "block")
 
-def find_clues(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """(id, clue, is_early) from (group, id, text). Similar texts of a group share a clue that is early in one.
 
-    A clue stands for a shingle within its group. A text that can be similar to no other has none.
+def find_clues(blocks: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """(id, clue, is_early) from (group, block, id, text). Similar texts of a group share a clue that is early in one.
+
+    A clue stands for a shingle within its group. A text that can be similar to no other has none. Shingles are
+    tallied in each block, so those of a template are shuffled once for a block and not once for a text.
     """
 
-    def shingle(piece: pa.Array) -> pa.Array:
-        sets = ShingleSets.of(piece, width)
-        return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.hashes.view(np.int64))
+    def read(block: pa.Table) -> tuple[ShingleSets, np.ndarray]:
+        sets = ShingleSets.of(block["text"].combine_chunks(), width)
+        return sets, sets.hashes.view(np.int64) ^ block["group"][0].as_py()
+
+    def tally(block: pa.Table) -> pa.Table:
+        clue, uses = np.unique(read(block)[1], return_counts=True)
+        return pa.table({**{name: pa.repeat(block[name][0], len(clue)) for name in _BLOCK}, "clue": clue, "uses": uses})
+
+    def prefixes(block: pa.Table, shared: pa.Table) -> pa.Table:
+        sets, clue = read(block)
+        owner = np.repeat(np.arange(len(block)), sets.sizes)
+        uses = shared["uses"].take(pc.index_in(pa.array(clue), shared["clue"].combine_chunks())).fill_null(1)
+        order, rest = np.lexsort((clue, uses.to_numpy(), owner)), sets.offsets[owner + 1] - np.arange(len(owner))
 
-    def leaves(share: Fraction) -> Column:
-        return F.col("rest") * share.denominator >= F.col("size") * share.numerator
+        def leaves(share: Fraction) -> np.ndarray:
+            return rest * share.denominator >= sets.sizes[owner] * share.numerator
 
-    sets = texts.select("group", "id", piecewise(shingle, "array<bigint>")("text").alias("shingles"))
-    held = sets.selectExpr("group", "id", "bigint(size(shingles)) AS size", "shingles")
-    held = held.withColumn("shingle", F.explode("shingles"))
-    held = held.selectExpr("id", "size", "xxhash64(group, shingle) AS clue")
-    shared = join_per_key(held, held.groupBy("clue").count().filter("count > 1"), "clue")
+        is_early = leaves(2 * threshold / (1 + threshold))
+        shingles = pa.table({"id": block["id"].take(owner), "clue": clue[order], "is_early": is_early})
+        return shingles.filter(leaves(threshold))
 
-    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "clue")).cast("bigint")
-    is_early = leaves(2 * threshold / (1 + threshold)).alias("is_early")
-    clues = materialize(shared.withColumn("rest", rest).filter(leaves(threshold)).select("id", "clue", is_early))
+    by_block = blocks.select(*_BLOCK, "id", "text").groupBy(*_BLOCK)
+    held = materialize(by_block.applyInArrow(tally, "group bigint, block bigint, clue bigint, uses bigint"))
+    totals = held.groupBy("clue").agg(F.sum("uses").alias("uses")).filter("uses > 1")
+    with_totals = by_block.cogroup(join_per_key(held.drop("uses"), totals, "clue").groupBy(*_BLOCK))
+    clues = materialize(with_totals.applyInArrow(prefixes, "id bigint, clue bigint, is_early boolean"))
     joining = clues.groupBy("clue").agg(F.expr("count(*) > 1 AND bool_or(is_early) AS joins")).filter("joins")
     return join_per_key(clues, joining.select("clue"), "clue").select(*clues.columns)
