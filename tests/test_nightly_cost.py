@@ -120,3 +120,11 @@ def test_replacing_one_history_writes_only_that_history(spark, warehouse):
     purged = upkeep.purge_replaced_history(later)
     assert purged.facts == {"purged": 20} and spark.table(later.qualified(DAILY_BARS)).count() == 59_981
     assert_same_rows(purged.rows, counts)
+
+
+def test_the_summary_outlives_a_purge(spark, warehouse):
+    warehouse.append(DAILY_BARS, frame(spark, "daily_bars", series("A", [1, 2, 3]) + series("B", [1, 2])))
+    warehouse.replace_symbols(DAILY_BARS, frame(spark, "daily_bars", series("A", [9])))
+    assert warehouse.purge_replaced(DAILY_BARS) == 3
+    damage(warehouse, "daily_bars/month=*")
+    assert records(Warehouse(spark, warehouse.name).summary(DAILY_BARS), "symbol", "records") == [("A", 1), ("B", 2)]

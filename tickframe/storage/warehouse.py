@@ -217,11 +217,15 @@ class Warehouse:
         self._set(table, {_GENERATION: generation, _SUMMARY: version})
 
     def purge_replaced(self, table: Table) -> int:
-        """Rewrite a table as one generation, without the rows that were replaced, and return how many those were."""
+        """Rewrite a table as one generation, without the rows that were replaced, and return how many those were.
+
+        Readers see the same rows afterwards, so the summary stays true and is not made anew.
+        """
         if not self._generation(table):
             return 0
-        stored = self.spark.table(self.qualified(table)).count()
+        stored, version = self.spark.table(self.qualified(table)).count(), self._property(table, _SUMMARY)
         self.replace(table, self.read(table))
+        self._set(table, {_SUMMARY: version})
         return stored - self.read(table).count()
 
     def upgrade(self, table: Table) -> bool:
