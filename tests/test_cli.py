@@ -63,6 +63,7 @@ def test_each_command_calls_its_job_with_fitting_arguments(run, spark, monkeypat
         "load-parquet": ["folder"],
         "copy-to-database": [Connection.from_session(spark).url, "copy"],
         "backfill-analytics": ["2025-03-01T02:00", "2025-05-01"],
+        "withdraw-run": ["2025-03-01T02:00"],
         "stream-events": ["bars"],
         "query": ["fund_screen"],
         "sql": ["SELECT 1"],

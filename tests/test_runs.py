@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, damage, frame, records, response, series, vendor_bar
+from tests.support import arrow_table, at, damage, frame, local_path, records, response, series, vendor_bar
 from tickframe.jobs import analytics, upkeep
 from tickframe.jobs.status import report_status
 from tickframe.plans import pairs, risk
@@ -23,6 +24,15 @@ def bars(spark, closes: list[float]):
     return frame(spark, "daily_bars", series("SPY", [100, 101, 103]) + series("A", closes))
 
 
+def publish_events(warehouse, *run_times: datetime) -> None:
+    """Finished runs whose only row is an event, with the number of the run's month as its return."""
+    for run_time in run_times:
+        events = warehouse.spark.sql(f"SELECT {run_time.month} AS return_pct")
+        results = {table.name: partial(events.limit, 0) for table in layouts.RESULT_TABLES}
+        results[layouts.SIGNIFICANT_EVENTS.name] = partial(events.limit, 1)
+        analytics.analytics_runs(warehouse).publish(run_time, results)
+
+
 def shown_times(spark) -> dict[str, list]:
     selects = [f"SELECT '{table.name}' AS name, calculated_at FROM {table.name}" for table in layouts.RESULT_TABLES]
     return dict(records(spark.sql(" UNION ".join(selects))))
@@ -77,6 +87,54 @@ def test_a_backfill_sees_only_what_was_loaded_by_then_and_is_stored_once(spark,
     ]
 
 
+def test_a_withdrawn_run_gives_way_to_the_one_before(spark, warehouse):
+    publish_events(warehouse, JUNE, JULY)
+    assert not analytics.withdraw_run(warehouse, MAY).passed
+    outcome = analytics.withdraw_run(warehouse, JULY)
+    assert outcome.passed and set(records(outcome.rows, "calculated_at")) == {(at("2025-06-02 02:00"),)}
+    register_views(spark, warehouse=warehouse)
+    assert records(spark.table("significant_events"), "return_pct") == [(6.0,)]
+    assert analytics.withdraw_run(warehouse, JUNE).rows.isEmpty()
+
+
+def test_expiry_opens_no_result_and_deletes_no_file_of_an_earlier_run(spark, warehouse):
+    assert analytics.expire_runs(warehouse).rows.isEmpty()
+    with pytest.raises(ValueError, match="current run"):
+        analytics.expire_runs(warehouse, keep=0)
+
+    publish_events(warehouse, JUNE, MAY)
+    stopped = [{"return_pct": float(month), "calculated_at": at(f"2025-0{month}-02")} for month in (4, 7)]
+    warehouse.append(layouts.SIGNIFICANT_EVENTS, frame(spark, layouts.SIGNIFICANT_EVENTS.columns, stopped))
+    damage(warehouse, "significant_events/month=2025-0[45]-01")
+    later = Warehouse(spark, warehouse.name)
+    outcome = analytics.expire_runs(later, keep=1)
+    assert outcome.facts == {"kept": 1, "expired": 1, "abandoned": 1}
+    assert records(outcome.rows.filter("records > 0"), "calculated_at", "fate") == [
+        (at("2025-05-02 02:00"), "expired"),
+        (at("2025-06-02 02:00"), "kept"),
+    ]
+    assert records(later.read(layouts.SIGNIFICANT_EVENTS), "return_pct") == [(6.0,), (7.0,)]
+    assert len(list(local_path(later.folder("retired")).glob("*/significant_events/**/*.parquet"))) == 2
+
+
+def test_a_stopped_expiry_hides_the_run_and_is_finished_by_the_next(spark, warehouse, monkeypatch):
+    def stop_after_the_manifest(table, values):
+        if table is not layouts.ANALYTICS_RUNS:
+            raise OSError("a failure that is made up for the test")
+        Warehouse.drop_partitions(warehouse, table, values)
+
+    publish_events(warehouse, JUNE, JULY)
+    monkeypatch.setattr(warehouse, "drop_partitions", stop_after_the_manifest)
+    with pytest.raises(OSError, match="made up"):
+        analytics.expire_runs(warehouse, keep=1)
+
+    later = Warehouse(spark, warehouse.name)
+    register_views(spark, warehouse=later)
+    assert records(spark.table("significant_events_runs"), "return_pct") == [(7.0,)]
+    assert analytics.expire_runs(later, keep=1).facts == {"kept": 1, "expired": 0, "abandoned": 1}
+    assert records(later.read(layouts.SIGNIFICANT_EVENTS), "return_pct") == [(7.0,)]
+
+
 def test_the_status_shows_loaded_and_streamed_bars_once_and_never_the_input(spark, warehouse, awkward_dir, tmp_path):
     register_views(spark, awkward_dir, warehouse)
     assert all(spark.table(name).isEmpty() for name in ("bars", "quotes", "beta_results", "analytics_runs"))

@@ -97,6 +97,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "--period": {"choices": PERIOD_DAYS, "default": "1M"},
         "--lookback": {"type": int, "default": 5, "help": "days of fetched bars to consider"},
         "--keep": {"type": int, "default": 30, "help": "days of minute bars to keep"},
+        "--keep-runs": {"type": int, "default": 30, "help": "finished analytics runs to keep"},
         "--symbol": {"help": "leave all other symbols alone"},
         "--asset-class": {"choices": ASSET_CLASSES, "help": "load only this class's folder"},
         "--root": {"help": "a folder tree of CSV files, in place of the table bar_files"},
@@ -107,6 +108,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "--computed": {"action": "store_true", "help": "compute the views from --data, not from the warehouse"},
         "--events-per-file": {"type": int, "default": EVENTS_PER_FILE},
         "run_times": {"type": datetime.fromisoformat, "nargs": "+", "metavar": "TIME", "help": "the runs to fill in"},
+        "run_time": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the run's calculated_at"},
         "consumer": {"choices": CONSUMERS},
         "folder": {"help": "a folder tree of Parquet files"},
         "url": {"help": "the JDBC address of the database"},
@@ -260,6 +262,18 @@ def backfill_analytics(run: Run) -> Outcome:
     return analytics.backfill_analytics(run.warehouse, run.daily_bars(), run.args.run_times)
 
 
+@_command("run_time")
+def withdraw_run(run: Run) -> Outcome:
+    """Take back a finished analytics run. Exits with status 1 if there is none of that time."""
+    return analytics.withdraw_run(run.warehouse, run.args.run_time)
+
+
+@_command("--keep-runs")
+def expire_runs(run: Run) -> Outcome:
+    """Take all but the newest analytics runs out of the result tables."""
+    return analytics.expire_runs(run.warehouse, run.args.keep_runs)
+
+
 @_command("--source")
 def rolling_statistics(run: Run) -> Outcome:
     """Rebuild the table of rolling statistics."""

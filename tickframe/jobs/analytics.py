@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.conventions import BENCHMARK
-from tickframe.functions.dates import instant
+from tickframe.functions.dates import epoch_micros, instant
 from tickframe.jobs.outcome import Outcome
 from tickframe.operators import correlations, coverage, quality, risk, rolling
 from tickframe.operators.bars import first_loads, simple_returns
@@ -54,6 +54,35 @@ def backfill_analytics(
     return Outcome(run_changes(runs.finished()), facts={"stored_runs": stored})
 
 
+def withdraw_run(warehouse: Warehouse, run_time: datetime) -> Outcome:
+    """Take back a finished run, say one made from faulty bars. Returns the manifest of the run that is now current.
+
+    If no run of that time has finished, nothing changes and the outcome does not pass.
+    """
+    runs = analytics_runs(warehouse)
+    if is_known := epoch_micros(run_time) in runs.finished().times:
+        runs.drop([epoch_micros(run_time)])
+    return Outcome(runs.finished().current(runs.manifest), passed=is_known)
+
+
+def expire_runs(warehouse: Warehouse, keep: int = 30) -> Outcome:
+    """Keep the newest `keep` finished runs, and list the rows of every finished run with its `fate`.
+
+    What stopped runs left before the oldest kept one goes too. Later ones stay, as they may yet be resumed. Only the
+    manifest is read, so the cost does not depend on the size of a run.
+    """
+    if keep < 1:
+        raise ValueError("At least the current run has to be kept.")
+    runs = analytics_runs(warehouse)
+    finished = runs.finished()
+    kept, expired = finished.times[-keep:], set(finished.times[:-keep])
+    abandoned = {time for time in runs.stored_times() - expired if kept and time < kept[0]}
+    fate = F.when(F.unix_micros("calculated_at").isin(*kept), "kept").otherwise("expired").alias("fate")
+    report = materialize(finished.all(runs.manifest).select("calculated_at", "result_table", "records", fate))
+    runs.drop(expired | abandoned)
+    return Outcome(report, facts={"kept": len(kept), "expired": len(expired), "abandoned": len(abandoned)})
+
+
 def run_changes(runs: FinishedRuns) -> DataFrame:
     """Each finished run's rows in every result table, even an empty one, and how they differ from the run before.
 
