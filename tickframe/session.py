@@ -36,6 +36,9 @@ BROADCAST_ROWS = 500_000
 
 _TASKS_PER_SPLIT = 8
 
+# No plan of a few joins is estimated at so many bytes, and arithmetic on numbers of this length still costs nothing.
+_RUNAWAY_ESTIMATE = 2**512
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session with the library's defaults. Leave `master` out under spark-submit."""
@@ -107,9 +110,24 @@ def draft_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    A checkpoint inherits its plan's estimated size, and Spark estimates a join as the product of its sides. In a loop
+    of self-joins the digits of that number double with every pass, until multiplying them takes all the driver's
+    time and memory. Such an estimate is replaced by "unknown". The rows and their partitions stay as they are.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    kept = rows.checkpoint()
+    if estimated_bytes(kept) < _RUNAWAY_ESTIMATE:
+        return kept
+    stored = kept._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(stored.rdd(), stored.schema(), False), spark)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for `rows`, which must be a plain scan of a table or a checkpoint."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def sized(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
