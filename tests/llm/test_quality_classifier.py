@@ -37,6 +37,14 @@ def test_the_gradient_matches_finite_differences():
         assert (loss(name, shift) - loss(name, -shift)) / 2 == pytest.approx((slope * shift).sum(), rel=1e-4)
 
 
+@pytest.mark.parametrize("n_texts", [0, 1, 300])
+def test_bags_filled_piece_by_piece_equal_those_made_at_once(n_texts):
+    chance = random.Random(3)
+    texts = [*(row["text"] for row in odd_rows()), *(prose(chance, chance.randint(0, 400)) for _ in range(300))]
+    whole, filled = (make(pa.array(texts[:n_texts], pa.string())) for make in (Bags.of, Bags.of_many))
+    assert np.array_equal(whole.offsets, filled.offsets) and np.array_equal(whole.features, filled.features)
+
+
 def plain_score(weights: dict, text: str) -> float:
     """The score of words with one space between them, passage by passage."""
 

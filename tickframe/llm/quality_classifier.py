@@ -28,6 +28,8 @@ _ATTENTION_SIZE = 16
 _BAGS_PER_STEP = 48
 _WEIGHT_DECAY = 1e-4
 
+_SAMPLE_PIECE_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -40,7 +42,7 @@ class Bags:
     def of(cls, texts: pa.Array) -> Bags:
         """Cut each text into even passages, described by their characters, word lengths, words and repetition."""
         words = Words.of(texts)
-        sizes = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
+        sizes = _passage_counts(words)
         offsets, owners, hashes = offsets_of(sizes), words.owners, words.hashes()
         place = np.arange(len(owners)) - words.offsets[owners]
         passage, total = offsets[owners] + place * sizes[owners] // words.counts[owners], offsets[-1]
@@ -65,6 +67,16 @@ class Bags:
         ]
         return cls(np.hstack(parts, dtype=np.float32), offsets)
 
+    @classmethod
+    def of_many(cls, texts: pa.Array) -> Bags:
+        """The same as `of`, filled in piece by piece, so that it takes little more memory than its result."""
+        runs = list(pieces(texts, _SAMPLE_PIECE_BYTES))
+        offsets = offsets_of(np.hstack([_passage_counts(Words.of(texts[run])) for run in runs]))
+        features = np.empty((offsets[-1], cls.of(texts[:0]).features.shape[1]), np.float32)
+        for run in runs:
+            features[offsets[run.start] : offsets[run.stop]] = cls.of(texts[run]).features
+        return cls(features, offsets)
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -136,10 +148,9 @@ class QualityClassifier:
         The sample holds whole texts, at most `max_documents` with `max_characters` in all. Without any label, the
         classifier scores everything 0.5.
         """
-        sample = labelled_sample(docs, labels, max_documents, max_characters).toArrow().sort_by("lot")
-        texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32)
-        parts = [Bags.of(texts[piece]) for piece in pieces(texts)]
-        bags = Bags(np.vstack([part.features for part in parts]), offsets_of(np.hstack([part.sizes for part in parts])))
+        bags, targets = _labelled_bags(labelled_sample(docs, labels, max_documents, max_characters))
+        # Arrow would keep the sample's freed pages in the driver for the rest of the application.
+        pa.default_memory_pool().release_unused()
 
         random = np.random.default_rng(seed)
         weights = initial_weights(bags.features.shape[1], random)
@@ -188,3 +199,12 @@ def initial_weights(n_features: int, random: np.random.Generator) -> Parameters:
         "output": np.zeros(_ENCODING_SIZE, np.float32),
         "output_bias": np.zeros(1, np.float32),
     }
+
+
+def _labelled_bags(sample: DataFrame) -> tuple[Bags, np.ndarray]:
+    table = sample.toArrow().sort_by("lot")
+    return Bags.of_many(table["text"].combine_chunks()), table["label"].to_numpy().astype(np.float32)
+
+
+def _passage_counts(words: Words) -> np.ndarray:
+    return np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
