@@ -26,6 +26,11 @@ def tasks_for(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK) if n_rows else 0
 
 
+def compact(rows: DataFrame, tasks: int) -> DataFrame:
+    """Store `rows` in at most `tasks` parts, which are then also the tasks of every stage that reads them."""
+    return materialize(rows.coalesce(tasks))
+
+
 def join_per_key(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate with one row per key, in a way that lets Spark split the rows of a hot key.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.chosen_paths import Forest, find_candidates
 from tickframe.llm.components import connected_components, least_reachable
 from tickframe.llm.corpus import row_key
-from tickframe.llm.joins import join_per_key, sift
+from tickframe.llm.joins import compact, join_per_key, sift
 from tickframe.llm.prefix_filter import find_clues
 from tickframe.llm.shingles import ShingleSets
 from tickframe.llm.tokens import piecewise
@@ -27,6 +27,7 @@ from tickframe.session import materialize, sized, task_count
 BLOCK_TEXTS = 128
 BLOCK_BYTES = 2 << 20
 _BLOCKS_PER_SIDE = 4
+_BLOCKS_PER_TASK = 16
 
 _TILE = ("group", "down", "across")
 _LINKED = "id bigint, doc_id bigint, root bigint, loose boolean"
@@ -93,49 +94,61 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, width: int, thresho
     this pivot are in one component and need no comparing with each other, so a group of near copies takes linear
     time. The others are loose. A few of them meet their whole group, and many only the texts that share a clue.
     """
-    pivot = F.max_by("id", F.struct("centrality", "id")).alias("pivot")
-    plan = candidates.groupBy("group").agg(_parts(1).alias("blocks"), pivot)
+    tasks = _tasks_for_texts(candidates)
+    candidates, pivot = candidates.coalesce(tasks), F.max_by("id", F.struct("centrality", "id")).alias("pivot")
+    plan = candidates.groupBy("group").agg(_parts(1).alias("blocks"), pivot).coalesce(tasks)
     wanted, _ = sift(docs.select(row_key().alias("key"), "text"), F.col("key"), candidates.select("key"))
-    texts = materialize(join_per_key(candidates, plan, "group").join(wanted.dropDuplicates(["key"]), "key"))
+    texts = compact(join_per_key(candidates, plan, "group").join(wanted.dropDuplicates(["key"]), "key"), tasks)
 
     def linked(seated: DataFrame) -> DataFrame:
         tiles = seated.select(*_TILE, "id", "key.doc_id", "text", "blocks", "pivot", "probe")
         shuffled = tiles.repartition(task_count(docs.sparkSession), *_TILE)
-        return materialize(shuffled.groupBy(*_TILE).applyInArrow(_linker(width, threshold), _LINKED))
+        return materialize(shuffled.groupBy(*_TILE).applyInArrow(_linker(width, threshold), _LINKED)).coalesce(tasks)
 
     homes = _dealt("blocks", everywhere=F.col("id") == F.col("pivot"))
     within = linked(texts.withColumns({"down": homes, "across": F.lit(0), "probe": F.lit(True)}))
     if within.filter("loose").isEmpty():
         return within.select("doc_id", "root")
 
-    loose = materialize(candidates.join(within.filter("loose"), "id", "left_semi"))
-    heights = materialize(loose.groupBy("group").agg(_parts(_BLOCKS_PER_SIDE).alias("height")))
+    loose = compact(candidates.join(within.filter("loose"), "id", "left_semi"), tasks)
+    heights = compact(loose.groupBy("group").agg(_parts(_BLOCKS_PER_SIDE).alias("height")), tasks)
     clues = candidates.join(heights.filter("height = 1"), "group").selectExpr("id", "group AS clue", "true AS is_early")
     if not (crowded := heights.filter("height > 1")).isEmpty():
         blocks = texts.join(sized(crowded), "group").withColumn("block", F.pmod("id", "blocks"))
-        clues = materialize(clues.union(find_clues(blocks, width, threshold)))
-    seats = _tile_seats(loose.join(clues, "id", "left_semi"), candidates, clues)
+        clues = clues.union(find_clues(blocks, width, threshold, tasks))
+    clues = compact(clues, 2 * tasks)
+    seats = _tile_seats(compact(loose.join(clues, "id", "left_semi"), tasks), candidates, clues, tasks)
     return within.union(linked(texts.drop("group").join(seats, "id"))).select("doc_id", "root")
 
 
-def _tile_seats(loose: DataFrame, candidates: DataFrame, clues: DataFrame) -> DataFrame:
+def _tile_seats(loose: DataFrame, candidates: DataFrame, clues: DataFrame, tasks: int) -> DataFrame:
     """(group, down, across, id, probe): tiles in which each loose text meets all that its clues lead to.
 
     A group's loose texts are cut into stripes, and a stripe has as many tiles as its own neighbours fill. So the
     work on a chain of versions, or on the pages of one template, grows with their number and not with its square.
     """
     stripe, side = ["group", "down"], _parts(_BLOCKS_PER_SIDE)
-    probes = join_per_key(loose, loose.groupBy("group").agg(side.alias("height")), "group")
-    probes = materialize(probes.select("group", F.pmod("id", "height").alias("down"), "id"))
+    probes = join_per_key(loose, loose.groupBy("group").agg(side.alias("height")).coalesce(tasks), "group")
+    probes = compact(probes.select("group", F.pmod("id", "height").alias("down"), "id"), tasks)
     asked = probes.join(clues, "id").groupBy(*stripe, "clue").agg(F.bool_or("is_early").alias("asks_early"))
-    neighbours = join_per_key(clues, asked, "clue").filter("is_early OR asks_early").select(*stripe, "id").distinct()
+    neighbours = join_per_key(clues, asked.coalesce(tasks), "clue").filter("is_early OR asks_early")
+    neighbours = neighbours.select(*stripe, "id").distinct()
     targets = materialize(neighbours.join(candidates.select("group", "id", "n_bytes"), ["group", "id"]))
 
     guests = probes.withColumn("probe", F.lit(True)).union(targets.select(*stripe, "id", F.lit(False)))
-    guests = join_per_key(guests, targets.groupBy(*stripe).agg(side.alias("breadth")), stripe)
+    guests = join_per_key(guests, targets.groupBy(*stripe).agg(side.alias("breadth")).coalesce(tasks), stripe)
     return guests.select(*stripe, _dealt("breadth", everywhere=F.col("probe")).alias("across"), "id", "probe")
 
 
+def _tasks_for_texts(candidates: DataFrame) -> int:
+    """Tasks for the steps that take linear time in the candidates, which are mostly a small part of the corpus.
+
+    Steps whose work can outgrow their input, the comparisons and the search for neighbours, keep the session's tasks.
+    """
+    needed = candidates.agg(_parts(_BLOCKS_PER_TASK)).first()[0] or 0
+    return max(candidates.sparkSession.sparkContext.defaultParallelism, needed)
+
+
 def _parts(blocks_each: int) -> Column:
     """An aggregate: how many parts of so many blocks some texts fill."""
     return F.ceil(F.sum(F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("n_bytes") / BLOCK_BYTES)) / blocks_each)

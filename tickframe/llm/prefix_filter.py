@@ -15,19 +15,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.joins import join_per_key
+from tickframe.llm.joins import compact, join_per_key
 from tickframe.llm.shingles import ShingleSets
-from tickframe.session import materialize
+from tickframe.session import task_count
 
 _BLOCK = ("group", "block")
 
 
-def find_clues(blocks: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def find_clues(blocks: DataFrame, width: int, threshold: Fraction, tasks: int | None = None) -> DataFrame:
     """(id, clue, is_early) from (group, block, id, text). Similar texts of a group share a clue that is early in one.
 
     A clue stands for a shingle within its group. A text that can be similar to no other has none. Shingles are
     tallied in each block, so those of a template are shuffled once for a block and not once for a text.
+    Each step is stored in at most `tasks` parts.
     """
+    tasks = tasks or task_count(blocks.sparkSession)
 
     def read(block: pa.Table) -> tuple[ShingleSets, np.ndarray]:
         sets = ShingleSets.of(block["text"].combine_chunks(), width)
@@ -51,9 +53,9 @@ def find_clues(blocks: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         return shingles.filter(leaves(threshold))
 
     by_block = blocks.select(*_BLOCK, "id", "text").groupBy(*_BLOCK)
-    held = materialize(by_block.applyInArrow(tally, "group bigint, block bigint, clue bigint, uses bigint"))
-    totals = held.groupBy("clue").agg(F.sum("uses").alias("uses")).filter("uses > 1")
+    held = compact(by_block.applyInArrow(tally, "group bigint, block bigint, clue bigint, uses bigint"), tasks)
+    totals = held.groupBy("clue").agg(F.sum("uses").alias("uses")).filter("uses > 1").coalesce(tasks)
     with_totals = by_block.cogroup(join_per_key(held.drop("uses"), totals, "clue").groupBy(*_BLOCK))
-    clues = materialize(with_totals.applyInArrow(prefixes, "id bigint, clue bigint, is_early boolean"))
+    clues = compact(with_totals.applyInArrow(prefixes, "id bigint, clue bigint, is_early boolean"), tasks)
     joining = clues.groupBy("clue").agg(F.expr("count(*) > 1 AND bool_or(is_early) AS joins")).filter("joins")
-    return join_per_key(clues, joining.select("clue"), "clue").select(*clues.columns)
+    return join_per_key(clues, joining.select("clue").coalesce(tasks), "clue").select(*clues.columns)
