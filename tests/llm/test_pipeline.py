@@ -53,6 +53,29 @@ def test_planted_faults_go_stage_by_stage(spark, corpus_dir, tmp_path):
     assert set() < set(ids["source_mix"]) <= set(range(60)) and max(Counter(ids["source_mix"]).values()) <= 3
 
 
+def test_what_each_stage_does_with_odd_rows(spark, corpus_dir):
+    marks = [{"doc_id": doc_id, "quality": int(doc_id > 9001)} for doc_id in (9001, 9004, 9005)]
+    folder, rows = corpus_dir(labels=marks, benchmark=[{"item_id": 1, "text": "one"}]), odd_rows()
+    given = Counter((row["doc_id"], row["text"]) for row in rows)
+
+    def left_by(stage: str) -> Counter:
+        kept = collected(dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, rows), folder))
+        assert all(row[name] == "extra" for row in kept for name in CLASHING if name != "epoch")
+        return Counter((row["doc_id"], row["text"]) for row in kept)
+
+    good = left_by("quality_classifier")
+    assert all(text for _, text in good) and good <= given
+    assert all(good[doc_id, text] == n for (doc_id, text), n in given.items() if doc_id in (9004, 9005))
+
+    assert left_by("line_dedup") == given
+    second_rows = [(shared, max(text for doc_id, text in given if doc_id == shared)) for shared in (9004, 9005)]
+    assert left_by("near_dedup") == given - Counter(second_rows)
+    assert left_by("decontamination") == given - Counter([(2**63 - 1, "One")])
+
+    mixed = left_by("source_mix")
+    assert mixed and all(text.strip() and n <= 3 * given[doc_id, text] for (doc_id, text), n in mixed.items())
+
+
 def test_an_empty_corpus_passes_through(spark, corpus_dir):
     assert collected(corpus_pipeline.run(spark, corpus_dir())) == []
 
