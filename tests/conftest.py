@@ -15,7 +15,8 @@ from tickframe.storage.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    scratch = tmp_path_factory.mktemp("spark")
+    # A process has one Spark context, so every suite that imports this fixture must name the same folder.
+    scratch = tmp_path_factory.getbasetemp() / "spark"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
