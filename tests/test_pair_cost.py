@@ -69,3 +69,12 @@ def test_runs_are_compared_without_shuffling_a_row_for_each_pair(spark, warehous
     (_, july), shuffled = pair_report(warehouse)
     assert july == (89_500, 89_500, pytest.approx(45_750), 500, 1000, 0.5, True)
     assert shuffled < 1000
+
+
+def test_a_history_is_shuffled_once_for_each_band_and_not_for_each_block(spark):
+    bands = math.ceil(2 * math.sqrt(spark.sparkContext.defaultParallelism))
+    symbols = 80 * bands
+    bars = spark.range(symbols).selectExpr("string(id) AS symbol", "timestamp_seconds(0) AS ts")
+    sizes = Tiles.of(bars, [], block_symbols=10).map(lambda tile: [to_batch(pairs=[len(tile.first)])], "pairs bigint")
+    assert sum(row.pairs for row in sizes.collect()) == math.comb(symbols, 2)
+    assert shuffled_rows(sizes) <= symbols * bands

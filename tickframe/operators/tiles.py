@@ -4,11 +4,15 @@ A self-join on the date shuffles one row per pair and day. Here each symbol's da
 bounds, is packed into one row, and symbols are hashed into blocks of bounded size. A tile is two blocks. One task
 takes a tile as dense matrices and reduces its pairs to results on the spot, so only histories and results move.
 Every pair lies in exactly one tile, and a group of any size is shared among many.
+
+Neighbouring blocks travel together as a band. A task gets two bands and takes their tiles one after the other, so a
+history is shuffled once for each of a few bands, and not once for each block.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.operators.arrays import chunks, correlations_from_sums, row_correlations, to_numpy
+from tickframe.operators.arrays import chunks, correlations_from_sums, offsets_of, row_correlations, to_numpy
 from tickframe.session import materialize, task_count
 
 # A block holds about this many symbols at most, and fewer if its matrix would exceed this many values.
@@ -28,6 +32,9 @@ _BLOCK_VALUES = 2**21
 # Blocks are not made smaller than this merely to have more tasks.
 _SMALLEST_BLOCK = 32
 
+# There are just enough bands to keep the cores busy, and more only if a band would exceed this many values.
+_BAND_VALUES = 2**23
+
 
 def block_of(symbol: str, blocks: Column) -> Column:
     """A symbol's block. Blocks are ranges of hashes, so the members of one stay close however many there are."""
@@ -88,7 +95,10 @@ class Tile:
 
 @dataclass(frozen=True)
 class Tiles:
-    """Packed histories, each with its `block` and the `partners` that it meets in its `group`. Can be mapped again."""
+    """Packed histories, each with its `block` and the `partners` that it meets in its `group`. Can be mapped again.
+
+    A band of the group is `band_size` blocks.
+    """
 
     histories: DataFrame
     tasks: int
@@ -113,9 +123,10 @@ class Tiles:
 
         tasks, symbols = task_count(daily_bars.sparkSession), F.count_if(F.col("place") == 0)
         enough_tiles = F.greatest(F.lit(_SMALLEST_BLOCK), F.ceil(symbols / math.sqrt(8 * tasks)))
-        fitting = F.floor(_BLOCK_VALUES / F.greatest(F.size(F.collect_set("time")), F.lit(1)))
-        size = F.greatest(F.lit(1), F.least(enough_tiles, F.lit(block_symbols), fitting))
-        measured = histories.select(F.posexplode("days.time").alias("place", "time")).agg(F.array(symbols, size))
+        calendar = F.greatest(F.size(F.collect_set("time")), F.lit(1))
+        size = F.greatest(F.lit(1), F.least(enough_tiles, F.lit(block_symbols), F.floor(_BLOCK_VALUES / calendar)))
+        sizes = F.array(symbols, size, F.floor(_BAND_VALUES / calendar / size))
+        measured = histories.select(F.posexplode("days.time").alias("place", "time")).agg(sizes)
         shape = measured.scalar() if lazy else F.lit(measured.first()[0])
 
         if within:
@@ -123,26 +134,59 @@ class Tiles:
         else:
             histories = histories.withColumn("members", shape[0])
         histories = histories.withColumns({"block_size": shape[1], "blocks": F.ceil(F.col("members") / shape[1])})
-        blocks = F.col("blocks")
-        dealt = {"block": block_of("symbol", blocks), "partners": F.sequence(F.lit(0), blocks - 1)}
+        blocks, enough_bands = F.col("blocks"), 2 * math.sqrt(daily_bars.sparkSession.sparkContext.defaultParallelism)
+        dealt = {
+            "block": block_of("symbol", blocks),
+            "partners": F.sequence(F.lit(0), blocks - 1),
+            "band_size": F.greatest(F.lit(1), F.least(F.ceil(blocks / enough_bands), shape[2])),
+        }
         return cls(histories.withColumns(dealt), tasks)
 
     def map(self, compute: Callable[[Tile], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run `compute` on every tile."""
 
-        def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            *_, low, high = key
-            yield from compute(Tile(pa.Table.from_batches(batches), is_diagonal=low == high))
-
-        # Tiles are few and alike in cost, so they are dealt out in turn. Hashing would load the tasks unevenly.
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = _by_block(batches)
+            for low, own in blocks.items():
+                for high in own["partners"][0].as_py():
+                    if high >= low and high in blocks:
+                        rows = own if high == low else pa.concat_tables([own, blocks[high]])
+                        yield from compute(Tile(rows.append_column("low", pa.repeat(low, len(rows))), high == low))
+
+        def band(block: Column) -> Column:
+            return F.floor(block / F.col("band_size"))
+
+        # As one array for each column, a history is smaller, and the calendar that most of them share compresses well.
+        columns = self.histories.schema["days"].dataType.elementType.names
+        own, other = band(F.col("block")), F.col("other")
+        sent = {
+            "low": F.least(own, other),
+            "high": F.greatest(own, other),
+            "partners": F.filter("partners", lambda block: band(block) == other),
+        }
+        # Pairs of bands are few and alike in cost, so they are dealt out in turn. Hashing would load tasks unevenly.
         task = F.expr(f"int(pmod(hash(`group`) + high * (high + 1) div 2 + low, {self.tasks}))")
-        tile = ("task", "group", "low", "high")
+        bands = ("task", "group", "low", "high")
         return (
-            self.histories.withColumn("other", F.explode("partners"))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            self.histories.withColumn("days", F.struct(*(F.col("days")[name].alias(name) for name in columns)))
+            .withColumn("other", F.explode(F.array_distinct(F.transform("partners", band))))
+            .withColumns(sent)
             .withColumn("task", task)
-            .select(*tile, "block", "symbol", "days")
+            .select(*bands, "block", "partners", "symbol", "days")
             .repartitionById(self.tasks, "task")
-            .groupBy(*tile)
+            .groupBy(*bands)
             .applyInArrow(run, schema)
         )
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> dict[int, pa.Table]:
+    """Shuffled histories by their block, with the arrays of their columns zipped into `days` again."""
+    parts = defaultdict(list)
+    for batch in batches:
+        columns, block = batch["days"].flatten(), to_numpy(batch["block"])
+        days = pa.StructArray.from_arrays([column.flatten() for column in columns], batch["days"].type.names)
+        days = pa.ListArray.from_arrays(offsets_of(to_numpy(columns[0].value_lengths())), days)
+        rows = batch.select(["block", "partners", "symbol"]).append_column("days", days)
+        for number in np.unique(block).tolist():
+            parts[number].append(rows.filter(block == number))
+    return {number: pa.Table.from_batches(parts[number]) for number in sorted(parts)}
