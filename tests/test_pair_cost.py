@@ -78,3 +78,17 @@ def test_a_history_is_shuffled_once_for_each_band_and_not_for_each_block(spark):
     sizes = Tiles.of(bars, [], block_symbols=10).map(lambda tile: [to_batch(pairs=[len(tile.first)])], "pairs bigint")
     assert sum(row.pairs for row in sizes.collect()) == math.comb(symbols, 2)
     assert shuffled_rows(sizes) <= symbols * bands
+
+
+def pair_files(warehouse) -> list:
+    return sorted(local_path(warehouse.location).glob("correlation_matrix/month=2025-07-01/run=*/*.parquet"))
+
+
+def test_pairs_are_written_by_the_tasks_that_computed_them_and_can_expire(spark, warehouse):
+    pairs = spark.range(9, 0, -1, 3).selectExpr("'A' AS symbol1", "string(id) AS symbol2")
+    for run_time in (JUNE, JULY, JULY):
+        publish_pairs(warehouse, run_time, pairs)
+    stored = [pq.ParquetFile(file).read()["symbol2"].to_pylist() for file in pair_files(warehouse)]
+    assert stored == [list("987"), list("654"), list("321")]
+    assert analytics.expire_runs(warehouse, keep=1).facts == {"kept": 1, "expired": 1, "abandoned": 0}
+    assert_same_rows(warehouse.read(layouts.CORRELATION_MATRIX), pairs)
