@@ -92,3 +92,20 @@ def test_pairs_are_written_by_the_tasks_that_computed_them_and_can_expire(spark,
     assert stored == [list("987"), list("654"), list("321")]
     assert analytics.expire_runs(warehouse, keep=1).facts == {"kept": 1, "expired": 1, "abandoned": 0}
     assert_same_rows(warehouse.read(layouts.CORRELATION_MATRIX), pairs)
+
+
+def related_funds(spark, funds: int, days: int):
+    """Closes that are made up for the test, a common trend with noise, both by day and fund and as daily bars."""
+    closes = 100 + np.arange(days)[:, None] + np.random.default_rng(0).normal(size=(days, funds))
+    wide = pd.DataFrame(closes, columns=[f"F{number:03}" for number in range(funds)])
+    long = frame(spark, "index int, variable string, value double", wide.reset_index().melt("index").to_dict("records"))
+    bars = long.selectExpr("variable AS symbol", "timestamp_seconds(index * 86400) AS ts", "value AS close")
+    return wide, bars.selectExpr("*", "ts AS inserted_at", "'etf' AS asset_class")
+
+
+def test_a_stored_pair_takes_under_two_bytes(spark, warehouse):
+    analytics.materialize_analytics(warehouse, related_funds(spark, 900, 40)[1], JULY)
+    files = pair_files(warehouse)
+    assert records(warehouse.read(layouts.CORRELATION_MATRIX).groupBy().count()) == [(math.comb(900, 2),)]
+    assert sum(file.stat().st_size for file in files) < 2 * math.comb(900, 2)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}

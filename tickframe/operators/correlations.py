@@ -51,7 +51,12 @@ def _pick_pairs(tiles: Tiles, pick: _Pick, rounded: bool = True) -> DataFrame:
 
 def return_correlations(tiles: Tiles, min_observations: int = 10) -> DataFrame:
     """The correlation of `returns`, to 3 places, for every pair with enough shared days."""
-    return _pick_pairs(tiles, lambda tile, correlation, days: np.flatnonzero(days >= min_observations))
+
+    def in_symbol_order(tile: Tile, correlation: np.ndarray, days: np.ndarray) -> np.ndarray:
+        pairs = np.flatnonzero(days >= min_observations)
+        return pairs[np.argsort(tile.first[pairs], kind="stable")]
+
+    return _pick_pairs(tiles, in_symbol_order)
 
 
 def top_correlations(tiles: Tiles, k: int = 5, min_observations: int = 10) -> DataFrame:

@@ -110,6 +110,8 @@ CORRELATION_MATRIX = replace(
         "symbol2",
     ),
     is_log=True,
+    # A tile lists the same partners for symbol after symbol. In pages of a whole tile they take next to no space.
+    options={"compression": "zstd", "parquet.page.size": str(2**23), "parquet.page.row.count.limit": str(2**20)},
 )
 VOLATILITY_METRICS = _stamped(
     "volatility_metrics",

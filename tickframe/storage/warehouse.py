@@ -331,7 +331,7 @@ class Warehouse:
         options = {"partitionOverwriteMode": "dynamic", **table.options}
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table)} ({table.stored_columns}) USING {table.format} "
-            f"OPTIONS ({', '.join(f'{name} {_literal(value)}' for name, value in options.items())}) "
+            f"OPTIONS ({', '.join(f'{_literal(name)} {_literal(value)}' for name, value in options.items())}) "
             + (f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else "")
         )
         self._claim(table)
