@@ -109,3 +109,20 @@ def test_a_stored_pair_takes_under_two_bytes(spark, warehouse):
     assert records(warehouse.read(layouts.CORRELATION_MATRIX).groupBy().count()) == [(math.comb(900, 2),)]
     assert sum(file.stat().st_size for file in files) < 2 * math.comb(900, 2)
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_large_study_writes_every_cell_and_signal_in_order_and_compressed(spark, warehouse, monkeypatch, settings):
+    def report(name: str) -> pd.DataFrame:
+        files = sorted(local_path(outcome.folder).glob(f"{name}/*.csv.gz"))
+        return pd.concat(pd.read_csv(file, index_col=0, float_precision="round_trip") for file in files)
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(analytics, "PLAIN_REPORT_FUNDS", 100)
+    closes, bars = related_funds(spark, 120, 40)
+    outcome = analytics.study_funds(warehouse, bars)
+    summary, matrix, signals = outcome.rows.first(), report("correlation_matrix"), report("pair_signals")
+    expected = closes.pct_change().corr()
+    assert list(matrix.index) == list(matrix.columns) == list(closes.columns)
+    np.testing.assert_allclose(matrix, expected, rtol=0, atol=1e-12)
+    assert summary.pair_signals > 100 and list(signals["rank"]) == list(range(1, summary.pair_signals + 1))
+    assert signals["z_score"].abs().is_monotonic_decreasing

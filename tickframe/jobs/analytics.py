@@ -22,11 +22,14 @@ from tickframe.operators.tiles import Tiles
 from tickframe.session import in_parallel, materialize
 from tickframe.sources.universe import listed_symbols
 from tickframe.storage import layouts
-from tickframe.storage.exports import export_list, export_matrix, export_sorted
+from tickframe.storage.exports import export_list, export_matrix
 from tickframe.storage.runs import FinishedRuns, RunLog
 from tickframe.storage.table import Table
 from tickframe.storage.warehouse import Warehouse
 
+# With more funds than this, whose matrix is some 80 MB of text, the reports on pairs are compressed.
+PLAIN_REPORT_FUNDS = 2000
+
 
 def analytics_runs(warehouse: Warehouse) -> RunLog:
     return RunLog(warehouse, layouts.ANALYTICS_RUNS, layouts.RESULT_TABLES)
@@ -182,7 +185,8 @@ def _headlines(runs: FinishedRuns) -> DataFrame:
 def study_funds(warehouse: Warehouse, daily_bars: DataFrame, benchmark: str = BENCHMARK) -> Outcome:
     """Write five CSV reports on the funds in the daily table, and return one row that sums them up.
 
-    The reports are `betas`, `regressions`, `correlation_matrix`, `pair_signals` and `events`.
+    The reports are `betas`, `regressions`, `correlation_matrix`, `pair_signals` and `events`. The two on pairs are
+    gzipped if there are more than `PLAIN_REPORT_FUNDS` funds.
     """
     bars = first_loads(daily_bars.filter(F.col("asset_class") == "etf")).select("symbol", "ts", "close")
     returns, folder = materialize(simple_returns(bars)), warehouse.run_folder("fund_study")
@@ -201,19 +205,20 @@ def study_funds(warehouse: Warehouse, daily_bars: DataFrame, benchmark: str = BE
 
     def pairs() -> DataFrame:
         tiles = Tiles.of(correlations.with_price(returns), ["returns", "price"])
+        symbols = tiles.histories.select("symbol")
+        gzip = symbols.count() > PLAIN_REPORT_FUNDS
 
         def matrix() -> DataFrame:
-            cells = correlations.correlation_matrix(tiles, correlation="returns")
-            half = materialize(cells.filter("row_symbol <= column_symbol"))
-            above = half.filter("row_symbol < column_symbol")
-            whole = half.union(above.select("column_symbol", "row_symbol", "correlation"))
-            export_matrix(whole, "correlation", f"{folder}/correlation_matrix")
+            # Computing the cells a second time is cheaper than storing them.
+            cells = correlations.correlation_matrix(tiles.only("returns"), correlation="returns")
+            export_matrix(cells, "correlation", f"{folder}/correlation_matrix", symbols=symbols, gzip=gzip)
             is_close = F.abs("correlation") > correlations.HIGH_CORRELATION
-            return above.agg(F.count_if(is_close).alias("high_correlation_pairs"))
+            return cells.filter("row_symbol < column_symbol").agg(F.count_if(is_close).alias("high_correlation_pairs"))
 
         def signals() -> DataFrame:
-            rows = pair_signals(tiles)
-            export_sorted(rows, f"{folder}/pair_signals", "rank")
+            # Ranking has left the rows in order.
+            rows = pair_signals(tiles.only("price"))
+            export_list(rows, f"{folder}/pair_signals", gzip)
             return rows.agg(F.count("*").alias("pair_signals"))
 
         return combine_bars(*in_parallel(warehouse.spark, matrix, signals))

@@ -103,13 +103,14 @@ def correlation_matrix(tiles: Tiles, **columns: str) -> DataFrame:
 
     def compute(tile: Tile) -> Iterator[pa.RecordBatch]:
         own = np.arange(len(tile.symbols) if tile.is_diagonal else 0)
-        cells = {}
+        rows, others = np.concatenate([tile.first, tile.second, own]), np.concatenate([tile.second, tile.first, own])
+        cells, by_row = {}, np.argsort(rows, kind="stable")
         for name, column in columns.items():
             pairs, values = tile.correlate(column)[0], tile.matrix(column)[own]
-            cells[name] = np.concatenate([pairs, pairs, np.sign(row_correlations(values, values))])
+            cells[name] = np.concatenate([pairs, pairs, np.sign(row_correlations(values, values))])[by_row]
         yield to_batch(
-            row_symbol=tile.symbols.take(np.concatenate([tile.first, tile.second, own])),
-            column_symbol=tile.symbols.take(np.concatenate([tile.second, tile.first, own])),
+            row_symbol=tile.symbols.take(rows[by_row]),
+            column_symbol=tile.symbols.take(others[by_row]),
             **cells,
         )
 

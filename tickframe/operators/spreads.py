@@ -100,16 +100,15 @@ def pair_signals(
     """
     stretch = F.abs("z_score")
     spreads = pair_spread_stats(tiles, min_correlation=min_correlation)
-    signals = spreads.filter((stretch > min_z_score) & (F.col("half_life") < max_half_life)).select(
-        "symbol1",
-        "symbol2",
-        F.concat_ws("-", "symbol1", "symbol2").alias("pair"),
-        "correlation",
-        "z_score",
-        "half_life",
+    signals = spreads.filter((stretch > min_z_score) & (F.col("half_life") < max_half_life))
+    pair, figures = ("symbol1", "symbol2"), ("correlation", "z_score", "half_life")
+    return with_rank(signals.select(*pair, *figures), stretch.desc(), *pair).select(
+        *pair,
+        F.concat_ws("-", *pair).alias("pair"),
+        *figures,
         F.when(F.col("z_score") < 0, "Long").otherwise("Short").alias("signal"),
+        "rank",
     )
-    return with_rank(signals, stretch.desc(), "symbol1", "symbol2")
 
 
 def pair_trades(tiles: Tiles, max_days: int = 30) -> DataFrame:

@@ -142,6 +142,11 @@ class Tiles:
         }
         return cls(histories.withColumns(dealt), tasks)
 
+    def only(self, column: str) -> Tiles:
+        """The same tiles with one of their columns, so that the others are not shuffled."""
+        days = F.arrays_zip(*(F.col("days")[name].alias(name) for name in ("time", column)))
+        return Tiles(self.histories.withColumn("days", days), self.tasks)
+
     def map(self, compute: Callable[[Tile], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Run `compute` on every tile."""
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.operators.arrays import gathered, to_numpy
 from tickframe.operators.ordering import with_rank
 from tickframe.session import draft_folder, folder_names, hadoop_path, in_parallel, sized
 
@@ -36,6 +39,9 @@ FILE_OPTIONS = {
 # With these, CSV also tells empty text from null, and keeps line breaks inside a cell.
 EXACT_OPTIONS = FILE_OPTIONS | {"csv": FILE_OPTIONS["csv"] | {"nullValue": "\\N", "multiLine": "true", "lineSep": "\n"}}
 
+# Digits hardly repeat, so gzip is as good and much faster without a search for repeats.
+_GZIP = {"compression": "gzip", "zlib.compress.strategy": "HUFFMAN_ONLY"}
+
 
 def export_bars(
     bars: DataFrame, folder: str, split_by: Sequence[str] = (), formats: Sequence[str] = ("csv", "parquet")
@@ -49,9 +55,9 @@ def export_bars(
     in_parallel(bars.sparkSession, *(partial(write, file_format) for file_format in formats))
 
 
-def export_list(rows: DataFrame, folder: str) -> None:
-    """Write rows of any number as headed CSV files, in no order."""
-    rows.write.options(**FILE_OPTIONS["csv"]).csv(folder)
+def export_list(rows: DataFrame, folder: str, gzip: bool = False) -> None:
+    """Write rows of any number as headed CSV files, in the order that they have."""
+    rows.write.options(**FILE_OPTIONS["csv"], **(_GZIP if gzip else {})).csv(folder)
 
 
 def export_sorted(rows: DataFrame, folder: str, *order: Column | str) -> None:
@@ -85,32 +91,62 @@ def export_report(rows: DataFrame, folder: str, *order: Column | str) -> None:
         raise OSError(f"Could not publish the report in {folder}")
 
 
-def export_matrix(cells: DataFrame, value: str, folder: str, cells_per_file: int = CELLS_PER_FILE) -> None:
+def export_matrix(
+    cells: DataFrame,
+    value: str,
+    folder: str,
+    cells_per_file: int = CELLS_PER_FILE,
+    symbols: DataFrame | None = None,
+    gzip: bool = False,
+) -> None:
     """Write a full matrix of (row_symbol, column_symbol, `value`) as square CSV, with the header in every file.
 
-    `cells` are read twice, so materialize them if they are costly.
+    Given a column with each of its `symbols` once, `cells` are read once, and else twice. They are shuffled as strips
+    of bare values for columns whose hashes are neighbours, so tiles that come line by line move least.
     """
 
-    def quoted(name: str) -> Column:
-        return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    def quoted(symbol: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(symbol, F.lit('"'), F.lit('""')), F.lit('"'))
 
-    symbols = with_rank(cells.filter("row_symbol = column_symbol").select("row_symbol"), "row_symbol")
-    size = max(symbols.count(), 1)
+    if symbols is None:
+        symbols = cells.filter("row_symbol = column_symbol").select("row_symbol")
+    by_name = with_rank(symbols.toDF("symbol"), "symbol").selectExpr("symbol", "int(rank) AS line")
+    places = sized(with_rank(by_name, F.xxhash64("symbol"), "line").selectExpr("line", "symbol", "int(rank) AS slot"))
+    size = max(places.count(), 1)
     lines_per_file = max(cells_per_file // size, 1)
     n_files = math.ceil(size / lines_per_file)
-    homes = symbols.selectExpr("row_symbol", f"int((rank - 1) div {lines_per_file}) AS file")
 
-    # The header is one more line of each file, whose cells are the symbols and whose null label sorts first.
-    every_file = F.explode(F.sequence(F.lit(0), F.lit(n_files - 1)))
-    header = symbols.select(every_file, F.lit(None), "row_symbol", quoted("row_symbol"))
-    text = F.coalesce(F.col(value).cast("string"), F.lit("")).alias("text")
-    body = cells.join(sized(homes), "row_symbol").select("file", "row_symbol", "column_symbol", text)
+    body = (
+        cells.select("row_symbol", "column_symbol", F.col(value).alias("value"))
+        .join(places.selectExpr("symbol AS row_symbol", "line"), "row_symbol")
+        .join(places.selectExpr("symbol AS column_symbol", "slot"), "column_symbol")
+        .select("line", "slot", "value")
+        .mapInArrow(_strips, f"line int, slot int, strip array<{dict(cells.dtypes)[value]}>")
+        .withColumn("file", F.expr(f"int((line - 1) div {lines_per_file})"))
+    )
+    # The header is line 0 of each file.
+    header = cells.sparkSession.range(n_files).selectExpr("int(id) AS file", "0 AS line")
+    columns = F.sort_array(F.collect_list(F.struct("line", "symbol", "slot")))
     lines = (
-        body.union(header)
+        body.unionByName(header, allowMissingColumns=True)
         .repartitionById(n_files, "file")
-        .groupBy("file", "row_symbol")
-        .agg(F.sort_array(F.collect_list(F.struct("column_symbol", "text")))["text"].alias("texts"))
-        .sortWithinPartitions("row_symbol")
+        .groupBy("file", "line")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("slot", "strip")))["strip"]).alias("by_slot"))
+        .sortWithinPartitions("line")
+        .withColumns({f"{name}s": places.agg(columns[name]).scalar() for name in ("symbol", "slot")})
     )
-    line = F.concat_ws(",", F.coalesce(quoted("row_symbol"), F.lit("symbol")), "texts")
-    lines.select(line).write.options(quote="", sep="\t").csv(folder)
+    texts = F.transform("slots", lambda slot: F.try_element_at("by_slot", slot)).cast("array<string>")
+    heading = F.concat_ws(",", F.lit("symbol"), F.transform("symbols", quoted))
+    figures = F.concat_ws(",", quoted(F.get("symbols", F.col("line") - 1)), F.array_join(texts, ",", ""))
+    line = F.when(F.col("line") == 0, heading).otherwise(figures).alias("line")
+    lines.select(line).write.options(quote="", sep="\t", **(_GZIP if gzip else {})).csv(folder)
+
+
+def _strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the values of a line's consecutive slots into arrays, each with its first slot."""
+    for cells in gathered(batches):
+        cells = cells.take(np.argsort(to_numpy(cells["line"]).astype(np.int64) << 32 | to_numpy(cells["slot"])))
+        line, slot = to_numpy(cells["line"]), to_numpy(cells["slot"])
+        starts = np.flatnonzero(np.append(True, (np.diff(line) != 0) | (np.diff(slot) != 1)))
+        strips = pa.ListArray.from_arrays(np.append(starts, len(cells)), cells["value"])
+        yield pa.record_batch({"line": line[starts], "slot": slot[starts], "strip": strips})
