@@ -1,5 +1,6 @@
 """Streams give the result of one pass over all rows, whatever the batches, stops and repeats."""
 
+import gzip
 import json
 import os
 from datetime import date
@@ -87,12 +88,24 @@ def test_the_archive_and_the_quotes_keep_whole_events(spark, warehouse, awkward_
         consumers.consume_events(warehouse, source, consumer).awaitTermination()
     events = awkward.book_events()
     assert records(warehouse.read(layouts.EVENT_ARCHIVE).drop("stream")) == records(arrow_table("book_events", events))
-    files = local_path(warehouse.location).glob("event_archive/*/*/*.json")
-    assert len([json.loads(line) for file in files for line in file.read_text("utf-8").splitlines()]) == len(events)
+    files = local_path(warehouse.location).glob("event_archive/*/*/*.json.gz")
+    texts = [gzip.decompress(file.read_bytes()).decode("utf-8") for file in files]
+    assert len([json.loads(line) for text in texts for line in text.splitlines()]) == len(events)
     depths = [json.loads(text) for _, text in records(warehouse.read(layouts.QUOTES), "event_no", "depth_json")]
     assert depths == [{"bids": event["bids"], "asks": event["asks"]} for event in events]
 
 
+def test_the_archive_takes_a_fraction_of_the_bytes_of_its_lines(spark, warehouse):
+    events = [awkward.book_events()[0]] * 500
+    rows = spark.createDataFrame(arrow_table("book_events", events)).coalesce(1)
+    batch = runner.Batch(warehouse, "archive_stream", 0, may_repeat=False)
+    consumers.archive_events(batch, rows.withColumn("event_no", F.monotonically_increasing_id()))
+    (file,) = local_path(warehouse.location).glob("event_archive/*/*/part-*")
+    lines = gzip.decompress(file.read_bytes())
+    assert [json.loads(line)["event_no"] for line in lines.splitlines()] == list(range(500))
+    assert file.stat().st_size < len(lines) / 5
+
+
 def test_books_resume_at_full_depth(spark, warehouse, tmp_path, awkward_dir, expected):
     subscriptions = read_table(spark, awkward_dir, "subscriptions")
     feed = Feed(warehouse, tmp_path, "frames", awkward.frames())

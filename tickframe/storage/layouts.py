@@ -176,6 +176,7 @@ QUOTES = _streamed(
     ("event_no",),
     period="day",
     is_log=True,
+    options={"compression": "zstd"},
 )
 EVENT_ARCHIVE = _streamed(
     "event_archive",
@@ -185,7 +186,8 @@ EVENT_ARCHIVE = _streamed(
     time="recv_ts",
     is_log=True,
     format="json",
-    options=FILE_OPTIONS["json"],
+    # A book's events repeat most of its levels, so even a fast setting shrinks the lines several times.
+    options=FILE_OPTIONS["json"] | {"compression": "gzip", "zlib.compress.level": "THREE"},
 )
 UPDATE_INTERVALS = _streamed(
     "update_intervals",
